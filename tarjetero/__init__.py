@@ -1,8 +1,9 @@
 """Card customer analytics on PySpark: loads, audits, category rankings and balance streaks."""
 
 from tarjetero.functions.bands import BALANCE_BANDS, Bands
-from tarjetero.loading import Delivery, LoadResult, load_sheets, load_table
+from tarjetero.loading import LoadResult, load_sheets, load_table
 from tarjetero.reports import category_report, streak_report
+from tarjetero.sources.delivery import Delivery
 
 __all__ = [
     "BALANCE_BANDS",

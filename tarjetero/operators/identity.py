@@ -45,26 +45,25 @@ def identify_people(customers: DataFrame) -> DataFrame:
       agree if, without case, accents, spacing and punctuation, dropping at most one letter from
       each makes them equal. That covers a missed, wrong or swapped letter, and it chains.
     - People who share an id stay apart, and so do namesakes with different ids.
-    - A row without an id takes the id of its name, if only one id has that name. A row without a
+    - A row without an id joins the person of its name, if only one id has that name. A row without a
       name joins its id and document type, if they have only one name. Rows with neither id nor
       name are merged only with their exact copies.
     """
-    rows = customers.withColumns(
-        {"name_key": fold_name("nombre"), "whole_row": F.to_json(F.struct(*customers.columns))}
+    document = f"concat({CUSTOMER_ID}, ' ', coalesce(lower(trim(tipo_documento)), ''))"
+    known = customers.withColumns(
+        {"id_key": F.col(CUSTOMER_ID), "name_key": fold_name("nombre"), "document": F.expr(document)}
     )
-    document = F.expr(f"concat({CUSTOMER_ID}, ' ', coalesce(lower(trim(tipo_documento)), ''))")
-    known = rows.withColumn("document", document)
-    rows = _borrow(_borrow(known, known, CUSTOMER_ID, "name_key"), known, "name_key", "document")
+    rows = _borrow(_borrow(known, known, "id_key", "name_key"), known, "name_key", "document")
 
-    unnamed = F.when(F.isnull("name_key"), F.coalesce("document", "whole_row"))
-    rows = rows.withColumn("node", F.lower(F.hex(_key_of(CUSTOMER_ID, "name_key", unnamed))))
-    rows = stage(rows.drop("document", "whole_row"))
+    whole_row = F.to_json(F.struct(*customers.columns))
+    unnamed = F.when(F.isnull("name_key"), F.coalesce("document", whole_row))
+    rows = stage(rows.withColumn("node", F.hex(_key_of("id_key", "name_key", unnamed))))
 
     roots = connected_components(_link_sharers(_spelling_keys(rows)))
     return (
         splittable_join(rows, roots, "node", "left")
         .withColumn("person_id", F.coalesce("root", "node"))
-        .drop("name_key", "node", "root")
+        .drop("id_key", "name_key", "document", "node", "root")
     )
 
 
@@ -88,7 +87,8 @@ def master_records(customers: DataFrame) -> DataFrame:
         for name in ("tipo_documento", "clasificacion", "tipo_tarjeta", "estado_tarjeta")
     )
     mixed_case = "name <> upper(name) AND name <> lower(name)"
-    return rows.groupBy("person_id", CUSTOMER_ID).agg(
+    return rows.groupBy("person_id").agg(
+        F.max(CUSTOMER_ID).alias(CUSTOMER_ID),
         F.expr(f"max(struct({mixed_case}, letters, name)).name AS nombre"),
         *newest,
         F.expr("min(opened) AS customer_since"),
@@ -111,13 +111,13 @@ def _borrow(rows: DataFrame, known: DataFrame, value: str, key: str) -> DataFram
 
 def _spelling_keys(rows: DataFrame) -> DataFrame:
     """Give a key for each name and for each way to drop a letter, where an id has several names."""
-    names = rows.select(CUSTOMER_ID, "name_key", "node").dropna().distinct()
-    crowded = names.groupBy(CUSTOMER_ID).count().where("count > 1")
-    places = splittable_join(names, crowded, CUSTOMER_ID, "left_semi").selectExpr(
+    names = rows.select("id_key", "name_key", "node").dropna().distinct()
+    crowded = names.groupBy("id_key").count().where("count > 1")
+    places = splittable_join(names, crowded, "id_key", "left_semi").selectExpr(
         "*", "explode(sequence(1, length(name_key) + 1)) AS place"
     )
     variant = without_character(F.col("name_key"), F.col("place"))
-    return places.select("node", _key_of(CUSTOMER_ID, variant).alias("shared"))
+    return places.select("node", _key_of("id_key", variant).alias("shared"))
 
 
 def _link_sharers(keyed: DataFrame) -> DataFrame:

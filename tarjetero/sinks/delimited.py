@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tarjetero.sources.csv_files import DOUBLED_QUOTES
+
 # A fixed line separator keeps the reader from rewriting line breaks inside values.
-_FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+_FORMAT = {"header": True, "encoding": "UTF-8", "lineSep": "\n", **DOUBLED_QUOTES}
 
 
 def write_delimited(frame: DataFrame, folder: str, sep: str = ",") -> None:

@@ -169,8 +169,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write a data folder in which the tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
-    for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        named = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(named, schema), folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
+
+
+def write_table(file: Path, name: str, rows: list[tuple]) -> None:
+    """Write rows of one of the issuer's tables as a Parquet file."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    named = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(named, schema), file)

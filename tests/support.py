@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tarjetero import folders
 from tarjetero.schemas import SCHEMAS
 from tarjetero.session import small_frame
 
@@ -81,6 +86,21 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     assert_rows(frame, expected)
 
 
+@contextmanager
+def stop_at_commit(committed: bool) -> Iterator[None]:
+    """Expect the block to be stopped just before, or just after, a store's next commit."""
+    publish = folders.publish_text
+
+    def stop(*arguments) -> None:
+        if committed:
+            publish(*arguments)
+        raise RuntimeError("made-up stop")
+
+    with mock.patch.object(folders, "publish_text", stop):
+        with pytest.raises(Exception, match="made-up stop"):
+            yield
+
+
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
