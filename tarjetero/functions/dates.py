@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,9 +35,11 @@ def date_form(text: Column, day: Column) -> Column:
 
 def as_date(day: date | str) -> date:
     """Accept a date argument as a date or as ISO text, and refuse any other text."""
-    return date.fromisoformat(day) if isinstance(day, str) else day
+    if isinstance(day, datetime):
+        return day.date()
+    return day if isinstance(day, date) else date.fromisoformat(day)
 
 
 def date_literal(day: date | str) -> Column:
     """Make a constant date column, exact for any year and any time zone."""
-    return F.expr(f"DATE '{date.isoformat(as_date(day))}'")
+    return F.expr(f"DATE '{as_date(day)}'")

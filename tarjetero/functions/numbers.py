@@ -31,19 +31,16 @@ def is_short_integer(text: Column) -> Column:
 
 def to_integer(text: Column) -> Column:
     """Read text as a 64-bit integer, or null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    near_range = (F.octet_length(text) < 19) | (_magnitude(text) <= 2.0**63)
+    return F.when(text.rlike(_INTEGER) & near_range, text.try_cast("bigint"))
 
 
 def to_decimal(text: Column, target: DecimalType = MONEY) -> Column:
-    """Read text as a decimal, rounded half away from zero, or null if it does not fit.
-
-    The magnitude is looked at first, because an exact cast of ``1e-999999999`` would work
-    through a billion digits.
-    """
+    """Read text as a decimal, rounded half away from zero, or null if it does not fit."""
     type_name = target.simpleString()
-    magnitude = F.abs(text.try_cast("double"))
-    value = F.when(magnitude.between(1e-40, 1e40), text.try_cast(type_name)).when(
-        magnitude < 1, F.lit(0).cast(type_name)
+    magnitude = _magnitude(text)
+    value = F.when(magnitude < 1e-40, F.lit(0).cast(type_name)).when(
+        magnitude <= float(10 ** (target.precision - target.scale)), text.try_cast(type_name)
     )
     return F.when(is_number(text), value)
 
@@ -59,3 +56,11 @@ def needs_rounding(number: Column) -> Column:
 def without_nan(number: Column) -> Column:
     """Turn a floating-point NaN into null. Spark would order it above every number."""
     return F.when(~F.isnan(number), number)
+
+
+def _magnitude(number: Column) -> Column:
+    """Give a number's rough size, which is looked at before an exact cast is tried.
+
+    A cast that overflows costs an exception, and one of ``1e-999999999`` a billion digits.
+    """
+    return F.abs(number.try_cast("double"))

@@ -20,6 +20,7 @@ from tarjetero.folders import stage
 from tarjetero.functions.bands import BALANCE_BANDS, Bands
 from tarjetero.functions.dates import as_date, date_literal, parse_date
 from tarjetero.operators.history import dated_balances, highest_balances
+from tarjetero.operators.periods import dated_rows
 from tarjetero.operators.spending import purchases
 from tarjetero.schemas import CUSTOMER_ID
 
@@ -68,7 +69,7 @@ def _describe_customers(
 
     ``dates`` rise. All but the last are snapshots, and each is the end of the horizon before it.
     """
-    cutoff = date_literal(dates[-2])
+    cutoff, horizon = dates[-2], dates[1] - dates[0]
     listed = F.array(*map(date_literal, dates))
 
     def first_snapshot(day: str) -> Column:
@@ -76,7 +77,7 @@ def _describe_customers(
         return F.expr(" + ".join(passed))
 
     standing = (
-        highest_balances(dated_balances(balances).where(F.col("corte_mes") <= cutoff))
+        highest_balances(dated_balances(balances, end=cutoff))
         .withColumns({"level": bands.level("saldo"), "saldo": F.expr("greatest(double(saldo), 0)")})
         .withColumn(
             "snapshot", F.explode(F.sequence(first_snapshot("corte_mes"), F.lit(len(dates) - 2)))
@@ -91,8 +92,7 @@ def _describe_customers(
         )
     )
     recent = (
-        purchases(transactions)
-        .where(F.col("day").between(date_literal(dates[0] - (dates[1] - dates[0])), cutoff))
+        purchases(dated_rows(transactions, "fecha_transaccion", dates[0] - horizon, cutoff))
         .groupBy(CUSTOMER_ID, first_snapshot("day").alias("snapshot"))
         .agg(F.expr("count(*) AS purchases"))
     )

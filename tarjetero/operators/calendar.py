@@ -22,22 +22,12 @@ class Calendar:
     def __init__(self, spark: SparkSession, dates: Iterable[date]) -> None:
         self.dates = tuple(sorted(set(dates)))
         self._spark = spark
-        listed = F.lit(" ".join(day.isoformat() for day in self.dates))
-        self._array = F.array_remove(F.split(listed, " "), "").cast("array<date>")
-
-    @classmethod
-    def of(cls, frame: DataFrame, day: Column | str) -> Calendar:
-        """Build the calendar of all dates that occur in a date column."""
-        days = (row[0] for row in frame.select(day).distinct().collect())
-        return cls(frame.sparkSession, filter(None, days))
+        listed = " ".join(day.isoformat() for day in self.dates)
+        self._array = F.expr(f"CAST(array_remove(split('{listed}', ' '), '') AS ARRAY<DATE>)")
 
     def __len__(self) -> int:
         return len(self.dates)
 
-    def until(self, last_day: date) -> Calendar:
-        """Drop the dates after ``last_day``."""
-        return Calendar(self._spark, (day for day in self.dates if day <= last_day))
-
     def date_at(self, position: Column | str) -> Column:
         """Return the date that has a number."""
         return F.element_at(self._array, column(position))

@@ -14,8 +14,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarjetero.functions.dates import date_literal, parse_date
-from tarjetero.operators.combine import splittable_join, union_all
+from tarjetero.operators.combine import lookup_join, splittable_join, union_all
+from tarjetero.operators.periods import date_of, dated_rows
 from tarjetero.operators.ranking import keep_ranks, rank_large_groups, rank_rows
 from tarjetero.schemas import CUSTOMER_ID
 
@@ -45,7 +45,9 @@ def rank_categories(
     When whole rankings are needed and one customer key has more than ``names_per_task`` rows, as
     a null or placeholder id may, the numbering is spread over many tasks.
     """
-    counts = category_counts(within_dates(transactions, start, end), categories)
+    if start is not None or end is not None:
+        transactions = dated_rows(transactions, "fecha_transaccion", start, end)
+    counts = category_counts(transactions, categories)
     rows = customer_counts(weighted_customers(customers), counts, "left")
     trim_limit = int(customers.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     trimmed_early = comparison != ">=" and n <= trim_limit
@@ -54,16 +56,6 @@ def rank_categories(
     return in_report_order(keep_ranks(rank(rows, CUSTOMER_KEY, ranking_order()), comparison, n))
 
 
-def within_dates(
-    transactions: DataFrame, start: date | str | None, end: date | str | None
-) -> DataFrame:
-    """Keep the transactions from ``start`` through ``end``. Either bound drops undated ones."""
-    if start is None and end is None:
-        return transactions
-    bounds = date_literal(start or date.min), date_literal(end or date.max)
-    return transactions.where(parse_date("fecha_transaccion").between(*bounds))
-
-
 def category_counts(transactions: DataFrame, categories: DataFrame) -> DataFrame:
     """Count each id's purchases by category name, once for each category row with their code.
 
@@ -74,11 +66,11 @@ def category_counts(transactions: DataFrame, categories: DataFrame) -> DataFrame
     )
     owned = transactions.where(f"{CUSTOMER_ID} IS NOT NULL")
     return (
-        splittable_join(owned, listings, "codigo_categoria", "left")
+        lookup_join(owned, listings, "codigo_categoria", "left")
         .groupBy(CUSTOMER_ID, "nombre_categoria")
         .agg(
             F.expr("sum(if(id_transaccion IS NULL, 0, coalesce(listings, 1))) AS purchases"),
-            F.max(parse_date("fecha_transaccion")).alias("maxima_fecha_transaccion"),
+            F.max(date_of(owned, "fecha_transaccion")).alias("maxima_fecha_transaccion"),
         )
     )
 
@@ -133,9 +125,9 @@ def purchase_detail(
     """
     named = _named_customers(customers)
     owned = transactions.where(f"{CUSTOMER_ID} IS NOT NULL")
-    dated = owned.withColumn("fecha_transaccion", parse_date("fecha_transaccion"))
+    dated = owned.withColumn("fecha_transaccion", date_of(owned, "fecha_transaccion"))
     bought = splittable_join(dated, named, CUSTOMER_ID)
-    described = splittable_join(bought, categories, "codigo_categoria", "left")
+    described = lookup_join(bought, categories, "codigo_categoria", "left")
     idle = splittable_join(named, owned.select(CUSTOMER_ID).distinct(), CUSTOMER_ID, "left_anti")
     return union_all([described, idle]).select(
         "nombre",
@@ -155,7 +147,7 @@ def join_inflation(
     listings = categories.groupBy("codigo_categoria").agg(F.expr("count(*) AS listings"))
     identified = transactions.where("id_transaccion IS NOT NULL")
     bought = (
-        splittable_join(identified, listings, "codigo_categoria", "left")
+        lookup_join(identified, listings, "codigo_categoria", "left")
         .groupBy(CUSTOMER_ID)
         .agg(F.expr("count(*) AS purchases"), F.expr("sum(coalesce(listings, 1)) AS listed"))
     )

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarjetero.folders import stage
 from tarjetero.functions.dates import parse_date
 from tarjetero.functions.text import recode
 from tarjetero.operators.combine import splittable_join, union_all
@@ -41,10 +42,7 @@ def count_names(customers: DataFrame) -> DataFrame:
 
 
 def repeated_transactions(transactions: DataFrame) -> DataFrame:
-    """Count the rows, distinct versions and customers of each transaction id that repeats.
-
-    The repeating ids are found from that column alone, so whole rows are compared only for them.
-    """
+    """Count the rows, distinct versions and customers of each transaction id that repeats."""
     suspects = splittable_join(
         transactions, _repeated_ids(transactions), "id_transaccion", "left_semi"
     )
@@ -63,20 +61,28 @@ def screen_transactions(transactions: DataFrame) -> DataFrame:
     """Give each distinct transaction row its number of ``copies`` and an ``outcome``.
 
     The outcome is the first that applies of ``no_id``, ``no_customer``, ``bad_date``,
-    ``conflict`` (another otherwise sound row has the same id) and ``clean``.
+    ``conflict`` (another otherwise sound row has the same id) and ``clean``. Whole rows are
+    compared only where an id repeats or is missing.
     """
     defect = (
         F.when(F.isnull("id_transaccion"), "no_id")
         .when(F.isnull(CUSTOMER_ID), "no_customer")
         .when(parse_date("fecha_transaccion").isNull(), "bad_date")
     )
-    rows = _distinct_rows(transactions).withColumn("defect", defect)
-    conflicts = _repeated_ids(rows.where("defect IS NULL")).withColumn("clash", F.lit("conflict"))
-    return (
-        splittable_join(rows, conflicts, "id_transaccion", "left")
-        .withColumn("outcome", F.expr("coalesce(defect, clash, 'clean')"))
-        .drop("defect", "clash")
+    repeated = _repeated_ids(transactions)
+    identified = transactions.where("id_transaccion IS NOT NULL")
+    singles = splittable_join(identified, repeated, "id_transaccion", "left_anti")
+    suspects = _distinct_rows(splittable_join(identified, repeated, "id_transaccion", "left_semi"))
+    conflicts = suspects.groupBy("id_transaccion").agg(F.count_if(defect.isNull()).alias("sound"))
+    rows = union_all(
+        [
+            singles.withColumn("copies", F.expr("1L")),
+            splittable_join(suspects, conflicts, "id_transaccion"),
+            _distinct_rows(transactions.where("id_transaccion IS NULL")),
+        ]
     )
+    outcome = defect.when(F.col("sound") > 1, "conflict").otherwise("clean")
+    return rows.withColumn("outcome", outcome).drop("sound")
 
 
 def audit_streak_inputs(balances: DataFrame, exits: DataFrame) -> DataFrame:
@@ -121,7 +127,11 @@ def _distinct_rows(table: DataFrame) -> DataFrame:
 
 
 def _repeated_ids(transactions: DataFrame) -> DataFrame:
-    return transactions.groupBy("id_transaccion").count().where("count > 1").drop("count")
+    """Find the ids that repeat, from that column alone.
+
+    They are staged so that Spark knows their size, and leaves the wide rows in place if few do.
+    """
+    return stage(transactions.groupBy("id_transaccion").count().where("count > 1").drop("count"))
 
 
 def _audit_keys(name: str, table: DataFrame, key: list[str], value: str) -> DataFrame:

@@ -8,6 +8,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The largest lookup that is broadcast, by Spark's estimate of its stored size.
+BROADCAST_BYTES = 16 * 2**20
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Attach a lookup table, such as the categories, without moving the rows if it is small.
+
+    Its size is checked first. One that is larger than ``BROADCAST_BYTES``, or of unknown size, is
+    shuffled with the rows in a ``splittable_join``.
+    """
+    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES:
+        lookup = F.broadcast(lookup)
+    return splittable_join(rows, lookup, key, how)
+
 
 def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on one column so that adaptive execution can split a hot key over many tasks.

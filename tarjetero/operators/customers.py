@@ -9,6 +9,7 @@ from tarjetero.functions.numbers import MONEY_TOTAL
 from tarjetero.operators.categories import most_bought_first
 from tarjetero.operators.combine import splittable_join, union_all
 from tarjetero.operators.history import BalanceHistory, dated_balances, latest_exits
+from tarjetero.operators.periods import drop_undated
 from tarjetero.operators.ranking import top_n
 from tarjetero.operators.spending import (
     CATEGORY,
@@ -51,7 +52,7 @@ def activity_after_exit(
     left = latest_exits(exits).where("fecha_retiro IS NOT NULL")
     activity = union_all(
         [
-            purchases(transactions).selectExpr(CUSTOMER_ID, "day", "valor_compra"),
+            drop_undated(purchases(transactions), "day").select(CUSTOMER_ID, "day", "valor_compra"),
             dated_balances(balances).selectExpr(CUSTOMER_ID, "corte_mes AS day", "corte_mes"),
         ]
     )

@@ -1,8 +1,8 @@
 """Each customer's history of balance bands, from their first balance to their exit.
 
 A month without a balance counts as the lowest band, but no grid of customers and months is
-built to find such months. Each balance instead knows how far the gap after it reaches, and runs
-and gaps follow from that by arithmetic. Only balances that exist are shuffled and sorted.
+built to find such months. One shuffle gathers each customer's bands into a single row, and runs
+and gaps follow from the distances between their balances.
 """
 
 from __future__ import annotations
@@ -15,19 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tarjetero.functions.bands import BALANCE_BANDS, Bands
-from tarjetero.functions.dates import as_date, parse_date
+from tarjetero.functions.dates import parse_date
 from tarjetero.functions.numbers import without_nan
 from tarjetero.operators.calendar import Calendar
+from tarjetero.operators.periods import dated_rows
 from tarjetero.schemas import CUSTOMER_ID
 
 
-def dated_balances(balances: DataFrame) -> DataFrame:
+def dated_balances(
+    balances: DataFrame, start: date | str | None = None, end: date | str | None = None
+) -> DataFrame:
     """Keep the balances that have a customer and a readable ``corte_mes``, now a date."""
-    amount = F.col("saldo")
+    amount = "saldo"
     if isinstance(balances.schema["saldo"].dataType, (FloatType, DoubleType)):
-        amount = without_nan(amount).alias("saldo")
-    dated = balances.select(CUSTOMER_ID, parse_date("corte_mes").alias("corte_mes"), amount)
-    return dated.where(f"{CUSTOMER_ID} IS NOT NULL AND corte_mes IS NOT NULL")
+        amount = without_nan(F.col("saldo")).alias("saldo")
+    owned = balances.where(f"{CUSTOMER_ID} IS NOT NULL").select(CUSTOMER_ID, "corte_mes", amount)
+    return dated_rows(owned, "corte_mes", start, end)
 
 
 def highest_balances(dated: DataFrame) -> DataFrame:
@@ -41,39 +44,63 @@ def latest_exits(exits: DataFrame) -> DataFrame:
     return known.groupBy(CUSTOMER_ID).agg(F.max(parse_date("fecha_retiro")).alias("fecha_retiro"))
 
 
-def balance_calendar(balances: DataFrame) -> Calendar:
-    """Build the calendar of every date on which anybody, known or not, has a balance."""
-    return Calendar.of(balances, parse_date("corte_mes"))
+def balance_calendar(balances: DataFrame, end: date | str | None = None) -> Calendar:
+    """Build the calendar of every date, through ``end``, on which anybody has a balance."""
+    days = dated_rows(balances.select("corte_mes"), "corte_mes", end=end).distinct()
+    return Calendar(balances.sparkSession, (row.corte_mes for row in days.collect()))
 
 
 @dataclass(frozen=True)
 class BalanceHistory:
     """Band histories in compact form. Build one with ``balance_history``.
 
-    ``steps`` has a row for each customer and date with a balance. Dates are calendar positions:
-
-    - ``position``, ``level`` and ``saldo``: the date, and its highest band and balance;
-    - ``level_before``: the band on the previous cut-off, null on the customer's first;
-    - ``reach``: the last cut-off before the customer's next balance or their history's end;
-    - ``last_position``: the end of their history.
+    ``timelines`` has one row for each customer with a history. ``positions`` lists, in order, the
+    cut-offs on which they have a balance, and ``levels`` their highest band on each.
+    ``last_position`` is where their history ends.
     """
 
-    steps: DataFrame
+    timelines: DataFrame
     calendar: Calendar
     bands: Bands
 
+    def steps(self) -> DataFrame:
+        """Give a row for each customer and cut-off with a balance.
+
+        Besides ``position``, ``level`` and ``last_position`` it has ``level_before``, the band on
+        the previous cut-off, and ``reach``, the last cut-off before the next balance.
+        """
+        entries = self.timelines.selectExpr("*", "posexplode(positions) AS (i, position)")
+        return entries.selectExpr(
+            CUSTOMER_ID,
+            "position",
+            "levels[i] AS level",
+            "if(get(positions, i - 1) < position - 1, 0, get(levels, i - 1)) AS level_before",
+            "coalesce(get(positions, i + 1) - 1, last_position) AS reach",
+            "last_position",
+        )
+
+    def with_level(self, rows: DataFrame) -> DataFrame:
+        """Add the ``level`` of each row's customer at its ``position``, if their history has it."""
+        return (
+            rows.join(self.timelines, CUSTOMER_ID)
+            .where("position BETWEEN get(positions, 0) AND last_position")
+            .selectExpr(
+                *rows.columns,
+                "coalesce(get(levels, int(array_position(positions, position)) - 1), 0) AS level",
+            )
+        )
+
     def periods(self) -> DataFrame:
         """Spell the history out, with a row for each customer and cut-off, gaps filled.
 
-        Returns ``position``, ``level``, ``level_before``, ``saldo`` and ``observed``.
+        Returns ``position``, ``level``, ``level_before`` and ``observed``.
         """
-        dates = self.steps.select("*", F.expr("explode(sequence(0, reach - position)) AS since"))
+        dates = self.steps().selectExpr("*", "explode(sequence(0, reach - position)) AS since")
         return dates.selectExpr(
             CUSTOMER_ID,
             "position + since AS position",
             "if(since = 0, level, 0) AS level",
             "CASE since WHEN 0 THEN level_before WHEN 1 THEN level ELSE 0 END AS level_before",
-            "if(since = 0, saldo, NULL) AS saldo",
             "since = 0 AS observed",
         )
 
@@ -88,7 +115,7 @@ class BalanceHistory:
             struct(position AS start, level AS state, level_before AS state_before),
             struct(position + 1 AS start, 0 AS state, level AS state_before)
         ))"""
-        starts = self.steps.selectExpr(CUSTOMER_ID, "reach", "last_position", openings).where(
+        starts = self.steps().selectExpr(CUSTOMER_ID, "reach", "last_position", openings).where(
             "start <= reach AND NOT state <=> state_before"
         )
         in_order = Window.partitionBy(CUSTOMER_ID).orderBy("start")
@@ -115,42 +142,38 @@ def balance_history(
     """Follow each customer from their first balance through their latest exit date.
 
     Customers without an exit date have no history, unless ``keep_active`` follows them to the
-    calendar's end. ``as_of`` ends the calendar early. Pass the ``calendar`` of the whole table
-    when ``balances`` holds only some of the customers.
+    calendar's end. ``as_of`` ends the calendar early. Pass a ``calendar`` instead when
+    ``balances`` holds only some of the customers.
 
-    Repeats are reduced before the first shuffle, so however many rows one customer has, at most
-    one for each cut-off reaches the window.
+    Each task reduces a customer's rows to a set of cut-offs and bands before the shuffle. However
+    many rows one customer has, that set is no larger than the calendar times the bands.
     """
     if calendar is None:
-        calendar = balance_calendar(balances)
-    if as_of is not None:
-        calendar = calendar.until(as_date(as_of))
-
-    observed = (
-        calendar.number(dated_balances(balances), "corte_mes")
-        .groupBy(CUSTOMER_ID, "position")
-        .agg(F.max(bands.level("saldo")).alias("level"), F.expr("max(saldo) AS saldo"))
-    )
+        calendar = balance_calendar(balances, as_of)
     ends = calendar.locate(latest_exits(exits), "fecha_retiro", "last_position")
-    bounded = observed.join(ends, CUSTOMER_ID, "left" if keep_active else "inner")
-    if keep_active:
-        bounded = bounded.fillna({"last_position": len(calendar)})
-
-    in_order = Window.partitionBy(CUSTOMER_ID).orderBy("position")
-    neighbours = bounded.where("position <= last_position").withColumns(
-        {
-            "earlier": F.lag("position").over(in_order),
-            "earlier_level": F.lag("level").over(in_order),
-            "later": F.lead("position").over(in_order),
-        }
+
+    # A cut-off and a band are packed into one number, which sorts by cut-off and then by band.
+    base = len(bands.labels)
+    marks = F.collect_set(F.expr(f"position * {base}") + bands.level("saldo"))
+    customers = (
+        calendar.number(dated_balances(balances, end=as_of), "corte_mes")
+        .groupBy(CUSTOMER_ID)
+        .agg(F.sort_array(marks).alias("marks"))
+        .join(ends, CUSTOMER_ID, "left" if keep_active else "inner")
     )
-    steps = neighbours.selectExpr(
-        CUSTOMER_ID,
-        "position",
-        "level",
-        "saldo",
-        "if(earlier < position - 1, 0, earlier_level) AS level_before",
-        "coalesce(later - 1, last_position) AS reach",
-        "last_position",
+    if keep_active:
+        customers = customers.fillna({"last_position": len(calendar)})
+
+    highest_until_exit = f"""filter(marks, (mark, i) ->
+        mark DIV {base} < least(get(marks, i + 1) DIV {base}, last_position + 1))"""
+    timelines = (
+        customers.where(f"marks[0] DIV {base} <= last_position")
+        .withColumn("marks", F.expr(highest_until_exit))
+        .selectExpr(
+            CUSTOMER_ID,
+            f"transform(marks, mark -> int(mark DIV {base})) AS positions",
+            f"transform(marks, mark -> mark % {base}) AS levels",
+            "last_position",
+        )
     )
-    return BalanceHistory(steps, calendar, bands)
+    return BalanceHistory(timelines, calendar, bands)

@@ -78,9 +78,8 @@ def close_month(
     cutoff = as_date(cutoff)
     if store.has_applied(_CLOSE, cutoff.toordinal()):
         return
-    # The prefix test reaches the Parquet reader, which then skips the other months.
-    due = balances.where(F.col("corte_mes").cast("string").startswith(cutoff.isoformat()))
-    levels = dated_balances(due).groupBy(CUSTOMER_ID).agg(F.max(bands.level("saldo")).alias("level"))
+    due = dated_balances(balances, cutoff, cutoff)
+    levels = due.groupBy(CUSTOMER_ID).agg(F.max(bands.level("saldo")).alias("level"))
     rows = (
         store.read(STREAK_STATE)
         .join(levels, CUSTOMER_ID, "full")

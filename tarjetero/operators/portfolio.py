@@ -5,31 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarjetero.functions.bands import BALANCE_BANDS, Bands
 from tarjetero.functions.dates import parse_date
 from tarjetero.functions.numbers import MONEY_TOTAL
 from tarjetero.operators.calendar import Calendar
-from tarjetero.operators.history import BalanceHistory, balance_calendar, latest_exits
+from tarjetero.operators.combine import union_all
+from tarjetero.operators.history import (
+    BalanceHistory,
+    balance_calendar,
+    dated_balances,
+    highest_balances,
+    latest_exits,
+)
 from tarjetero.operators.ranking import share_within
 from tarjetero.schemas import CUSTOMER_ID
 
 
-def band_mix(history: BalanceHistory) -> DataFrame:
-    """Count the customers and sum the balances in each band at each cut-off."""
+def band_mix(balances: DataFrame, exits: DataFrame, bands: Bands = BALANCE_BANDS) -> DataFrame:
+    """Count the customers and sum the balances in each band at each cut-off.
+
+    The customers who are ``filled`` into the lowest band are those present at a cut-off less
+    those with a balance on it, so no customer's gaps have to be listed.
+    """
+    calendar = balance_calendar(balances)
+    observed = (
+        calendar.number(highest_balances(dated_balances(balances)), "corte_mes")
+        .join(latest_exits(exits), CUSTOMER_ID, "left")
+        .where("fecha_retiro IS NULL OR corte_mes <= fecha_retiro")
+        .groupBy("position", bands.level("saldo").alias("level"))
+        .agg(F.expr("count(*) AS observed"), F.expr("sum(saldo) AS amount"))
+    )
+    present = (
+        _life_spans(balances, exits, calendar, "left")
+        .where("first_position <= last_position")
+        .groupBy("first_position", "last_position")
+        .count()
+        .selectExpr(
+            "explode(sequence(first_position, last_position)) AS position",
+            "0 AS level",
+            "count AS present",
+        )
+    )
+    with_balance = F.sum("observed").over(Window.partitionBy("position"))
     totals = (
-        history.periods()
+        union_all([observed, present])
         .groupBy("position", "level")
-        .agg(
-            F.expr("count(*) AS customers"),
-            F.expr("count_if(NOT observed) AS filled"),
-            F.expr("coalesce(sum(saldo), 0)").cast(MONEY_TOTAL).alias("total_balance"),
-        )
+        .agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("observed", "present", "amount")))
+        .withColumn("filled", F.greatest(F.col("present") - with_balance, F.lit(0)))
+        .withColumn("customers", F.expr("observed + filled"))
     )
-    return totals.select(
-        history.calendar.date_at("position").alias("corte_mes"),
-        history.bands.label("level").alias("nivel"),
+    return totals.where("customers > 0").select(
+        calendar.date_at("position").alias("corte_mes"),
+        bands.label("level").alias("nivel"),
         "customers",
         "filled",
-        "total_balance",
+        F.col("amount").cast(MONEY_TOTAL).alias("total_balance"),
         share_within("customers", "position"),
     )
 

@@ -8,14 +8,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def find_runs(points: DataFrame, key: str) -> DataFrame:
+def runs_of_presence(points: DataFrame, key: str) -> DataFrame:
+    """Collapse the integer ``position`` values of each key, repeats allowed, to unbroken runs.
+
+    Positions are days or months, so a key's set of them is bounded by time, not by its rows.
+    Returns ``key``, ``start``, ``stop`` and the ``pause`` before the run, null for the first.
+    """
+    series = points.groupBy(key).agg(F.expr("sort_array(collect_set(position)) AS series"))
+    ends = series.selectExpr(
+        key,
+        "filter(series, (position, i) -> NOT position - 1 <=> get(series, i - 1)) AS starts",
+        "filter(series, (position, i) -> NOT position + 1 <=> get(series, i + 1)) AS stops",
+    )
+    return ends.selectExpr(key, "stops", "posexplode(starts) AS (i, start)").selectExpr(
+        key, "start", "stops[i] AS stop", "start - get(stops, i - 1) - 1 AS pause"
+    )
+
+
+def runs_of_state(points: DataFrame, key: str) -> DataFrame:
     """Collapse points to runs. A change of state or a skipped position ends a run.
 
     ``points`` has ``key``, an integer ``position`` and a ``state``, with one row for each key and
     position. Positions are days or months, so no key has more rows than time has of those.
 
-    Returns ``key``, ``state``, the positions ``start`` and ``stop``, and the ``pause``: how many
-    positions were skipped just before the run, null for the first.
+    Returns ``key``, ``state``, and the positions ``start`` and ``stop``.
     """
     series = Window.partitionBy(key).orderBy("position")
     whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -31,16 +47,16 @@ def find_runs(points: DataFrame, key: str) -> DataFrame:
         "state",
         F.expr("position AS start"),
         F.coalesce(F.lead("position_before").over(series), "last_position").alias("stop"),
-        F.expr("position - position_before - 1 AS pause"),
     )
 
 
 def longest_runs(runs: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
     """Pick each group's longest run, the latest on ties.
 
-    Returns ``keys``, that run's ``length``, ``start``, ``stop`` and ``state``, and any further
+    Returns ``keys``, that run's ``length``, ``start``, ``stop`` and any ``state``, and further
     named aggregates over all the group's runs.
     """
-    best = F.expr("max(struct(bigint(stop - start + 1) AS length, start, stop, state)) AS best")
+    kept = ", ".join(name for name in ("start", "stop", "state") if name in runs.columns)
+    best = F.expr(f"max(struct(bigint(stop - start + 1) AS length, {kept})) AS best")
     grouped = runs.groupBy(*keys).agg(best, *(total.alias(name) for name, total in totals.items()))
     return grouped.select(*keys, "best.*", *totals)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarjetero.functions.columns import literal, quoted
 from tarjetero.operators.history import dated_balances, highest_balances
+from tarjetero.operators.periods import drop_undated
 from tarjetero.operators.spending import CATEGORY
 from tarjetero.schemas import CUSTOMER_ID
 
@@ -50,7 +51,7 @@ def monthly_reach(bought: DataFrame, precision: int = 14) -> DataFrame:
     A sketch has ``2 ** precision`` registers at most; 14 gives a standard error of 0.8%.
     """
     return (
-        bought.where("day IS NOT NULL")
+        drop_undated(bought, "day")
         .groupBy(CATEGORY, F.trunc("day", "month").alias("month_start"))
         .agg(
             F.expr("count(*) AS cantidad_compras"),

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarjetero.functions.dates import parse_date
 from tarjetero.functions.numbers import MONEY_TOTAL
 from tarjetero.operators.categories import most_bought_first
-from tarjetero.operators.combine import splittable_join
+from tarjetero.operators.combine import lookup_join, splittable_join
 from tarjetero.operators.history import BalanceHistory
+from tarjetero.operators.periods import date_of, drop_undated
 from tarjetero.operators.ranking import share_within, top_n
-from tarjetero.operators.runs import find_runs, longest_runs
+from tarjetero.operators.runs import longest_runs, runs_of_presence, runs_of_state
 from tarjetero.schemas import CUSTOMER_ID
 
 CATEGORY = "nombre_categoria"
@@ -25,7 +25,7 @@ CATEGORY = "nombre_categoria"
 def purchases(transactions: DataFrame) -> DataFrame:
     """Keep the purchases, and add ``day``: their date, null if it cannot be read."""
     identified = transactions.where(f"{CUSTOMER_ID} IS NOT NULL AND id_transaccion IS NOT NULL")
-    return identified.withColumn("day", parse_date("fecha_transaccion"))
+    return identified.withColumn("day", date_of(identified, "fecha_transaccion"))
 
 
 def categorized_purchases(
@@ -38,7 +38,7 @@ def categorized_purchases(
         .agg(F.min(CATEGORY).alias(CATEGORY))
     )
     how = "left" if keep_unknown else "inner"
-    return splittable_join(purchases(transactions), names, "codigo_categoria", how)
+    return lookup_join(purchases(transactions), names, "codigo_categoria", how)
 
 
 def count_purchases(bought: DataFrame, *keys: str) -> DataFrame:
@@ -92,7 +92,7 @@ def top_categories_by_city(transactions: DataFrame, categories: DataFrame, n: in
         .distinct()
     )
     counts = (
-        splittable_join(purchases(transactions), listings, "codigo_categoria")
+        lookup_join(purchases(transactions), listings, "codigo_categoria")
         .groupBy(*place, CATEGORY)
         .agg(
             F.expr("count(*) AS cantidad_compras"),
@@ -112,13 +112,11 @@ def top_customers(bought: DataFrame, n: int = 10) -> DataFrame:
 def top_categories_by_band(bought: DataFrame, history: BalanceHistory, n: int = 2) -> DataFrame:
     """Rank what is bought in each band: the buyer's band on the last cut-off by that day.
 
-    Looking up the cut-off first turns this as-of match into a join on customer and cut-off.
+    Purchases are counted by cut-off first, so each customer brings few rows to their timeline.
     """
+    located = history.calendar.locate(drop_undated(bought, "day"), "day", "position")
     counts = (
-        history.calendar.locate(bought, "day", "position")
-        .groupBy(CUSTOMER_ID, "position", CATEGORY)
-        .count()
-        .join(history.periods(), [CUSTOMER_ID, "position"])
+        history.with_level(located.groupBy(CUSTOMER_ID, "position", CATEGORY).count())
         .groupBy(history.bands.label("level").alias("nivel"), CATEGORY)
         .agg(F.sum("count").alias("cantidad_compras"))
     )
@@ -140,7 +138,7 @@ def favorites_by_class(customers: DataFrame, bought: DataFrame) -> DataFrame:
 
 def monthly_favorites(bought: DataFrame) -> DataFrame:
     """Give each id's favourite in each month with purchases, and that of its month before."""
-    dated = bought.where("day IS NOT NULL").withColumn("month_start", F.trunc("day", "month"))
+    dated = drop_undated(bought, "day").withColumn("month_start", F.trunc("day", "month"))
     # Both windows, and any that a caller adds over the customer, share this one shuffle.
     counts = count_purchases(dated, CUSTOMER_ID, "month_start", CATEGORY).repartition(CUSTOMER_ID)
     in_order = Window.partitionBy(CUSTOMER_ID).orderBy("month_start")
@@ -160,7 +158,7 @@ def favorite_streaks(bought: DataFrame) -> DataFrame:
         "year(month_start) * 12 + month(month_start) - 1 AS position",
         f"{CATEGORY} AS state",
     )
-    return longest_runs(find_runs(months, CUSTOMER_ID), [CUSTOMER_ID]).selectExpr(
+    return longest_runs(runs_of_state(months, CUSTOMER_ID), [CUSTOMER_ID]).selectExpr(
         CUSTOMER_ID,
         "length AS racha",
         "make_date(int(start DIV 12), start % 12 + 1, 1) AS fecha_inicio",
@@ -171,15 +169,10 @@ def favorite_streaks(bought: DataFrame) -> DataFrame:
 
 def purchase_day_streaks(transactions: DataFrame) -> DataFrame:
     """Find each id's longest run of days with a purchase, and its longest pause between two."""
-    days = (
-        purchases(transactions)
-        .where("day IS NOT NULL")
-        .selectExpr(CUSTOMER_ID, "unix_date(day) AS position")
-        .distinct()
-        .withColumn("state", F.lit(True))
-    )
+    dated = drop_undated(purchases(transactions), "day")
+    days = dated.selectExpr(CUSTOMER_ID, "unix_date(day) AS position")
     best = longest_runs(
-        find_runs(days, CUSTOMER_ID),
+        runs_of_presence(days, CUSTOMER_ID),
         [CUSTOMER_ID],
         active_days=F.expr("sum(stop - start + 1)"),
         longest_pause=F.expr("bigint(coalesce(max(pause), 0))"),

@@ -75,7 +75,7 @@ def labelled_periods(history: BalanceHistory) -> DataFrame:
 
 def balance_gaps(history: BalanceHistory) -> DataFrame:
     """List the stretches of cut-offs on which a customer has no balance row."""
-    return history.steps.where("reach > position").select(
+    return history.steps().where("reach > position").select(
         CUSTOMER_ID,
         history.calendar.date_at(F.expr("position + 1")).alias("fecha_inicio"),
         history.calendar.date_at("reach").alias("fecha_fin"),

@@ -6,14 +6,17 @@ rebuilt, and how it is checked against the job that computes it all at once.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarjetero.folders import run_folder
-from tarjetero.functions.dates import date_literal, parse_date
+from tarjetero.functions.dates import as_date, date_literal, parse_date
 from tarjetero.operators import incremental
 from tarjetero.operators.calendar import Calendar
 from tarjetero.operators.categories import in_report_order
 from tarjetero.operators.history import balance_calendar, balance_history
+from tarjetero.operators.periods import dated_rows
 from tarjetero.plans.categories import PERIOD_END, PERIOD_START
 from tarjetero.schemas import SCHEMAS, STATEMENT_COLUMNS
 from tarjetero.sinks.store import TableStore
@@ -26,16 +29,15 @@ from tarjetero.streaming import loads, reports
 def merge_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge purchase counts from three deliveries: the reporting period, what follows, the rest."""
     transactions = read_table(spark, data_dir, "transacciones")
-    day = parse_date("fecha_transaccion")
-    start, end = date_literal(PERIOD_START), date_literal(PERIOD_END)
+    day, after = parse_date("fecha_transaccion"), as_date(PERIOD_END) + timedelta(days=1)
     deliveries = {
-        "period": day.between(start, end),
-        "later": day > end,
-        "earlier and undated": day.isNull() | (day < start),
+        "period": dated_rows(transactions, "fecha_transaccion", PERIOD_START, PERIOD_END),
+        "later": dated_rows(transactions, "fecha_transaccion", after),
+        "the rest": transactions.where(~(day >= date_literal(PERIOD_START)).eqNullSafe(True)),
     }
     store = _new_store(spark)
-    for name, belongs in deliveries.items():
-        incremental.merge_delivery(store, name, transactions.where(belongs))
+    for name, rows in deliveries.items():
+        incremental.merge_delivery(store, name, rows)
     return store.read(incremental.CODE_COUNTS)
 
 

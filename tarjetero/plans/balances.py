@@ -59,7 +59,7 @@ def customer_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_mix_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how customers and balances are spread over the bands at each cut-off."""
-    return portfolio.band_mix(read_history(spark, data_dir))
+    return portfolio.band_mix(*read_tables(spark, data_dir, *_TABLES))
 
 
 def band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where files loaded one by one would get other types than the whole delivery."""
-    records = csv_records(statement_files(spark, data_dir)).where("cells IS NOT NULL")
+    records = csv_records(statement_files(spark, data_dir)).where("is_data")
     return inference.type_drift(record_cells(records), "file_id")
 
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tarjetero.functions.dates import date_literal
 from tarjetero.models.exit_risk import score_exit_risk
 from tarjetero.models.projection import project_band_mix
 from tarjetero.models.segments import segment_customers
 from tarjetero.models.suggestions import suggest_categories
 from tarjetero.operators import sketches
+from tarjetero.operators.periods import dated_rows
+from tarjetero.operators.spending import categorized_purchases
 from tarjetero.plans.inputs import read_history, read_purchases
 from tarjetero.schemas import CUSTOMER_ID
 from tarjetero.sinks.catalog import job_table, replace_table
@@ -58,5 +58,6 @@ def next_category_suggestions(
     spark: SparkSession, data_dir: str, n: int = 3, cutoff: str = MODEL_CUTOFF
 ) -> DataFrame:
     """Suggest untried categories to each customer, learning from purchases up to the cut-off."""
-    known = read_purchases(spark, data_dir).where(F.col("day") <= date_literal(cutoff))
-    return suggest_categories(known, n)
+    transactions, categories = read_tables(spark, data_dir, "transacciones", "categorias_consumo")
+    known = dated_rows(transactions, "fecha_transaccion", end=cutoff)
+    return suggest_categories(categorized_purchases(known, categories), n)

@@ -136,6 +136,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("outcome") == "clean",
         job_table(spark, "clean_transactions"),
         job_table(spark, "quarantined_transactions"),
+        compute_stats=False,
     )
     stored = union_all(tables).withColumn("fecha_transaccion", F.col("fecha_original"))
     return stored.select(screened.columns)

@@ -12,14 +12,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tarjetero import folders
 from tarjetero.functions.columns import literal, quoted
-from tarjetero.session import run_together, small_frame
+from tarjetero.session import small_frame
 
 JOB_DATABASE = "tarjetero"
 
@@ -71,7 +70,13 @@ def replace_table(
 
 
 def replace_split_tables(
-    frame: DataFrame, condition: Column, matching: str, others: str, location: str | None = None
+    frame: DataFrame,
+    condition: Column,
+    matching: str,
+    others: str,
+    location: str | None = None,
+    *,
+    compute_stats: bool = True,
 ) -> list[DataFrame]:
     """Replace two external tables in one pass: the rows that meet a condition, and the rest."""
     spark = frame.sparkSession
@@ -84,7 +89,7 @@ def replace_split_tables(
         attach_table(spark, name, f"{version}/matching={side}", frame.schema)
     if replaced:
         folders.discard(spark, replaced.rpartition("/")[0])
-    return run_together(spark, *(partial(_publish, spark, name) for name in (matching, others)))
+    return [_publish(spark, name, compute_stats, refresh=True) for name in (matching, others)]
 
 
 def replace_managed_table(
@@ -234,9 +239,7 @@ def _move_table(spark: SparkSession, name: str, version: str, schema: T.StructTy
         folders.discard(spark, replaced)
 
 
-def _publish(
-    spark: SparkSession, name: str, compute_stats: bool = True, refresh: bool = True
-) -> DataFrame:
+def _publish(spark: SparkSession, name: str, compute_stats: bool, refresh: bool) -> DataFrame:
     if compute_stats:
         analyze_table(spark, name)
     if refresh:

@@ -112,17 +112,13 @@ class TableStore:
 
     def merge(
         self, table: str, rows: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame]
-    ) -> list[str] | None:
-        """Combine new rows with the stored ones, reading and writing only the parts they touch.
-
-        Returns those parts, or None if the table is new.
-        """
+    ) -> None:
+        """Combine new rows with the stored ones, reading and writing only the parts they touch."""
         touched = None
         if table in self:
             touched = touched_parts(rows, part)
             rows = self.read(table, touched).unionByName(rows, allowMissingColumns=True)
         self.replace_parts(table, combine(rows), part, touched)
-        return touched
 
     def _write(self, table: str, rows: DataFrame, *partition_by: str) -> str:
         folder = folders.new_folder(f"{self.folder}/{table}", "rows")

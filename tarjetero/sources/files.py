@@ -3,8 +3,8 @@
 *Files* are rows of ``file_id``, ``file_name`` and ``content``, from a folder or from a table.
 
 The readers turn them into *records*: ``file_id``, ``file_name``, ``status``, the normalised
-``headers`` and the ``cells`` under them. Each file has one row with null cells that carries its
-status. Only a file whose status is ``ok`` has further rows, one for each data record.
+``headers``, the ``cells`` under them and ``is_data``. Each file has one row that is not data and
+carries its status. Only a file whose status is ``ok`` has further rows, one for each record.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def rejected_files(records: DataFrame) -> DataFrame:
 def record_columns(records: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
     """Give each data record as text columns, null where its file or the record lacks one."""
     cell = "get(cells, int(array_position(headers, {})) - 1) AS {}"
-    return records.where("cells IS NOT NULL").selectExpr(
+    return records.where("is_data").selectExpr(
         *keep, *(cell.format(literal(name), quoted(name)) for name in names)
     )
 

@@ -20,7 +20,7 @@ from tarjetero.schemas import CUSTOMER_ID
 from tarjetero.sinks.store import TableStore
 from tarjetero.sources.csv_files import csv_records, inspect_csv
 from tarjetero.sources.files import record_columns
-from tarjetero.streaming.runner import start, start_updates
+from tarjetero.streaming.runner import start, start_updates, state_on_disk
 
 TRANSACTIONS = "transactions"
 RECORDS = "records"
@@ -32,14 +32,17 @@ QUARANTINE = "quarantine"
 def load_transactions(stream: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
     """Append each distinct transaction row once to the Parquet table ``<folder>/transactions``.
 
-    Rows are compared as they arrive; afterwards the date is parsed and pipes become spaces.
+    Rows are compared as they arrive; afterwards the date is parsed and pipes become spaces. A
+    row may come again at any time, so Spark's state remembers them all. It is spread over the
+    executors' disks, and a batch costs one look-up for each of its own rows.
     """
     rows, _ = convert(
         stream.dropDuplicates(),
         {**{f.name: f.dataType for f in stream.schema}, "fecha_transaccion": DateType()},
     )
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/{TRANSACTIONS}")
-    return start(stream.sparkSession, writer, folder, every)
+    with state_on_disk(stream.sparkSession):
+        return start(writer, folder, every)
 
 
 def load_csv_files(

@@ -14,18 +14,13 @@ from tarjetero.functions.dates import parse_date
 from tarjetero.operators import categories as ranking
 from tarjetero.operators.calendar import Calendar
 from tarjetero.operators.combine import splittable_join
-from tarjetero.operators.history import (
-    balance_calendar,
-    balance_history,
-    dated_balances,
-    highest_balances,
-)
+from tarjetero.operators.history import balance_calendar, balance_history, dated_balances
 from tarjetero.operators.ranking import top_n
 from tarjetero.operators.streaks import longest_streaks
 from tarjetero.schemas import CUSTOMER_ID
 from tarjetero.session import small_frame
 from tarjetero.sinks.store import TableStore, touched_parts
-from tarjetero.streaming.runner import start_updates
+from tarjetero.streaming.runner import start_updates, state_on_disk
 
 AUDIT = "audit"
 RANKING = "ranking"
@@ -99,7 +94,8 @@ def track_top_categories(
             rerank(stage(batch, scratch))
 
     totals = ranking.category_counts(stream, categories)
-    return start_updates(totals, store, apply, every, "update")
+    with state_on_disk(stream.sparkSession):
+        return start_updates(totals, store, apply, every, "update")
 
 
 def track_longest_streaks(
@@ -113,27 +109,28 @@ def track_longest_streaks(
 ) -> StreamingQuery:
     """Keep ``longest_streaks`` of the balances so far in the table ``streaks``.
 
-    A late balance can split or join any earlier run, so each customer's highest balance for each
-    cut-off is stored too. A batch recomputes the buckets of its customers. Only a new cut-off
-    date, which enters everybody's history, recomputes them all.
+    A late balance can split or join any earlier run, so the dated balances are stored too. A
+    batch recomputes only its own customers from them. The exception is a new cut-off date, which
+    enters everybody's history.
     """
     spark, bucket = store.spark, store.bucket(CUSTOMER_ID)
 
+    def streaks(balances: DataFrame, calendar: Calendar) -> DataFrame:
+        options = {"keep_active": keep_active, "bands": bands, "calendar": calendar}
+        return longest_streaks(balance_history(balances, exits, **options))
+
     def apply(batch: DataFrame) -> None:
-        touched = store.merge(_BALANCES, dated_balances(batch), bucket, highest_balances)
+        arrived = store.append(_BALANCES, dated_balances(batch))
         known = [row.day for row in store.read(_CALENDAR).collect()] if _CALENDAR in store else []
         calendar = Calendar(spark, [*known, *balance_calendar(batch).dates])
-        if len(calendar) > len(known):
-            touched = None
+        if STREAKS not in store or len(calendar) > len(known):
             days = small_frame(spark, [(day,) for day in calendar.dates], "day DATE")
             store.replace(_CALENDAR, days.coalesce(1))
-        history = balance_history(
-            store.read(_BALANCES, touched),
-            exits,
-            keep_active=keep_active,
-            bands=bands,
-            calendar=calendar,
-        )
-        store.replace_parts(STREAKS, longest_streaks(history), bucket, touched)
+            store.replace_parts(STREAKS, streaks(store.read(_BALANCES), calendar), bucket)
+            return
+        ids, touched = arrived.select(CUSTOMER_ID).distinct(), touched_parts(arrived, bucket)
+        theirs = splittable_join(store.read(_BALANCES), ids, CUSTOMER_ID, "left_semi")
+        others = store.read(STREAKS, touched).join(ids, CUSTOMER_ID, "left_anti")
+        store.replace_parts(STREAKS, others.union(streaks(theirs, calendar)), bucket, touched)
 
     return start_updates(stream, store, apply, every)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,23 +13,27 @@ from tarjetero.sinks.store import TableStore
 
 _SOURCE = "stream"
 
-# State that never expires outgrows the heap, so it is kept on disk and checkpointed as changes.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
-) -> StreamingQuery:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give the queries started in a ``with`` block state that may outgrow the heap.
+
+    It is kept in RocksDB and checkpointed as changes, unless the session says otherwise.
+    """
+    return settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()})
+
+
+def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a query that runs at an interval, or without one until it has read what is there."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger)
-    with settings(spark, _STATE_ON_DISK):
-        return writer.start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_checkpoint")
 
 
 def start_updates(
@@ -53,4 +58,4 @@ def start_updates(
             batch.write.format("noop").mode("overwrite").save()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply_once)
-    return start(store.spark, writer, store.folder, every)
+    return start(writer, store.folder, every)
