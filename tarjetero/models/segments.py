@@ -17,23 +17,22 @@ from tarjetero.schemas import CUSTOMER_ID
 
 
 def segment_customers(
-    bought: DataFrame, segments: int = 6, *, tolerance: float = 1e-4, max_passes: int = 50
+    bought: DataFrame, segments: int = 6, *, tolerance: float = 0.02, max_passes: int = 50
 ) -> DataFrame:
     """Give each buyer their ``purchases``, ``segment`` and squared ``distance`` to its mean.
 
-    The passes end when the means move by less than ``tolerance``, in squared distance averaged
-    over the customers.
+    The passes end when at most the share ``tolerance`` of customers is nearer to another mean.
     """
     profiles = Profiles.of(bought)
     membership = profiles.by_favorite(segments)
     sizes, means = _group_means(profiles, membership, segments)
-    for _ in range(max_passes if profiles.categories else 0):
-        centers = _add_missing_centers(profiles, means[sizes > 0], segments)
-        membership = _closest_to(centers)
-        sizes, means = _group_means(profiles, membership, len(centers))
-        movement = np.average(((means - centers) ** 2).sum(axis=1), weights=sizes)
-        if sizes.all() and movement < tolerance:
+    for _ in range(max_passes if sizes.any() else 0):
+        nearest = _closest_to(_restart_empty(profiles, sizes, means))
+        new_sizes, new_means = _group_means(profiles, _with_movers(nearest, membership), segments + 1)
+        movers = new_sizes[-1]
+        if movers == 0 or (sizes.all() and movers <= tolerance * sizes.sum()):
             break
+        membership, sizes, means = nearest, new_sizes[:-1], new_means[:-1]
     return _assign(profiles, membership, means)
 
 
@@ -41,6 +40,16 @@ def _closest_to(centers: np.ndarray) -> Membership:
     return lambda counts: np.eye(len(centers))[kernels.nearest(counts, centers)]
 
 
+def _with_movers(new: Membership, old: Membership) -> Membership:
+    """Add a last group of the customers who change segment, so the same pass counts them."""
+
+    def weights(counts: np.ndarray) -> np.ndarray:
+        groups = new(counts)
+        return np.column_stack([groups, (groups != old(counts)).any(axis=1)])
+
+    return weights
+
+
 def _group_means(
     profiles: Profiles, membership: Membership, groups: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -49,17 +58,17 @@ def _group_means(
     return sizes, sums / np.maximum(sizes, 1)[:, None]
 
 
-def _add_missing_centers(profiles: Profiles, centers: np.ndarray, segments: int) -> np.ndarray:
-    """Restart each empty segment at the customer who is farthest from every centre."""
-    while len(centers) < segments:
+def _restart_empty(profiles: Profiles, sizes: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Move the centre of each empty segment to the customer who is farthest from all centres."""
+    centers = means.copy()
+    for segment in np.flatnonzero(sizes == 0):
         placed = _assign(profiles, _closest_to(centers), centers)
         farthest = placed.orderBy(F.desc("distance"), CUSTOMER_ID).first()
         if farthest.distance < 1e-12:
             break
         row = profiles.rows.where(F.col(CUSTOMER_ID) == farthest[CUSTOMER_ID]).first()
         counts = dict(zip(row.names, row.counts))
-        profile = np.array([[counts.get(name, 0) for name in profiles.categories]])
-        centers = np.vstack([centers, kernels.shares(profile)])
+        centers[segment] = [counts.get(name, 0) / farthest.purchases for name in profiles.categories]
     return centers
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarjetero.operators.combine import lookup_join, splittable_join, union_all
 from tarjetero.operators.periods import date_of, dated_rows
-from tarjetero.operators.ranking import keep_ranks, rank_large_groups, rank_rows
+from tarjetero.operators.ranking import is_trimmed_early, keep_ranks, rank_large_groups, rank_rows
 from tarjetero.schemas import CUSTOMER_ID
 
 CUSTOMER_KEY = (CUSTOMER_ID, "tipo_documento")
@@ -48,10 +48,9 @@ def rank_categories(
     if start is not None or end is not None:
         transactions = dated_rows(transactions, "fecha_transaccion", start, end)
     counts = category_counts(transactions, categories)
-    rows = customer_counts(weighted_customers(customers), counts, "left")
-    trim_limit = int(customers.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    trimmed_early = comparison != ">=" and n <= trim_limit
-    one_task = trimmed_early or not _has_crowded_key(customers, names_per_task)
+    rows = customer_counts(customers, counts, "left")
+    trimmed = comparison != ">=" and is_trimmed_early(rows, n)
+    one_task = trimmed or not _has_crowded_key(customers, names_per_task)
     rank = rank_rows if one_task else rank_large_groups
     return in_report_order(keep_ranks(rank(rows, CUSTOMER_KEY, ranking_order()), comparison, n))
 
@@ -75,17 +74,13 @@ def category_counts(transactions: DataFrame, categories: DataFrame) -> DataFrame
     )
 
 
-def weighted_customers(customers: DataFrame) -> DataFrame:
-    """Give each distinct name, id and lower-cased document type, with its number of ``copies``."""
-    named = _named_customers(customers)
-    return named.groupBy("nombre", *CUSTOMER_KEY).agg(F.expr("count(*) AS copies"))
-
-
-def customer_counts(weighted: DataFrame, counts: DataFrame, how: str) -> DataFrame:
-    """Hand the ``category_counts`` of an id to each of its ``weighted_customers``.
+def customer_counts(customers: DataFrame, counts: DataFrame, how: str) -> DataFrame:
+    """Hand the ``category_counts`` of an id to each of its customers, times their repeated rows.
 
     With ``how="left"``, a customer without transactions gets one row that is not ``active``.
     """
+    named = _named_customers(customers)
+    weighted = named.groupBy("nombre", *CUSTOMER_KEY).agg(F.expr("count(*) AS copies"))
     return splittable_join(weighted, counts, CUSTOMER_ID, how).selectExpr(
         *COUNT_KEY,
         "copies * coalesce(purchases, 0) AS cantidad_compras",

@@ -8,17 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The largest lookup that is broadcast, by Spark's estimate of its stored size.
-BROADCAST_BYTES = 16 * 2**20
+# How much stored data counts as little for one task to hold.
+SMALL_BYTES = 16 * 2**20
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Attach a lookup table, such as the categories, without moving the rows if it is small.
 
-    Its size is checked first. One that is larger than ``BROADCAST_BYTES``, or of unknown size, is
+    Its size is checked first. One that is larger than ``SMALL_BYTES``, or of unknown size, is
     shuffled with the rows in a ``splittable_join``.
     """
-    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES:
+    if estimated_bytes(lookup) <= SMALL_BYTES:
         lookup = F.broadcast(lookup)
     return splittable_join(rows, lookup, key, how)
 
@@ -50,9 +50,14 @@ def union_labelled(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def spread(frame: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Deal a scan's rows over at least ``tasks`` partitions, by default one for each core.
+    """Deal a small frame's rows over ``tasks`` partitions, by default one for each core.
 
-    A large input already has that many, and is then not shuffled.
+    A large frame is already scanned by many tasks, and is not shuffled.
     """
     tasks = tasks or frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= tasks else frame.repartition(tasks)
+    return frame.repartition(tasks) if estimated_bytes(frame) < tasks * SMALL_BYTES else frame
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Return Spark's estimate of a frame's size, from file sizes. It is huge if they are unknown."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

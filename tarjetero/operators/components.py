@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarjetero.folders import stage
+from tarjetero.folders import discard, run_folder, stage
 from tarjetero.operators.combine import splittable_join
 
 
@@ -26,8 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("a", "b").where("a <> b")
     edges = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    spark, folder = links.sparkSession, None
     while True:
-        edges = stage(_collapse_locally(edges.distinct()))
+        finished, folder = folder, run_folder(spark, "links")
+        edges = stage(_collapse_locally(edges.distinct()), folder)
+        if finished:
+            discard(spark, finished)
         if _is_settled(edges):
             return edges
         edges = _small_star(_large_star(edges))

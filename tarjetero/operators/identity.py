@@ -50,20 +50,22 @@ def identify_people(customers: DataFrame) -> DataFrame:
       name are merged only with their exact copies.
     """
     document = f"concat({CUSTOMER_ID}, ' ', coalesce(lower(trim(tipo_documento)), ''))"
-    known = customers.withColumns(
-        {"id_key": F.col(CUSTOMER_ID), "name_key": fold_name("nombre"), "document": F.expr(document)}
-    )
-    rows = _borrow(_borrow(known, known, "id_key", "name_key"), known, "name_key", "document")
-
     whole_row = F.to_json(F.struct(*customers.columns))
     unnamed = F.when(F.isnull("name_key"), F.coalesce("document", whole_row))
-    rows = stage(rows.withColumn("node", F.hex(_key_of("id_key", "name_key", unnamed))))
-
-    roots = connected_components(_link_sharers(_spelling_keys(rows)))
+    rows = stage(
+        customers.withColumn("name_key", fold_name("nombre"))
+        .withColumn("document", F.expr(document))
+        .withColumn("node", F.hex(_key_of(CUSTOMER_ID, "name_key", unnamed)))
+    )
+    links = (
+        _link_sharers(_spelling_keys(rows))
+        .union(_link_incomplete(rows, missing=CUSTOMER_ID, by="name_key"))
+        .union(_link_incomplete(rows, missing="name_key", by="document"))
+    )
     return (
-        splittable_join(rows, roots, "node", "left")
+        splittable_join(rows, connected_components(links), "node", "left")
         .withColumn("person_id", F.coalesce("root", "node"))
-        .drop("id_key", "name_key", "document", "node", "root")
+        .drop("name_key", "document", "node", "root")
     )
 
 
@@ -97,27 +99,29 @@ def master_records(customers: DataFrame) -> DataFrame:
     )
 
 
-def _borrow(rows: DataFrame, known: DataFrame, value: str, key: str) -> DataFrame:
-    """Fill a missing value from the rows with the same key, if they all agree on it."""
-    wanted = known.where(f"{value} IS NULL").select(key).distinct()
-    agreed = (
-        splittable_join(known, wanted, key, "left_semi")
-        .groupBy(key)
-        .agg(F.expr(f"if(min({value}) = max({value}), min({value}), NULL) AS borrowed"))
+def _link_incomplete(rows: DataFrame, missing: str, by: str) -> DataFrame:
+    """Link rows that lack a value to those with the same key, if those all agree on the value.
+
+    Such a group has just two nodes: the one with the value and the one without.
+    """
+    return (
+        rows.where(f"{by} IS NOT NULL")
+        .groupBy(by)
+        .agg(F.min("node"), F.max("node"), F.expr(f"min({missing}) = max({missing}) AS agreed"))
+        .where("agreed")
+        .drop(by, "agreed")
     )
-    filled = splittable_join(rows, agreed, key, "left")
-    return filled.withColumn(value, F.coalesce(value, "borrowed")).drop("borrowed")
 
 
 def _spelling_keys(rows: DataFrame) -> DataFrame:
     """Give a key for each name and for each way to drop a letter, where an id has several names."""
-    names = rows.select("id_key", "name_key", "node").dropna().distinct()
-    crowded = names.groupBy("id_key").count().where("count > 1")
-    places = splittable_join(names, crowded, "id_key", "left_semi").selectExpr(
+    names = rows.select(CUSTOMER_ID, "name_key", "node").dropna().distinct()
+    crowded = names.groupBy(CUSTOMER_ID).count().where("count > 1")
+    places = splittable_join(names, crowded, CUSTOMER_ID, "left_semi").selectExpr(
         "*", "explode(sequence(1, length(name_key) + 1)) AS place"
     )
     variant = without_character(F.col("name_key"), F.col("place"))
-    return places.select("node", _key_of("id_key", variant).alias("shared"))
+    return places.select("node", _key_of(CUSTOMER_ID, variant).alias("shared"))
 
 
 def _link_sharers(keyed: DataFrame) -> DataFrame:

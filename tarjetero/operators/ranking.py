@@ -13,11 +13,14 @@ COMPARISONS = ("<=", "=", ">=")
 
 
 def top_n(frame: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
-    """Keep the first ``n`` rows of each group, with their ``ranking``.
+    """Keep the first ``n`` rows of each group, however large, with their ``ranking``."""
+    rank = rank_rows if is_trimmed_early(frame, n) else rank_large_groups
+    return keep_ranks(rank(frame, keys, order), "<=", n)
 
-    Spark trims every group to ``n`` rows before the shuffle, so a huge group does no harm.
-    """
-    return keep_ranks(rank_rows(frame, keys, order), "<=", n)
+
+def is_trimmed_early(frame: DataFrame, n: int) -> bool:
+    """Tell whether Spark cuts each group to its first ``n`` rows before it shuffles them."""
+    return n <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
 
 
 def keep_ranks(ranked: DataFrame, comparison: str, n: int) -> DataFrame:

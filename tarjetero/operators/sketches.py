@@ -38,8 +38,9 @@ def balance_quantiles(
         )
         .selectExpr("corte_mes", "customers", "inline(arrays_zip(pct, estimate))")
     )
+    # There are a few estimates for each date of the calendar, however many customers there are.
     return (
-        amounts.join(estimates, ["corte_mes", "estimate"])
+        amounts.join(F.broadcast(estimates), ["corte_mes", "estimate"])
         .groupBy("corte_mes", "pct", "customers")
         .agg(F.expr("min(saldo) AS saldo"))
     )

@@ -1,32 +1,41 @@
-"""Jobs that run the incremental and streaming work over the stored tables, from the beginning.
+"""Jobs that run the incremental and streaming work over the stored tables, and give its result.
 
-Each one starts with an empty folder and returns the final table. That is how such a table is
-rebuilt, and how it is checked against the job that computes it all at once.
+Each keeps its tables in ``folder``, and run again on that folder it resumes where it stopped.
+Without one it starts afresh, in a shared folder that lasts as long as the application.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tarjetero.folders import run_folder
 from tarjetero.functions.dates import as_date, date_literal, parse_date
 from tarjetero.operators import incremental
 from tarjetero.operators.calendar import Calendar
 from tarjetero.operators.categories import in_report_order
+from tarjetero.operators.combine import estimated_bytes
 from tarjetero.operators.history import balance_calendar, balance_history
 from tarjetero.operators.periods import dated_rows
 from tarjetero.plans.categories import PERIOD_END, PERIOD_START
 from tarjetero.schemas import SCHEMAS, STATEMENT_COLUMNS
+from tarjetero.session import SHUFFLE_PARTITIONS, settings
 from tarjetero.sinks.store import TableStore
 from tarjetero.sources.files import files_in
 from tarjetero.sources.replay import replay_table
 from tarjetero.sources.tables import read_table, read_tables, table_path
 from tarjetero.streaming import loads, reports
 
+_BYTES_PER_BUCKET = 32 * 2**20
 
-def merge_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def merge_category_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Merge purchase counts from three deliveries: the reporting period, what follows, the rest."""
     transactions = read_table(spark, data_dir, "transacciones")
     day, after = parse_date("fecha_transaccion"), as_date(PERIOD_END) + timedelta(days=1)
@@ -35,74 +44,103 @@ def merge_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "later": dated_rows(transactions, "fecha_transaccion", after),
         "the rest": transactions.where(~(day >= date_literal(PERIOD_START)).eqNullSafe(True)),
     }
-    store = _new_store(spark)
+    store = _open_store(transactions, folder)
     for name, rows in deliveries.items():
         incremental.merge_delivery(store, name, rows)
     return store.read(incremental.CODE_COUNTS)
 
 
-def monthly_close_streaks(spark: SparkSession, data_dir: str, closes: int = 2) -> DataFrame:
+def monthly_close_streaks(
+    spark: SparkSession, data_dir: str, folder: str | None = None, closes: int = 2
+) -> DataFrame:
     """Store the streaks as they stood some cut-offs ago, then close those cut-offs in turn."""
     balances, exits = read_tables(spark, data_dir, "rachas", "retiros")
     dates = balance_calendar(balances).dates
-    settled = max(len(dates) - closes, 0)
-    calendar = Calendar(spark, dates[:settled])
-    store = _new_store(spark)
+    settled = Calendar(spark, dates[: max(len(dates) - closes, 0)])
+    store = _open_store(balances, folder)
     incremental.start_streaks(
-        store, balance_history(balances, exits, keep_active=True, calendar=calendar)
+        store, balance_history(balances, exits, keep_active=True, calendar=settled)
     )
-    for cutoff in dates[settled:]:
+    for cutoff in dates[len(settled) :]:
         incremental.close_month(store, cutoff, balances, exits)
     return store.read(incremental.STREAK_STATE).drop("last_start")
 
 
-def stream_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_transactions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the transactions into a typed table, dropping rows that are delivered again."""
-    folder = run_folder(spark, "store")
-    loads.load_transactions(_replay(spark, data_dir, "transacciones"), folder).awaitTermination()
-    return spark.read.parquet(f"{folder}/{loads.TRANSACTIONS}")
 
+    def start(stream: DataFrame, store: TableStore) -> StreamingQuery:
+        return loads.load_transactions(stream, store.folder)
+
+    store = _replay(spark, data_dir, "transacciones", folder, start)
+    return spark.read.parquet(f"{store.folder}/{loads.TRANSACTIONS}")
 
-def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stream_csv_folder(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the statement files into a table, skipping broken files and files sent twice."""
-    files, store = files_in(_replay(spark, data_dir, "archivos_csv"), "archivo_id"), _new_store(spark)
-    loads.load_csv_files(files, store, STATEMENT_COLUMNS).awaitTermination()
-    return store.read(loads.RECORDS)
 
+    def start(stream: DataFrame, store: TableStore) -> StreamingQuery:
+        return loads.load_csv_files(files_in(stream, "archivo_id"), store, STATEMENT_COLUMNS)
+
+    return _replay(spark, data_dir, "archivos_csv", folder, start).read(loads.RECORDS)
 
-def stream_upsert_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stream_upsert_balances(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the balances into a table with one banded balance for each customer and cut-off."""
-    store = _new_store(spark)
-    loads.upsert_balances(_replay(spark, data_dir, "rachas"), store).awaitTermination()
-    return store.read(loads.BALANCES)
+    return _replay(spark, data_dir, "rachas", folder, loads.upsert_balances).read(loads.BALANCES)
 
 
-def stream_top_categories(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+def stream_top_categories(
+    spark: SparkSession, data_dir: str, folder: str | None = None, n: int = 2
+) -> DataFrame:
     """Stream the transactions into a stored ranking of each customer's top categories."""
-    stream, store = _replay(spark, data_dir, "transacciones"), _new_store(spark)
-    tables = read_tables(spark, data_dir, "clientes", "categorias_consumo")
-    reports.track_top_categories(stream, *tables, store, n=n).awaitTermination()
+    customers, categories = read_tables(spark, data_dir, "clientes", "categorias_consumo")
+    start = partial(reports.track_top_categories, customers=customers, categories=categories, n=n)
+    store = _replay(spark, data_dir, "transacciones", folder, start)
     return in_report_order(store.read(reports.RANKING))
 
 
-def stream_longest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_longest_streak(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the balances into stored longest streaks, which late rows may split or join."""
-    stream, store = _replay(spark, data_dir, "rachas"), _new_store(spark)
-    exits = read_table(spark, data_dir, "retiros")
-    reports.track_longest_streaks(stream, exits, store).awaitTermination()
-    return store.read(reports.STREAKS)
+    start = partial(reports.track_longest_streaks, exits=read_table(spark, data_dir, "retiros"))
+    return _replay(spark, data_dir, "rachas", folder, start).read(reports.STREAKS)
 
 
-def stream_transaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_transaction_audit(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the transactions into a running audit by month and status."""
-    stream, store = _replay(spark, data_dir, "transacciones"), _new_store(spark)
-    reports.track_transaction_audit(stream, store).awaitTermination()
+    store = _replay(spark, data_dir, "transacciones", folder, reports.track_transaction_audit)
     return store.read(reports.AUDIT)
 
 
-def _new_store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, run_folder(spark, "store"))
-
-
-def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay_table(spark, table_path(data_dir, name), SCHEMAS[name])
+def _open_store(source: DataFrame, folder: str | None) -> TableStore:
+    """Open a job's store, with no more buckets than the size of its source calls for."""
+    spark = source.sparkSession
+    needed = estimated_bytes(source) // _BYTES_PER_BUCKET + 1
+    buckets = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return TableStore(spark, folder or run_folder(spark, "store"), buckets)
+
+
+def _replay(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    folder: str | None,
+    start: Callable[[DataFrame, TableStore], StreamingQuery],
+) -> TableStore:
+    """Play a table through a streaming job to its end."""
+    store = _open_store(read_table(spark, data_dir, table), folder)
+    stream = replay_table(spark, table_path(data_dir, table), SCHEMAS[table], store.folder)
+    # Spark never merges the partitions of a stream's state, so they are sized here.
+    partitions = max(store.buckets, spark.sparkContext.defaultParallelism)
+    with settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+        query = start(stream, store)
+    query.awaitTermination()
+    return store

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarjetero import folders
-from tarjetero.session import small_frame
+from tarjetero.session import SHUFFLE_PARTITIONS, small_frame
 
 
 class TableStore:
@@ -35,8 +35,9 @@ class TableStore:
         if commits:
             self._state = json.loads(folders.read_text(spark, self._commit_file(commits[-1])))
         else:
-            buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = buckets or int(spark.conf.get(SHUFFLE_PARTITIONS))
             self._state = {"commit": 0, "buckets": buckets, "applied": {}, "tables": {}}
+        self.buckets: int = self._state["buckets"]
         self._written: set[str] = set()
 
     def __contains__(self, table: str) -> bool:
@@ -44,7 +45,7 @@ class TableStore:
 
     def bucket(self, key: str) -> Column:
         """Return the part that a key's rows belong to."""
-        return F.expr(f"pmod(xxhash64({key}), {self._state['buckets']})")
+        return F.expr(f"pmod(xxhash64({key}), {self.buckets})")
 
     def has_applied(self, source: str, number: int = 0) -> bool:
         """Tell whether a source's batch with this number, or a later one, is already in."""

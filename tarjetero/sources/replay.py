@@ -7,7 +7,9 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarjetero.folders import run_folder
+from tarjetero import folders
+
+_POINTER = "_replayed_from"
 
 
 def stream_folder(
@@ -20,16 +22,19 @@ def stream_folder(
 
 
 def replay_table(
-    spark: SparkSession, path: str, schema: StructType | str, batches: int = 3
+    spark: SparkSession, path: str, schema: StructType | str, folder: str, batches: int = 3
 ) -> DataFrame:
     """Play a stored table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A table of many files is streamed where it lies. One of too few is first cut into files in
-    a shared folder, with its rows as they are and in the order they have.
+    A table of many files is streamed where it lies. One of too few is first cut into files under
+    the job's ``folder``, its rows unchanged. A restarted job gets those same files again.
     """
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < batches:
-        landing = f"{run_folder(spark, 'replay')}/files"
-        table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(landing)
-        path, table = landing, spark.read.schema(schema).parquet(landing)
+        if _POINTER not in folders.list_names(spark, folder):
+            pieces = folders.new_folder(folder, "replay")
+            table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(pieces)
+            folders.publish_text(spark, f"{folder}/{_POINTER}", pieces)
+        path = folders.read_text(spark, f"{folder}/{_POINTER}")
+        table = spark.read.schema(schema).parquet(path)
     return stream_folder(spark, path, schema, ceil(len(table.inputFiles()) / batches))

@@ -13,7 +13,7 @@ from tarjetero.functions.bands import BALANCE_BANDS, Bands
 from tarjetero.functions.dates import parse_date
 from tarjetero.operators import categories as ranking
 from tarjetero.operators.calendar import Calendar
-from tarjetero.operators.combine import splittable_join
+from tarjetero.operators.combine import lookup_join
 from tarjetero.operators.history import balance_calendar, balance_history, dated_balances
 from tarjetero.operators.ranking import top_n
 from tarjetero.operators.streaks import longest_streaks
@@ -49,9 +49,9 @@ def track_transaction_audit(
 
 def track_top_categories(
     stream: DataFrame,
+    store: TableStore,
     customers: DataFrame,
     categories: DataFrame,
-    store: TableStore,
     *,
     n: int = 2,
     every: str | None = None,
@@ -63,7 +63,6 @@ def track_top_categories(
     best and their changed ones. Neither earlier transactions nor lower ranks are read again.
     The extra column ``active`` is false for a customer who has no transaction yet.
     """
-    weighted = ranking.weighted_customers(customers)
     bucket = store.bucket(CUSTOMER_ID)
 
     def best(rows: DataFrame) -> DataFrame:
@@ -71,16 +70,17 @@ def track_top_categories(
 
     def rerank(changed: DataFrame) -> None:
         if RANKING not in store:
-            everyone = ranking.customer_counts(weighted, changed, "left")
+            everyone = ranking.customer_counts(customers, changed, "left")
             store.replace_parts(RANKING, best(everyone), bucket)
             return
         ids, touched = changed.select(CUSTOMER_ID).distinct(), touched_parts(changed, bucket)
-        kept = splittable_join(
-            store.read(RANKING, touched), ids.withColumn("changed", F.lit(True)), CUSTOMER_ID, "left"
-        ).where("active OR changed IS NULL")
+        buyers = lookup_join(customers, ids, CUSTOMER_ID, "left_semi")
+        marked = ids.withColumn("changed", F.lit(True))
         latest = (
-            kept.drop("changed", "ranking")
-            .unionByName(ranking.customer_counts(weighted, changed, "inner"))
+            lookup_join(store.read(RANKING, touched), marked, CUSTOMER_ID, "left")
+            .where("active OR changed IS NULL")
+            .drop("changed", "ranking")
+            .unionByName(ranking.customer_counts(buyers, changed, "inner"))
             .groupBy(*ranking.COUNT_KEY, "active")
             .agg(
                 F.expr("max(cantidad_compras) AS cantidad_compras"),
@@ -100,8 +100,8 @@ def track_top_categories(
 
 def track_longest_streaks(
     stream: DataFrame,
-    exits: DataFrame,
     store: TableStore,
+    exits: DataFrame,
     *,
     keep_active: bool = False,
     bands: Bands = BALANCE_BANDS,
@@ -129,8 +129,8 @@ def track_longest_streaks(
             store.replace_parts(STREAKS, streaks(store.read(_BALANCES), calendar), bucket)
             return
         ids, touched = arrived.select(CUSTOMER_ID).distinct(), touched_parts(arrived, bucket)
-        theirs = splittable_join(store.read(_BALANCES), ids, CUSTOMER_ID, "left_semi")
-        others = store.read(STREAKS, touched).join(ids, CUSTOMER_ID, "left_anti")
+        theirs = lookup_join(store.read(_BALANCES), ids, CUSTOMER_ID, "left_semi")
+        others = lookup_join(store.read(STREAKS, touched), ids, CUSTOMER_ID, "left_anti")
         store.replace_parts(STREAKS, others.union(streaks(theirs, calendar)), bucket, touched)
 
     return start_updates(stream, store, apply, every)

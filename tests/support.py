@@ -91,10 +91,12 @@ def stop_at_commit(committed: bool) -> Iterator[None]:
     """Expect the block to be stopped just before, or just after, a store's next commit."""
     publish = folders.publish_text
 
-    def stop(*arguments) -> None:
-        if committed:
-            publish(*arguments)
-        raise RuntimeError("made-up stop")
+    def stop(spark: SparkSession, file: str, text: str) -> None:
+        is_commit = "/_commits/" in file
+        if committed or not is_commit:
+            publish(spark, file, text)
+        if is_commit:
+            raise RuntimeError("made-up stop")
 
     with mock.patch.object(folders, "publish_text", stop):
         with pytest.raises(Exception, match="made-up stop"):

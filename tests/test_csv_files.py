@@ -13,7 +13,7 @@ from tarjetero.sources.csv_files import Dialect, csv_records, validate_csv
 from tarjetero.sources.files import files_at, files_in
 from tarjetero.sources.large_csv import large_csv_records
 from tests import brute_force
-from tests.support import assert_rows, rows_of, stored_rows, table_of
+from tests.support import assert_rows, stored_rows, table_of
 
 
 def delivered(spark, contents):
@@ -49,14 +49,14 @@ def test_every_short_file_reads_as_it_does_character_by_character(spark, sep, lo
 
 def test_only_strict_utf8_is_accepted(spark):
     contents = [b"a\n\xed\xa0\x80", b"a\n\xc0\xaf", b"a\n\xe2\x82", "a\n😀\0".encode(), b"\xef\xbb\xbf"]
-    statuses = [row.status for row in validate_csv(delivered(spark, contents)).collect()]
+    statuses = [row.status for row in sorted(validate_csv(delivered(spark, contents)).collect())]
     assert statuses == ["encoding", "encoding", "encoding", "ok", "empty"]
 
 
 def test_long_fields_and_long_files_do_not_exhaust_the_stack(spark):
     quotes = b'a,b\n"' + b'x""\n' * 200_000 + b'",1\n'
     report = validate_csv(delivered(spark, [quotes, b"a,b\n" + b"1,2\r\n\n" * 200_000]))
-    assert rows_of(report) == [(0, "ok", 2, 1), (1, "ok", 2, 200_000)]
+    assert_rows(report, [(0, "ok", 2, 1), (1, "ok", 2, 200_000)])
     assert by_file(csv_records(delivered(spark, [quotes])))[0][1][0]["a"] == 'x"\n' * 200_000
 
 
