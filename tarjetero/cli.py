@@ -26,13 +26,14 @@ from tarjetero.plans import (
 from tarjetero.reports import category_report, streak_report
 from tarjetero.sinks.catalog import describe, replace_table, table_location
 
+_GROUPS = loads, deliveries, tables, quality, categories, balances, customers, backfills, estimates
+
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Return the jobs of ``tarjetero.plans`` by name."""
-    groups = loads, deliveries, tables, quality, categories, balances, customers, backfills, estimates
     return {
         name: job
-        for group in groups
+        for group in _GROUPS
         for name, job in inspect.getmembers(group, inspect.isfunction)
         if job.__module__ == group.__name__ and not name.startswith("_")
     }

@@ -89,7 +89,8 @@ def squeeze_spaces(text: Column | str) -> Column:
 
 def fold_name(name: Column | str) -> Column:
     """Reduce a name to lower-case letters and digits without accents; null if none are left."""
-    plain = F.translate(F.lower(column(name)), "áàâãäéèêëíìîïóòôõöúùûüñç", "aaaaaeeeeiiiiooooouuuunc")
+    lowered = F.lower(column(name))
+    plain = F.translate(lowered, "áàâãäéèêëíìîïóòôõöúùûüñç", "aaaaaeeeeiiiiooooouuuunc")
     return F.nullif(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", ""), F.lit(""))
 
 

@@ -59,7 +59,8 @@ def score_exit_risk(
     model = learner.fit(past.select(vectors, F.expr("double(exited) AS label")))
     terms = (f"features[{place}] * {weight}D" for place, weight in enumerate(model.coefficients))
     log_odds = " + ".join([f"{model.intercept}D", *terms])
-    return present.selectExpr(CUSTOMER_ID, "exited", f"round(1 / (1 + exp(-({log_odds}))), 6) AS risk")
+    risk = f"round(1 / (1 + exp(-({log_odds}))), 6) AS risk"
+    return present.selectExpr(CUSTOMER_ID, "exited", risk)
 
 
 def _describe_customers(
@@ -79,13 +80,13 @@ def _describe_customers(
     standing = (
         highest_balances(dated_balances(balances, end=cutoff))
         .withColumns({"level": bands.level("saldo"), "saldo": F.expr("greatest(double(saldo), 0)")})
-        .withColumn(
-            "snapshot", F.explode(F.sequence(first_snapshot("corte_mes"), F.lit(len(dates) - 2)))
-        )
+        .withColumn("first_snapshot", first_snapshot("corte_mes"))
+        .withColumn("snapshot", F.expr(f"explode(sequence(first_snapshot, {len(dates) - 2}))"))
         .groupBy(CUSTOMER_ID, "snapshot")
         .agg(
             F.expr("max_by(level, corte_mes) AS level"),
             F.expr("max_by(saldo, corte_mes) AS saldo"),
+            F.expr("max(saldo) FILTER (WHERE first_snapshot = snapshot) AS recent_peak"),
             F.expr("avg(level) AS usual_level"),
             F.expr("count(*) AS months"),
             F.expr("max(corte_mes) AS last_balance"),
@@ -98,11 +99,12 @@ def _describe_customers(
     )
     first_exits = exits.groupBy(CUSTOMER_ID).agg(F.min(parse_date("fecha_retiro")).alias("exit"))
 
-    # The band is on a scale of one per step and the weaker signals on smaller ones, so the
-    # penalty holds those back until the data bears them out.
+    # The band and the fall from the recent peak come at full scale and the weaker signals at a
+    # smaller one, so the penalty holds those back until the data bears them out.
     features = """array(
         level,
         int(level = 0),
+        coalesce(1 - try_divide(saldo, recent_peak), 0),
         ln(1 + saldo) / 10,
         usual_level / 4,
         ln(months) / 5,

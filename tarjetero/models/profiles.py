@@ -60,7 +60,7 @@ class Profiles:
             .take(MAX_CATEGORIES + 1)
         )
         if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"Profiles over more than {MAX_CATEGORIES} categories are not supported")
+            raise ValueError(f"There are more than {MAX_CATEGORIES} categories")
         found.sort()
         return cls(rows, [row.name for row in found], np.array([row.favored for row in found]))
 

@@ -28,7 +28,8 @@ def segment_customers(
     sizes, means = _group_means(profiles, membership, segments)
     for _ in range(max_passes if sizes.any() else 0):
         nearest = _closest_to(_restart_empty(profiles, sizes, means))
-        new_sizes, new_means = _group_means(profiles, _with_movers(nearest, membership), segments + 1)
+        with_movers = _with_movers(nearest, membership)
+        new_sizes, new_means = _group_means(profiles, with_movers, segments + 1)
         movers = new_sizes[-1]
         if movers == 0 or (sizes.all() and movers <= tolerance * sizes.sum()):
             break
@@ -67,8 +68,8 @@ def _restart_empty(profiles: Profiles, sizes: np.ndarray, means: np.ndarray) ->
         if farthest.distance < 1e-12:
             break
         row = profiles.rows.where(F.col(CUSTOMER_ID) == farthest[CUSTOMER_ID]).first()
-        counts = dict(zip(row.names, row.counts))
-        centers[segment] = [counts.get(name, 0) / farthest.purchases for name in profiles.categories]
+        shares = {name: count / farthest.purchases for name, count in zip(row.names, row.counts)}
+        centers[segment] = [shares.get(name, 0) for name in profiles.categories]
     return centers
 
 

@@ -20,7 +20,9 @@ from tarjetero.operators.spending import CATEGORY
 from tarjetero.schemas import CUSTOMER_ID
 
 
-def suggest_categories(bought: DataFrame, n: int = 3, *, tastes: int = 12, passes: int = 3) -> DataFrame:
+def suggest_categories(
+    bought: DataFrame, n: int = 3, *, tastes: int = 12, passes: int = 3
+) -> DataFrame:
     """Rank, for each buyer, the ``n`` most promising categories that only others have bought."""
     profiles = Profiles.of(bought)
     membership = profiles.by_favorite(tastes)

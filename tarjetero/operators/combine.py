@@ -59,5 +59,5 @@ def spread(frame: DataFrame, tasks: int | None = None) -> DataFrame:
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """Return Spark's estimate of a frame's size, from file sizes. It is huge if they are unknown."""
+    """Return Spark's estimate of a frame's size, which is huge if the size is unknown."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -45,8 +45,8 @@ def identify_people(customers: DataFrame) -> DataFrame:
       agree if, without case, accents, spacing and punctuation, dropping at most one letter from
       each makes them equal. That covers a missed, wrong or swapped letter, and it chains.
     - People who share an id stay apart, and so do namesakes with different ids.
-    - A row without an id joins the person of its name, if only one id has that name. A row without a
-      name joins its id and document type, if they have only one name. Rows with neither id nor
+    - A row without an id joins the person of its name, if only one id has that name. A row without
+      a name joins its id and document type, if they have only one name. Rows with neither id nor
       name are merged only with their exact copies.
     """
     document = f"concat({CUSTOMER_ID}, ' ', coalesce(lower(trim(tipo_documento)), ''))"

@@ -17,7 +17,9 @@ def longest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     return streak_report(spark, *register_views(spark, data_dir, *_TABLES))
 
 
-def longest_streak_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-03-05") -> DataFrame:
+def longest_streak_as_of(
+    spark: SparkSession, data_dir: str, as_of: str = "2023-03-05"
+) -> DataFrame:
     """Find those longest streaks as they stood on a given date."""
     return streak_report(spark, *register_views(spark, data_dir, *_TABLES), as_of=as_of)
 

@@ -37,7 +37,8 @@ def favorites(keys: str, source: str = "bought") -> str:
     ORDER BY count(*) DESC, max(day) DESC NULLS LAST, nombre_categoria"""
 
 
-_BY_MONTH = "(SELECT *, date_trunc('month', day)::DATE AS month_start FROM bought WHERE day NOTNULL)"
+_BY_MONTH = """
+(SELECT *, date_trunc('month', day)::DATE AS month_start FROM bought WHERE day IS NOT NULL)"""
 _MONTHLY = f"{PURCHASES}, monthly AS ({favorites('identificacion, month_start', _BY_MONTH)})"
 
 TOP_CATEGORIES = _ranks("ranking <= 2")

@@ -31,3 +31,8 @@ def linked_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the customer rows that are one person into a master record."""
     return identity.master_records(read_table(spark, data_dir, "clientes"))
+
+
+def customer_person_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every customer row the key of its master record, so that each merge can be traced."""
+    return identity.identify_people(read_table(spark, data_dir, "clientes"))

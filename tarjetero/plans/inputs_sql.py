@@ -45,7 +45,8 @@ def history(last_day: str = "coalesce(exit_day, DATE 'infinity')") -> str:
     return f"""{BALANCES},
 banded AS (
     SELECT l.identificacion, c.day, max(b.saldo) AS saldo, count(b.day) > 0 AS observed,
-           'N' || len([e FOR e IN [300000, 1000000, 3000000, 5000000] IF e <= max(b.saldo)]) AS nivel
+           'N' || len([e FOR e IN [300000, 1000000, 3000000, 5000000]
+                       IF e <= max(b.saldo)]) AS nivel
     FROM lives l
     JOIN calendar c ON c.day BETWEEN first_day AND {last_day}
     LEFT JOIN balances b ON b.identificacion = l.identificacion AND b.day = c.day

@@ -72,7 +72,7 @@ AUDIT_CUSTOMERS = _audit(
     "clientes",
     ["tipo_documento", "clasificacion", "tipo_tarjeta", "estado_tarjeta"],
     ["fecha_apertura_tarjeta"],
-    _line("lowered", "tipo_documento", "lower(tipo_documento)", "count(*)", "clientes GROUP BY ALL"),
+    _line("lowered", "tipo_documento", "lower(tipo_documento)", "count(*)", "clientes GROUP BY 3"),
     _most_names("clientes", "identificacion", "nombre"),
     _most_names("clientes", "identificacion,tipo_documento", "nombre"),
 )

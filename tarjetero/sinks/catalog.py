@@ -125,8 +125,9 @@ def attach_table(
     spark: SparkSession, name: str, path: str, schema: T.StructType | None = None
 ) -> None:
     """Make existing Parquet files readable under a name, in place of any table of that name."""
+    absolute = folders.qualify(spark, path)
     drop_table(spark, name)
-    spark.catalog.createTable(name, path=folders.qualify(spark, path), source="parquet", schema=schema)
+    spark.catalog.createTable(name, path=absolute, source="parquet", schema=schema)
 
 
 def append_rows(frame: DataFrame, name: str) -> None:

@@ -121,6 +121,16 @@ class TableStore:
             rows = self.read(table, touched).unionByName(rows, allowMissingColumns=True)
         self.replace_parts(table, combine(rows), part, touched)
 
+    def unused_folders(self) -> list[str]:
+        """List the folders that no table needs now, such as those that a stopped run left."""
+        needed = _folders_in(self._state)
+        return [
+            f"{self.folder}/{table}/{name}"
+            for table in self._state["tables"]
+            for name in folders.list_names(self.spark, f"{self.folder}/{table}")
+            if name not in needed
+        ]
+
     def _write(self, table: str, rows: DataFrame, *partition_by: str) -> str:
         folder = folders.new_folder(f"{self.folder}/{table}", "rows")
         self._written.add(folders.base_name(folder))

@@ -29,7 +29,9 @@ BALANCES = "balances"
 QUARANTINE = "quarantine"
 
 
-def load_transactions(stream: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
+def load_transactions(
+    stream: DataFrame, folder: str, *, every: str | None = None
+) -> StreamingQuery:
     """Append each distinct transaction row once to the Parquet table ``<folder>/transactions``.
 
     Rows are compared as they arrive; afterwards the date is parsed and pipes become spaces. A

@@ -27,7 +27,8 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
 
     It is kept in RocksDB and checkpointed as changes, unless the session says otherwise.
     """
-    return settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()})
+    chosen = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+    return settings(spark, chosen)
 
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:

@@ -80,7 +80,7 @@ STATUSES = [None, "", "activa", "AÇTIVA", "ac\u0327tiva", "inativa", "inativa "
 
 CSV_FILES = [
     ("plain.csv", "Identificación,Año,% Interés\n007,2023,1.000005\n+8,NA,2e-1\n".encode()),
-    ("marked.CSV", '\ufeff\r\n" AÑO ",Observación\r\n\r\n2024,"a|b\r\n""c"", d\\"\r\n2025'.encode()),
+    ("bom.CSV", '\ufeff\r\n" AÑO ",Observación\r\n\r\n2024,"a|b\r\n""c"", d\\"\r\n2025'.encode()),
     ("again.csv", "Identificación,Año,% Interés\n007,2023,1.000005\n+8,NA,2e-1\n".encode()),
     ("odd headers.csv", b"a.b,`c`,,it's,Millas\n1,2,3,4, 5 \n"),
     ("header only.csv", b"Cuotas,Nuevo"),
@@ -120,6 +120,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         [None],
     ]
     doubles = [None, float("nan"), float("inf"), -1e15, 0.1, 1.000005, -2.5e-5, 123456789012.34567]
+    small, flags = [None, -1, 2], [None, True, False]
     times = [None, datetime(2024, 3, 10, 2, 30), datetime(2023, 12, 31, 23, 59, 59)]
     branch = workbook(
         {
@@ -158,9 +159,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "rachas": rows(330, ids, BAD_DATES + CUTOFFS * 6, AMOUNTS) + [(None, "2023-08-31", None)],
         "retiros": rows(36, ids + [77], any_dates),
         "extractos": rows(40, *text_columns),
-        "cupos": rows(
-            60, ids, [None, 2], [None, -1], doubles, doubles, [None, True, False], NAMES, ["007"], times
-        ),
+        "cupos": rows(60, ids, small, small, doubles, doubles, flags, NAMES, ["007"], times),
         "archivos_csv": [(number, *file) for number, file in enumerate(CSV_FILES)],
         "libros_xlsx": [(number, *file) for number, file in enumerate(books)],
     }

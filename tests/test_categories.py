@@ -11,7 +11,13 @@ from tarjetero.session import settings
 from tarjetero.sources.tables import read_tables
 from tests.support import assert_matches_sql, assert_rows, rows_of, table_of
 
-CUSTOMERS = [("Ana", 1, "CC"), ("Beto", 2, "cc"), ("Carla", 2, "NIT"), ("Dario", 3, "CC"), ("Elena", 4, "Cc")]
+CUSTOMERS = [
+    ("Ana", 1, "CC"),
+    ("Beto", 2, "cc"),
+    ("Carla", 2, "NIT"),
+    ("Dario", 3, "CC"),
+    ("Elena", 4, "Cc"),
+]
 TRANSACTIONS = [
     (1, 101, "2023-01-05", 10),
     (1, 102, "2023-02-05", 10),
@@ -24,7 +30,12 @@ TRANSACTIONS = [
     (4, 108, "2023-05-01", 20),
     (9, None, "2023-06-01", 10),
 ]
-CATEGORIES = [(10, "Comida", "Cali"), (20, "Ropa", "Cali"), (30, "Viajes", "Cali"), (30, "Viajes", "Pasto")]
+CATEGORIES = [
+    (10, "Comida", "Cali"),
+    (20, "Ropa", "Cali"),
+    (30, "Viajes", "Cali"),
+    (30, "Viajes", "Pasto"),
+]
 
 
 @pytest.fixture(scope="module")

@@ -48,7 +48,8 @@ def test_every_short_file_reads_as_it_does_character_by_character(spark, sep, lo
 
 
 def test_only_strict_utf8_is_accepted(spark):
-    contents = [b"a\n\xed\xa0\x80", b"a\n\xc0\xaf", b"a\n\xe2\x82", "a\n😀\0".encode(), b"\xef\xbb\xbf"]
+    invalid = [b"a\n\xed\xa0\x80", b"a\n\xc0\xaf", b"a\n\xe2\x82"]
+    contents = [*invalid, "a\n😀\0".encode(), b"\xef\xbb\xbf"]
     statuses = [row.status for row in sorted(validate_csv(delivered(spark, contents)).collect())]
     assert statuses == ["encoding", "encoding", "encoding", "ok", "empty"]
 
@@ -100,7 +101,7 @@ def test_type_drift_report(spark, folder):
             own = [row[name] for row in rows]
             files[name, brute_force.column_type(own)] += 1
             cells[name] += own
-    expected = [(*key, count, brute_force.column_type(cells[key[0]])) for key, count in files.items()]
+    expected = [(*key, n, brute_force.column_type(cells[key[0]])) for key, n in files.items()]
     assert_rows(deliveries.file_type_drift(spark, folder), expected)
 
 

@@ -72,7 +72,8 @@ def test_numbers_are_read_as_plain_python_reads_them(spark, number_texts):
 
 
 def test_rounding_is_noticed_at_any_depth(spark, number_texts):
-    fitting = [v for v in [*number_texts, "1." + "0" * 60 + "1"] if brute_force.amount(v) is not None]
+    texts = [*number_texts, "1." + "0" * 60 + "1"]
+    fitting = [value for value in texts if brute_force.amount(value) is not None]
     expected = {value: brute_force.amount(value) != Decimal(value) for value in fitting}
     assert evaluate(spark, numbers.needs_rounding, fitting) == expected
 

@@ -88,6 +88,13 @@ def test_master_records_account_for_every_row_and_id(spark, folder):
     assert {m.identificacion for m in masters} - {None} == {row[1] for row in rows} - {None}
 
 
+def test_every_row_leads_to_its_master_record(spark, awkward):
+    keyed = customers.customer_person_keys(spark, awkward)
+    assert_rows(keyed.drop("person_id"), stored_rows(awkward, "clientes"))
+    masters = customers.resolve_customer_identities(spark, awkward)
+    assert_rows(keyed.groupBy("person_id").count(), masters.select("person_id", "merged_rows"))
+
+
 def test_respelt_copies_find_their_originals(spark, sample):
     originals = [row for row in stored_rows(sample, "clientes") if row[0] and row[1]]
     # Each copy has a made-up slip: a lost letter, capitals and another document type.

@@ -42,6 +42,8 @@ def test_only_the_last_two_versions_of_a_run_stay_on_storage(spark, tmp_path):
         with store.update("source", number):
             store.replace("a", spark.range(number))
     assert len(list((tmp_path / "a").iterdir())) == 2
+    (previous,) = store.unused_folders()
+    assert spark.read.parquet(previous).count() == 2
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):

@@ -1,7 +1,6 @@
 """Catalog tables, bounded files, delimited exports and JDBC tables."""
 
 import itertools
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -125,7 +124,7 @@ def test_bounded_files_hold_all_rows_and_none_too_many(spark, folder):
     assert [line.budget_mib for line in report] == [10, 1]
     for budget, *found in report:
         table = spark.table(f"tarjetero.transactions_{budget}_mib")
-        files = [pq.read_metadata(Path(f.removeprefix("file:"))).num_rows for f in table.inputFiles()]
+        files = [pq.read_metadata(f.removeprefix("file:")).num_rows for f in table.inputFiles()]
         limit = min(41_666, budget * 2**20 * len(rows) // total) if rows else 41_666
         assert found == [len(rows), total, limit, sum(map(bool, files)), max(files)]
         assert max(files) <= limit

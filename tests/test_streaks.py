@@ -26,7 +26,12 @@ BALANCES = {
     6: {JAN: -10, FEB: None},
 }
 EXITS = {1: "2023-12-31", 2: "2023-06-30", 3: "2023-03-15", 5: "2023-01-01", 6: "2023-05-31"}
-STREAKS = [(1, 2, MAR, MAY, "N2"), (2, 3, MAR, JUN, "N0"), (3, 2, JAN, FEB, "N3"), (6, 4, JAN, MAY, "N0")]
+STREAKS = [
+    (1, 2, MAR, MAY, "N2"),
+    (2, 3, MAR, JUN, "N0"),
+    (3, 2, JAN, FEB, "N3"),
+    (6, 4, JAN, MAY, "N0"),
+]
 
 
 @pytest.fixture(scope="module")

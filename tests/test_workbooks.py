@@ -25,7 +25,8 @@ def cells_of(spark, content):
 
 
 def books_in(folder):
-    return {key: brute_force.read_workbook(*file) for key, *file in stored_rows(folder, "libros_xlsx")}
+    files = stored_rows(folder, "libros_xlsx")
+    return {key: brute_force.read_workbook(*file) for key, *file in files}
 
 
 def test_every_kind_of_cell_becomes_text(spark):
@@ -83,8 +84,9 @@ def test_no_flipped_byte_stops_the_job(spark):
 
 
 def test_records_follow_the_headers_of_their_own_sheet(spark):
+    with_gaps = [["A", None, " B "], [1, 2, 3], [None, 4], ["NA"]]
     books = [
-        workbook({"Otra": [["a"], [0]], "Datos": [["A", None, " B "], [1, 2, 3], [None, 4], ["NA"]]}),
+        workbook({"Otra": [["a"], [0]], "Datos": with_gaps}),
         workbook({"Datos": [["b", "a"], [], [5, None, 6]]}),
         workbook({"Datos": [["a", "Á"], [7, 8]]}),
         workbook({"Datos": [[], ["a"], [9]]}),
