@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -34,6 +35,8 @@ def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inn
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys never match.
     """
+    if how in ("inner", "left_semi"):
+        rows = rows.where(f"{key} IS NOT NULL")
     other = other.withColumnRenamed(key, "_key").where("_key IS NOT NULL")
     same_key = F.expr(f"greatest({key}, {key}) = greatest(_key, _key)")
     return rows.join(other, same_key, how).drop("_key")
@@ -60,4 +63,6 @@ def spread(frame: DataFrame, tasks: int | None = None) -> DataFrame:
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Return Spark's estimate of a frame's size, which is huge if the size is unknown."""
+    if frame.isStreaming:
+        return sys.maxsize
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -219,6 +219,9 @@ def unused_versions(spark: SparkSession, name: str, location: str | None = None)
 
 @contextmanager
 def _new_version(spark: SparkSession, name: str, location: str | None) -> Iterator[str]:
+    if location and (details := _details(spark, name)).get("Type") == "MANAGED":
+        if f"{folders.qualify(spark, location)}/".startswith(f"{details['Location']}/"):
+            raise ValueError(f"{location} would be deleted along with the managed table {name}")
     version = folders.new_folder(location or _default_location(spark, name), _VERSION)
     try:
         yield version

@@ -36,13 +36,18 @@ class TableStore:
             self._state = json.loads(folders.read_text(spark, self._commit_file(commits[-1])))
         else:
             buckets = buckets or int(spark.conf.get(SHUFFLE_PARTITIONS))
-            self._state = {"commit": 0, "buckets": buckets, "applied": {}, "tables": {}}
+            self._state = dict(commit=0, buckets=buckets, applied={}, tables={}, notes={})
         self.buckets: int = self._state["buckets"]
         self._written: set[str] = set()
 
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    @property
+    def notes(self) -> dict:
+        """Small JSON values that an update commits along with the tables."""
+        return self._state["notes"]
+
     def bucket(self, key: str) -> Column:
         """Return the part that a key's rows belong to."""
         return F.expr(f"pmod(xxhash64({key}), {self.buckets})")

@@ -30,7 +30,7 @@ def replay_table(
     the job's ``folder``, its rows unchanged. A restarted job gets those same files again.
     """
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < batches:
+    if len(table.inputFiles()) < max(batches, 2):
         if _POINTER not in folders.list_names(spark, folder):
             pieces = folders.new_folder(folder, "replay")
             table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(pieces)

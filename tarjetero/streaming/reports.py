@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,6 @@ from tarjetero.operators.history import balance_calendar, balance_history, dated
 from tarjetero.operators.ranking import top_n
 from tarjetero.operators.streaks import longest_streaks
 from tarjetero.schemas import CUSTOMER_ID
-from tarjetero.session import small_frame
 from tarjetero.sinks.store import TableStore, touched_parts
 from tarjetero.streaming.runner import start_updates, state_on_disk
 
@@ -121,11 +121,10 @@ def track_longest_streaks(
 
     def apply(batch: DataFrame) -> None:
         arrived = store.append(_BALANCES, dated_balances(batch))
-        known = [row.day for row in store.read(_CALENDAR).collect()] if _CALENDAR in store else []
+        known = [date.fromisoformat(day) for day in store.notes.get(_CALENDAR, [])]
         calendar = Calendar(spark, [*known, *balance_calendar(batch).dates])
         if STREAKS not in store or len(calendar) > len(known):
-            days = small_frame(spark, [(day,) for day in calendar.dates], "day DATE")
-            store.replace(_CALENDAR, days.coalesce(1))
+            store.notes[_CALENDAR] = [day.isoformat() for day in calendar.dates]
             store.replace_parts(STREAKS, streaks(store.read(_BALANCES), calendar), bucket)
             return
         ids, touched = arrived.select(CUSTOMER_ID).distinct(), touched_parts(arrived, bucket)

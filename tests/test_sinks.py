@@ -82,6 +82,13 @@ def test_files_from_elsewhere_are_never_deleted(spark, name, tmp_path):
     assert spark.read.parquet(str(earlier)).count() == 2 and (tmp_path / "notes.txt").exists()
 
 
+def test_new_rows_are_not_put_inside_a_managed_table_that_they_replace(spark, name):
+    catalog.replace_managed_table(spark.range(2), name)
+    with pytest.raises(ValueError, match="would be deleted"):
+        catalog.replace_table(spark.range(1), name, catalog.table_location(spark, name))
+    assert spark.table(name).count() == 2
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_block(spark):
     with folders.scratch_folder(spark) as scratch:
         assert folders.stage(spark.range(3), scratch).count() == 3

@@ -83,6 +83,13 @@ def test_no_flipped_byte_stops_the_job(spark):
     assert unpacked(spark, *flipped).select("file_id").distinct().count() == len(sound)
 
 
+def test_damage_in_a_sheet_that_is_not_asked_for_counts_too(spark):
+    sound = workbook({"Uno": [["a"], [1]], "Dos": [["a"], [2]]})
+    at = sound.index(b"xl/sheet1.xml") + 40
+    blocks = unpacked(spark, sound[:at] + bytes([sound[at] ^ 1]) + sound[at + 1 :], sheets=[1])
+    assert_rows(blocks.select("status"), [("unreadable",)])
+
+
 def test_records_follow_the_headers_of_their_own_sheet(spark):
     with_gaps = [["A", None, " B "], [1, 2, 3], [None, 4], ["NA"]]
     books = [
