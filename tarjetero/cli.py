@@ -8,6 +8,7 @@ import json
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tarjetero.loading import load_table
@@ -45,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
