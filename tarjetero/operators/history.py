@@ -69,7 +69,7 @@ class BalanceHistory:
         Besides ``position``, ``level`` and ``last_position`` it has ``level_before``, the band on
         the previous cut-off, and ``reach``, the last cut-off before the next balance.
         """
-        entries = self.timelines.selectExpr("*", "posexplode(positions) AS (i, position)")
+        entries = self.timelines.selectExpr("*", "posexplode_outer(positions) AS (i, position)")
         return entries.selectExpr(
             CUSTOMER_ID,
             "position",
@@ -115,9 +115,8 @@ class BalanceHistory:
             struct(position AS start, level AS state, level_before AS state_before),
             struct(position + 1 AS start, 0 AS state, level AS state_before)
         ))"""
-        starts = self.steps().selectExpr(CUSTOMER_ID, "reach", "last_position", openings).where(
-            "start <= reach AND NOT state <=> state_before"
-        )
+        candidates = self.steps().selectExpr(CUSTOMER_ID, "reach", "last_position", openings)
+        starts = candidates.where("start <= reach AND NOT state <=> state_before")
         in_order = Window.partitionBy(CUSTOMER_ID).orderBy("start")
         return starts.select(
             CUSTOMER_ID,
@@ -164,6 +163,7 @@ def balance_history(
     if keep_active:
         customers = customers.fillna({"last_position": len(calendar)})
 
+    # A mark is its cut-off's highest if the next one belongs to a later cut-off.
     highest_until_exit = f"""filter(marks, (mark, i) ->
         mark DIV {base} < least(get(marks, i + 1) DIV {base}, last_position + 1))"""
     timelines = (

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarjetero.sources.csv_files import DOUBLED_QUOTES
-
-# A fixed line separator keeps the reader from rewriting line breaks inside values.
-_FORMAT = {"header": True, "encoding": "UTF-8", "lineSep": "\n", **DOUBLED_QUOTES}
+# A fixed line separator keeps the reader from rewriting line breaks inside values. Without the
+# last option it would drop a NUL that stands beside a quote.
+_FORMAT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_delimited(frame: DataFrame, folder: str, sep: str = ",") -> None:

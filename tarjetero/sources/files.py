@@ -10,6 +10,7 @@ carries its status. Only a file whose status is ``ok`` has further rows, one for
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +56,14 @@ def rejected_files(records: DataFrame) -> DataFrame:
 
 def record_columns(records: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
     """Give each data record as text columns, null where its file or the record lacks one."""
-    cell = "get(cells, int(array_position(headers, {})) - 1) AS {}"
-    return records.where("is_data").selectExpr(
-        *keep, *(cell.format(literal(name), quoted(name)) for name in names)
-    )
+
+    def cell(usual: int, name: str) -> str:
+        # Most files have a column in its usual place, which saves searching their headers.
+        found = f"int(array_position(headers, {literal(name)})) - 1"
+        place = f"if(get(headers, {usual}) = {literal(name)}, {usual}, {found})"
+        return f"get(cells, {place}) AS {quoted(name)}"
+
+    return records.where("is_data").selectExpr(*keep, *starmap(cell, enumerate(names)))
 
 
 def record_cells(records: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading delivered CSV files. The broken files here are made up for the tests."""
 
 import itertools
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -27,7 +28,7 @@ def by_file(records):
         statuses[row.file_id] = row.status
         if row.cells is not None:
             found[row.file_id].append(dict(itertools.zip_longest(row.headers, row.cells)))
-    return {key: (status, found[key]) for key, status in statuses.items()}
+    return {key: (status, sorted(found[key], key=repr)) for key, status in statuses.items()}
 
 
 def parsed(folder):
@@ -44,7 +45,8 @@ def test_every_short_file_reads_as_it_does_character_by_character(spark, sep, lo
     contents = [(start + text).encode() for text in texts for start in ("", f"\ufeffx{sep}y\n")]
     expected = [brute_force.read_csv("file.csv", content, sep) for content in contents]
     found = by_file(csv_records(delivered(spark, contents), sep))
-    assert found == {key: (status, rows) for key, (status, _, rows) in enumerate(expected)}
+    for key, (status, _, rows) in enumerate(expected):
+        assert found[key] == (status, sorted(rows, key=repr)), contents[key]
 
 
 def test_only_strict_utf8_is_accepted(spark):
@@ -130,6 +132,7 @@ def test_large_files_read_like_small_ones(spark, tmp_path):
         "plain a+b [1].csv": "Año;Nota\n1;NA\n\n2; x \n3\n4;a\"b\n".encode(),
         "swapped.csv": '\ufeffNota;AÑO\r\n"a;""b""";5\r\nc\\;"6"\r\n'.encode(),
         "broken lines.csv": b'\nnota\n"one\r\ntwo\n\n"\nthree',
+        "largest, with broken lines.csv": b"nota\n" + b'"a\nb"\n' * 50,
         "latin.csv": "a\nñ\n".encode("latin-1"),
         "twins.csv": b"a;A\n1;2\n",
         "long.csv": b"a;b\n1;2;\n",
@@ -142,11 +145,30 @@ def test_large_files_read_like_small_ones(spark, tmp_path):
     assert by_file(large_csv_records(spark, paths, ";")) == by_file(csv_records(files, ";"))
 
 
-def test_one_large_file_is_split_over_tasks(spark, tmp_path):
-    (tmp_path / "big.csv").write_text("n,text\n" + "".join(f'{n},"a,b"\n' for n in range(20_000)))
-    paths = [files_at(spark, str(tmp_path)).first().file_id]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        records = large_csv_records(spark, paths).where("cells IS NOT NULL")
-        found = records.selectExpr("int(cells[0])", "spark_partition_id()").collect()
-    assert sorted(number for number, _ in found) == list(range(20_000))
-    assert len({task for _, task in found}) > 5
+def test_random_files_cut_into_tiny_blocks_read_as_they_do_whole(spark, tmp_path):
+    draw, expected = random.Random(5), {}
+    pieces = ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "ñ", '\n"a\n\nb",']
+    for number in range(120):
+        header = draw.choice(["a,b,c,d,e,f\n", '"a\nb",c,d,e\n'])
+        content = f"{header}{''.join(draw.choices(pieces, k=30))}\n".encode()
+        (tmp_path / f"{number}.csv").write_bytes(content)
+        status, _, rows = brute_force.read_csv("file.csv", content)
+        expected[f"file:{tmp_path}/{number}.csv"] = status, sorted(rows, key=repr)
+    assert {status for status, _ in expected.values()} >= {"ok", "quote"}
+    tiny = {"spark.sql.files.maxPartitionBytes": "16", "spark.sql.files.maxPartitionNum": "8"}
+    with settings(spark, tiny):
+        assert by_file(large_csv_records(spark, list(expected))) == expected
+
+
+@pytest.mark.parametrize("text", ["a,b", "two\r\nlines"])
+def test_one_large_file_is_split_over_tasks(spark, tmp_path, text):
+    (tmp_path / "big.csv").write_text("n,t\n" + "".join(f'{n},"{text}"\n' for n in range(20_000)))
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "20000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_tasks):
+        records = large_csv_records(spark, [f"file:{tmp_path}/big.csv"]).where("is_data")
+        found = records.selectExpr("int(cells[0])", "cells[1]", "spark_partition_id()").collect()
+    assert sorted(row[:2] for row in found) == [(number, text) for number in range(20_000)]
+    assert len({task for *_, task in found}) > 5
