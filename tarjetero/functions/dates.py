@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tarjetero.functions.columns import column
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
-_DAY_FIRST = r"\A\d{1,2}/\d{1,2}/\d{4}\z"
+_DAY_FIRST = r"\A(\d{1,2})/(\d{1,2})/(\d{4})\z"
+_YEAR_FIRST = r"\A(\d{4})[-/](\d{1,2})[-/](\d{1,2})\z"
 
 
 def parse_date(value: Column | str) -> Column:
@@ -33,6 +34,16 @@ def date_form(text: Column, day: Column) -> Column:
     )
 
 
+def guess_date(text: Column, *, month_first: bool = False) -> Column:
+    """Read a date that is written loosely, as ``2023/1/5`` or ``5/1/2023``, or give null."""
+    year_last = "$3-$1-$2" if month_first else "$3-$2-$1"
+    ordered = F.coalesce(
+        F.when(text.rlike(_YEAR_FIRST), F.regexp_replace(text, _YEAR_FIRST, "$1-$2-$3")),
+        F.when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, year_last)),
+    )
+    return F.when(~ordered.startswith("0000"), ordered.try_cast("date"))
+
+
 def as_date(day: date | str) -> date:
     """Accept a date argument as a date or as ISO text, and refuse any other text."""
     if isinstance(day, datetime):

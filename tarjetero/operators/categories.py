@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from tarjetero.operators.combine import lookup_join, splittable_join, union_all
 from tarjetero.operators.periods import date_of, dated_rows
-from tarjetero.operators.ranking import is_trimmed_early, keep_ranks, rank_large_groups, rank_rows
+from tarjetero.operators.ranking import (
+    is_trimmed_early,
+    keep_ranks,
+    rank_large_groups,
+    rank_rows,
+    top_n,
+)
 from tarjetero.schemas import CUSTOMER_ID
 
 CUSTOMER_KEY = (CUSTOMER_ID, "tipo_documento")
@@ -110,6 +116,23 @@ def in_report_order(ranked: DataFrame) -> DataFrame:
     )
 
 
+def ties_at_rank(
+    customers: DataFrame, transactions: DataFrame, categories: DataFrame, n: int = 2
+) -> DataFrame:
+    """List the customers whose rank ``n`` beats the next only by name, with both categories."""
+    rows = customer_counts(customers, category_counts(transactions, categories), "inner")
+    return (
+        top_n(rows, CUSTOMER_KEY, ranking_order(), n + 1)
+        .where(f"ranking >= {n}")
+        .groupBy(*CUSTOMER_KEY, "cantidad_compras", "maxima_fecha_transaccion")
+        .agg(
+            F.expr("min_by(nombre_categoria, ranking) AS kept_category"),
+            F.expr("max_by(nombre_categoria, ranking) AS dropped_category"),
+        )
+        .where("NOT kept_category <=> dropped_category")
+    )
+
+
 def purchase_detail(
     customers: DataFrame, transactions: DataFrame, categories: DataFrame
 ) -> DataFrame:

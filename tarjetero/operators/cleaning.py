@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarjetero.folders import stage
+from tarjetero.functions.bands import BALANCE_BANDS, Bands
 from tarjetero.functions.dates import parse_date
 from tarjetero.functions.text import recode
 from tarjetero.operators.combine import splittable_join, union_all
-from tarjetero.operators.history import balance_calendar
+from tarjetero.operators.history import balance_calendar, dated_balances
 from tarjetero.schemas import CUSTOMER_ID
 from tarjetero.session import small_frame
 
@@ -100,6 +101,18 @@ def audit_streak_inputs(balances: DataFrame, exits: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_balances(balances: DataFrame, bands: Bands = BALANCE_BANDS) -> DataFrame:
+    """List the customers and cut-offs with different balances, and the bands at either end."""
+    return (
+        dated_balances(balances)
+        .groupBy(CUSTOMER_ID, "corte_mes")
+        .agg(F.expr("min(saldo) AS lowest"), F.expr("max(saldo) AS highest"))
+        .where("lowest < highest")
+        .withColumn("lowest_band", bands.label(bands.level("lowest")))
+        .withColumn("highest_band", bands.label(bands.level("highest")))
+    )
+
+
 def calendar_coverage(balances: DataFrame) -> DataFrame:
     """Count each month's cut-offs, rows and customers, months without any included."""
     calendar = balance_calendar(balances)

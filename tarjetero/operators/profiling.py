@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tarjetero.functions.columns import column, literal, quoted
-from tarjetero.functions.dates import date_form, parse_date
+from tarjetero.functions.dates import date_form, guess_date, parse_date
 from tarjetero.functions.text import digest, without_character
 from tarjetero.operators.combine import splittable_join, union_all
 from tarjetero.session import small_frame
@@ -175,6 +175,23 @@ def date_forms(cells: DataFrame) -> DataFrame:
     )
 
 
+def suggest_dates(cells: DataFrame) -> DataFrame:
+    """Propose a date for each loosely written one among ``text_cells`` that parsing loses.
+
+    The day is taken to come before the month. ``alternative`` is the other reading, where that
+    is a different real day.
+    """
+    value = F.col("value")
+    return (
+        cells.where(parse_date(value).isNull())
+        .groupBy("column_name", "value")
+        .agg(F.expr("count(*) AS row_count"))
+        .withColumn("suggestion", guess_date(value))
+        .withColumn("alternative", F.nullif(guess_date(value, month_first=True), "suggestion"))
+        .where("suggestion IS NOT NULL")
+    )
+
+
 def suggest_spellings(cells: DataFrame, ratio: int = 5) -> DataFrame:
     """Propose, for rare values among ``text_cells``, a similar one ``ratio`` times as frequent.
 

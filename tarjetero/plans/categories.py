@@ -48,6 +48,11 @@ def join_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.join_inflation(*read_tables(spark, data_dir, *_TABLES))
 
 
+def ranking_ties(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Show whose last reported category is tied, in count and date, with one that is cut off."""
+    return categories.ties_at_rank(*read_tables(spark, data_dir, *_TABLES), n)
+
+
 def top_categories_counted_once(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Rank each customer's categories so that no repeated row of any table adds to a count."""
     customers = read_table(spark, data_dir, "clientes")

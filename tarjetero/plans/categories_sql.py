@@ -61,6 +61,17 @@ FROM (SELECT identificacion, count(id_transaccion) AS counted FROM ({_detail()})
 WHERE counted > purchases
 """
 
+RANKING_TIES = f"""
+WITH ranked AS (
+    SELECT *, (identificacion, tipo_documento, cantidad_compras, maxima_fecha_transaccion) AS score
+    FROM ({_ranks("ranking <= 3")})
+)
+SELECT a.identificacion, a.tipo_documento, a.cantidad_compras, a.maxima_fecha_transaccion,
+       a.nombre_categoria AS kept_category, b.nombre_categoria AS dropped_category
+FROM ranked a JOIN ranked b ON a.score IS NOT DISTINCT FROM b.score
+WHERE a.ranking = 2 AND b.ranking = 3 AND kept_category IS DISTINCT FROM dropped_category
+"""
+
 TOP_CATEGORIES_COUNTED_ONCE = f"""
 WITH {PURCHASES}
 SELECT *, row_number() OVER (PARTITION BY identificacion, tipo_documento

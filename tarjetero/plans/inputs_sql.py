@@ -17,6 +17,11 @@ def day(text: str) -> str:
     return f"CASE WHEN {text} IN ({printed}) AND year({moment}) > 0 THEN {moment}::DATE END"
 
 
+def band(amount: str) -> str:
+    """Name an amount's band by the number of edges that it reaches."""
+    return f"'N' || len([e FOR e IN [300000, 1000000, 3000000, 5000000] IF e <= {amount}])"
+
+
 PURCHASES = f"""
 purchases AS (
     SELECT t.*, {day("fecha_transaccion")} AS day,
@@ -45,8 +50,7 @@ def history(last_day: str = "coalesce(exit_day, DATE 'infinity')") -> str:
     return f"""{BALANCES},
 banded AS (
     SELECT l.identificacion, c.day, max(b.saldo) AS saldo, count(b.day) > 0 AS observed,
-           'N' || len([e FOR e IN [300000, 1000000, 3000000, 5000000]
-                       IF e <= max(b.saldo)]) AS nivel
+           {band("max(b.saldo)")} AS nivel
     FROM lives l
     JOIN calendar c ON c.day BETWEEN first_day AND {last_day}
     LEFT JOIN balances b ON b.identificacion = l.identificacion AND b.day = c.day

@@ -95,6 +95,16 @@ def date_text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.date_forms(_cells(spark, data_dir, DATE_COLUMNS))
 
 
+def date_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose real dates for the loosely written ones, so that their rows can be won back."""
+    return profiling.suggest_dates(_cells(spark, data_dir, DATE_COLUMNS))
+
+
+def restated_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List restated balances, to show where taking the highest one decides a customer's band."""
+    return cleaning.conflicting_balances(read_table(spark, data_dir, "rachas"))
+
+
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids and codes that refer to nothing, and so drop out of or pool in the reports."""
     customers, transactions, categories, balances, exits = read_tables(

@@ -1,6 +1,6 @@
 """What the audit and cleaning jobs return, as DuckDB SQL."""
 
-from tarjetero.plans.inputs_sql import BALANCES, day, stacked
+from tarjetero.plans.inputs_sql import BALANCES, band, day, stacked
 from tarjetero.schemas import WAREHOUSE_TABLES, column_names
 
 
@@ -140,6 +140,23 @@ FROM (SELECT *, {day("value")} AS day FROM ({_DATE_CELLS}))
 GROUP BY ALL
 """
 
+DATE_REPAIR_CANDIDATES = f"""
+SELECT *, try_strptime(value, ['%d/%m/%Y', '%Y/%m/%d', '%Y-%m-%d'])::DATE AS suggestion,
+       nullif(try_strptime(value, '%m/%d/%Y')::DATE, suggestion) AS alternative
+FROM (SELECT *, count(*) AS row_count FROM ({_DATE_CELLS}) GROUP BY ALL)
+WHERE {day("value")} IS NULL AND value SIMILAR TO '[-/0-9]+' AND year(suggestion) > 0
+"""
+
+RESTATED_BALANCES = f"""
+WITH {BALANCES}
+SELECT *, {band("lowest")} AS lowest_band, {band("highest")} AS highest_band
+FROM (SELECT identificacion, day AS corte_mes, min(saldo) AS lowest, max(saldo) AS highest
+      FROM balances
+      WHERE identificacion IS NOT NULL AND day IS NOT NULL
+      GROUP BY ALL
+      HAVING count(DISTINCT saldo) > 1)
+"""
+
 ORPHAN_KEYS = stacked(
     _orphans("transaction_customer", "transacciones", "clientes", "identificacion"),
     _orphans("transaction_category", "transacciones", "categorias_consumo", "codigo_categoria"),
