@@ -168,7 +168,9 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("tarjetero").getOrCreate()
+    # Past 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
+    builder = SparkSession.builder.config("spark.shuffle.accurateBlockSkewedFactor", "5")
+    return builder.appName("tarjetero").getOrCreate()
 
 
 def _pair(text: str) -> tuple[str, str]:

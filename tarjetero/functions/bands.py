@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarjetero.functions.columns import column
+from tarjetero.functions.columns import literal, quoted
 
 
 @dataclass(frozen=True)
@@ -25,20 +25,17 @@ class Bands:
     def __post_init__(self) -> None:
         if len(set(self.labels)) != len(self.labels) or len(self.labels) != len(self.edges) + 1:
             raise ValueError("Bands need distinct labels, one more than there are edges")
-        if list(self.edges) != sorted(set(self.edges)):
-            raise ValueError("Band edges must rise")
-
-    def level(self, amount: Column | str) -> Column:
-        """Return the number of the band that an amount falls in."""
-        amount = column(amount)
-        level = F.when(amount.isNull(), 0)
-        for number, edge in enumerate(self.edges):
-            level = level.when(amount < edge, number)
-        return level.otherwise(len(self.edges))
-
-    def label(self, level: Column | str) -> Column:
+        if not self.edges or list(self.edges) != sorted(set(self.edges)):
+            raise ValueError("Bands need at least one edge, and edges must rise")
+
+    def level(self, amount: str) -> Column:
+        """Return the number of the band that the amount in a column falls in."""
+        reached = [f"WHEN {quoted(amount)} >= {e} THEN {n}" for n, e in enumerate(self.edges, 1)]
+        return F.expr(f"CASE {' '.join(reversed(reached))} ELSE 0 END")
+
+    def label(self, level: str | Column) -> Column:
         """Return the label of a band number; null stays null."""
-        return F.get(F.lit(list(self.labels)), column(level))
+        return F.get(F.expr(f"array({', '.join(map(literal, self.labels))})"), level)
 
 
 # The issuer's balance bands: the lower edges of N1 to N4, and the five labels.

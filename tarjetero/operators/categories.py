@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarjetero.operators.combine import lookup_join, splittable_join, union_all
+from tarjetero.operators.hot_keys import salted_join
 from tarjetero.operators.periods import date_of, dated_rows
 from tarjetero.operators.ranking import (
     is_trimmed_early,
@@ -138,13 +139,13 @@ def purchase_detail(
 ) -> DataFrame:
     """Spell out the join behind the ranking, with each purchase's amount and city.
 
-    Spark cannot split a hot key on the optional side of an outer join. So customers meet their
-    transactions in an inner join, and those without any are added separately.
+    A hot key on the optional side of an outer join cannot be split. So customers meet their
+    transactions in a salted inner join, and those without any are added separately.
     """
     named = _named_customers(customers)
     owned = transactions.where(f"{CUSTOMER_ID} IS NOT NULL")
     dated = owned.withColumn("fecha_transaccion", date_of(owned, "fecha_transaccion"))
-    bought = splittable_join(dated, named, CUSTOMER_ID)
+    bought = salted_join(dated.drop("estado"), named, CUSTOMER_ID)
     described = lookup_join(bought, categories, "codigo_categoria", "left")
     idle = splittable_join(named, owned.select(CUSTOMER_ID).distinct(), CUSTOMER_ID, "left_anti")
     return union_all([described, idle]).select(

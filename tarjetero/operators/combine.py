@@ -66,3 +66,9 @@ def estimated_bytes(frame: DataFrame) -> int:
     if frame.isStreaming:
         return sys.maxsize
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_broadcast_anyway(frame: DataFrame) -> bool:
+    """Tell whether a frame is below the size up to which the session broadcasts by itself."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= limit

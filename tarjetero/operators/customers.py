@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tarjetero.functions.numbers import MONEY_TOTAL
 from tarjetero.operators.categories import most_bought_first
-from tarjetero.operators.combine import splittable_join, union_all
+from tarjetero.operators.combine import union_all
 from tarjetero.operators.history import BalanceHistory, dated_balances, latest_exits
+from tarjetero.operators.hot_keys import salted_join
 from tarjetero.operators.periods import drop_undated
 from tarjetero.operators.ranking import top_n
 from tarjetero.operators.spending import (
@@ -57,7 +58,7 @@ def activity_after_exit(
         ]
     )
     return (
-        splittable_join(activity, left, CUSTOMER_ID)
+        salted_join(activity, left, CUSTOMER_ID)
         .where("day > fecha_retiro")
         .groupBy(CUSTOMER_ID, "fecha_retiro")
         .agg(

@@ -153,11 +153,11 @@ def balance_history(
 
     # A cut-off and a band are packed into one number, which sorts by cut-off and then by band.
     base = len(bands.labels)
-    marks = F.collect_set(F.expr(f"position * {base}") + bands.level("saldo"))
     customers = (
         calendar.number(dated_balances(balances, end=as_of), "corte_mes")
+        .withColumn("mark", F.expr(f"position * {base}") + bands.level("saldo"))
         .groupBy(CUSTOMER_ID)
-        .agg(F.sort_array(marks).alias("marks"))
+        .agg(F.expr("sort_array(collect_set(mark)) AS marks"))
         .join(ends, CUSTOMER_ID, "left" if keep_active else "inner")
     )
     if keep_active:

@@ -3,20 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarjetero.functions.columns import literal, quoted
 from tarjetero.operators.history import dated_balances, highest_balances
 from tarjetero.operators.periods import drop_undated
 from tarjetero.operators.spending import CATEGORY
 from tarjetero.schemas import CUSTOMER_ID
 
-# Summaries of scan tasks are merged in this many groups first, so no task merges them all.
-_MERGE_GROUPS = 256
-
 
 def balance_quantiles(
     balances: DataFrame, percentages: Sequence[int] = (10, 25, 50, 75, 90, 99), accuracy: int = 2000
@@ -72,33 +67,3 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
             F.expr("hll_sketch_estimate(hll_union_agg(buyers)) AS customers"),
         )
     )
-
-
-def frequent_values(table: DataFrame, names: Sequence[str], share: float = 0.004) -> DataFrame:
-    """Find, in one pass, the values of integer columns that fill about ``share`` of all rows.
-
-    Each task keeps a frequent-items sketch, so no list of all values is ever shuffled. The sketch
-    is sized for counts to be off by less than a tenth of the threshold.
-    """
-    most, tracked = ceil(2 / share), ceil(40 / share)
-    sketches = table.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.expr("count(*) AS total"),
-        *(
-            F.expr(f"approx_top_k_accumulate(bigint({quoted(name)}), {tracked}) AS sketch_{place}")
-            for place, name in enumerate(names)
-        ),
-    )
-    leaders = ", ".join(
-        f"{literal(name)}, "
-        f"approx_top_k_estimate(approx_top_k_combine(sketch_{place}, {tracked}), {most})"
-        for place, name in enumerate(names)
-    )
-    # Grouping on a constant gives no row for an empty table, where there is nothing to combine.
-    return (
-        sketches.groupBy(F.lit(True))
-        .agg(F.expr("sum(total) AS total"), F.expr(f"map({leaders}) AS leaders"))
-        .selectExpr("total", "explode(leaders) AS (column_name, counts)")
-        .selectExpr("total", "column_name", "inline(counts) AS (key_value, estimated_rows)")
-        .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= F.col("total") * share))
-        .drop("total")
-    )

@@ -9,6 +9,7 @@ from tarjetero.models.projection import project_band_mix
 from tarjetero.models.segments import segment_customers
 from tarjetero.models.suggestions import suggest_categories
 from tarjetero.operators import sketches
+from tarjetero.operators.hot_keys import frequent_values
 from tarjetero.operators.periods import dated_rows
 from tarjetero.operators.spending import categorized_purchases
 from tarjetero.plans.inputs import read_history, read_purchases
@@ -21,7 +22,7 @@ MODEL_CUTOFF = "2024-06-30"
 
 
 def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate balance percentiles at each cut-off, to judge whether the band edges still fit."""
+    """Estimate balance percentiles at each cut-off, to see whether the band edges still fit."""
     return sketches.balance_quantiles(read_table(spark, data_dir, "rachas"))
 
 
@@ -35,7 +36,7 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customer ids and category codes that dominate the transactions."""
     transactions = read_table(spark, data_dir, "transacciones")
-    return sketches.frequent_values(transactions, [CUSTOMER_ID, "codigo_categoria"])
+    return frequent_values(transactions, [CUSTOMER_ID, "codigo_categoria"])
 
 
 def band_mix_projection(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:

@@ -65,6 +65,8 @@ def load_remote_warehouse(spark: SparkSession, data_dir: str, url: str | None =
     uses an in-memory database, which works only where Spark runs in a single process.
     """
     url = url or spark.conf.get(JDBC_URL_SETTING, _EMBEDDED_DATABASE)
+    if url == _EMBEDDED_DATABASE and spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"Executors cannot see an in-memory database; set {JDBC_URL_SETTING}")
     customers, _ = convert(read_table(spark, data_dir, "clientes"), {})
     replace_jdbc_table(customers, url, "clientes")
     low, high = customers.agg(F.min(CUSTOMER_ID), F.max(CUSTOMER_ID)).first()

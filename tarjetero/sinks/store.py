@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarjetero import folders
+from tarjetero.operators.combine import estimated_bytes
 from tarjetero.session import SHUFFLE_PARTITIONS, small_frame
 
+# So that frequent appends leave few files, this many parts become one while they are this small.
+_FOLDED_PARTS, _FOLDED_BYTES = 16, 128 * 2**20
+
 
 class TableStore:
     """A folder of tables that change together.
@@ -94,6 +98,7 @@ class TableStore:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table as a new part, and return them as stored."""
+        self._fold_small_parts(table, self._parts(table, rows))
         name = self._write(table, rows)
         self._parts(table, rows)[name] = name
         return self.read(table, [name])
@@ -136,6 +141,17 @@ class TableStore:
             if name not in needed
         ]
 
+    def _fold_small_parts(self, table: str, parts: dict[str, str]) -> None:
+        newest = list(parts)[-_FOLDED_PARTS:]
+        if len(newest) < _FOLDED_PARTS:
+            return
+        rows = self.read(table, newest)
+        if estimated_bytes(rows) < _FOLDED_BYTES:
+            name = self._write(table, rows.hint("rebalance"))
+            for part in newest:
+                del parts[part]
+            parts[name] = name
+
     def _write(self, table: str, rows: DataFrame, *partition_by: str) -> str:
         folder = folders.new_folder(f"{self.folder}/{table}", "rows")
         self._written.add(folders.base_name(folder))

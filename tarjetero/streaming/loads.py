@@ -13,7 +13,7 @@ from tarjetero.folders import scratch_folder, stage
 from tarjetero.functions.bands import BALANCE_BANDS, Bands
 from tarjetero.functions.dates import parse_date
 from tarjetero.functions.text import digest
-from tarjetero.operators.combine import lookup_join, splittable_join
+from tarjetero.operators.combine import splittable_join
 from tarjetero.operators.conversion import convert
 from tarjetero.operators.history import dated_balances, highest_balances
 from tarjetero.schemas import CUSTOMER_ID
@@ -73,9 +73,9 @@ def load_csv_files(
                 loaded = store.read(FILES).where("status = 'ok'")
                 firsts = firsts.join(loaded, "digest", "left_anti")
             status = F.expr("if(status = 'ok' AND NOT file_id <=> first_id, 'resent', status)")
-            judged = splittable_join(arrived, firsts, "digest", "left").withColumn("status", status)
-            report = store.append(FILES, judged.drop("first_id"))
-        fresh = lookup_join(batch, report.where("status = 'ok'"), "file_id", "left_semi")
+            marked = splittable_join(arrived, firsts, "digest", "left").withColumn("status", status)
+            report = store.append(FILES, marked.drop("first_id"))
+        fresh = batch.join(report.where("status = 'ok'"), "file_id", "left_semi")
         rows, _ = convert(record_columns(csv_records(fresh, sep), columns), {})
         store.append(RECORDS, rows)
 

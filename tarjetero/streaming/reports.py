@@ -14,7 +14,7 @@ from tarjetero.functions.bands import BALANCE_BANDS, Bands
 from tarjetero.functions.dates import parse_date
 from tarjetero.operators import categories as ranking
 from tarjetero.operators.calendar import Calendar
-from tarjetero.operators.combine import lookup_join
+from tarjetero.operators.combine import splittable_join
 from tarjetero.operators.history import balance_calendar, balance_history, dated_balances
 from tarjetero.operators.ranking import top_n
 from tarjetero.operators.streaks import longest_streaks
@@ -74,10 +74,10 @@ def track_top_categories(
             store.replace_parts(RANKING, best(everyone), bucket)
             return
         ids, touched = changed.select(CUSTOMER_ID).distinct(), touched_parts(changed, bucket)
-        buyers = lookup_join(customers, ids, CUSTOMER_ID, "left_semi")
+        buyers = splittable_join(customers, ids, CUSTOMER_ID, "left_semi")
         marked = ids.withColumn("changed", F.lit(True))
         latest = (
-            lookup_join(store.read(RANKING, touched), marked, CUSTOMER_ID, "left")
+            splittable_join(store.read(RANKING, touched), marked, CUSTOMER_ID, "left")
             .where("active OR changed IS NULL")
             .drop("changed", "ranking")
             .unionByName(ranking.customer_counts(buyers, changed, "inner"))
@@ -128,8 +128,8 @@ def track_longest_streaks(
             store.replace_parts(STREAKS, streaks(store.read(_BALANCES), calendar), bucket)
             return
         ids, touched = arrived.select(CUSTOMER_ID).distinct(), touched_parts(arrived, bucket)
-        theirs = lookup_join(store.read(_BALANCES), ids, CUSTOMER_ID, "left_semi")
-        others = lookup_join(store.read(STREAKS, touched), ids, CUSTOMER_ID, "left_anti")
+        theirs = splittable_join(store.read(_BALANCES), ids, CUSTOMER_ID, "left_semi")
+        others = splittable_join(store.read(STREAKS, touched), ids, CUSTOMER_ID, "left_anti")
         store.replace_parts(STREAKS, others.union(streaks(theirs, calendar)), bucket, touched)
 
     return start_updates(stream, store, apply, every)

@@ -42,10 +42,8 @@ def test_a_band_includes_its_lower_edge(spark):
     for number, edge in enumerate(BALANCE_BANDS.edges):
         expected |= {edge - Decimal("0.00001"): f"N{number}", Decimal(edge): f"N{number + 1}"}
 
-    def band(value):
-        return BALANCE_BANDS.label(BALANCE_BANDS.level(value))
-
-    assert evaluate(spark, band, expected, "DECIMAL(20,5)") == expected
+    band = BALANCE_BANDS.label(BALANCE_BANDS.level("value"))
+    assert evaluate(spark, lambda _: band, expected, "DECIMAL(20,5)") == expected
 
 
 @pytest.mark.parametrize("edges, labels", [((2, 1), "abc"), ((1,), "abc"), ((1,), "aa")])

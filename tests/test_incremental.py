@@ -46,6 +46,16 @@ def test_only_the_last_two_versions_of_a_run_stay_on_storage(spark, tmp_path):
     assert spark.read.parquet(previous).count() == 2
 
 
+def test_many_small_appends_are_folded_into_few_files(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for number in range(18):
+        with store.update("source", number):
+            assert_rows(store.append("a", spark.range(number, number + 1, 1, 1)), [(number,)])
+    table = TableStore(spark, str(tmp_path)).read("a")
+    assert_rows(table, spark.range(18))
+    assert len(table.inputFiles()) == 3
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path), buckets=3), TableStore(spark, str(tmp_path))
     with first.update("first"):

@@ -6,10 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarjetero.cli import ready_made_jobs
-from tarjetero.operators import combine, ranking
-from tarjetero.plans import balances, categories, deliveries, quality
+from tarjetero.operators import combine, hot_keys, ranking
+from tarjetero.plans import (
+    balances,
+    categories,
+    categories_sql,
+    customers,
+    customers_sql,
+    deliveries,
+    quality,
+)
 from tarjetero.session import settings
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -95,6 +103,29 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, hot, how):
         assert largest_task_share(combine.splittable_join(hot, sizes, "key", how)) < 0.06
 
 
+@pytest.mark.parametrize("columns", [["key", "id"], ["string(key) AS key"]], ids=["rows", "copies"])
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, hot, columns):
+    rows = hot.selectExpr(*columns)
+    other = rows.select("key").distinct().withColumn("twice", F.expr("explode(array(1, 2))"))
+    with settings(spark, {**SMALL_PARTITIONS, "spark.sql.adaptive.enabled": "false"}):
+        joined = hot_keys.salted_join(rows, other, "key")
+        assert largest_task_share(joined) < 0.12
+    assert_rows(joined, rows.join(other, "key"))
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (categories.customer_purchase_detail, categories_sql.CUSTOMER_PURCHASE_DETAIL),
+        (customers.activity_after_exit, customers_sql.ACTIVITY_AFTER_EXIT),
+    ],
+    ids=["purchase detail", "activity after exit"],
+)
+def test_salting_changes_no_result(spark, folder, job, statement):
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        assert_matches_sql(job(spark, folder), statement, folder)
+
+
 def test_a_huge_group_is_ranked_by_many_tasks(spark, hot):
     rows, order = hot.withColumn("key", F.expr("nullif(key, 0)")), [F.desc("id")]
     with settings(spark, SMALL_PARTITIONS):
