@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     streaks.add_argument("--as-of", type=date.fromisoformat, help="ignore later cut-offs")
     streaks.add_argument("--keep-active", action="store_true", help="include who never left")
 
-    add("jobs", _jobs)
+    add("jobs", _jobs).add_argument("job", nargs="?", choices=ready_made_jobs(), metavar="JOB")
     run = add("run", _run, gives_rows=True)
     run.add_argument("job", choices=ready_made_jobs(), metavar="JOB")
     run.add_argument("data_dir", help="folder that holds <table>.parquet")
@@ -142,8 +142,14 @@ def _streaks(options: argparse.Namespace) -> None:
     _deliver(report, options)
 
 
-def _jobs(_: argparse.Namespace) -> None:
-    """List the ready-made jobs."""
+def _jobs(options: argparse.Namespace) -> None:
+    """List the ready-made jobs, or explain one."""
+    if options.job:
+        job = ready_made_jobs()[options.job]
+        print(inspect.getdoc(job))
+        for name, default in _job_arguments(job).items():
+            print(f"  --set {name}=...  (default: {default})")
+        return
     for name, job in ready_made_jobs().items():
         print(f"{name:30}{job.__doc__.splitlines()[0]}")
 
@@ -152,12 +158,17 @@ def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of tables."""
     job = ready_made_jobs()[options.job]
     arguments = {name: _value(text) for name, text in options.set}
-    accepted = list(inspect.signature(job).parameters)[2:]
+    accepted = list(_job_arguments(job))
     if unknown := sorted(set(arguments) - set(accepted)):
         raise ValueError(f"{options.job} takes {accepted}, not {unknown}")
     _deliver(job(_session(), options.data_dir, **arguments), options)
 
 
+def _job_arguments(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """Return what a job takes after the session and the data folder, with the defaults."""
+    return {each.name: each.default for each in [*inspect.signature(job).parameters.values()][2:]}
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)

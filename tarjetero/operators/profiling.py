@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from tarjetero.functions.columns import column, literal, quoted
 from tarjetero.functions.dates import date_form, guess_date, parse_date
@@ -66,26 +66,22 @@ def audit(
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Give the rows, non-null cells, distinct values and extremes of every column of the tables.
 
-    All cells go through one aggregation. Each sits in a slot of its own data type, so numbers
-    are still ordered as numbers.
+    Each column is scanned by its own tasks, and all cells go through one aggregation. A cell sits
+    in a slot of its own data type, so numbers are still ordered as numbers.
     """
     fields = [(name, field) for name, table in tables.items() for field in table.schema]
     type_names = dict.fromkeys(field.dataType.simpleString() for _, field in fields)
     slots = {type_name: f"slot_{number}" for number, type_name in enumerate(type_names)}
 
-    cells: dict[str, list[str]] = {name: [] for name in tables}
-    for number, (name, field) in enumerate(fields):
+    def cells(number: int, name: str, field: StructField) -> DataFrame:
         own = field.dataType.simpleString()
         values = (
             f"CAST({quoted(field.name) if type_name == own else 'NULL'} AS {type_name}) AS {slot}"
             for type_name, slot in slots.items()
         )
-        cells[name].append(f"struct({number} AS number, {', '.join(values)})")
-    stacked = union_all(
-        table.selectExpr(f"inline(array({', '.join(cells[name])}))")
-        for name, table in tables.items()
-    )
+        return tables[name].selectExpr(f"{number} AS number", *values)
 
+    stacked = union_all(cells(number, *named) for number, named in enumerate(fields))
     filled = " OR ".join(f"{slot} IS NOT NULL" for slot in slots.values())
     least, greatest = (
         F.coalesce(*(F.expr(f"string({end}({slot}))") for slot in slots.values()))

@@ -36,7 +36,10 @@ _BYTES_PER_BUCKET = 32 * 2**20
 def merge_category_counts(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Merge purchase counts from three deliveries: the reporting period, what follows, the rest."""
+    """Merge purchase counts from three deliveries: the reporting period, what follows, the rest.
+
+    The result has the purchases and the latest purchase date of each customer and category code.
+    """
     transactions = read_table(spark, data_dir, "transacciones")
     day, after = parse_date("fecha_transaccion"), as_date(PERIOD_END) + timedelta(days=1)
     deliveries = {
@@ -53,7 +56,11 @@ def merge_category_counts(
 def monthly_close_streaks(
     spark: SparkSession, data_dir: str, folder: str | None = None, closes: int = 2
 ) -> DataFrame:
-    """Store the streaks as they stood some cut-offs ago, then close those cut-offs in turn."""
+    """Store the streaks as they stood some cut-offs ago, then close those cut-offs in turn.
+
+    Beside each customer's longest streak, ``last_band`` and ``last_length`` describe their last
+    run.
+    """
     balances, exits = read_tables(spark, data_dir, "rachas", "retiros")
     dates = balance_calendar(balances).dates
     settled = Calendar(spark, dates[: max(len(dates) - closes, 0)])
@@ -69,7 +76,10 @@ def monthly_close_streaks(
 def stream_load_transactions(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Stream the transactions into a typed table, dropping rows that are delivered again."""
+    """Stream the transactions into a typed table, dropping rows that are delivered again.
+
+    Only rows that are equal in every column count as one; those that merely share an id all stay.
+    """
 
     def start(stream: DataFrame, store: TableStore) -> StreamingQuery:
         return loads.load_transactions(stream, store.folder)
@@ -79,7 +89,10 @@ def stream_load_transactions(
 
 
 def stream_csv_folder(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Stream the statement files into a table, skipping broken files and files sent twice."""
+    """Stream the statement files into a table, skipping broken files and files sent twice.
+
+    All columns stay text, because a later file could overturn any inferred type.
+    """
 
     def start(stream: DataFrame, store: TableStore) -> StreamingQuery:
         return loads.load_csv_files(files_in(stream, "archivo_id"), store, STATEMENT_COLUMNS)

@@ -13,7 +13,11 @@ _TABLES = ("rachas", "retiros")
 
 
 def longest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the longest streak in one balance band of each customer who has an exit date."""
+    """Find the longest streak in one balance band of each customer who has an exit date.
+
+    ``racha`` counts the cut-offs from ``fecha_inicio`` through ``fecha_fin``, and ``nivel`` is the
+    band. A cut-off without a balance is in the lowest band, and the latest streak wins a tie.
+    """
     return streak_report(spark, *register_views(spark, data_dir, *_TABLES))
 
 
@@ -30,7 +34,11 @@ def longest_streak_with_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def longest_streak_per_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each customer's longest streak in every band, so empty months hide no other."""
+    """Find each customer's longest streak in every band, so empty months hide no other.
+
+    ``runs`` counts how often the customer entered the band, and ``periods`` all their cut-offs in
+    it.
+    """
     return streaks.longest_streaks_per_band(read_history(spark, data_dir))
 
 
@@ -40,40 +48,67 @@ def current_streak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the gap-filled monthly bands behind ``longest_streak``, each labelled with its run."""
+    """Give the gap-filled monthly bands behind ``longest_streak``, each labelled with its run.
+
+    ``observed`` is false where a month was filled in. ``period_number`` counts a customer's
+    cut-offs from 1, and ``ranking_rachas`` their changes of band.
+    """
     return streaks.labelled_periods(read_history(spark, data_dir, keep_active=False))
 
 
 def band_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all the runs among which ``longest_streak`` chooses."""
+    """List all the runs among which ``longest_streak`` chooses.
+
+    ``ranking_rachas`` numbers a customer's runs from 0, and ``conteo`` is a run's length.
+    """
     return streaks.band_runs(read_history(spark, data_dir, keep_active=False))
 
 
 def balance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches for which a customer has no balance and is counted in the lowest band."""
+    """List the stretches for which a customer has no balance and is counted in the lowest band.
+
+    ``reaches_end`` marks a gap after which no balance comes before the customer's history ends.
+    """
     return streaks.balance_gaps(read_history(spark, data_dir))
 
 
 def customer_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer's first balance and exit, and explain who drops out of the streaks."""
+    """Give each customer's first balance and exit, and explain who drops out of the streaks.
+
+    ``status`` is ``included``, ``no_balances``, ``no_exit`` or ``early_exit``, and ``periods``
+    counts the cut-offs of the customer's lifetime.
+    """
     return portfolio.lifetimes(*read_tables(spark, data_dir, *_TABLES))
 
 
 def band_mix_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how customers and balances are spread over the bands at each cut-off."""
+    """Show how customers and balances are spread over the bands at each cut-off.
+
+    ``filled`` counts those who are in the lowest band only because they have no balance row.
+    """
     return portfolio.band_mix(*read_tables(spark, data_dir, *_TABLES))
 
 
 def band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the customers who move between bands from one cut-off to the next."""
+    """Count the customers who move between bands from one cut-off to the next.
+
+    Staying in a band counts as a move; joining and leaving do not. ``share`` is of ``from_band``.
+    """
     return portfolio.band_transitions(read_history(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the customers who started together, and show how many have not left."""
+    """Follow the customers who started together, and show how many have not left.
+
+    A ``cohort`` is named by its first cut-off, and gets a row for that and each later one.
+    """
     return portfolio.cohort_retention(*read_tables(spark, data_dir, *_TABLES))
 
 
 def exit_rate_by_streak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often customers leave, by their band and by how long they have been in it."""
+    """Show how often customers leave, by their band and by how long they have been in it.
+
+    ``observations`` counts the times that a customer had been ``racha`` cut-offs in the band, and
+    ``exits`` the times that their history ended there.
+    """
     return portfolio.exit_rates(read_history(spark, data_dir))

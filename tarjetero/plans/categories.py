@@ -16,14 +16,21 @@ _TABLES = ("clientes", "transacciones", "categorias_consumo")
 
 
 def top_categories(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
-    """Find each customer's most frequent spending categories."""
+    """Find each customer's most frequent spending categories.
+
+    ``cantidad_compras`` is the number of purchases and ``maxima_fecha_transaccion`` the latest
+    one. ``rank_categories`` has the rules.
+    """
     return category_report(spark, *register_views(spark, data_dir, *_TABLES), n=n)
 
 
 def top_categories_date_range(
     spark: SparkSession, data_dir: str, n: int = 2, start: str = PERIOD_START, end: str = PERIOD_END
 ) -> DataFrame:
-    """Find each customer's most frequent spending categories within a period."""
+    """Find each customer's most frequent spending categories within a period.
+
+    Undated purchases drop out. Customers who bought nothing in the period stay, with count 0.
+    """
     views = register_views(spark, data_dir, *_TABLES)
     return category_report(spark, *views, n=n, start=start, end=end)
 
@@ -39,12 +46,18 @@ def categories_from_rank(spark: SparkSession, data_dir: str, n: int = 2) -> Data
 
 
 def customer_purchase_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the joined customer, transaction and category rows behind the ranking."""
+    """Give the joined customer, transaction and category rows behind the ranking.
+
+    Use it to trace a count to its purchases. Repeats are kept, as are customers without any.
+    """
     return categories.purchase_detail(*read_tables(spark, data_dir, *_TABLES))
 
 
 def join_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whose purchase counts are inflated by repeated customer or category rows."""
+    """Show whose purchase counts are inflated by repeated customer or category rows.
+
+    ``purchases`` is the true number, and ``counted`` what the id's ranks add up to.
+    """
     return categories.join_inflation(*read_tables(spark, data_dir, *_TABLES))
 
 
@@ -60,18 +73,27 @@ def top_categories_counted_once(spark: SparkSession, data_dir: str, n: int = 2)
 
 
 def top_categories_by_spend(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
-    """Find the categories in which each id spends most money, and their share of its spending."""
+    """Find the categories in which each id spends most money, and their share of its spending.
+
+    Only amounts above zero count, so refunds do not reduce a total.
+    """
     return spending.top_categories_by_spend(read_purchases(spark, data_dir), n)
 
 
 def top_categories_by_city(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
-    """Find the most frequent spending categories of each city."""
+    """Find the most frequent spending categories of each city.
+
+    Cities of the same name in different regions are kept apart. ``customers`` counts the buyers.
+    """
     tables = read_tables(spark, data_dir, "transacciones", "categorias_consumo")
     return spending.top_categories_by_city(*tables, n)
 
 
 def top_categories_by_band(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
-    """Find what customers buy most while they are in each balance band."""
+    """Find what customers buy most while they are in each balance band.
+
+    A purchase takes the band that its buyer had at the last cut-off on or before its date.
+    """
     bought, history = read_purchases(spark, data_dir), read_history(spark, data_dir)
     return spending.top_categories_by_band(bought, history, n)
 
@@ -82,21 +104,35 @@ def top_customers_per_category(spark: SparkSession, data_dir: str, n: int = 10)
 
 
 def favorite_categories_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many customers of each class and card type favour each category."""
+    """Count how many customers of each class and card type favour each category.
+
+    Customers without purchases have a null category. ``share`` is of the class and card type.
+    """
     customers = read_table(spark, data_dir, "clientes")
     return spending.favorites_by_class(customers, read_purchases(spark, data_dir))
 
 
 def monthly_favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each customer's favourite category month by month, to see where it shifts."""
+    """Follow each customer's favourite category month by month, to see where it shifts.
+
+    ``previous_category`` is the favourite of the customer's last earlier month with purchases.
+    """
     return spending.monthly_favorites(read_purchases(spark, data_dir))
 
 
 def favorite_category_streak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure loyalty as each customer's longest run of months with the same favourite."""
+    """Measure loyalty as each customer's longest run of months with the same favourite.
+
+    A month without purchases ends a run. ``racha`` counts its months, and the latest run wins a
+    tie.
+    """
     return spending.favorite_streaks(read_purchases(spark, data_dir))
 
 
 def purchase_day_streak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each customer's longest run of days with card use, and their longest pause."""
+    """Find each customer's longest run of days with card use, and their longest pause.
+
+    ``racha`` is the run's length, ``active_days`` counts all days with a purchase, and
+    ``longest_pause`` is the most idle days between two of them.
+    """
     return spending.purchase_day_streaks(read_table(spark, data_dir, "transacciones"))

@@ -11,25 +11,39 @@ from tarjetero.sources.tables import read_table, read_tables
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each customer id's purchases, favourite category and longest streak as a table."""
+    """Publish each customer id's purchases, favourite category and longest streak as a table.
+
+    Replaces ``tarjetero.customer_summary``. Customers who never left have a streak here too.
+    """
     tables = read_tables(spark, data_dir, "clientes", "transacciones", "categorias_consumo")
     summary = customers.summarize_customers(*tables, read_history(spark, data_dir))
     return replace_table(summary, job_table(spark, "customer_summary"))
 
 
 def activity_after_exit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers with purchases or balances dated after they left."""
+    """Find the customers with purchases or balances dated after they left.
+
+    Either the exit date or the activity is wrong. The counts and the total cover only what came
+    after the latest exit.
+    """
     tables = read_tables(spark, data_dir, "retiros", "transacciones", "rachas")
     return customers.activity_after_exit(*tables)
 
 
 def linked_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids that shared names tie together, so tangled records are reviewed as one."""
+    """Group the ids that shared names tie together, so tangled records are reviewed as one.
+
+    Chains of any length count. ``group_id`` is the group's least id; an unlinked id is its own.
+    """
     return identity.linked_groups(read_table(spark, data_dir, "clientes"))
 
 
 def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the customer rows that are one person into a master record."""
+    """Merge the customer rows that are one person into a master record.
+
+    ``identify_people`` decides who is who, and ``master_records`` which values are kept.
+    ``merged_rows`` and ``spellings`` show how much went into a record.
+    """
     return identity.master_records(read_table(spark, data_dir, "clientes"))
 
 

@@ -22,7 +22,11 @@ from tarjetero.sources.workbooks import (
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each statement file whether it can be loaded, and if not, why."""
+    """Say for each statement file whether it can be loaded, and if not, why.
+
+    ``status`` is ``ok`` or the first fault that ``inspect_csv`` finds. Only sound files get counts
+    of their columns and records.
+    """
     report = validate_csv(statement_files(spark, data_dir))
     return report.withColumnRenamed("file_id", "archivo_id")
 
@@ -34,18 +38,30 @@ def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every header in the statement files to its column name, and count the collisions."""
+    """Map every header in the statement files to its column name, and count the collisions.
+
+    ``files`` counts the files that have the header, and ``collisions`` those in which another
+    header gets the same name.
+    """
     return header_names(statement_files(spark, data_dir))
 
 
 def file_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where files loaded one by one would get other types than the whole delivery."""
+    """Show where files loaded one by one would get other types than the whole delivery.
+
+    Each column gets a row for every ``file_type`` that some files alone would give it, with their
+    number, beside its ``overall_type``.
+    """
     records = csv_records(statement_files(spark, data_dir)).where("is_data")
     return inference.type_drift(record_cells(records), "file_id")
 
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each workbook and sheet whether it can be loaded, and how much it holds."""
+    """Say for each workbook and sheet whether it can be loaded, and how much it holds.
+
+    A sheet's ``status`` is ``ok``, or ``header`` if two headers collide. A file that gives no
+    sheets has one row, with ``extension`` or ``unreadable``.
+    """
     records = workbook_records(unpack_workbooks(workbook_files(spark, data_dir)))
     return validate_sheets(records).withColumnRenamed("file_id", "libro_id")
 
@@ -61,7 +77,11 @@ def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the storage type of each statement column, with the evidence for it."""
+    """Infer the storage type of each statement column, with the evidence for it.
+
+    ``not_numeric`` counts the cells that are no numbers, and ``too_wide`` the numbers that
+    DECIMAL(20,5) cannot hold.
+    """
     return inference.infer_types(inference.frame_cells(read_table(spark, data_dir, "extractos")))
 
 
@@ -71,7 +91,10 @@ def load_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delimited_round_trip(spark: SparkSession, data_dir: str, sep: str = ";") -> DataFrame:
-    """Export the customers as delimited files, and read the export back as a check."""
+    """Export the customers as delimited files, and read the export back as a check.
+
+    Every value comes back as it was, except that empty text becomes null.
+    """
     customers = read_table(spark, data_dir, "clientes")
     folder = f"{run_folder(spark, 'export')}/clientes"
     write_delimited(customers, folder, sep)

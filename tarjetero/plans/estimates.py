@@ -22,36 +22,57 @@ MODEL_CUTOFF = "2024-06-30"
 
 
 def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate balance percentiles at each cut-off, to see whether the band edges still fit."""
+    """Estimate balance percentiles at each cut-off, to see whether the band edges still fit.
+
+    Each cut-off gets the percentiles 10, 25, 50, 75, 90 and 99 as ``pct``, each with a ``saldo``
+    that some customer really had.
+    """
     return sketches.balance_quantiles(read_table(spark, data_dir, "rachas"))
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly sketches of each category's buyers, and estimate its reach from them."""
+    """Store monthly sketches of each category's buyers, and estimate its reach from them.
+
+    Replaces ``tarjetero.monthly_reach``. ``period`` is a month, a year or ``all``; purchases are
+    exact, and distinct ``customers`` have a standard error under 1%.
+    """
     summaries = sketches.monthly_reach(read_purchases(spark, data_dir))
     stored = replace_table(summaries, job_table(spark, "monthly_reach"), compute_stats=False)
     return sketches.reach_by_period(stored)
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customer ids and category codes that dominate the transactions."""
+    """Find the customer ids and category codes that dominate the transactions.
+
+    A key is listed if its ``estimated_rows`` are at least 0.4% of all rows.
+    """
     transactions = read_table(spark, data_dir, "transacciones")
     return frequent_values(transactions, [CUSTOMER_ID, "codigo_categoria"])
 
 
 def band_mix_projection(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:
-    """Project the customers' spread over the bands from their past moves between bands."""
+    """Project the customers' spread over the bands from their past moves between bands.
+
+    Step 0 is the mix at the last cut-off, and each further step is one cut-off later.
+    """
     return project_band_mix(read_history(spark, data_dir), steps)
 
 
 def exit_risk_scores(spark: SparkSession, data_dir: str, cutoff: str = MODEL_CUTOFF) -> DataFrame:
-    """Score how likely each customer present at the cut-off is to leave within six months."""
+    """Score how likely each customer present at the cut-off is to leave within six months.
+
+    ``risk`` is a probability learned only from what was known by the cut-off. ``exited`` tells
+    what then happened, for back-testing.
+    """
     tables = read_tables(spark, data_dir, "rachas", "retiros", "transacciones")
     return score_exit_risk(*tables, cutoff)
 
 
 def spending_segments(spark: SparkSession, data_dir: str, segments: int = 6) -> DataFrame:
-    """Learn customer segments from how purchases are spread over the categories."""
+    """Learn customer segments from how purchases are spread over the categories.
+
+    ``distance`` says how far a customer's shares of the categories are from their segment's mean.
+    """
     return segment_customers(read_purchases(spark, data_dir), segments)
 
 

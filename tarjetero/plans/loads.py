@@ -23,7 +23,11 @@ _EMBEDDED_DATABASE = "jdbc:derby:memory:tarjetero;create=true"
 
 
 def load_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered statement files into one typed table, and show its rows as text."""
+    """Load the delivered statement files into one typed table, and show its rows as text.
+
+    Replaces ``tarjetero.delivered_statements``, which gets every column that any sound file has.
+    The other files are listed, with the reason, in ``tarjetero.delivered_statements_rejected``.
+    """
     delivery = Delivery(statement_files(spark, data_dir), formats=["csv"])
     name = job_table(spark, "delivered_statements")
     loaded = load_table(spark, delivery, name, sep=",", expected=STATEMENT_COLUMNS)
@@ -31,28 +35,43 @@ def load_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every workbook's first sheet into one typed table, and show its rows as text."""
+    """Load every workbook's first sheet into one typed table, and show its rows as text.
+
+    Replaces ``tarjetero.delivered_transactions``. Unreadable workbooks and skipped sheets are
+    listed in ``tarjetero.delivered_transactions_rejected``.
+    """
     delivery = Delivery(workbook_files(spark, data_dir), formats=["xlsx"])
     name, columns = job_table(spark, "delivered_transactions"), column_names("transacciones")
     return _as_text(load_table(spark, delivery, name, expected=columns).table, columns)
 
 
 def load_text_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the all-text statements into a typed table, and show its rows as text."""
+    """Load the all-text statements into a typed table, and show its rows as text.
+
+    Replaces ``tarjetero.statements``. A single cell that is no number keeps its column as text.
+    """
     statements = read_table(spark, data_dir, "extractos")
     table = load_table(spark, statements, job_table(spark, "statements")).table
     return _as_text(table, table.columns)
 
 
 def load_typed_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the credit-limit reviews into storage types, setting aside rows that do not fit."""
+    """Load the credit-limit reviews into storage types, setting aside rows that do not fit.
+
+    Replaces ``tarjetero.limits``. Rows with an infinite or too large number are kept, as they
+    came, in ``tarjetero.limits_set_aside``.
+    """
     reviews = read_table(spark, data_dir, "cupos")
     overrides = {"producto": "STRING", "codigo_oficina": "STRING", "actualizado": "DATE"}
     return load_table(spark, reviews, job_table(spark, "limits"), overrides=overrides).table
 
 
 def load_sharded_merge(spark: SparkSession, data_dir: str, shards: int = 4) -> DataFrame:
-    """Load the statements as parallel shards of one table, and report its control totals."""
+    """Load the statements as parallel shards of one table, and report its control totals.
+
+    Replaces ``tarjetero.sharded_statements``. Each stored column gets a row with its type, its
+    counts, and the ``total`` of its numbers or the ``characters`` of its text.
+    """
     statements = read_table(spark, data_dir, "extractos")
     loaded = load_table(spark, statements, job_table(spark, "sharded_statements"), shards=shards)
     return control_totals(loaded.table)
@@ -75,13 +94,19 @@ def load_remote_warehouse(spark: SparkSession, data_dir: str, url: str | None =
 
 
 def workbooks_to_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the branches' customer and transaction sheets, then rank the top two categories."""
+    """Load the branches' customer and transaction sheets, then rank the top two categories.
+
+    The sheets become the tables ``tarjetero.branch_sales_*``, from which the ranking is made.
+    """
     tables = _load_branch_sheets(spark, data_dir, "branch_sales", "Clientes", "Transacciones")
     return category_report(spark, *tables, *register_views(spark, data_dir, "categorias_consumo"))
 
 
 def workbooks_to_longest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the branches' balance and exit sheets, then find each customer's longest streak."""
+    """Load the branches' balance and exit sheets, then find each customer's longest streak.
+
+    The sheets become the tables ``tarjetero.branch_accounts_*``, from which the streaks are found.
+    """
     tables = _load_branch_sheets(spark, data_dir, "branch_accounts", "Saldos", "Retiros")
     return streak_report(spark, *tables)
 

@@ -25,7 +25,11 @@ CODED_COLUMNS = {
 
 
 def audit_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the customers: completeness, value domains, opening dates and names for each id."""
+    """Audit the customers: completeness, value domains, opening dates and names for each id.
+
+    The report has the lines of ``profiling.audit``. A ``max_names`` above 1 means that people
+    share that key.
+    """
     return profiling.audit(
         read_table(spark, data_dir, "clientes"),
         domains=["tipo_documento", *CODED_COLUMNS["clientes"]],
@@ -36,7 +40,11 @@ def audit_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the transactions: completeness, statuses, date and amount ranges, and distinct ids."""
+    """Audit the transactions: completeness, statuses, date and amount ranges, and distinct ids.
+
+    Dates are compared as text, so a placeholder such as ``0`` shows as the minimum. Ids repeat if
+    their ``distinct`` line is below their ``filled`` line.
+    """
     return profiling.audit(
         read_table(spark, data_dir, "transacciones"),
         domains=["estado"],
@@ -55,7 +63,11 @@ def audit_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_balances_and_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the keys and dates of balances and exits, which the streak jobs take on trust."""
+    """Check the keys and dates of balances and exits, which the streak jobs take on trust.
+
+    Each table gets one row. ``repeated_keys`` have several rows, and ``conflicting_keys`` also
+    have several balances or exit dates.
+    """
     return cleaning.audit_streak_inputs(*read_tables(spark, data_dir, "rachas", "retiros"))
 
 
@@ -65,12 +77,19 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def names_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each id's names and document types, to find ids that several people share."""
+    """Count each id's names and document types, to find ids that several people share.
+
+    ``cantidad`` is the number of names, compared exactly. Rows without an id are counted together.
+    """
     return cleaning.count_names(read_table(spark, data_dir, "clientes"))
 
 
 def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List customers and category codes with several names, and cities in several regions."""
+    """List customers and category codes with several names, and cities in several regions.
+
+    Each row names the broken ``rule`` and its key, and gives the number and range of the values
+    where there should be one.
+    """
     customers, categories = read_tables(spark, data_dir, "clientes", "categorias_consumo")
     rules = {
         "customer_name": (
@@ -86,12 +105,19 @@ def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the transaction ids that repeat, telling plain copies from conflicting versions."""
+    """List the transaction ids that repeat, telling plain copies from conflicting versions.
+
+    ``versions`` is the number of different rows under the id, so 1 means that all are copies.
+    """
     return cleaning.repeated_transactions(read_table(spark, data_dir, "transacciones"))
 
 
 def date_text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each date column is written, and so how many dates parsing loses."""
+    """Show how each date column is written, and so how many dates parsing loses.
+
+    Of the forms ``date``, ``timestamp``, ``missing``, ``zero``, ``day_first`` and ``other``, only
+    the first two are read as dates.
+    """
     return profiling.date_forms(_cells(spark, data_dir, DATE_COLUMNS))
 
 
@@ -106,7 +132,11 @@ def restated_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids and codes that refer to nothing, and so drop out of or pool in the reports."""
+    """Find the ids and codes that refer to nothing, and so drop out of or pool in the reports.
+
+    Each ``relation`` between two tables gets a row for every key that finds no partner, with the
+    number of rows that use it.
+    """
     customers, transactions, categories, balances, exits = read_tables(
         spark, data_dir, *WAREHOUSE_TABLES
     )
@@ -120,12 +150,20 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find missing months and off-cycle cut-offs, which silently join or break every streak."""
+    """Find missing months and off-cycle cut-offs, which silently join or break every streak.
+
+    Every month from the first balance to the last gets a row. A sound month has one cut-off and no
+    ``off_cycle_rows``, which are those not dated on its last day.
+    """
     return cleaning.calendar_coverage(read_table(spark, data_dir, "rachas"))
 
 
 def typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose corrections for rare spellings in coded columns, to extend the list of typos."""
+    """Propose corrections for rare spellings in coded columns, to extend the list of typos.
+
+    A ``suggestion`` is at most one character away, ignoring case, and at least five times as
+    frequent. Nothing is corrected here.
+    """
     return profiling.suggest_spellings(_cells(spark, data_dir, CODED_COLUMNS))
 
 

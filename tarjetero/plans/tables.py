@@ -21,7 +21,10 @@ def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record statistics for transactions and balances in the catalog, and report them."""
+    """Record statistics for transactions and balances in the catalog, and report them.
+
+    Row counts, null counts and the extremes of numbers are exact. ``distinct_estimate`` is not.
+    """
     tables = _register(spark, data_dir, ("transacciones", "rachas"))
     run_together(spark, *(partial(catalog.analyze_table, spark, name) for name in tables.values()))
     reports = {label: catalog.recorded_statistics(spark, name) for label, name in tables.items()}
@@ -31,7 +34,11 @@ def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def size_bounded_write(
     spark: SparkSession, data_dir: str, budgets_mib: Sequence[int] = (10, 1)
 ) -> DataFrame:
-    """Write the transactions in files bounded by each budget, and measure what was written."""
+    """Write the transactions in files bounded by each budget, and measure what was written.
+
+    Replaces ``tarjetero.transactions_<budget>_mib``. ``row_limit`` is the most rows that a file
+    may hold; the other figures are read back from the files.
+    """
     transactions = read_table(spark, data_dir, "transacciones")
     size = FrameSize.of(transactions)
 
@@ -52,7 +59,10 @@ def size_bounded_write(
 
 
 def reset_and_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse every table action on one name, to show that storage keeps no stale rows."""
+    """Rehearse every table action on one name, to show that storage keeps no stale rows.
+
+    Each step gets a row with its action and what the table looked like after it.
+    """
     exits, balances = read_tables(spark, data_dir, "retiros", "rachas")
     name = catalog.job_table(spark, "rehearsal")
     actions = {

@@ -24,8 +24,12 @@ def files_at(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
     A file's id is its path, and the glob ``names`` chooses among the file names. Content is read
     only by a query that needs it.
     """
-    listed = spark.read.load(path, format="binaryFile", pathGlobFilter=names)
-    return listed.selectExpr(
+    return from_storage(spark.read.load(path, format="binaryFile", pathGlobFilter=names))
+
+
+def from_storage(scan: DataFrame) -> DataFrame:
+    """Take a batch or stream of Spark's ``binaryFile`` source as files."""
+    return scan.selectExpr(
         "path AS file_id", "substring_index(path, '/', -1) AS file_name", "content", "length"
     )
 

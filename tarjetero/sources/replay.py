@@ -1,13 +1,15 @@
-"""Streams of Parquet files: a live landing folder, or a stored table played back."""
+"""Streams of files: a live landing folder, or a stored table played back."""
 
 from __future__ import annotations
 
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tarjetero import folders
+from tarjetero.sources.files import from_storage
 
 _POINTER = "_replayed_from"
 
@@ -16,9 +18,13 @@ def stream_folder(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read the Parquet files that land in a folder as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark skips a file that is a week older than the newest; none is too late here.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return _reader(spark, schema, files_per_batch).parquet(folder)
+
+
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Give each file that lands in a folder as a row of a stream. Empty files give none."""
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    return from_storage(_reader(spark, schema, files_per_batch).load(folder, format="binaryFile"))
 
 
 def replay_table(
@@ -38,3 +44,8 @@ def replay_table(
         path = folders.read_text(spark, f"{folder}/{_POINTER}")
         table = spark.read.schema(schema).parquet(path)
     return stream_folder(spark, path, schema, ceil(len(table.inputFiles()) / batches))
+
+
+def _reader(spark: SparkSession, schema: StructType | str, files: int) -> DataStreamReader:
+    # By default Spark skips a file that is a week older than the newest; none is too late here.
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files, maxFileAge="36500d")

@@ -8,10 +8,12 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tarjetero.folders import list_names
 from tarjetero.session import settings
 from tarjetero.sinks.store import TableStore
 
 _SOURCE = "stream"
+_CHECKPOINT = "_checkpoint"
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,7 +36,7 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a query that runs at an interval, or without one until it has read what is there."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_checkpoint")
+    return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/{_CHECKPOINT}")
 
 
 def start_updates(
@@ -47,8 +49,12 @@ def start_updates(
     """Start a query that applies each batch to a store exactly once.
 
     After a stop, Spark offers the last batch again if it had not yet noted it as done. The store
-    knows by the batch's number whether it already has it.
+    knows by the batch's number whether it already has it. Without its checkpoint a query would
+    number its batches anew, so it is then not started.
     """
+    has_checkpoint = _CHECKPOINT in list_names(store.spark, store.folder)
+    if store.has_applied(_SOURCE) and not has_checkpoint:
+        raise ValueError(f"{store.folder} holds streamed batches, but their checkpoint is gone")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if not store.has_applied(_SOURCE, number):
