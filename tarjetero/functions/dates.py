@@ -7,20 +7,25 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarjetero.functions.columns import column
+from tarjetero.functions.columns import quoted
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _DAY_FIRST = r"\A(\d{1,2})/(\d{1,2})/(\d{4})\z"
 _YEAR_FIRST = r"\A(\d{4})[-/](\d{1,2})[-/](\d{1,2})\z"
 
 
-def parse_date(value: Column | str) -> Column:
-    """Read ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` as a date; anything else is null.
+def parse_date(name: str) -> Column:
+    """Read a column of ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` as dates; all else is null.
 
     No time zone is involved, and a column that already holds dates passes through.
     """
-    text = column(value).cast("string")
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    text = f"string({quoted(name)})"
+    # Spark's cast is lenient, but not for ten bytes of this shape. Most rows so skip the pattern.
+    plain = f"""octet_length({text}) = 10 AND {text} >= '0001'
+        AND substr(binary({text}), 5, 1) = binary('-')
+        AND substr(binary({text}), 8, 1) = binary('-')
+        AND substr(binary({text}), 10, 1) BETWEEN binary('0') AND binary('9')"""
+    return F.expr(f"if(({plain}) OR {text} RLIKE r'{_ISO_DATE}', try_cast({text} AS DATE), NULL)")
 
 
 def date_form(text: Column, day: Column) -> Column:

@@ -179,7 +179,7 @@ def suggest_dates(cells: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     return (
-        cells.where(parse_date(value).isNull())
+        cells.where(parse_date("value").isNull())
         .groupBy("column_name", "value")
         .agg(F.expr("count(*) AS row_count"))
         .withColumn("suggestion", guess_date(value))

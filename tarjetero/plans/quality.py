@@ -178,9 +178,9 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     Both tables hold real dates, with the date as it was written in ``fecha_original``.
     """
     screened = cleaning.screen_transactions(read_table(spark, data_dir, "transacciones"))
-    written = F.col("fecha_transaccion")
+    written, parsed = F.col("fecha_transaccion"), parse_date("fecha_transaccion")
     tables = replace_split_tables(
-        screened.withColumns({"fecha_transaccion": parse_date(written), "fecha_original": written}),
+        screened.withColumns({"fecha_transaccion": parsed, "fecha_original": written}),
         F.col("outcome") == "clean",
         job_table(spark, "clean_transactions"),
         job_table(spark, "quarantined_transactions"),

@@ -1,6 +1,8 @@
 """Column expressions, on the values at their edges."""
 
+import itertools
 import random
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 
@@ -29,7 +31,24 @@ def test_dates_parse_strictly_in_any_time_zone(spark, zone):
         **dict.fromkeys(["2023-01-05 23:60:00", "2023-01-05 10:00", "٢٠٢٣-٠١-٠٥", "0", "", None]),
     }
     with settings(spark, {"spark.sql.session.timeZone": zone}):
-        assert evaluate(spark, dates.parse_date, expected) == expected
+        assert evaluate(spark, lambda _: dates.parse_date("value"), expected) == expected
+
+
+def test_no_near_miss_of_a_date_is_accepted(spark):
+    def strictly(value):
+        with suppress(ValueError):
+            day = date.fromisoformat(value)
+            return day if day.isoformat() == value else None
+
+    # Every way to put one or two made-up wrong characters into a date.
+    texts = {
+        base[:i] + first + base[i + 1 : j] + second + base[j + 1 :]
+        for base in ("2024-02-29", "0001-11-10")
+        for i, j in itertools.combinations(range(10), 2)
+        for first, second in itertools.product("019-+ T\t\n\0\x7f/:ñ", repeat=2)
+    }
+    found = evaluate(spark, lambda _: dates.parse_date("value"), texts)
+    assert found == {value: strictly(value) for value in texts}
 
 
 def test_a_date_argument_must_be_iso_text(spark):
