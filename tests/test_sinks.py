@@ -1,6 +1,7 @@
 """Catalog tables, bounded files, delimited exports and JDBC tables."""
 
 import itertools
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -97,6 +98,18 @@ def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_block(spark):
     assert not folders.list_names(spark, scratch)
 
 
+@pytest.mark.parametrize("setting", ["hdfs:///shared/", None])
+def test_a_cluster_uses_its_own_shared_folder_and_never_a_local_one(setting):
+    # A made-up session on a cluster.
+    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
+    if setting:
+        assert folders.shared_folder(session) == "hdfs:///shared/tarjetero/app"
+    else:
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            folders.shared_folder(session)
+
+
 def test_recorded_statistics_describe_the_tables(spark, folder):
     report = {tuple(row[:2]): row for row in tables.table_statistics(spark, folder).collect()}
     assert len(report) == 9
