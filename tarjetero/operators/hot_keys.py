@@ -1,10 +1,11 @@
-"""Finding the keys that dominate a table, and joining in spite of them."""
+"""Finding the keys that dominate a table, and keeping them from filling a single task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +66,18 @@ def salted_join(rows: DataFrame, other: DataFrame, key: str, share: float = 0.00
     all_salts = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
     salted = rows.selectExpr("*", one_salt).join(other.selectExpr("*", all_salts), [key, "_salt"])
     return salted.drop("_salt")
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that share an Arrow batch with it, without a shuffle.
+
+    On a stream, ``dropDuplicates`` shuffles every row as it is, so a row that is sent millions of
+    times would otherwise reach one task millions of times.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -16,6 +16,7 @@ from tarjetero.functions.text import digest
 from tarjetero.operators.combine import splittable_join
 from tarjetero.operators.conversion import convert
 from tarjetero.operators.history import dated_balances, highest_balances
+from tarjetero.operators.hot_keys import thin_copies
 from tarjetero.schemas import CUSTOMER_ID
 from tarjetero.sinks.store import TableStore
 from tarjetero.sources.csv_files import csv_records, inspect_csv
@@ -39,7 +40,7 @@ def load_transactions(
     executors' disks, and a batch costs one look-up for each of its own rows.
     """
     rows, _ = convert(
-        stream.dropDuplicates(),
+        thin_copies(stream).dropDuplicates(),
         {**{f.name: f.dataType for f in stream.schema}, "fecha_transaccion": DateType()},
     )
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/{TRANSACTIONS}")

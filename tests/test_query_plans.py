@@ -126,6 +126,13 @@ def test_salting_changes_no_result(spark, folder, job, statement):
         assert_matches_sql(job(spark, folder), statement, folder)
 
 
+def test_copies_of_one_row_are_thinned_before_any_shuffle(hot):
+    rows = hot.selectExpr("key", "string(NULL) AS missing")
+    thinned = hot_keys.thin_copies(rows)
+    assert thinned.where("key = 0").count() <= 20
+    assert_rows(thinned.distinct(), rows.distinct())
+
+
 def test_a_huge_group_is_ranked_by_many_tasks(spark, hot):
     rows, order = hot.withColumn("key", F.expr("nullif(key, 0)")), [F.desc("id")]
     with settings(spark, SMALL_PARTITIONS):
