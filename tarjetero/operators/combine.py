@@ -37,9 +37,12 @@ def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inn
     """
     if how in ("inner", "left_semi"):
         rows = rows.where(f"{key} IS NOT NULL")
-    other = other.withColumnRenamed(key, "_key").where("_key IS NOT NULL")
-    same_key = F.expr(f"greatest({key}, {key}) = greatest(_key, _key)")
-    return rows.join(other, same_key, how).drop("_key")
+    twin, taken = "_key", {name.lower() for name in rows.columns}
+    while twin in taken:
+        twin += "_"
+    other = other.withColumnRenamed(key, twin).where(f"{twin} IS NOT NULL")
+    same_key = F.expr(f"greatest({key}, {key}) = greatest({twin}, {twin})")
+    return rows.join(other, same_key, how).drop(twin)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
