@@ -71,7 +71,7 @@ def mix_sources(
     """Draw ``budget`` tokens, by default ``share`` of all there are, in the levels' proportions.
 
     No leaf supplies more than ``max_epochs`` times its tokens, so a budget that the corpus cannot
-    meet is cut to what it can. A leaf's prefix ends with the document that reaches its budget.
+    meet is cut to what it can. A leaf gives the prefix whose tokens are nearest its budget.
     ``tokens`` gives each document's size, by default the number of words in its whole text.
 
     The documents have a row for each time that they are drawn, with ``epoch`` (from 0) and
@@ -97,8 +97,9 @@ def mix_sources(
         cuts = stage(_prefix_ends(sizes, budgets, scratch))
 
     joined, cut = attach(docs, path, cuts.withColumnRenamed("path", "key"))
-    in_last_epoch = F.coalesce(F.xxhash64(ticket, cut["epochs"]) <= cut["last_draw"], F.lit(False))
-    copies, epoch = cut["epochs"] + in_last_epoch.cast("int"), spare_name(joined, "epoch")
+    draw, epoch = F.xxhash64(ticket, cut["epochs"]), spare_name(joined, "epoch")
+    in_prefix = (draw < cut["last_draw"]) | ((draw == cut["last_draw"]) & cut["mostly_wanted"])
+    copies = cut["epochs"] + F.when(in_prefix, 1).otherwise(0)
     epochs = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
     drawn = joined.withColumn(epoch, F.explode(epochs))
     return Mixture(with_outputs(drawn, docs, {"epoch": F.col(epoch), "n_tokens": size}), budgets)
@@ -158,7 +159,7 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
 
 
 def _prefix_ends(sizes: DataFrame, budgets: DataFrame, scratch: str) -> DataFrame:
-    """Give each funded leaf its whole ``epochs``, and the ``last_draw`` taken from one more.
+    """Give each funded leaf its whole ``epochs``, and the ``last_draw`` reached in one more.
 
     No leaf is sorted. Its draws are totalled in about the square root of their number of ranges,
     and only the range in which the budget ends is put in order.
@@ -188,4 +189,5 @@ def _where_budget_ends(draws: DataFrame, step: str) -> DataFrame:
     steps = draws.groupBy("path", "wanted", step).agg(F.sum("size").alias("size"))
     before = F.sum("size").over(Window.partitionBy("path").orderBy(step)) - F.col("size")
     steps = steps.withColumn("wanted", F.col("wanted") - before)
-    return steps.where("wanted BETWEEN 1 AND size").drop("size")
+    ending = steps.where("wanted BETWEEN 1 AND size")
+    return ending.selectExpr("path", step, "wanted", "2 * wanted > size AS mostly_wanted")
