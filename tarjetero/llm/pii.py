@@ -78,12 +78,13 @@ def _with_luhn_digit(payload: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """Keep the network's digit, permute the account and renew the Luhn digit."""
+    """Keep the network's digit (2 to 6), permute the account and renew the Luhn digit."""
 
     def rewrite(plain: Column) -> Column:
         network, account = F.left(plain, F.lit(1)), F.substring(plain, 2, F.length(plain) - 2)
         renewed = let(F.concat(network, _scramble(account, cipher, "card")), _with_luhn_digit)
-        return F.when(_with_luhn_digit(F.concat(network, account)) == plain, renewed)
+        is_valid = network.between("2", "6") & (_with_luhn_digit(F.concat(network, account)) == plain)
+        return F.when(is_valid, renewed)
 
     return _in_layout(value, rewrite)
 
