@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of a text column, without a shuffle.
 
-A task cuts a slice of texts before its spaces and runs the transducer once for each distinct
-stretch. Arrow then puts the tokens of all stretches back in order.
+A task cuts a slice of texts before its spaces, splits each distinct stretch into pieces and runs
+the transducer on each distinct piece. Arrow then puts the tokens back in order.
 """
 
 from __future__ import annotations
@@ -65,8 +65,8 @@ class Tokenizer:
 
     @cached_property
     def _spellings(self) -> pa.Array:
-        """The bytes of each id, and one more entry for all ids beyond the vocabulary."""
-        spellings = [_UNKNOWN] * (max(self.ranks.values()) + 2)
+        """The bytes of each id. Unused ids, and one more after the last, have null."""
+        spellings = [None] * (max(self.ranks.values()) + 2)
         for token, rank in self.ranks.items():
             spellings[rank] = token
         return pa.array(spellings, pa.large_binary())
@@ -82,15 +82,22 @@ class Tokenizer:
         cuts = np.flatnonzero(starts)
         stretches = cut_bytes(data, cuts).dictionary_encode()
 
-        ids, ends = [], [0]
-        split, encode = regex.compile(SPLIT_PATTERN).findall, self._transducer.encode
-        for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
-            for piece in split(stretch):
-                encode(piece.encode(), ids)
-            ends.append(len(ids))
-        encoded = list_array(np.diff(ends), np.array(ids, np.int32)).take(stretches.indices)
-        first_token = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-        return list_array(np.diff(first_token), encoded.flatten())
+        split = regex.compile(SPLIT_PATTERN).findall
+        pieces = list(map(split, stretches.dictionary.to_numpy(zero_copy_only=False)))
+        pieces = pa.array(pieces, pa.list_(pa.large_string()))
+        by_stretch = _join_lists(self._encode_pieces(pieces.flatten()), pieces.offsets.to_numpy())
+        return _join_lists(by_stretch.take(stretches.indices), np.searchsorted(cuts, offsets))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Encode each distinct piece once. A piece that is a token needs no merges."""
+        pieces = pieces.cast(pa.large_binary())
+        token = pc.index_in(pieces, self._spellings).fill_null(-1).to_numpy()
+        others = pieces.filter(token < 0).dictionary_encode()
+        tokens = len(self._spellings)
+        single = list_array(np.ones(tokens, int), np.arange(tokens, dtype=np.int32))
+        choice = token.copy()
+        choice[token < 0] = tokens + others.indices.to_numpy()
+        return pa.concat_arrays([single, self._transducer.encode(others.dictionary)]).take(choice)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """Decode lists of ids, streaming each through a ``Utf8Stream``. A null list is empty."""
@@ -114,10 +121,15 @@ class Tokenizer:
         """Return the bytes of tokens end to end, and their offsets."""
         ids, unknown = ids.fill_null(-1).to_numpy(), len(self._spellings) - 1
         ids = np.where((ids >= 0) & (ids < unknown), ids, unknown)
-        data, offsets = text_bytes(self._spellings.take(ids))
+        data, offsets = text_bytes(self._spellings.take(ids).fill_null(_UNKNOWN))
         return data.tobytes(), offsets
 
 
+def _join_lists(lists: pa.ListArray, starts: np.ndarray) -> pa.ListArray:
+    """Join the lists from each of ``starts`` up to the next into one."""
+    return list_array(np.diff(lists.offsets.to_numpy()[starts]), lists.flatten())
+
+
 def encode_texts(
     docs: DataFrame, tokenizer: Tokenizer, *, round_trip: bool = False, text_column: str = "text"
 ) -> DataFrame:

@@ -10,9 +10,20 @@ of them share, and so holds back only as many bytes as the vocabulary leaves in
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterable, Mapping
 from math import inf
 
+import numpy as np
+import pyarrow as pa
+
+from tarjetero.llm.arrays import byte_strings, list_array, slices, text_bytes
+
+# The symbol after a piece's last byte. It settles all that is held back and leads to state 0.
+END = 256
+
+_SHORT_PIECE, _BYTES_IN_STEP, _CACHE_SLOTS = 64, 2**18, 1_000_003
+
 # The tokens that a guess has closed, and the bytes of the token that it is reading.
 _Guess = tuple[tuple[int, ...], bytes]
 # A merge inside a token: its rank, and the token's first and last part afterwards.
@@ -22,8 +33,8 @@ _Merge = tuple[float, bytes, bytes]
 class Transducer:
     """Encodes bytes by a table of merge ranks, building its states when they are first reached.
 
-    States are forgotten between pieces once there are over ``max_moves`` transitions, which
-    bounds memory and changes no result.
+    The states are forgotten once there are over ``max_moves`` transitions, which bounds memory and
+    changes no result.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], max_moves: int = 2**18) -> None:
@@ -34,46 +45,93 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        self._states: dict[tuple[int, ...], int] = {(): 0}
+        self._states: dict[tuple[_Guess, ...], int] = {(): 0}
         self._guesses: list[tuple[_Guess, ...]] = [()]
         self._endings: list[tuple[int, ...]] = [()]
-        self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}
-
-    def encode(self, piece: bytes, ids: list[int]) -> None:
-        """Append the tokens of one piece of text to ``ids``. A piece that is a token is itself."""
-        if piece in self._ranks:
-            ids.append(self._ranks[piece])
-            return
+        # Move m leads to targets[m], and emits the output from edges[m] up to edges[m + 1].
+        self._moves: dict[int, int] = {}
+        self._targets, self._output, self._edges = array("i"), array("i"), array("i", [0])
+        self._cache = np.full((_CACHE_SLOTS, 2), -1, np.int32)
+
+    def encode(self, pieces: pa.Array) -> pa.ListArray:
+        """Encode each piece. Short ones are read side by side, and long ones in turn."""
+        sizes = np.diff(text_bytes(pieces)[1])
+        short, long = np.flatnonzero(sizes <= _SHORT_PIECE), np.flatnonzero(sizes > _SHORT_PIECE)
+        batches = slices(sizes[short], _BYTES_IN_STEP)
+        parts = [self._encode_in_step(pieces.take(short[batch])) for batch in batches]
+        in_turn = [self.feed(0, (*piece, END))[1] for piece in byte_strings(pieces.take(long))]
+        encoded = pa.concat_arrays([*parts, pa.array(in_turn, pa.list_(pa.int32()))])
+        return encoded.take(np.argsort(np.concatenate([short, long])))
+
+    def feed(self, state: int, symbols: Iterable[int]) -> tuple[int, list[int]]:
+        """Read symbols from a state, and return the new state and the tokens that they settle."""
+        settled = []
+        for symbol in symbols:
+            if len(self._moves) > self._max_moves:
+                guesses = self._guesses[state]
+                self._forget()
+                state = self._state_of(guesses)
+            move = self._move(state << 9 | symbol)
+            state = self._targets[move]
+            settled += self._output[self._edges[move] : self._edges[move + 1]]
+        return state, settled
+
+    def _encode_in_step(self, pieces: pa.Array) -> pa.ListArray:
+        """Run one copy of the machine for each piece, all reading a symbol at the same time."""
         if len(self._moves) > self._max_moves:
             self._forget()
-        ids += self._endings[self.feed(0, piece, ids)]
-
-    def feed(self, state: int, data: bytes, ids: list[int]) -> int:
-        """Read bytes from a state, append the tokens that they settle, and return the new state."""
-        moves = self._moves
-        for byte in data:
-            state, settled = moves.get(state << 8 | byte) or self._determinize(state, byte)
-            ids += settled
-        return state
-
-    def _determinize(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Work out one transition: each guess reads on, and one more starts a token here."""
-        letter = bytes((byte,))
-        alive = [(closed, part + letter) for closed, part in self._guesses[state]]
-        alive = [guess for guess in alive if guess[1] in self._prefixes]
-        alive.append((self._endings[state], letter))
-
+        data, offsets = text_bytes(pieces)
+        symbols = np.insert(data.astype(np.int32), offsets[1:], END)
+        starts, moves = offsets + np.arange(len(offsets)), np.empty_like(symbols)
+        at, states = starts[:-1], np.zeros(len(pieces), np.int32)
+        while len(at):
+            moves[at] = self._look_up(states << 9 | symbols[at])
+            at = at[symbols[at] != END]
+            at, states = at + 1, np.frombuffer(self._targets, np.int32)[moves[at]]
+        emitted = list_array(np.diff(self._edges), np.array(self._output)).take(moves)
+        return list_array(np.diff(emitted.offsets.to_numpy()[starts]), emitted.flatten())
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Find many moves at once, through a direct-mapped cache in front of ``_move``."""
+        cached, moves = self._cache[keys % _CACHE_SLOTS].T
+        missed, index = np.unique(keys[cached != keys], return_inverse=True)
+        found = np.fromiter(map(self._move, missed.tolist()), np.int32, len(missed))
+        moves[cached != keys] = found[index]
+        self._cache[missed % _CACHE_SLOTS] = np.stack([missed, found], axis=1)
+        return moves
+
+    def _move(self, key: int) -> int:
+        """Return the move for a state and a symbol, working it out if it is new."""
+        if key not in self._moves:
+            settled, guesses = self._determinize(key >> 9, key & 511)
+            self._moves[key] = len(self._targets)
+            self._targets.append(self._state_of(guesses))
+            self._output.extend(settled)
+            self._edges.append(len(self._output))
+        return self._moves[key]
+
+    def _determinize(self, state: int, symbol: int) -> tuple[tuple[int, ...], tuple[_Guess, ...]]:
+        """Let each guess read on and one more start a token, and split off what all agree on."""
+        ending = self._endings[state]
+        if symbol == END:
+            return ending, ()
+        letter, guesses = bytes((symbol,)), self._guesses[state]
+        alive = [(done, part + letter) for done, part in guesses if part + letter in self._prefixes]
+        if not alive:
+            return ending, (((), letter),)
+        alive.append((ending, letter))
         least, greatest, shared = min(alive)[0], max(alive)[0], 0
         while shared < len(least) and least[shared] == greatest[shared]:
             shared += 1
-        guesses = tuple([(closed[shared:], part) for closed, part in alive])
-        ending = self._close(guesses)
-        target = self._states.setdefault(ending, len(self._endings))
-        if target == len(self._endings):
+        return least[:shared], tuple([(done[shared:], part) for done, part in alive])
+
+    def _state_of(self, guesses: tuple[_Guess, ...]) -> int:
+        """Return the number of the state with these guesses, adding it if it is new."""
+        state = self._states.setdefault(guesses, len(self._guesses))
+        if state == len(self._guesses):
             self._guesses.append(guesses)
-            self._endings.append(ending)
-        move = self._moves[state << 8 | byte] = target, least[:shared]
-        return move
+            self._endings.append(self._close(guesses))
+        return state
 
     def _close(self, guesses: tuple[_Guess, ...]) -> tuple[int, ...]:
         """Return the tokens of the one guess that is right if the piece ends here."""
