@@ -22,7 +22,7 @@ from tarjetero.session import small_frame
 def start_spark(home: Path) -> SparkSession:
     """Start a local session that keeps all its files under ``home``."""
     spark = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master(f"local[{os.environ.get('TEST_CORES', '*')}]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home}")
@@ -40,6 +40,8 @@ def start_spark(home: Path) -> SparkSession:
 
 def data_dir(scale: str) -> str:
     """Return the folder of the sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
