@@ -34,7 +34,9 @@ from tarjetero.operators.combine import lookup_join, splittable_join, union_all
 
 _STEM_LETTERS = (4, 5)
 # Standard errors by which a term's share of toxic examples is discounted.
-_CAUTION = 3.0
+_CAUTION = 4.0
+# More than this share of the examples with a term must be toxic.
+_PURITY = 0.7
 # The vocabulary reaches down to the strongest term of this share of the toxic examples.
 _EXPLAINED = 0.9
 # The weight of an imagined clean neighbour, so that only distant examples make a weak vote.
@@ -207,8 +209,9 @@ def _telling_terms(counts: DataFrame, base_rate: float, max_terms: int, scratch:
     margin = z * F.sqrt(toxic * (seen - toxic) / seen + z**2 / 4)
     strengths = (
         counts.groupBy("term")
-        .agg(((toxic + z**2 / 2 - margin) / (seen + z**2)).alias("strength"))
-        .where(F.col("strength") > float(base_rate))
+        .agg(((toxic + z**2 / 2 - margin) / (seen + z**2)).alias("strength"), F.avg("toxic"))
+        .toDF("term", "strength", "purity")
+        .where((F.col("strength") > float(base_rate)) & (F.col("purity") > _PURITY))
     )
     strengths = stage(strengths.orderBy(F.desc("strength"), "term").limit(max_terms), scratch)
     strongest = (
