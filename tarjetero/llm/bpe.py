@@ -152,7 +152,9 @@ def encode_texts(
     return with_fields(docs, docs, per_text(encode, fields, F.make_valid_utf8(column(text_column))))
 
 
-def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids") -> DataFrame:
+def decode_tokens(
+    rows: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids"
+) -> DataFrame:
     """Add ``decoded_text``, replacing a column of that name.
 
     Every row comes back. Null and empty lists give the empty text. Null and unknown ids, and bytes

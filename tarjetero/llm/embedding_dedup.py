@@ -39,9 +39,9 @@ class GraphSearch:
     """How the graph is built, searched and audited.
 
     Shards have about ``shard_rows`` nodes, and twice as many at most. Centres are fitted to at most
-    ``sample_rows`` nodes, and there are at most a quarter as many. ``audit_rows`` of those nodes are
-    compared with all others. The ``beam`` and the reach into other shards double until the audited
-    recall is ``recall``.
+    ``sample_rows`` nodes, and there are at most a quarter as many. ``audit_rows`` of those nodes
+    are compared with all others. The ``beam`` and the reach into other shards double until the
+    audited recall is ``recall``.
     """
 
     degree: int = 24
@@ -220,14 +220,17 @@ def _search(visits: DataFrame, threshold: float, beam: int, tasks: int) -> DataF
     def search_tile(members: pa.Table, visitors: pa.Table) -> pa.Table:
         found = np.empty((3, 0), np.int64)
         if len(members) and len(visitors):
-            found = _links_in_tile(members.sort_by("draw"), visitors.sort_by("draw"), threshold, beam)
+            members, visitors = members.sort_by("draw"), visitors.sort_by("draw")
+            found = _links_in_tile(members, visitors, threshold, beam)
         return pa.table(list(found), ["a", "b", "links"])
 
     paired = tiles(visits.where(F.col("turn") < _OVERLAP), "block").cogroup(tiles(visits, "part"))
     return paired.applyInArrow(search_tile, "a BIGINT, b BIGINT, links BIGINT")
 
 
-def _links_in_tile(members: pa.Table, visitors: pa.Table, threshold: float, beam: int) -> np.ndarray:
+def _links_in_tile(
+    members: pa.Table, visitors: pa.Table, threshold: float, beam: int
+) -> np.ndarray:
     """Return the columns of ``_search`` for one part and one block."""
 
     def adjacent(table: pa.Table) -> np.ndarray:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tarjetero.llm.arrays import offsets_of, owners, ranges, runs, slices
+from tarjetero.llm.arrays import offsets_of, ranges, runs, slices
 from tarjetero.llm.vectors import MATRIX_CELLS, Vectors, chunks, fit_centers
 
 NONE = -1
@@ -57,7 +57,7 @@ def build_graph(units: np.ndarray, degree: int, beam: int, seed: int) -> np.ndar
         edges[batch] = robust_prune(units, nodes[batch], np.hstack([found, edges[batch]]), degree)
 
     source, target = np.nonzero(edges != NONE)[0], edges[edges != NONE]
-    nearness = np.concatenate([_similarities(units, units[batch], edges[batch]) for batch in batches])
+    nearness = np.vstack([_similarities(units, units[batch], edges[batch]) for batch in batches])
     order = np.lexsort((-nearness[edges != NONE], target))
     offered = np.hstack([edges, padded(target[order], source[order], count)[:, :degree]])
     return np.vstack([robust_prune(units, nodes[part], offered[part], degree) for part in batches])
@@ -108,7 +108,12 @@ def greedy_search(
 
 
 def range_search(
-    members: Vectors, edges: np.ndarray, queries: Vectors, hints: np.ndarray, beam: int, least: float
+    members: Vectors,
+    edges: np.ndarray,
+    queries: Vectors,
+    hints: np.ndarray,
+    beam: int,
+    least: float,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, in bounded portions, the queries and members found to have a cosine of ``least``.
 
@@ -135,7 +140,8 @@ def range_search(
             query, node = query[cosines >= near], node[cosines >= near]
             for part in slices(degrees[node], MATRIX_CELLS):
                 steps = degrees[node[part]]
-                reached[query[part][owners(steps)], adjacent[ranges(first[node[part]], steps)]] = True
+                beyond = adjacent[ranges(first[node[part]], steps)]
+                reached[np.repeat(query[part], steps), beyond] = True
 
 
 def _similarities(units: np.ndarray, queries: np.ndarray, lists: np.ndarray) -> np.ndarray:

@@ -91,7 +91,7 @@ def mix_sources(
         sizes = docs.select(path.alias("path"), size.alias("size"), ticket.alias("ticket"))
         sizes = stage(sizes, scratch)
         leaves = stage(_leaves(sizes, levels, max_epochs), scratch)
-        on_offer, capacity = (total or 0 for total in leaves.groupBy().sum("tokens", "room").first())
+        on_offer, capacity = leaves.groupBy().sum("tokens", "room").fillna(0).first()
         total = min(capacity, round(share * on_offer) if budget is None else budget)
         budgets = stage(_propagate(leaves, len(levels), total))
         cuts = stage(_prefix_ends(sizes, budgets, scratch))

@@ -138,7 +138,7 @@ class _Tile:
         return rows[best], scores[best]
 
     def _tune(self) -> tuple[int, float]:
-        """Return how many leaves reach the wanted recall on the audited queries, and that recall."""
+        """Return how many leaves reach the wanted recall in the audit, and that recall."""
         random, truth = np.random.default_rng(self._search.seed), {}
         for query in random.permutation(len(self._queries))[: self._search.audit_queries]:
             scores = self._queries.all_cosines([query], self._vectors)[0]

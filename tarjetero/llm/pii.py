@@ -83,8 +83,8 @@ def _card(value: Column, cipher: Feistel) -> Column:
     def rewrite(plain: Column) -> Column:
         network, account = F.left(plain, F.lit(1)), F.substring(plain, 2, F.length(plain) - 2)
         renewed = let(F.concat(network, _scramble(account, cipher, "card")), _with_luhn_digit)
-        is_valid = network.between("2", "6") & (_with_luhn_digit(F.concat(network, account)) == plain)
-        return F.when(is_valid, renewed)
+        adds_up = _with_luhn_digit(F.concat(network, account)) == plain
+        return F.when(network.between("2", "6") & adds_up, renewed)
 
     return _in_layout(value, rewrite)
 
@@ -210,7 +210,9 @@ FORMATS = (
         _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"),
         _iban,
     ),
-    Format("card", _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}"), _card),
+    Format(
+        "card", _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}"), _card
+    ),
     Format("ipv4", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     Format(

@@ -135,9 +135,9 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
         F.crc32(text).alias("text_crc32"),
         F.unhex(_digest(text)).alias("digest"),
     )
-    return assign_shards(sized, "size", "digest", shards=shards).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    law, grown = F.expr("'bytes' AS law"), F.expr("int(NULL) AS grown_shard")
+    placed = assign_shards(sized, "size", "digest", shards=shards)
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,9 +103,10 @@ def fit_toxicity(
     with scratch_folder(docs.sparkSession) as scratch:
         marked = stage(splittable_join(marked, texts.select("id"), "id", "left_semi"), scratch)
         totals = {0: 0, 1: 0} | dict(marked.groupBy("toxic").count().collect())
+        draw = F.xxhash64("id")
         chosen = union_all(
-            bounded_sample(marked.where(f"toxic = {label}"), F.xxhash64("id"), examples_per_label, n)
-            for label, n in totals.items()
+            bounded_sample(marked.where(f"toxic = {label}"), draw, examples_per_label, total)
+            for label, total in totals.items()
         )
         sample = stage(_distinct_examples(texts.join(F.broadcast(chosen), "id")), scratch)
         examples = sample.select("id", "toxic").toArrow().sort_by("id")
@@ -181,8 +182,8 @@ def tf_idf(counts: Sparse, idf: np.ndarray) -> Sparse:
 
 def _distinct_examples(labelled: DataFrame) -> DataFrame:
     """Leave one example for each id and each text, so that copies do not pass for evidence."""
-    by_id = labelled.where("text IS NOT NULL").groupBy("id", "toxic").agg(F.max("text").alias("text"))
-    return by_id.groupBy("text").agg(F.min("id").alias("id"), F.min_by("toxic", "id").alias("toxic"))
+    by_id = labelled.dropna().groupBy("id", "toxic").agg(F.expr("max(text) AS text"))
+    return by_id.groupBy("text").agg(F.expr("min(id) AS id"), F.expr("min_by(toxic, id) AS toxic"))
 
 
 def _term_rows(examples: DataFrame) -> DataFrame:

@@ -24,11 +24,13 @@ from tests.llm.corpus import (
 from tests.support import assert_rows, stored_rows
 
 BYTES = {bytes((byte,)): byte for byte in range(256)}
+BORDERLINE_BYTES = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xed\xf0\xf4\xff"
 
 
 def tiktoken_of(ranks):
-    made = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return made.encode_ordinary
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -49,8 +51,8 @@ def test_any_batch_is_encoded_like_tiktoken(tokenizer, expected, texts):
 
 def test_every_assigned_character_is_split_off_like_tiktoken_does(tokenizer, expected):
     # Which of the newest code points are letters depends on each library's version of Unicode.
-    characters = map(chr, range(0x110000))
-    texts = [f"{one}'s" for one in characters if unicodedata.category(one) not in ("Cn", "Co", "Cs")]
+    characters, unassigned = map(chr, range(0x110000)), ("Cn", "Co", "Cs")
+    texts = [f"{one}'s" for one in characters if unicodedata.category(one) not in unassigned]
     assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
 
 
@@ -75,7 +77,7 @@ def test_forgetting_states_changes_nothing(tokenizer, expected):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xed\xf0\xf4\xff"))))
+@given(st.lists(st.lists(st.sampled_from(BORDERLINE_BYTES))))
 def test_bytes_decode_alike_however_they_are_portioned(portions):
     stream, portions = Utf8Stream(), list(map(bytes, portions))
     texts = [*(stream.feed(portion).decode() for portion in portions), stream.finish().decode()]
@@ -113,7 +115,8 @@ def test_empty_tables_and_clashing_columns(spark, tokenizer):
 
 
 def test_the_job_matches_tiktoken(spark, corpus, expected):
-    rows = [(row[0], row[1] or "", expected(row[1] or "")) for row in stored_rows(corpus, "documents")]
+    texts = [(row[0], row[1] or "") for row in stored_rows(corpus, "documents")]
+    rows = [(number, text, expected(text)) for number, text in texts]
     assert_rows(
         plans.bpe_round_trip(spark, corpus),
         [(n, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for n, text, ids in rows],

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tarjetero.llm import plans
 from tarjetero.llm.mixing import Level, mix_sources
 from tarjetero.session import small_frame
-from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_extras_survive,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_rows, stored_rows
 
 SCHEMA = "doc_id BIGINT, text STRING, domain STRING, lang STRING, source STRING"

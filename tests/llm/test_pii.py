@@ -121,10 +121,11 @@ def test_empty_tables_and_clashing_columns(spark):
         pseudonymize(docs, "")
 
 
-def test_the_job_hides_all_personal_data_without_python_or_a_shuffle(spark, corpus):
+def test_the_job_hides_all_personal_data_without_python_or_a_shuffle(spark, corpus, capsys):
     with settings(spark, {plans.PSEUDONYM_KEY_SETTING: KEY}):
         result = plans.pii_pseudonyms(spark, corpus)
-    assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
+    result.explain()
+    assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
     rewritten = {row.doc_id: row for row in result.collect()}
     personal = r"[\w.]+@[\w.]+\w|\b\d{16}\b|\d+\.\d+\.\d+\.\d+|\+1 \(\d+\) \d+-\d+"
     for number, text, *_ in stored_rows(corpus, "documents"):

@@ -22,8 +22,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample):
         kept.append(rows_of(docs.select("doc_id", "text")))
     harmless, trimmed, distinct, mixed = kept
 
-    labels = stored_rows(sample, "labels")
-    assert sum((number in dict(harmless)) == toxic for number, _, toxic in labels) < 0.02 * len(labels)
+    labels, staying = stored_rows(sample, "labels"), dict(harmless)
+    assert sum((number in staying) == toxic for number, _, toxic in labels) < 0.02 * len(labels)
     assert_rows(trimmed, [(row[0], row[-1]) for row in test_line_dedup.brute_force(harmless)])
     firsts = {component for *_, component in test_simhash.brute_force(trimmed)}
     assert_rows(distinct, [row for row in trimmed if row[0] in firsts])

@@ -58,7 +58,8 @@ def test_a_huge_group_leaves_the_other_shards_even():
 
 
 def test_the_tree_stays_shallow_with_many_open_bins():
-    assert len(best_fit_decreasing([(size, 1) for size in range(90_000, 60_000, -1)], 10**5)) == 30_000
+    items = [(size, 1) for size in range(90_000, 60_000, -1)]
+    assert len(best_fit_decreasing(items, 10**5)) == 30_000
 
 
 def test_odd_rows_are_packed_by_best_fit(spark):

@@ -24,7 +24,8 @@ from tests.support import assert_rows, stored_rows
 def simhash(text):
     words = words_of(ascii_lower(text or ""))
     starts = range(max(len(words) - 3, 1) if words else 0)
-    hashes = np.array([xxh64_intdigest(" ".join(words[n : n + 4]).encode(), 42) for n in starts], "u8")
+    shingles = (" ".join(words[start : start + 4]).encode() for start in starts)
+    hashes = np.array([xxh64_intdigest(shingle, 42) for shingle in shingles], "u8")
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 

@@ -104,14 +104,16 @@ def test_the_job_is_accurate_and_calibrated_on_held_out_labels(spark):
     folder = data_dir("sf0.1")
     scored = {row.doc_id: row for row in plans.toxicity_scores(spark, folder).collect()}
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n, row in scored.items())
-    held = [(scored[n], toxic) for n, _, toxic in stored_rows(folder, "labels") if scored[n].held_out]
+    labels = stored_rows(folder, "labels")
+    held = [(scored[number], toxic) for number, _, toxic in labels if scored[number].held_out]
     assert np.mean([row.predicted for row, toxic in held if toxic]) > 0.95
     assert np.mean([row.predicted for row, toxic in held if not toxic]) < 0.005
     assert np.mean([(row.score - toxic) ** 2 for row, toxic in held]) < 0.01
 
 
 def test_held_out_labels_change_no_score(spark, corpus, tmp_path):
-    plans.read_corpus_table(spark, corpus, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = plans.read_corpus_table(spark, corpus, "documents")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(plans.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels = plans.read_corpus_table(spark, corpus, "labels").withColumn("toxic", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")

@@ -54,7 +54,8 @@ def brute_force_groups(rows):
     ids, vectors, labels = map(np.array, zip(*rows))
     linked = (units(vectors) @ units(vectors).T >= 0.98) & (labels[:, None] == labels)
     least = least_reachable(ids.tolist(), ids[np.argwhere(np.triu(linked))].tolist())
-    return [(n, links - 1, least[n], least[n] == n) for n, links in zip(ids.tolist(), linked.sum(1))]
+    counts = zip(ids.tolist(), linked.sum(axis=1) - 1)
+    return [(number, links, least[number], least[number] == number) for number, links in counts]
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.1"])
