@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
-    """Quote a column name, which may come from a file header and hold dots or backticks."""
+    """Quote a column name that may hold dots or backticks.
+
+    Spark expands ``${...}`` in SQL text even inside quotes. So a name that comes from a file header
+    goes through ``column`` or ``plainly_named``, and never into SQL text.
+    """
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -16,8 +20,14 @@ def column(value: Column | str) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def plainly_named(table: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Rename a table's columns so that SQL text can name them, and map old names to new."""
+    names = {name: f"column_{place}" for place, name in enumerate(table.columns)}
+    return table.toDF(*names.values()), names
+
+
 def literal(text: str | None) -> str:
-    """Write text, or null, as a SQL string constant."""
+    """Write text, or null, as a SQL string constant in which nothing is expanded."""
     if text is None:
         return "string(NULL)"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -11,7 +11,9 @@ from tarjetero.functions.columns import quoted
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _DAY_FIRST = r"\A(\d{1,2})/(\d{1,2})/(\d{4})\z"
-_YEAR_FIRST = r"\A(\d{4})[-/](\d{1,2})[-/](\d{1,2})\z"
+_TIME = r"(?:[ T]\d{1,2}:\d\d(?::\d\d(?:\.\d+)?)?Z?)?"
+_YEAR_LAST = rf"\A\s*(\d{{1,2}})/(\d{{1,2}})/(\d{{4}}){_TIME}\s*\z"
+_YEAR_FIRST = rf"\A\s*(\d{{4}})[-/](\d{{1,2}})[-/](\d{{1,2}}){_TIME}\s*\z"
 
 
 def parse_date(name: str) -> Column:
@@ -40,11 +42,11 @@ def date_form(text: Column, day: Column) -> Column:
 
 
 def guess_date(text: Column, *, month_first: bool = False) -> Column:
-    """Read a date that is written loosely, as ``2023/1/5`` or ``5/1/2023``, or give null."""
+    """Read a date that is written loosely, as ``2023/1/5`` or ``5/1/2023 9:30``, or give null."""
     year_last = "$3-$1-$2" if month_first else "$3-$2-$1"
     ordered = F.coalesce(
         F.when(text.rlike(_YEAR_FIRST), F.regexp_replace(text, _YEAR_FIRST, "$1-$2-$3")),
-        F.when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, year_last)),
+        F.when(text.rlike(_YEAR_LAST), F.regexp_replace(text, _YEAR_LAST, year_last)),
     )
     return F.when(~ordered.startswith("0000"), ordered.try_cast("date"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,16 +88,40 @@ def squeeze_spaces(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(column(text), " {2,}", " "))
 
 
-def fold_name(name: Column | str) -> Column:
-    """Reduce a name to lower-case letters and digits without accents; null if none are left."""
-    lowered = F.lower(column(name))
+def name_words(name: Column | str) -> Column:
+    """Split a name into words of lower-case letters and digits without accents."""
+    lowered = F.regexp_replace(F.lower(column(name)), r"\p{M}+", "")
     plain = F.translate(lowered, "áàâãäéèêëíìîïóòôõöúùûüñç", "aaaaaeeeeiiiiooooouuuunc")
-    return F.nullif(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", ""), F.lit(""))
+    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def fold_name(name: Column | str) -> Column:
+    """Join the ``name_words`` of a name; null if it has none."""
+    return F.nullif(F.array_join(name_words(name), ""), F.lit(""))
+
+
+def deletion_hashes(text: Column) -> Column:
+    """Hash a text without each of its code points in turn, and at last whole.
+
+    Equal texts get equal hashes of 127 bits, whatever was dropped to make them. The hash is a
+    polynomial, so all of them together take time linear in the text's length.
+    """
+    modulus, base = 2**127 - 1, 3**79
+
+    def hashes(value: str) -> list[bytes]:
+        prefixes = [0]
+        for character in value:
+            prefixes.append((prefixes[-1] * base + ord(character) + 1) % modulus)
+        found, weight = [prefixes[-1]], 1
+        for place in reversed(range(len(value))):
+            found.append((found[0] + (prefixes[place] - prefixes[place + 1]) * weight) % modulus)
+            weight = weight * base % modulus
+        return [number.to_bytes(16) for number in reversed(found)]
 
+    def for_batch(values: pa.Array) -> pa.Array:
+        return pa.array(map(hashes, values.fill_null("").to_pylist()), pa.list_(pa.binary()))
 
-def without_character(text: Column, place: Column) -> Column:
-    """Drop the code point at a place, counted from 1. Past the end nothing is dropped."""
-    return F.overlay(text, F.lit(""), place, F.lit(1))
+    return F.arrow_udf(for_batch, "ARRAY<BINARY>")(F.make_valid_utf8(text))
 
 
 def digest(value: Column) -> Column:

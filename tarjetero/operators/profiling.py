@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from tarjetero.functions.columns import column, literal, quoted
+from tarjetero.folders import stage
+from tarjetero.functions.columns import column, literal, plainly_named
 from tarjetero.functions.dates import date_form, guess_date, parse_date
-from tarjetero.functions.text import digest, without_character
+from tarjetero.functions.text import deletion_hashes
 from tarjetero.operators.combine import splittable_join, union_all
 from tarjetero.session import small_frame
 
@@ -41,24 +42,25 @@ def audit(
 
     The parts run side by side, and each reads only its own columns.
     """
+    plain, of = plainly_named(table)
     measures = [("rows", None, "NULL", "count(*)")]
-    measures += [("filled", name, "NULL", f"count({quoted(name)})") for name in table.columns]
+    measures += [("filled", name, "NULL", f"count({of[name]})") for name in table.columns]
     measures += [
-        (end, name, f"{end}({quoted(name)})", "NULL") for name in ranges for end in ("min", "max")
+        (end, name, f"{end}({of[name]})", "NULL") for name in ranges for end in ("min", "max")
     ]
-    parts = [_report_lines(table, measures)]
+    parts = [_report_lines(plain, measures)]
 
     for name in distinct:
-        line = ("distinct", name, "NULL", f"count(DISTINCT {quoted(name)})")
-        parts.append(_report_lines(table, [line]))
+        line = ("distinct", name, "NULL", f"count(DISTINCT {of[name]})")
+        parts.append(_report_lines(plain, [line]))
     for keys, dependent in dependencies:
         line = ("max_names", ",".join(keys), "NULL", "max(distinct_values)")
         parts.append(_report_lines(values_per_key(table, keys, dependent), [line]))
 
-    values = [("domain", name, quoted(name), "1") for name in domains]
-    values += [("lowered", name, f"lower({quoted(name)})", "1") for name in lowered]
+    values = [("domain", name, of[name], "1") for name in domains]
+    values += [("lowered", name, f"lower({of[name]})", "1") for name in lowered]
     if values:
-        by_value = _report_lines(table, values).groupBy("check_name", "column_name", "value")
+        by_value = _report_lines(plain, values).groupBy("check_name", "column_name", "value")
         parts.append(by_value.agg(F.expr("sum(amount) AS amount")))
     return union_all(parts)
 
@@ -74,12 +76,12 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     slots = {type_name: f"slot_{number}" for number, type_name in enumerate(type_names)}
 
     def cells(number: int, name: str, field: StructField) -> DataFrame:
-        own = field.dataType.simpleString()
+        (plain, of), own = plainly_named(tables[name]), field.dataType.simpleString()
         values = (
-            f"CAST({quoted(field.name) if type_name == own else 'NULL'} AS {type_name}) AS {slot}"
+            f"CAST({of[field.name] if type_name == own else 'NULL'} AS {type_name}) AS {slot}"
             for type_name, slot in slots.items()
         )
-        return tables[name].selectExpr(f"{number} AS number", *values)
+        return plain.selectExpr(f"{number} AS number", *values)
 
     stacked = union_all(cells(number, *named) for number, named in enumerate(fields))
     filled = " OR ".join(f"{slot} IS NOT NULL" for slot in slots.values())
@@ -109,9 +111,9 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def control_totals(table: DataFrame) -> DataFrame:
     """Give figures to reconcile a loaded table by: each column's cells, and its sum or length."""
-    lines = []
+    (plain, of), lines = plainly_named(table), []
     for field in table.schema:
-        name, kind = quoted(field.name), field.dataType
+        name, kind = of[field.name], field.dataType
         total = f"sum(CAST({name} AS DECIMAL(28,5)))" if isinstance(kind, NumericType) else "NULL"
         length = f"coalesce(sum(length({name})), 0)" if isinstance(kind, StringType) else "NULL"
         lines.append(
@@ -120,7 +122,7 @@ def control_totals(table: DataFrame) -> DataFrame:
             f"count(*) AS row_count, count({name}) AS non_null, "
             f"CAST({total} AS DECIMAL(38,5)) AS total, bigint({length}) AS characters)"
         )
-    return table.selectExpr(f"inline(array({', '.join(lines)}))")
+    return plain.selectExpr(f"inline(array({', '.join(lines)}))")
 
 
 def values_per_key(table: DataFrame, keys: Sequence[str], dependent: str) -> DataFrame:
@@ -135,12 +137,12 @@ def values_per_key(table: DataFrame, keys: Sequence[str], dependent: str) -> Dat
 
 def broken_dependencies(table: DataFrame, keys: Sequence[str], dependent: str) -> DataFrame:
     """List the keys, as text in ``key_1`` and on, that fail to determine a column."""
-    broken = values_per_key(table, keys, dependent).where("distinct_values > 1")
+    broken, of = plainly_named(values_per_key(table, keys, dependent).where("distinct_values > 1"))
     return broken.selectExpr(
-        *(f"string({quoted(key)}) AS key_{place}" for place, key in enumerate(keys, 1)),
-        "distinct_values",
-        "string(least_value) AS least_value",
-        "string(greatest_value) AS greatest_value",
+        *(f"string({of[key]}) AS key_{place}" for place, key in enumerate(keys, 1)),
+        f"{of['distinct_values']} AS distinct_values",
+        f"string({of['least_value']}) AS least_value",
+        f"string({of['greatest_value']}) AS greatest_value",
     )
 
 
@@ -153,8 +155,9 @@ def orphans(referring: DataFrame, referred: DataFrame, key: str) -> DataFrame:
 
 def text_cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn columns into rows of ``column_name`` and ``value``, as text."""
-    pairs = ", ".join(f"{literal(name)}, string({quoted(name)})" for name in names)
-    return table.selectExpr(f"stack({len(names)}, {pairs}) AS (column_name, value)")
+    plain, of = plainly_named(table)
+    pairs = ", ".join(f"{literal(name)}, string({of[name]})" for name in names)
+    return plain.selectExpr(f"stack({len(names)}, {pairs}) AS (column_name, value)")
 
 
 def date_forms(cells: DataFrame) -> DataFrame:
@@ -174,16 +177,16 @@ def date_forms(cells: DataFrame) -> DataFrame:
 def suggest_dates(cells: DataFrame) -> DataFrame:
     """Propose a date for each loosely written one among ``text_cells`` that parsing loses.
 
-    The day is taken to come before the month. ``alternative`` is the other reading, where that
-    is a different real day.
+    Outer white space and a time of day are ignored. The day is taken to come before the month if
+    it can. ``alternative`` is the other reading, where that is a different real day.
     """
-    value = F.col("value")
+    day_first, month_first = (guess_date(F.col("value"), month_first=way) for way in (False, True))
     return (
         cells.where(parse_date("value").isNull())
         .groupBy("column_name", "value")
         .agg(F.expr("count(*) AS row_count"))
-        .withColumn("suggestion", guess_date(value))
-        .withColumn("alternative", F.nullif(guess_date(value, month_first=True), "suggestion"))
+        .withColumn("suggestion", F.coalesce(day_first, month_first))
+        .withColumn("alternative", F.nullif(month_first, "suggestion"))
         .where("suggestion IS NOT NULL")
     )
 
@@ -194,31 +197,33 @@ def suggest_spellings(cells: DataFrame, ratio: int = 5) -> DataFrame:
     Values are similar if, lower-cased, they differ by at most one inserted, deleted or replaced
     code point. No two values are compared. Each gets a pattern for every place at which a
     wildcard can replace a character or be inserted, and values are similar exactly if they share
-    a pattern. So each pattern only has to remember its most frequent value.
+    a pattern. So each pattern only has to remember its most frequent value. Patterns are hashes
+    and name their value by a number, so the work is linear in the length of the values.
     """
     if ratio <= 1:
         raise ValueError("A suggestion must be more frequent than the value it corrects")
-    lowered, place = F.col("lowered"), F.col("place")
-    rest = F.when(F.col("replaces"), without_character(lowered, place)).otherwise(lowered)
-    patterns = (
+    values = stage(
         cells.where("value IS NOT NULL")
         .groupBy("column_name", "value")
         .agg(F.expr("count(*) AS row_count"))
-        .selectExpr("*", "lower(value) AS lowered", "explode(array(true, false)) AS replaces")
-        .selectExpr("*", "explode(sequence(1, length(lowered) + 1)) AS place")
-        .withColumn("pattern", digest(F.to_json(F.struct("column_name", place, rest))))
+        .orderBy(F.desc("row_count"), "value")
+        .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("hashes", deletion_hashes(F.lower("value")))
     )
-    leaders = patterns.groupBy("pattern").agg(
-        F.expr("min(struct(-row_count AS negated_rows, value)) AS leader")
+    patterns = (
+        values.selectExpr("*", "element_at(hashes, -1) AS whole")
+        .selectExpr("column_name", "number", "whole", "posexplode(hashes) AS (place, rest)")
+        .selectExpr("*", "explode(array(rest, whole)) AS hash")
+        .selectExpr("number", "struct(column_name, place, hash) AS pattern")
     )
+    leaders = patterns.groupBy("pattern").agg(F.expr("min(number) AS leader"))
+    best = splittable_join(patterns, leaders, "pattern").where("leader < number")
+    best = best.groupBy("number").agg(F.expr("min(leader) AS leader"))
+    offers = values.selectExpr("number AS leader", "value AS suggestion", "row_count AS rows")
     return (
-        splittable_join(patterns, leaders, "pattern")
-        .where(F.expr("-leader.negated_rows") >= F.col("row_count") * ratio)
-        .groupBy("column_name", "value", "row_count")
-        .agg(
-            F.expr("min(leader).value AS suggestion"),
-            F.expr("-min(leader).negated_rows AS suggestion_rows"),
-        )
+        splittable_join(values.join(best, "number"), offers, "leader")
+        .where(F.col("rows") >= F.col("row_count") * ratio)
+        .selectExpr("column_name", "value", "row_count", "suggestion", "rows AS suggestion_rows")
     )
 
 

@@ -140,11 +140,14 @@ FROM (SELECT *, {day("value")} AS day FROM ({_DATE_CELLS}))
 GROUP BY ALL
 """
 
+_LOOSE_DAY = r"regexp_extract(value, '^\s*([-/0-9]+)([ T]\d+:[0-9:.]+Z?)?\s*$', 1)"
+
 DATE_REPAIR_CANDIDATES = f"""
-SELECT *, try_strptime(value, ['%d/%m/%Y', '%Y/%m/%d', '%Y-%m-%d'])::DATE AS suggestion,
-       nullif(try_strptime(value, '%m/%d/%Y')::DATE, suggestion) AS alternative
-FROM (SELECT *, count(*) AS row_count FROM ({_DATE_CELLS}) GROUP BY ALL)
-WHERE {day("value")} IS NULL AND value SIMILAR TO '[-/0-9]+' AND year(suggestion) > 0
+SELECT * EXCLUDE (loose),
+       try_strptime(loose, ['%d/%m/%Y', '%Y/%m/%d', '%Y-%m-%d', '%m/%d/%Y'])::DATE AS suggestion,
+       nullif(try_strptime(loose, '%m/%d/%Y')::DATE, suggestion) AS alternative
+FROM (SELECT *, count(*) AS row_count, {_LOOSE_DAY} AS loose FROM ({_DATE_CELLS}) GROUP BY ALL)
+WHERE {day("value")} IS NULL AND year(suggestion) > 0
 """
 
 RESTATED_BALANCES = f"""

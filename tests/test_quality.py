@@ -90,6 +90,26 @@ def test_loose_dates_are_read_day_first_and_doubt_is_shown(spark):
     )
 
 
+def test_padding_times_and_month_first_dates_are_repaired_too(spark):
+    expected = [
+        ("12/25/2023", date(2023, 12, 25), None),
+        (" 2023-01-05 ", date(2023, 1, 5), None),
+        ("2023-01-05T10:00:00", date(2023, 1, 5), None),
+        ("7/3/2024 10:00:00", date(2024, 3, 7), date(2024, 7, 3)),
+    ]
+    report = profiling.suggest_dates(cells(spark, {text: 1 for text, *_ in expected}))
+    assert_rows(report.select("value", "suggestion", "alternative"), expected)
+
+
+def test_a_typo_is_found_at_the_end_of_a_very_long_cell(spark):
+    right = "".join(random.Random(1).choices("abcñ", k=100_000))
+    counts = {right: 5, right[:-2] + right[-1]: 1, f"x{right}x": 1}
+    assert_rows(
+        profiling.suggest_spellings(cells(spark, counts)),
+        [("column", right[:-2] + right[-1], 1, right, 5)],
+    )
+
+
 def test_cleaning_twice_leaves_one_clean_table_and_one_quarantine(spark, tmp_path):
     sound = (1, 1, "2023-01-05 10:00:00", 7, "aprobada", Decimal(5))
     rows = [
