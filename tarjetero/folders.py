@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _own_folders: dict[str, str] = {}
+# For each parent and stem, the folder that this run discarded last.
+_vacated: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,11 +30,15 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/tarjetero/{context.applicationId}"
 
 
-def new_folder(parent: str, stem: str) -> str:
-    """Name a folder under ``parent`` that nobody has used, and remember it as this run's own."""
-    name = f"{stem}-{uuid.uuid4().hex}"
-    _own_folders[name] = f"{parent.rstrip('/')}/{name}"
-    return _own_folders[name]
+def new_folder(parent: str, stem: str, reuse: bool = False) -> str:
+    """Name a folder under ``parent`` that nobody uses, and remember it as this run's own.
+
+    With ``reuse`` it takes the place of the last such folder that this run discarded.
+    """
+    prefix = f"{parent.rstrip('/')}/{stem}"
+    folder = reuse and _vacated.pop(prefix, None) or f"{prefix}-{uuid.uuid4().hex}"
+    _own_folders[base_name(folder)] = folder
+    return folder
 
 
 def discard(spark: SparkSession, folder: str) -> None:
@@ -40,7 +46,8 @@ def discard(spark: SparkSession, folder: str) -> None:
     own = _own_folders.pop(base_name(folder), None)
     if own:
         file_system, path = _resolve(spark, own)
-        file_system.delete(path, True)
+        if file_system.delete(path, True):
+            _vacated[own.rpartition("-")[0]] = own
 
 
 def run_folder(spark: SparkSession, stem: str) -> str:
@@ -99,6 +106,48 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def hidden_files(spark: SparkSession, pattern: str, skip: Callable[[str], object]) -> list[str]:
+    """List the files at or under a glob pattern that a leading ``.`` or ``_`` hides from Spark.
+
+    The file system does the matching, so no other file's path reaches Python. Files and folders
+    with a name to ``skip`` are left out.
+    """
+    file_system, _ = _resolve(spark, pattern)
+    parent, _, name = pattern.rstrip("/").rpartition("/")
+
+    def matches(glob: str):
+        return file_system.globStatus(_resolve(spark, glob)[1]) or []
+
+    def files_under(entries) -> Iterator[str]:
+        for entry in (entry for entry in entries if not skip(entry.getPath().getName())):
+            if entry.isDirectory():
+                yield from files_under(file_system.listStatus(entry.getPath()))
+            else:
+                yield entry.getPath().toString()
+
+    # Spark does enter a hidden folder that the pattern itself names.
+    named = spark._jvm.org.apache.hadoop.fs.GlobPattern(name)
+    beside = matches(f"{parent or '.'}/[_.]*") if name[:1] in "_.*?[{" else []
+    entries = [one for one in beside if one.isFile() and named.matches(one.getPath().getName())]
+    while matches(f"{pattern}/*"):
+        entries += matches(f"{pattern}/[_.]*")
+        pattern += "/[!_.]*"
+    return sorted(files_under(entries))
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new one, possibly on another file system."""
+    ends = *_resolve(spark, source), *_resolve(spark, target)
+    files = spark._jvm.org.apache.hadoop.fs.FileUtil
+    files.copy(*ends, False, False, spark._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Tell whether there is a file or folder at a location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """Read a small UTF-8 file."""
     file_system, path = _resolve(spark, file)

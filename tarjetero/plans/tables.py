@@ -58,7 +58,9 @@ def size_bounded_write(
     return union_all(run_together(spark, *(partial(write, budget) for budget in budgets_mib)))
 
 
-def reset_and_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def reset_and_replace_table(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Rehearse every table action on one name, to show that storage keeps no stale rows.
 
     Each step gets a row with its action and what the table looked like after it.
@@ -67,9 +69,9 @@ def reset_and_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     name = catalog.job_table(spark, "rehearsal")
     actions = {
         "truncate": partial(catalog.truncate_table, spark, name),
-        "create": partial(catalog.create_table, spark, name, exits.schema),
+        "create": partial(catalog.create_table, spark, name, exits.schema, location),
         "append": partial(catalog.append_rows, exits, name),
-        "replace": partial(catalog.replace_table, balances, name, compute_stats=False),
+        "replace": partial(catalog.replace_table, balances, name, location, compute_stats=False),
         "drop": partial(catalog.drop_table, spark, name),
     }
     steps = ("truncate", "create", "append", "truncate", "append", "replace", "drop", "create")

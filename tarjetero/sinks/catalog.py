@@ -3,26 +3,34 @@
 An external table is never overwritten in place. Its new rows go into a new version folder under
 its location, and the name moves there only when they are complete. So a failed or stopped write
 leaves the old table as it was, a rerun leaves exactly one copy of the rows in it, and a table can
-be replaced by a query that reads it. The replaced version is deleted if this run wrote it;
-``unused_versions`` lists the others for the operator's retention rule.
+be replaced by a query that reads it. A numbered mark in each complete version says on storage
+which one is current, so ``restore_table`` can bring the name back without a metastore.
+
+The library deletes only what it wrote in the same run. A replaced version of an earlier run stays
+on storage, and ``unused_versions`` lists it for the operator's retention rule.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarjetero import folders
-from tarjetero.functions.columns import literal, quoted
-from tarjetero.session import small_frame
+from tarjetero.functions.columns import column, literal, quoted
+from tarjetero.session import settings, small_frame
 
 JOB_DATABASE = "tarjetero"
 
 _VERSION = "version"
+_MARK = "_PUBLISHED"
+_VERBATIM = threading.Lock()
 _WITH_STATISTICS = (
     T.NumericType,
     T.StringType,
@@ -37,12 +45,13 @@ _WITH_STATISTICS = (
 def job_table(spark: SparkSession, name: str) -> str:
     """Name a table in the database of the ready-made jobs.
 
-    Unless the database already exists, it is created in the application's shared folder.
+    Unless the database already exists, it is created in the warehouse directory. A catalog that
+    forgets its tables could not reuse their folders, so each application then gets its own.
     """
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {JOB_DATABASE} "
-        f"LOCATION {literal(folders.shared_folder(spark) + '/warehouse')}"
-    )
+    home = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{JOB_DATABASE}.db"
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        home += f"/{spark.sparkContext.applicationId}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {JOB_DATABASE} LOCATION {literal(home)}")
     return f"{JOB_DATABASE}.{name}"
 
 
@@ -65,7 +74,7 @@ def replace_table(
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(version)
-    _move_table(spark, name, version, frame.schema)
+    _move_tables(spark, {name: ""}, version, frame.schema)
     return _publish(spark, name, compute_stats, refresh)
 
 
@@ -83,12 +92,8 @@ def replace_split_tables(
     with _new_version(spark, matching, location) as version:
         split = frame.withColumn("matching", condition.eqNullSafe(True))
         split.write.partitionBy("matching").parquet(version)
-    replaced = table_location(spark, matching)
-    for name, side in ((matching, "true"), (others, "false")):
-        folders.make_folder(spark, f"{version}/matching={side}")
-        attach_table(spark, name, f"{version}/matching={side}", frame.schema)
-    if replaced:
-        folders.discard(spark, replaced.rpartition("/")[0])
+    sides = {matching: "/matching=true", others: "/matching=false"}
+    _move_tables(spark, sides, version, frame.schema)
     return [_publish(spark, name, compute_stats, refresh=True) for name in (matching, others)]
 
 
@@ -109,7 +114,7 @@ def replace_managed_table(
         drop_table(spark, incoming)
         raise
     drop_table(spark, name)
-    spark.sql(f"ALTER TABLE {_identifier(incoming)} RENAME TO {_identifier(name)}")
+    _sql(spark, f"ALTER TABLE {_identifier(incoming)} RENAME TO {_identifier(name)}")
     return _publish(spark, name, compute_stats, refresh)
 
 
@@ -117,8 +122,22 @@ def create_table(
     spark: SparkSession, name: str, schema: T.StructType, location: str | None = None
 ) -> None:
     """Create an empty external table. Files that a dropped table left there do not show in it."""
-    version = _empty_version(spark, name, location)
-    spark.catalog.createTable(name, path=version, source="parquet", schema=schema)
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"Table {name} already exists")
+    _move_to_empty_version(spark, name, location, schema)
+
+
+def restore_table(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
+    """Make an external table's current version readable under its name again.
+
+    Use it in a new application without a metastore, or after a stop while the name was moving.
+    """
+    version, mark = _current_version(spark, location or _default_location(spark, name))
+    if name not in mark["tables"]:
+        raise LookupError(f"No version of {name} is current at that location")
+    schema = T.StructType.fromJson(mark["schema"])
+    attach_table(spark, name, version + mark["tables"][name], schema)
+    return spark.table(name)
 
 
 def attach_table(
@@ -126,7 +145,7 @@ def attach_table(
 ) -> None:
     """Make existing Parquet files readable under a name, in place of any table of that name."""
     absolute = folders.qualify(spark, path)
-    drop_table(spark, name)
+    _sql(spark, f"DROP TABLE IF EXISTS {_identifier(name)}")
     spark.catalog.createTable(name, path=absolute, source="parquet", schema=schema)
 
 
@@ -137,8 +156,8 @@ def append_rows(frame: DataFrame, name: str) -> None:
     unknown = sorted(set(frame.columns) - set(stored.names))
     if unknown:
         raise ValueError(f"Table {name} has no columns {unknown}")
-    values = (quoted(column) if column in frame.columns else "NULL" for column in stored.names)
-    frame.selectExpr(*values).write.insertInto(name)
+    values = (column(each) if each in frame.columns else F.lit(None) for each in stored.names)
+    frame.select(*values).write.insertInto(name)
     spark.catalog.refreshTable(name)
 
 
@@ -146,16 +165,22 @@ def truncate_table(spark: SparkSession, name: str) -> None:
     """Empty a table and keep its schema. A missing table is not an error."""
     details = _details(spark, name)
     if details.get("Type") == "MANAGED":
-        spark.sql(f"TRUNCATE TABLE {_identifier(name)}")
+        _sql(spark, f"TRUNCATE TABLE {_identifier(name)}")
     elif details:
         parent, _, folder = details["Location"].rpartition("/")
         location = parent if folder.startswith(f"{_VERSION}-") else None
-        _move_table(spark, name, _empty_version(spark, name, location), spark.table(name).schema)
+        _move_to_empty_version(spark, name, location, spark.table(name).schema)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a table if it exists. The files of an external table stay."""
-    spark.sql(f"DROP TABLE IF EXISTS {_identifier(name)}")
+    """Drop a table if it exists. An external table's files go only if this run wrote them."""
+    folder = table_location(spark, name) or ""
+    location, _, last = folder.rpartition("/")
+    _sql(spark, f"DROP TABLE IF EXISTS {_identifier(name)}")
+    if last.startswith(f"{_VERSION}-") and name in _current_version(spark, location)[1]["tables"]:
+        folders.discard(spark, folder)
+        if _current_version(spark, location)[1]["tables"]:
+            _mark_current(spark, folders.new_folder(location, _VERSION), {}, T.StructType())
 
 
 def analyze_table(spark: SparkSession, name: str) -> None:
@@ -163,7 +188,7 @@ def analyze_table(spark: SparkSession, name: str) -> None:
     fields = spark.table(name).schema
     columns = [quoted(f.name) for f in fields if isinstance(f.dataType, _WITH_STATISTICS)]
     scope = f" FOR COLUMNS {', '.join(columns)}" if columns else ""
-    spark.sql(f"ANALYZE TABLE {_identifier(name)} COMPUTE STATISTICS{scope}")
+    _sql(spark, f"ANALYZE TABLE {_identifier(name)} COMPUTE STATISTICS{scope}")
 
 
 def recorded_statistics(spark: SparkSession, name: str) -> DataFrame:
@@ -173,7 +198,7 @@ def recorded_statistics(spark: SparkSession, name: str) -> DataFrame:
         raise ValueError(f"Table {name} has no recorded statistics")
     report = []
     for field in spark.table(name).schema:
-        described = spark.sql(f"DESCRIBE EXTENDED {_identifier(name)} {quoted(field.name)}")
+        described = _sql(spark, f"DESCRIBE EXTENDED {_identifier(name)} {quoted(field.name)}")
         known = {key: value for key, value in described.collect() if value != "NULL"}
         numeric = known if isinstance(field.dataType, T.NumericType) else {}
         extremes = numeric.get("min"), numeric.get("max")
@@ -207,14 +232,15 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 
 def unused_versions(spark: SparkSession, name: str, location: str | None = None) -> list[str]:
-    """List the version folders under a table's location that the table no longer reads."""
-    location = (location or _default_location(spark, name)).rstrip("/")
-    in_use = (table_location(spark, name) or "").split("/")
-    return [
-        f"{location}/{folder}"
-        for folder in folders.list_names(spark, location)
-        if folder.startswith(f"{_VERSION}-") and folder not in in_use
-    ]
+    """List the version folders at a table's location that are neither current nor being read.
+
+    If neither storage nor the catalog says which version is current, none is listed.
+    """
+    location = location or _default_location(spark, name)
+    known = _current_version(spark, location)[0], table_location(spark, name)
+    in_use = "/".join(filter(None, known)).split("/")
+    versions = _versions(spark, location) if any(known) else []
+    return [version for version in versions if folders.base_name(version) not in in_use]
 
 
 @contextmanager
@@ -222,7 +248,8 @@ def _new_version(spark: SparkSession, name: str, location: str | None) -> Iterat
     if location and (details := _details(spark, name)).get("Type") == "MANAGED":
         if f"{folders.qualify(spark, location)}/".startswith(f"{details['Location']}/"):
             raise ValueError(f"{location} would be deleted along with the managed table {name}")
-    version = folders.new_folder(location or _default_location(spark, name), _VERSION)
+    location = folders.qualify(spark, location or _default_location(spark, name))
+    version = folders.new_folder(location, _VERSION, reuse=True)
     try:
         yield version
     except Exception:
@@ -230,17 +257,48 @@ def _new_version(spark: SparkSession, name: str, location: str | None) -> Iterat
         raise
 
 
-def _empty_version(spark: SparkSession, name: str, location: str | None) -> str:
+def _versions(spark: SparkSession, location: str) -> list[str]:
+    names = folders.list_names(spark, location)
+    return [f"{location.rstrip('/')}/{name}" for name in names if name.startswith(f"{_VERSION}-")]
+
+
+def _current_version(spark: SparkSession, location: str) -> tuple[str | None, dict]:
+    """Return the version with the highest mark, if there is one, and that mark."""
+    marks = [
+        (version, json.loads(folders.read_text(spark, f"{version}/{_MARK}")))
+        for version in _versions(spark, location)
+        if folders.exists(spark, f"{version}/{_MARK}")
+    ]
+    return max([(None, {"number": 0, "tables": {}}), *marks], key=lambda found: found[1]["number"])
+
+
+def _mark_current(
+    spark: SparkSession, version: str, tables: Mapping[str, str], schema: T.StructType
+) -> None:
+    number = _current_version(spark, version.rpartition("/")[0])[1]["number"] + 1
+    mark = {"number": number, "tables": tables, "schema": schema.jsonValue()}
+    folders.publish_text(spark, f"{version}/{_MARK}", json.dumps(mark))
+
+
+def _move_to_empty_version(
+    spark: SparkSession, name: str, location: str | None, schema: T.StructType
+) -> None:
     with _new_version(spark, name, location) as version:
         folders.make_folder(spark, version)
-    return version
+    _move_tables(spark, {name: ""}, version, schema)
 
 
-def _move_table(spark: SparkSession, name: str, version: str, schema: T.StructType) -> None:
-    replaced = table_location(spark, name)
-    attach_table(spark, name, version, schema)
-    if replaced:
-        folders.discard(spark, replaced)
+def _move_tables(
+    spark: SparkSession, tables: Mapping[str, str], version: str, schema: T.StructType
+) -> None:
+    """Make a version current, and move each name to its path within that version."""
+    replaced = [table_location(spark, name) or "" for name in tables]
+    _mark_current(spark, version, tables, schema)
+    for name, inside in tables.items():
+        folders.make_folder(spark, version + inside)
+        attach_table(spark, name, version + inside, schema)
+    for folder, inside in zip(replaced, tables.values()):
+        folders.discard(spark, folder.removesuffix(inside))
 
 
 def _publish(spark: SparkSession, name: str, compute_stats: bool, refresh: bool) -> DataFrame:
@@ -260,9 +318,17 @@ def _default_location(spark: SparkSession, name: str) -> str:
 def _details(spark: SparkSession, name: str) -> dict[str, str]:
     if not spark.catalog.tableExists(name):
         return {}
-    described = spark.sql(f"DESCRIBE EXTENDED {_identifier(name)}").collect()
+    described = _sql(spark, f"DESCRIBE EXTENDED {_identifier(name)}").collect()
     return {row.col_name: row.data_type for row in described}
 
 
+def _sql(spark: SparkSession, statement: str) -> DataFrame:
+    """Run a statement as it is written, even if a name in it looks like ``${variable}``."""
+    if "${" not in statement:
+        return spark.sql(statement)
+    with _VERBATIM, settings(spark, {"spark.sql.variable.substitute": "false"}):
+        return spark.sql(statement)
+
+
 def _identifier(name: str) -> str:
     return ".".join(map(quoted, name.split(".")))

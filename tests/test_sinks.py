@@ -83,6 +83,41 @@ def test_files_from_elsewhere_are_never_deleted(spark, name, tmp_path):
     assert spark.read.parquet(str(earlier)).count() == 2 and (tmp_path / "notes.txt").exists()
 
 
+def test_storage_alone_says_which_version_is_current(spark, name, tmp_path, monkeypatch):
+    def new_application():
+        """Forget the table and who wrote its folders, as a restart without a metastore does."""
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        monkeypatch.setattr(folders, "_own_folders", {})
+
+    location = str(tmp_path)
+    catalog.replace_table(spark.range(5), name, location)
+    (first,) = map(str, tmp_path.iterdir())
+    new_application()
+    assert catalog.unused_versions(spark, name, location) == []
+
+    catalog.replace_table(spark.range(2), name, location)
+    (tmp_path / "version-of-a-stopped-run").mkdir()
+    new_application()
+    unused = {first, f"{location}/version-of-a-stopped-run"}
+    assert set(catalog.unused_versions(spark, name, location)) == unused
+    assert_rows(catalog.restore_table(spark, name, location), spark.range(2))
+
+    catalog.replace_table(spark.range(1), name, location)
+    catalog.drop_table(spark, name)
+    with pytest.raises(LookupError):
+        catalog.restore_table(spark, name, location)
+
+
+def test_a_dropped_table_leaves_no_rows_and_is_created_again_in_its_place(spark, name, tmp_path):
+    catalog.create_table(spark, name, spark.range(1).schema, str(tmp_path))
+    place = catalog.table_location(spark, name)
+    catalog.truncate_table(spark, name)
+    catalog.replace_table(spark.range(3), name, str(tmp_path))
+    catalog.drop_table(spark, name)
+    catalog.create_table(spark, name, spark.range(1).schema, str(tmp_path))
+    assert catalog.table_location(spark, name) == place and not list(tmp_path.rglob("*.parquet"))
+
+
 def test_new_rows_are_not_put_inside_a_managed_table_that_they_replace(spark, name):
     catalog.replace_managed_table(spark.range(2), name)
     with pytest.raises(ValueError, match="would be deleted"):
