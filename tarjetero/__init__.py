@@ -3,11 +3,13 @@
 from tarjetero.functions.bands import BALANCE_BANDS, Bands
 from tarjetero.loading import LoadResult, load_sheets, load_table
 from tarjetero.reports import category_report, streak_report
+from tarjetero.sinks.jdbc import Connection
 from tarjetero.sources.delivery import Delivery
 
 __all__ = [
     "BALANCE_BANDS",
     "Bands",
+    "Connection",
     "Delivery",
     "LoadResult",
     "category_report",

@@ -26,6 +26,7 @@ from tarjetero.plans import (
 )
 from tarjetero.reports import category_report, streak_report
 from tarjetero.sinks.catalog import describe, replace_table, table_location
+from tarjetero.sinks.jdbc import Connection
 
 _GROUPS = loads, deliveries, tables, quality, categories, balances, customers, backfills, estimates
 
@@ -67,7 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load)
     load.add_argument("table")
     load.add_argument("paths", nargs="+", help="files, folders or glob patterns")
-    load.add_argument("--location", help="folder under which the table's files are kept")
+    place = load.add_mutually_exclusive_group()
+    place.add_argument("--location", help="folder under which the table's files are kept")
+    place.add_argument("--jdbc", metavar="URL", type=Connection, help="load into a SQL warehouse")
     load.add_argument("--sep", default=",", help="separator of CSV files")
     load.add_argument("--sheet", default="1", help="name or number of the workbook sheet")
     load.add_argument("--type", metavar="COLUMN=TYPE", help="fix a column's type", **pairs)
@@ -104,12 +107,16 @@ def _load(options: argparse.Namespace) -> None:
         options.paths,
         options.table,
         location=options.location,
+        connection=options.jdbc,
         sep=options.sep,
         sheet=int(options.sheet) if options.sheet.isdecimal() else options.sheet,
         overrides=dict(options.type),
         shards=options.shards,
         batch_mib=options.batch_mib,
     )
+    if options.jdbc:
+        loaded.table.printSchema()
+        return
     columns = describe(spark, {options.table: options.table})
     columns.show(len(loaded.table.columns), truncate=False)
     print(f"{loaded.table.count()} rows stored in {table_location(spark, options.table)}")

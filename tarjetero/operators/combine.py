@@ -56,12 +56,14 @@ def union_labelled(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def spread(frame: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Deal a small frame's rows over ``tasks`` partitions, by default one for each core.
+    """Deal a frame's rows over ``tasks`` partitions, by default one for each core.
 
-    A large frame is already scanned by many tasks, and is not shuffled.
+    A frame that already has that many is not shuffled, whatever its size, and neither is a stream.
     """
     tasks = tasks or frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(tasks) if estimated_bytes(frame) < tasks * SMALL_BYTES else frame
+    if frame.isStreaming or frame._jdf.queryExecution().toRdd().getNumPartitions() >= tasks:
+        return frame
+    return frame.repartition(tasks)
 
 
 def estimated_bytes(frame: DataFrame) -> int:

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarjetero.loading import Delivery, load_sheets, load_table
-from tarjetero.operators.conversion import convert
+from tarjetero.operators.conversion import as_text, convert
 from tarjetero.operators.profiling import control_totals
 from tarjetero.reports import category_report, streak_report
 from tarjetero.schemas import CUSTOMER_ID, SCHEMAS, SHEET_TABLES, STATEMENT_COLUMNS, column_names
 from tarjetero.sinks.catalog import job_table
-from tarjetero.sinks.jdbc import read_jdbc_table, replace_jdbc_table
+from tarjetero.sinks.jdbc import Connection, read_jdbc_table, replace_jdbc_table
 from tarjetero.sources.tables import read_table, register_views, statement_files, workbook_files
 
 JDBC_URL_SETTING = "spark.tarjetero.jdbc.url"
@@ -22,7 +20,7 @@ JDBC_URL_SETTING = "spark.tarjetero.jdbc.url"
 _EMBEDDED_DATABASE = "jdbc:derby:memory:tarjetero;create=true"
 
 
-def load_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_csv_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the delivered statement files into one typed table, and show its rows as text.
 
     Replaces ``tarjetero.delivered_statements``, which gets every column that any sound file has.
@@ -30,11 +28,13 @@ def load_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     delivery = Delivery(statement_files(spark, data_dir), formats=["csv"])
     name = job_table(spark, "delivered_statements")
-    loaded = load_table(spark, delivery, name, sep=",", expected=STATEMENT_COLUMNS)
-    return _as_text(loaded.table, STATEMENT_COLUMNS)
+    loaded = load_table(spark, delivery, name, location=location, expected=STATEMENT_COLUMNS)
+    return as_text(loaded.table, STATEMENT_COLUMNS)
 
 
-def load_workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_workbook_table(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Load every workbook's first sheet into one typed table, and show its rows as text.
 
     Replaces ``tarjetero.delivered_transactions``. Unreadable workbooks and skipped sheets are
@@ -42,38 +42,42 @@ def load_workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     delivery = Delivery(workbook_files(spark, data_dir), formats=["xlsx"])
     name, columns = job_table(spark, "delivered_transactions"), column_names("transacciones")
-    return _as_text(load_table(spark, delivery, name, expected=columns).table, columns)
+    loaded = load_table(spark, delivery, name, location=location, expected=columns)
+    return as_text(loaded.table, columns)
 
 
-def load_text_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_text_frame(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the all-text statements into a typed table, and show its rows as text.
 
     Replaces ``tarjetero.statements``. A single cell that is no number keeps its column as text.
     """
     statements = read_table(spark, data_dir, "extractos")
-    table = load_table(spark, statements, job_table(spark, "statements")).table
-    return _as_text(table, table.columns)
+    table = load_table(spark, statements, job_table(spark, "statements"), location=location).table
+    return as_text(table, table.columns)
 
 
-def load_typed_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_typed_frame(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the credit-limit reviews into storage types, setting aside rows that do not fit.
 
     Replaces ``tarjetero.limits``. Rows with an infinite or too large number are kept, as they
     came, in ``tarjetero.limits_set_aside``.
     """
-    reviews = read_table(spark, data_dir, "cupos")
+    reviews, name = read_table(spark, data_dir, "cupos"), job_table(spark, "limits")
     overrides = {"producto": "STRING", "codigo_oficina": "STRING", "actualizado": "DATE"}
-    return load_table(spark, reviews, job_table(spark, "limits"), overrides=overrides).table
+    return load_table(spark, reviews, name, location=location, overrides=overrides).table
 
 
-def load_sharded_merge(spark: SparkSession, data_dir: str, shards: int = 4) -> DataFrame:
+def load_sharded_merge(
+    spark: SparkSession, data_dir: str, shards: int = 4, location: str | None = None
+) -> DataFrame:
     """Load the statements as parallel shards of one table, and report its control totals.
 
     Replaces ``tarjetero.sharded_statements``. Each stored column gets a row with its type, its
     counts, and the ``total`` of its numbers or the ``characters`` of its text.
     """
     statements = read_table(spark, data_dir, "extractos")
-    loaded = load_table(spark, statements, job_table(spark, "sharded_statements"), shards=shards)
+    name = job_table(spark, "sharded_statements")
+    loaded = load_table(spark, statements, name, location=location, shards=shards)
     return control_totals(loaded.table)
 
 
@@ -83,9 +87,7 @@ def load_remote_warehouse(spark: SparkSession, data_dir: str, url: str | None =
     The connection is ``url`` or the setting ``spark.tarjetero.jdbc.url``. Without either, the job
     uses an in-memory database, which works only where Spark runs in a single process.
     """
-    url = url or spark.conf.get(JDBC_URL_SETTING, _EMBEDDED_DATABASE)
-    if url == _EMBEDDED_DATABASE and spark.sparkContext.master.partition("[")[0] != "local":
-        raise ValueError(f"Executors cannot see an in-memory database; set {JDBC_URL_SETTING}")
+    url = _warehouse_url(spark, url)
     customers, _ = convert(read_table(spark, data_dir, "clientes"), {})
     replace_jdbc_table(customers, url, "clientes")
     low, high = customers.agg(F.min(CUSTOMER_ID), F.max(CUSTOMER_ID)).first()
@@ -93,6 +95,20 @@ def load_remote_warehouse(spark: SparkSession, data_dir: str, url: str | None =
     return read_jdbc_table(spark, url, "clientes", split=split)
 
 
+def files_to_remote_warehouse(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
+    """Load the delivered statement files into a typed table of a SQL warehouse, and read it back.
+
+    Replaces ``statements`` there, and lists the files left out in ``statements_rejected``. The
+    connection is chosen as for ``load_remote_warehouse``.
+    """
+    delivery = Delivery(statement_files(spark, data_dir), formats=["csv"])
+    target, columns = Connection(_warehouse_url(spark, url)), STATEMENT_COLUMNS
+    loaded = load_table(spark, delivery, "statements", connection=target, expected=columns)
+    return as_text(loaded.table, columns)
+
+
 def workbooks_to_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the branches' customer and transaction sheets, then rank the top two categories.
 
@@ -117,7 +133,8 @@ def _load_branch_sheets(spark: SparkSession, data_dir: str, prefix: str, *sheets
     return list(tables.values())
 
 
-def _as_text(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    return table.selectExpr(
-        *(f"string({name if name in table.columns else 'NULL'}) AS {name}" for name in names)
-    )
+def _warehouse_url(spark: SparkSession, url: str | None) -> str:
+    url = url or spark.conf.get(JDBC_URL_SETTING, _EMBEDDED_DATABASE)
+    if url == _EMBEDDED_DATABASE and spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"Executors cannot see an in-memory database; set {JDBC_URL_SETTING}")
+    return url

@@ -12,19 +12,43 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tarjetero.functions.columns import literal, quoted
+from tarjetero.functions.columns import literal
+
+
+def scan_of(spark: SparkSession, names: str = "*") -> DataFrameReader:
+    """Start reading the files, also in subfolders, whose names match a glob."""
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
 
 
 def files_at(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
     """Take a file, a folder or a glob pattern as files, with their ``length`` in bytes.
 
     A file's id is its path, and the glob ``names`` chooses among the file names. Content is read
-    only by a query that needs it.
+    only by a query that needs it. Spark's scan passes over files of zero bytes.
     """
-    return from_storage(spark.read.load(path, format="binaryFile", pathGlobFilter=names))
+    return from_storage(scan_of(spark, names).load(path, format="binaryFile"))
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Give the id and name of every file that a scan has listed, even one of zero bytes.
+
+    The listing goes from Spark's file index into the frame without passing through Python.
+    """
+    spark = scan.sparkSession
+    urls = spark._jsparkSession.createDataset(
+        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
+        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    files = DataFrame(urls.toDF(), spark).select(path_of("value").alias("file_id"))
+    return files.withColumn("file_name", F.substring_index("file_id", "/", -1))
+
+
+def path_of(url: str) -> Column:
+    """Turn a column of file URLs into the paths that serve as file ids."""
+    return F.expr(f"replace(url_decode(replace({url}, '+', '%2B')), ':///', ':/')")
 
 
 def from_storage(scan: DataFrame) -> DataFrame:
@@ -65,9 +89,10 @@ def record_columns(records: DataFrame, names: Sequence[str], *keep: str) -> Data
         # Most files have a column in its usual place, which saves searching their headers.
         found = f"int(array_position(headers, {literal(name)})) - 1"
         place = f"if(get(headers, {usual}) = {literal(name)}, {usual}, {found})"
-        return f"get(cells, {place}) AS {quoted(name)}"
+        return f"get(cells, {place}) AS cell"
 
-    return records.where("is_data").selectExpr(*keep, *starmap(cell, enumerate(names)))
+    cells = records.where("is_data").selectExpr(*keep, *starmap(cell, enumerate(names)))
+    return cells.toDF(*cells.columns[: len(keep)], *names)
 
 
 def record_cells(records: DataFrame) -> DataFrame:

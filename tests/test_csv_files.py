@@ -12,7 +12,7 @@ from tarjetero.schemas import STATEMENT_COLUMNS
 from tarjetero.session import settings
 from tarjetero.sources.csv_files import Dialect, csv_records, validate_csv
 from tarjetero.sources.files import files_at, files_in
-from tarjetero.sources.large_csv import large_csv_records
+from tarjetero.sources.stored_csv import stored_csv_records
 from tests import brute_force
 from tests.support import assert_rows, stored_rows, table_of
 
@@ -107,10 +107,11 @@ def test_type_drift_report(spark, folder):
     assert_rows(deliveries.file_type_drift(spark, folder), expected)
 
 
-def test_loaded_table(spark, folder):
+@pytest.mark.parametrize("job", [loads.load_csv_table, loads.files_to_remote_warehouse])
+def test_loaded_table(spark, folder, job):
     records = [row for _, _, rows in parsed(folder).values() for row in rows]
     expected = brute_force.stored_text(records, STATEMENT_COLUMNS)
-    assert_rows(loads.load_csv_table(spark, folder), expected)
+    assert_rows(job(spark, folder), expected)
 
 
 def test_streamed_table_has_each_distinct_file_once(spark, folder):
@@ -127,7 +128,7 @@ def test_streamed_table_has_each_distinct_file_once(spark, folder):
     assert_rows(backfills.stream_csv_folder(spark, folder), expected)
 
 
-def test_large_files_read_like_small_ones(spark, tmp_path):
+def test_files_on_storage_read_like_files_in_a_frame(spark, tmp_path):
     contents = {
         "plain a+b [1].csv": "Año;Nota\n1;NA\n\n2; x \n3\n4;a\"b\n".encode(),
         "swapped.csv": '\ufeffNota;AÑO\r\n"a;""b""";5\r\nc\\;"6"\r\n'.encode(),
@@ -137,12 +138,14 @@ def test_large_files_read_like_small_ones(spark, tmp_path):
         "twins.csv": b"a;A\n1;2\n",
         "long.csv": b"a;b\n1;2;\n",
         "blank.csv": b"\n\r\n",
+        "only a return.csv": b"\n\r",
+        "inner mark.csv": 'a\n\ufeff"b\n'.encode(),
     }
     for file_name, content in contents.items():
         (tmp_path / file_name).write_bytes(content)
     files = files_at(spark, str(tmp_path))
-    paths = [row.file_id for row in files.collect()]
-    assert by_file(large_csv_records(spark, paths, ";")) == by_file(csv_records(files, ";"))
+    stored = stored_csv_records(spark, str(tmp_path), ";")
+    assert by_file(stored) == by_file(csv_records(files, ";"))
 
 
 def test_random_files_cut_into_tiny_blocks_read_as_they_do_whole(spark, tmp_path):
@@ -150,14 +153,14 @@ def test_random_files_cut_into_tiny_blocks_read_as_they_do_whole(spark, tmp_path
     pieces = ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "ñ", '\n"a\n\nb",']
     for number in range(120):
         header = draw.choice(["a,b,c,d,e,f\n", '"a\nb",c,d,e\n'])
-        content = f"{header}{''.join(draw.choices(pieces, k=30))}\n".encode()
+        content = f"{header}{''.join(draw.choices(pieces, k=30))}".encode()
         (tmp_path / f"{number}.csv").write_bytes(content)
         status, _, rows = brute_force.read_csv("file.csv", content)
         expected[f"file:{tmp_path}/{number}.csv"] = status, sorted(rows, key=repr)
     assert {status for status, _ in expected.values()} >= {"ok", "quote"}
     tiny = {"spark.sql.files.maxPartitionBytes": "16", "spark.sql.files.maxPartitionNum": "8"}
     with settings(spark, tiny):
-        assert by_file(large_csv_records(spark, list(expected))) == expected
+        assert by_file(stored_csv_records(spark, str(tmp_path))) == expected
 
 
 @pytest.mark.parametrize("text", ["a,b", "two\r\nlines"])
@@ -168,7 +171,7 @@ def test_one_large_file_is_split_over_tasks(spark, tmp_path, text):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, small_tasks):
-        records = large_csv_records(spark, [f"file:{tmp_path}/big.csv"]).where("is_data")
+        records = stored_csv_records(spark, f"file:{tmp_path}/big.csv").where("is_data")
         found = records.selectExpr("int(cells[0])", "cells[1]", "spark_partition_id()").collect()
     assert sorted(row[:2] for row in found) == [(number, text) for number in range(20_000)]
     assert len({task for *_, task in found}) > 5
