@@ -13,8 +13,9 @@ from tarjetero.folders import stage
 from tarjetero.functions.bands import BALANCE_BANDS, Bands
 from tarjetero.functions.dates import parse_date
 from tarjetero.functions.text import recode
-from tarjetero.operators.combine import splittable_join, union_all
+from tarjetero.operators.combine import union_all
 from tarjetero.operators.history import balance_calendar, dated_balances
+from tarjetero.operators.hot_keys import salted_join
 from tarjetero.schemas import CUSTOMER_ID
 from tarjetero.session import small_frame
 
@@ -44,17 +45,15 @@ def count_names(customers: DataFrame) -> DataFrame:
 
 def repeated_transactions(transactions: DataFrame) -> DataFrame:
     """Count the rows, distinct versions and customers of each transaction id that repeats."""
-    suspects = splittable_join(
-        transactions, _repeated_ids(transactions), "id_transaccion", "left_semi"
-    )
     return (
-        _distinct_rows(suspects)
+        _distinct_rows(transactions.where("id_transaccion IS NOT NULL"))
         .groupBy("id_transaccion")
         .agg(
             F.expr("sum(copies) AS row_count"),
             F.expr("count(*) AS versions"),
             F.count_distinct(CUSTOMER_ID).alias("customers"),
         )
+        .where("row_count > 1")
     )
 
 
@@ -62,28 +61,20 @@ def screen_transactions(transactions: DataFrame) -> DataFrame:
     """Give each distinct transaction row its number of ``copies`` and an ``outcome``.
 
     The outcome is the first that applies of ``no_id``, ``no_customer``, ``bad_date``,
-    ``conflict`` (another otherwise sound row has the same id) and ``clean``. Whole rows are
-    compared only where an id repeats or is missing.
+    ``conflict`` (another otherwise sound row has the same id) and ``clean``. The table is scanned
+    once, and copies are collapsed before they are shuffled.
     """
     defect = (
         F.when(F.isnull("id_transaccion"), "no_id")
         .when(F.isnull(CUSTOMER_ID), "no_customer")
         .when(parse_date("fecha_transaccion").isNull(), "bad_date")
     )
-    repeated = _repeated_ids(transactions)
-    identified = transactions.where("id_transaccion IS NOT NULL")
-    singles = splittable_join(identified, repeated, "id_transaccion", "left_anti")
-    suspects = _distinct_rows(splittable_join(identified, repeated, "id_transaccion", "left_semi"))
-    conflicts = suspects.groupBy("id_transaccion").agg(F.count_if(defect.isNull()).alias("sound"))
-    rows = union_all(
-        [
-            singles.withColumn("copies", F.expr("1L")),
-            splittable_join(suspects, conflicts, "id_transaccion"),
-            _distinct_rows(transactions.where("id_transaccion IS NULL")),
-        ]
+    rows = stage(_distinct_rows(transactions).withColumn("defect", defect))
+    versions = rows.where("defect IS NULL").groupBy("id_transaccion").count()
+    conflicts = versions.where("count > 1").selectExpr("id_transaccion", "'conflict' AS clash")
+    return salted_join(rows, stage(conflicts), "id_transaccion", "left").select(
+        *transactions.columns, "copies", F.expr("coalesce(defect, clash, 'clean') AS outcome")
     )
-    outcome = defect.when(F.col("sound") > 1, "conflict").otherwise("clean")
-    return rows.withColumn("outcome", outcome).drop("sound")
 
 
 def audit_streak_inputs(balances: DataFrame, exits: DataFrame) -> DataFrame:
@@ -139,14 +130,6 @@ def _distinct_rows(table: DataFrame) -> DataFrame:
     return table.groupBy(*table.columns).agg(F.expr("count(*) AS copies"))
 
 
-def _repeated_ids(transactions: DataFrame) -> DataFrame:
-    """Find the ids that repeat, from that column alone.
-
-    They are staged so that Spark knows their size, and leaves the wide rows in place if few do.
-    """
-    return stage(transactions.groupBy("id_transaccion").count().where("count > 1").drop("count"))
-
-
 def _audit_keys(name: str, table: DataFrame, key: list[str], value: str) -> DataFrame:
     usable = F.expr(f"{CUSTOMER_ID} IS NOT NULL AND day IS NOT NULL AS usable")
     keys = table.groupBy(*key, usable).agg(

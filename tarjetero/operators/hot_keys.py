@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,37 +46,26 @@ def frequent_values(table: DataFrame, names: Sequence[str], share: float = 0.004
     )
 
 
-def salted_join(rows: DataFrame, other: DataFrame, key: str, share: float = 0.001) -> DataFrame:
-    """Inner-join, dealing the rows of each key that fills ``share`` of them over all tasks.
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", share: float = 0.001
+) -> DataFrame:
+    """Inner- or left-join, dealing each key that fills ``share`` of the rows over all tasks.
 
     The hot keys, of which there are at most ``2 / share``, come from a pass over the key column.
     Only their rows of ``other`` are copied to every task. A row's salt depends on its content and
     its input partition, not on row order, so a repeated task deals its rows as before.
     """
     if is_broadcast_anyway(other):
-        return rows.join(other, key)
-    rows, fingerprint = rows.where(f"{key} IS NOT NULL"), f"xxhash64({key})"
+        return rows.join(other, key, how)
+    if how == "inner":
+        rows = rows.where(f"{key} IS NOT NULL")
+    fingerprint = f"xxhash64({key})"
     found = frequent_values(rows.selectExpr(f"{fingerprint} AS key"), ["key"], share).collect()
     if not found:
-        return rows.join(other, key)
+        return rows.join(other, key, how)
     is_hot = f"{fingerprint} IN ({', '.join(str(row.key_value) for row in found)})"
     salts = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     one_salt = f"if({is_hot}, pmod(hash(*, spark_partition_id()), {salts}), 0) AS _salt"
     all_salts = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
-    salted = rows.selectExpr("*", one_salt).join(other.selectExpr("*", all_salts), [key, "_salt"])
-    return salted.drop("_salt")
-
-
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies of a row that share an Arrow batch with it, without a shuffle.
-
-    On a stream, ``dropDuplicates`` shuffles every row as it is, so a row that is sent millions of
-    times would otherwise reach one task millions of times.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    rows, other = rows.selectExpr("*", one_salt), other.selectExpr("*", all_salts)
+    return rows.join(other, [key, "_salt"], how).drop("_salt")

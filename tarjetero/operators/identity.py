@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tarjetero.folders import stage
 from tarjetero.functions.dates import parse_date
-from tarjetero.functions.text import digest, fold_name, squeeze_spaces, without_character
+from tarjetero.functions.text import deletion_hashes, digest, fold_name, name_words, squeeze_spaces
 from tarjetero.operators.cleaning import correct_customers
 from tarjetero.operators.combine import splittable_join
 from tarjetero.operators.components import connected_components
+from tarjetero.operators.hot_keys import salted_join
 from tarjetero.schemas import CUSTOMER_ID
 
 
@@ -41,9 +42,10 @@ def linked_groups(customers: DataFrame) -> DataFrame:
 def identify_people(customers: DataFrame) -> DataFrame:
     """Add ``person_id`` to customer rows: a stable key that is equal for the rows of one person.
 
-    - Rows with one id are one person if their names agree, whatever their document types. Names
-      agree if, without case, accents, spacing and punctuation, dropping at most one letter from
-      each makes them equal. That covers a missed, wrong or swapped letter, and it chains.
+    - Names are compared without case, accents, spacing and punctuation. Rows with one id are one
+      person if their names have the same words in any order, or one has only lost a letter.
+    - The same document type is further evidence. With it, a wrong or swapped letter is forgiven
+      too, and so is a missing word if two are left. All these links chain.
     - People who share an id stay apart, and so do namesakes with different ids.
     - A row without an id joins the person of its name, if only one id has that name. A row without
       a name joins its id and document type, if they have only one name. Rows with neither id nor
@@ -58,7 +60,7 @@ def identify_people(customers: DataFrame) -> DataFrame:
         .withColumn("node", F.hex(_key_of(CUSTOMER_ID, "name_key", unnamed)))
     )
     links = (
-        _link_sharers(_spelling_keys(rows))
+        _link_spellings(rows)
         .union(_link_incomplete(rows, missing=CUSTOMER_ID, by="name_key"))
         .union(_link_incomplete(rows, missing="name_key", by="document"))
     )
@@ -113,15 +115,37 @@ def _link_incomplete(rows: DataFrame, missing: str, by: str) -> DataFrame:
     )
 
 
-def _spelling_keys(rows: DataFrame) -> DataFrame:
-    """Give a key for each name and for each way to drop a letter, where an id has several names."""
-    names = rows.select(CUSTOMER_ID, "name_key", "node").dropna().distinct()
-    crowded = names.groupBy(CUSTOMER_ID).count().where("count > 1")
-    places = splittable_join(names, crowded, CUSTOMER_ID, "left_semi").selectExpr(
-        "*", "explode(sequence(1, length(name_key) + 1)) AS place"
-    )
-    variant = without_character(F.col("name_key"), F.col("place"))
-    return places.select("node", _key_of(CUSTOMER_ID, variant).alias("shared"))
+def _link_spellings(rows: DataFrame) -> DataFrame:
+    """Link the names that agree, where an id has several.
+
+    Each name gives keys: itself, and what is left of it without a letter or a word. A key links
+    its names only if one of them ``vouches`` for it. So two names that both turn into a third
+    stay apart unless that third occurs, or their document type vouches for them.
+    """
+    names = rows.select(CUSTOMER_ID, "document", "name_key", "node", name_words("nombre"))
+    names = names.toDF(*names.columns[:-1], "words").dropna().distinct()
+    crowded = names.groupBy(CUSTOMER_ID).agg(F.expr("min(node) < max(node) AS several"))
+    names = splittable_join(names, crowded.where("several"), CUSTOMER_ID, "left_semi")
+    names = names.withColumns(
+        {
+            "letters": deletion_hashes(F.col("name_key")),
+            "words": F.expr("array_distinct(transform(words, word -> xxhash64(word)))"),
+        }
+    ).withColumn("all_words", F.expr("aggregate(words, 0L, (mixed, word) -> mixed ^ word)"))
+
+    def key(scope: str, rest: str, vouches: str) -> str:
+        return f"struct(concat({scope}, '/', hex({rest})) AS shared, {vouches} AS vouches)"
+
+    keys = f"""inline(concat(
+        transform(letters, (rest, i) -> {key(CUSTOMER_ID, "rest", "i = size(letters) - 1")}),
+        transform(letters, rest -> {key("document", "rest", "true")}),
+        array({key(CUSTOMER_ID, "all_words", "true")}, {key("document", "all_words", "true")}),
+        transform(if(size(words) > 2, words, array()),
+                  word -> {key("document", "all_words ^ word", "false")})
+    ))"""
+    keyed = stage(names.selectExpr("node", keys))
+    hubs = keyed.where("vouches").groupBy("shared").agg(F.expr("min(node) AS hub"))
+    return splittable_join(keyed, hubs, "shared").select("node", "hub")
 
 
 def _link_sharers(keyed: DataFrame) -> DataFrame:
@@ -131,7 +155,7 @@ def _link_sharers(keyed: DataFrame) -> DataFrame:
         .agg(F.expr("min(node) AS hub"), F.expr("max(node) AS rim"))
         .where("hub < rim")
     )
-    return splittable_join(keyed, hubs, "shared").select("node", "hub")
+    return salted_join(keyed, stage(hubs), "shared").select("node", "hub")
 
 
 def _key_of(*parts: Column | str) -> Column:

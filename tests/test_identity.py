@@ -55,6 +55,14 @@ def test_rows_of_one_person_get_one_key(spark):
         ],
         [("Comercial Sur", 1, "NIT"), ("", 1, "nit")],
         [(None, 1, "PA")],
+        [("Mario Lopez", 4, "CC")],
+        [("Maria Lopez", 4, "TI")],
+        [
+            ("Ana Maria Perez Gomez", 5, "CC"),
+            ("Perez Gomez Ana Maria", 5, "CC"),
+            ("Ana Perez Gomez", 5, "CC"),
+        ],
+        [("Luis Perez Gomez", 5, "CC")],
         [("Luis Mar", 2, "CC")],
         [("Luis Mar", 3, "CC")],
         [("Luis Mar", None, "CC")],
@@ -95,6 +103,29 @@ def test_every_row_leads_to_its_master_record(spark, awkward):
     assert_rows(keyed.groupBy("person_id").count(), masters.select("person_id", "merged_rows"))
 
 
+def test_planted_people_are_merged_with_high_precision_and_recall(spark):
+    draw, rows = random.Random(4), []
+    given = "Ana Luis Marta Pedro Sofía Diego Elena Jorge Mario María".split()
+    family = "Pérez Gómez Rojas Vargas Muñoz Castro Ortiz Suárez".split()
+    for key in range(150):
+        surnames, names = draw.sample(family, 2), draw.sample(given, 4)
+        # Two relatives share each id. Their class says who is who.
+        for document, own in (("CC", names[:2]), ("TI", names[2:])):
+            full = " ".join(own + surnames)
+            forms = [full.upper(), full[:-2] + full[-1], full[:-1] + "x"]
+            forms += [" ".join(surnames + own), " ".join(own[:1] + surnames)]
+            for form in (full, *draw.sample(forms, 2)):
+                rows.append((form, key, document, f"{key}{document}"))
+    found = identify_people(table_of(spark, "clientes", rows)).collect()
+
+    def pairs(*columns):
+        sizes = Counter(tuple(row[name] for name in columns) for row in found)
+        return sum(size * (size - 1) for size in sizes.values())
+
+    right = pairs("person_id", "clasificacion")
+    assert right / pairs("person_id") >= 0.99 and right / pairs("clasificacion") >= 0.99
+
+
 def test_respelt_copies_find_their_originals(spark, sample):
     originals = [row for row in stored_rows(sample, "clientes") if row[0] and row[1]]
     # Each copy has a made-up slip: a lost letter, capitals and another document type.
