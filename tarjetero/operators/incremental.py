@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarjetero.functions.bands import BALANCE_BANDS, Bands
@@ -19,29 +20,28 @@ CODE_COUNTS = "code_counts"
 STREAK_STATE = "streak_state"
 
 _CLOSE = "close"
+_CLOSED = "closed"
 
 
 def merge_delivery(store: TableStore, delivery: str, transactions: DataFrame) -> None:
     """Add a delivery's purchases to the stored counts for each customer and category code.
 
-    Only this delivery and the buckets of its customers are read. A ``delivery`` name that was
-    merged before is skipped.
+    The delivery is read once and stored as its own counts, which ``code_counts`` adds to the
+    others. A ``delivery`` name that was merged before is skipped.
     """
     source = f"delivery {delivery}"
     if store.has_applied(source):
         return
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(CUSTOMER_ID, "codigo_categoria").agg(
-            F.expr("sum(cantidad_compras) AS cantidad_compras"),
-            F.expr("max(maxima_fecha_transaccion) AS maxima_fecha_transaccion"),
-        )
-
     bought = purchases(transactions).selectExpr(
         CUSTOMER_ID, "codigo_categoria", "1L AS cantidad_compras", "day AS maxima_fecha_transaccion"
     )
     with store.update(source):
-        store.merge(CODE_COUNTS, bought, store.bucket(CUSTOMER_ID), add_up)
+        store.accumulate(CODE_COUNTS, _add_up(bought), _add_up)
+
+
+def code_counts(store: TableStore) -> DataFrame:
+    """Read the purchases and the latest purchase date of each customer and category code."""
+    return _add_up(store.read(CODE_COUNTS))
 
 
 def start_streaks(store: TableStore, history: BalanceHistory) -> None:
@@ -51,16 +51,9 @@ def start_streaks(store: TableStore, history: BalanceHistory) -> None:
     """
     if STREAK_STATE in store:
         return
-    streaks = longest_streaks(history, last=F.expr("max(struct(start, stop, state))"))
-    state = streaks.withColumns(
-        {
-            "last_band": history.bands.label(F.col("last.state")),
-            "last_length": F.expr("bigint(last.stop - last.start + 1)"),
-            "last_start": history.calendar.date_at(F.col("last.start")),
-        }
-    )
-    with store.update(_CLOSE, max(map(date.toordinal, history.calendar.dates), default=0)):
-        store.replace(STREAK_STATE, state.drop("last"))
+    with store.update(_CLOSE):
+        store.notes[_CLOSED] = [day.isoformat() for day in history.calendar.dates]
+        store.replace(STREAK_STATE, streak_states(history))
 
 
 def close_month(
@@ -73,43 +66,73 @@ def close_month(
     """Advance the stored streaks by the next cut-off, using only that date's balances.
 
     New customers are added, present ones move on, in the lowest band if they have no balance,
-    and those who have left stay as they are. A date that is already closed is skipped.
+    and those who have left stay as they are. A date that is already closed is skipped. One that
+    was passed over is refused, because the later closes would have to be redone.
     """
-    cutoff = as_date(cutoff)
-    if store.has_applied(_CLOSE, cutoff.toordinal()):
+    cutoff, closed = as_date(cutoff), store.notes.get(_CLOSED, [])
+    if cutoff.isoformat() in closed:
         return
-    due = dated_balances(balances, cutoff, cutoff)
-    levels = due.groupBy(CUSTOMER_ID).agg(F.max(bands.level("saldo")).alias("level"))
-    rows = (
-        store.read(STREAK_STATE)
-        .join(levels, CUSTOMER_ID, "full")
-        .join(latest_exits(exits), CUSTOMER_ID, "left")
-        .withColumns({"today": date_literal(cutoff), "band": bands.label(F.zeroifnull("level"))})
-        .selectExpr(
-            "*", "coalesce(fecha_retiro >= today, true) AS present", "band <=> last_band AS goes_on"
-        )
-        .where("present OR racha IS NOT NULL")
-    )
-    moved_on = _set_where(
-        rows,
-        "present",
-        last_band="band",
-        last_length="if(goes_on, last_length + 1, 1)",
-        last_start="if(goes_on, last_start, today)",
-    )
-    best = _set_where(
-        moved_on,
-        "present AND last_length >= coalesce(racha, 0)",
-        racha="last_length",
-        fecha_inicio="last_start",
-        fecha_fin="today",
-        nivel="last_band",
+    if closed and cutoff.isoformat() < closed[-1]:
+        raise ValueError(f"{cutoff} was never closed, but {closed[-1]} was; start the streaks anew")
+    due = dated_balances(balances, cutoff, cutoff).withColumn("level", bands.level("saldo"))
+    advanced = advance_streaks(store.read(STREAK_STATE), due, exits, [cutoff], bands)
+    with store.update(_CLOSE):
+        store.notes[_CLOSED] = [*closed, cutoff.isoformat()]
+        store.replace(STREAK_STATE, advanced)
+
+
+def streak_states(history: BalanceHistory) -> DataFrame:
+    """Give each customer's longest streak and their last run, which is all that advancing needs."""
+    streaks = longest_streaks(history, last=F.expr("max(struct(start, stop, state))"))
+    return streaks.withColumns(
+        {
+            "last_band": history.bands.label(F.col("last.state")),
+            "last_length": F.expr("bigint(last.stop - last.start + 1)"),
+            "last_start": history.calendar.date_at(F.col("last.start")),
+        }
+    ).drop("last")
+
+
+def advance_streaks(
+    states: DataFrame,
+    due: DataFrame,
+    exits: DataFrame,
+    cutoffs: Sequence[date],
+    bands: Bands = BALANCE_BANDS,
+    keep_active: bool = True,
+) -> DataFrame:
+    """Move ``streak_states`` on through later cut-offs, given the ``level`` of each balance due."""
+    entry = F.struct("corte_mes", bands.label("level"))
+    seen = (
+        due.groupBy(CUSTOMER_ID, "corte_mes")
+        .agg(F.expr("max(level) AS level"))
+        .groupBy(CUSTOMER_ID)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("bands"))
     )
-    with store.update(_CLOSE, cutoff.toordinal()):
-        store.replace(STREAK_STATE, best.select(store.read(STREAK_STATE).columns))
+
+    def close(state: Column, today: Column) -> Column:
+        observed = F.try_element_at("bands", today)
+        band = F.coalesce(observed, F.lit(bands.labels[0]))
+        length = F.when(band == state.last_band, state.last_length + 1).otherwise(1)
+        start = F.when(band == state.last_band, state.last_start).otherwise(today)
+        last = band, length, start
+        best = state.racha, state.fecha_inicio, state.fecha_fin, state.nivel
+        present = F.coalesce(F.col("fecha_retiro") >= today, F.lit(keep_active))
+        return (
+            F.when(~present | observed.isNull() & state.racha.isNull(), state)
+            .when(length < state.racha, F.struct(*best, *last).cast(state_type))
+            .otherwise(F.struct(length, start, today, band, *last).cast(state_type))
+        )
+
+    state_type = states.drop(CUSTOMER_ID).schema.toNullable()
+    days = F.array(*map(date_literal, cutoffs))
+    advanced = F.aggregate(days, F.struct(*state_type.names).cast(state_type), close)
+    rows = states.join(seen, CUSTOMER_ID, "full").join(latest_exits(exits), CUSTOMER_ID, "left")
+    return rows.select(CUSTOMER_ID, F.inline(F.array(advanced))).where("racha IS NOT NULL")
 
 
-def _set_where(rows: DataFrame, condition: str, **values: str) -> DataFrame:
-    return rows.withColumns(
-        {name: F.expr(f"if({condition}, {value}, {name})") for name, value in values.items()}
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(CUSTOMER_ID, "codigo_categoria").agg(
+        F.expr("sum(cantidad_compras) AS cantidad_compras"),
+        F.expr("max(maxima_fecha_transaccion) AS maxima_fecha_transaccion"),
     )

@@ -17,7 +17,6 @@ from tarjetero.folders import run_folder
 from tarjetero.functions.dates import as_date, date_literal, parse_date
 from tarjetero.operators import incremental
 from tarjetero.operators.calendar import Calendar
-from tarjetero.operators.categories import in_report_order
 from tarjetero.operators.combine import estimated_bytes
 from tarjetero.operators.history import balance_calendar, balance_history
 from tarjetero.operators.periods import dated_rows
@@ -50,7 +49,7 @@ def merge_category_counts(
     store = _open_store(transactions, folder)
     for name, rows in deliveries.items():
         incremental.merge_delivery(store, name, rows)
-    return store.read(incremental.CODE_COUNTS)
+    return incremental.code_counts(store)
 
 
 def monthly_close_streaks(
@@ -80,12 +79,8 @@ def stream_load_transactions(
 
     Only rows that are equal in every column count as one; those that merely share an id all stay.
     """
-
-    def start(stream: DataFrame, store: TableStore) -> StreamingQuery:
-        return loads.load_transactions(stream, store.folder)
-
-    store = _replay(spark, data_dir, "transacciones", folder, start)
-    return spark.read.parquet(f"{store.folder}/{loads.TRANSACTIONS}")
+    store = _replay(spark, data_dir, "transacciones", folder, loads.load_transactions)
+    return loads.stored_transactions(store)
 
 
 def stream_csv_folder(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -114,7 +109,7 @@ def stream_top_categories(
     customers, categories = read_tables(spark, data_dir, "clientes", "categorias_consumo")
     start = partial(reports.track_top_categories, customers=customers, categories=categories, n=n)
     store = _replay(spark, data_dir, "transacciones", folder, start)
-    return in_report_order(store.read(reports.RANKING))
+    return reports.stored_ranking(store)
 
 
 def stream_longest_streak(
@@ -122,7 +117,7 @@ def stream_longest_streak(
 ) -> DataFrame:
     """Stream the balances into stored longest streaks, which late rows may split or join."""
     start = partial(reports.track_longest_streaks, exits=read_table(spark, data_dir, "retiros"))
-    return _replay(spark, data_dir, "rachas", folder, start).read(reports.STREAKS)
+    return reports.stored_streaks(_replay(spark, data_dir, "rachas", folder, start))
 
 
 def stream_transaction_audit(
@@ -134,10 +129,9 @@ def stream_transaction_audit(
 
 
 def _open_store(source: DataFrame, folder: str | None) -> TableStore:
-    """Open a job's store, with no more buckets than the size of its source calls for."""
+    """Open a job's store, with as many buckets as the size of its source calls for."""
     spark = source.sparkSession
-    needed = estimated_bytes(source) // _BYTES_PER_BUCKET + 1
-    buckets = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    buckets = estimated_bytes(source) // _BYTES_PER_BUCKET + 1
     return TableStore(spark, folder or run_folder(spark, "store"), buckets)
 
 

@@ -21,8 +21,10 @@ from tarjetero import folders
 from tarjetero.operators.combine import estimated_bytes
 from tarjetero.session import SHUFFLE_PARTITIONS, small_frame
 
-# So that frequent appends leave few files, this many parts become one while they are this small.
+# So that frequent appends leave few files, this many become one while they are this small.
 _FOLDED_PARTS, _FOLDED_BYTES = 16, 128 * 2**20
+# Deltas are combined with their base once there are this many, and they are as large as it is.
+_DELTAS = 4
 
 
 class TableStore:
@@ -85,23 +87,38 @@ class TableStore:
         """Read a table, or only some of its parts."""
         if table not in self:
             raise LookupError(f"No table {table} has been written to {self.folder}")
-        entry = self._state["tables"][table]
-        schema = StructType.fromJson(entry["schema"])
-        paths = [
-            f"{self.folder}/{table}/{path}"
-            for part, path in entry["parts"].items()
-            if parts is None or part in parts
-        ]
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        paths = self._state["tables"][table]["parts"]
+        wanted = (key for key in paths if parts is None or key.partition("/")[0] in parts)
+        return self._read_paths(table, [paths[key] for key in wanted])
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table as a new part, and return them as stored."""
-        self._fold_small_parts(table, self._parts(table, rows))
-        name = self._write(table, rows)
-        self._parts(table, rows)[name] = name
-        return self.read(table, [name])
+    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
+        """Add rows to a table, and return them as stored.
+
+        With an integer ``part`` they are added to those parts, which can be read on their own.
+        """
+        self._parts(table, rows)
+        newest = self._appends(table)[-_FOLDED_PARTS:]
+        if len(newest) == _FOLDED_PARTS and self._size(table, newest) < _FOLDED_BYTES:
+            self._add(table, self._read_folders(table, newest).hint("rebalance"), part, newest)
+        return self._read_folders(table, [self._add(table, rows, part)])
+
+    def accumulate(
+        self,
+        table: str,
+        delta: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        part: Column | None = None,
+    ) -> DataFrame:
+        """Append a delta to a table whose readers apply ``combine``, and return it as stored.
+
+        The table is compacted only when it has doubled, so over time a delta costs writes in
+        proportion to its own size.
+        """
+        appends = self._appends(table)
+        base, deltas = appends[:1], appends[1:]
+        if len(deltas) >= _DELTAS and self._size(table, deltas) >= self._size(table, base):
+            self._add(table, combine(self.read(table)), part, appends)
+        return self.append(table, delta, part)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace all rows of a table."""
@@ -112,14 +129,11 @@ class TableStore:
         self, table: str, rows: DataFrame, part: Column, parts: Collection[str] | None = None
     ) -> None:
         """Replace the listed parts, or all, with rows that the integer ``part`` assigns to them."""
-        laid_out = rows.withColumn("part", part).hint("rebalance", "part")
-        name = self._write(table, laid_out, "part")
+        _, written = self._write_parts(table, rows, part)
         current = self._parts(table, rows)
         for replaced in list(current if parts is None else parts):
             current.pop(replaced, None)
-        for child in folders.list_names(self.spark, f"{self.folder}/{table}/{name}"):
-            if child.startswith("part="):
-                current[child.removeprefix("part=")] = f"{name}/{child}"
+        current.update(written)
 
     def merge(
         self, table: str, rows: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame]
@@ -141,16 +155,47 @@ class TableStore:
             if name not in needed
         ]
 
-    def _fold_small_parts(self, table: str, parts: dict[str, str]) -> None:
-        newest = list(parts)[-_FOLDED_PARTS:]
-        if len(newest) < _FOLDED_PARTS:
-            return
-        rows = self.read(table, newest)
-        if estimated_bytes(rows) < _FOLDED_BYTES:
-            name = self._write(table, rows.hint("rebalance"))
-            for part in newest:
-                del parts[part]
-            parts[name] = name
+    def _add(
+        self, table: str, rows: DataFrame, part: Column | None, instead_of: Collection[str] = ()
+    ) -> str:
+        """Write rows into a new folder, which takes the place of the listed ones."""
+        if part is None:
+            name = self._write(table, rows)
+            added = {name: name}
+        else:
+            name, paths = self._write_parts(table, rows, part)
+            added = {f"{value}/{name}": path for value, path in paths.items()}
+        entry = self._state["tables"][table]
+        paths = entry["parts"].items()
+        kept = {key: path for key, path in paths if _folder(path) not in instead_of}
+        entry["parts"] = kept | added
+        return name
+
+    def _appends(self, table: str) -> list[str]:
+        """List the folders of a table, oldest first."""
+        paths = self._state["tables"][table]["parts"].values() if table in self else ()
+        return list(dict.fromkeys(map(_folder, paths)))
+
+    def _size(self, table: str, names: Collection[str]) -> int:
+        return estimated_bytes(self._read_folders(table, names))
+
+    def _read_folders(self, table: str, names: Collection[str]) -> DataFrame:
+        paths = self._state["tables"][table]["parts"].values()
+        return self._read_paths(table, [path for path in paths if _folder(path) in names])
+
+    def _read_paths(self, table: str, paths: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        if not paths:
+            return small_frame(self.spark, [], schema)
+        absolute = [f"{self.folder}/{table}/{path}" for path in paths]
+        return self.spark.read.schema(schema).parquet(*absolute)
+
+    def _write_parts(self, table: str, rows: DataFrame, part: Column) -> tuple[str, dict[str, str]]:
+        """Write rows into a new folder, and return its name and the path of each part in it."""
+        name = self._write(table, rows.withColumn("part", part).hint("rebalance", "part"), "part")
+        children = folders.list_names(self.spark, f"{self.folder}/{table}/{name}")
+        parts = (child for child in children if child.startswith("part="))
+        return name, {child.removeprefix("part="): f"{name}/{child}" for child in parts}
 
     def _write(self, table: str, rows: DataFrame, *partition_by: str) -> str:
         folder = folders.new_folder(f"{self.folder}/{table}", "rows")
@@ -171,6 +216,10 @@ def touched_parts(rows: DataFrame, part: Column) -> list[str]:
     return [str(row[0]) for row in rows.select(part).distinct().collect()]
 
 
+def _folder(path: str) -> str:
+    return path.partition("/")[0]
+
+
 def _folders_in(state: dict) -> set[str]:
     tables = state["tables"].values()
-    return {path.partition("/")[0] for table in tables for path in table["parts"].values()}
+    return {_folder(path) for table in tables for path in table["parts"].values()}

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tarjetero import folders
+from tarjetero.operators.combine import estimated_bytes
 from tarjetero.sources.files import from_storage
 
 _POINTER = "_replayed_from"
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def stream_folder(
@@ -33,9 +35,12 @@ def replay_table(
     """Play a stored table as a stream of about ``batches`` batches, to backfill a streaming job.
 
     A table of many files is streamed where it lies. One of too few is first cut into files under
-    the job's ``folder``, its rows unchanged. A restarted job gets those same files again.
+    the job's ``folder``, its rows unchanged. A restarted job gets those same files again. There
+    are more batches where one would otherwise hold over 256 MiB for each core.
     """
     table = spark.read.schema(schema).parquet(path)
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batches = max(batches, ceil(estimated_bytes(table) / batch_bytes))
     if len(table.inputFiles()) < max(batches, 2):
         if _POINTER not in folders.list_names(spark, folder):
             pieces = folders.new_folder(folder, "replay")

@@ -13,15 +13,14 @@ from tarjetero.folders import scratch_folder, stage
 from tarjetero.functions.bands import BALANCE_BANDS, Bands
 from tarjetero.functions.dates import parse_date
 from tarjetero.functions.text import digest
-from tarjetero.operators.combine import splittable_join
+from tarjetero.operators.combine import lookup_join, splittable_join
 from tarjetero.operators.conversion import convert
 from tarjetero.operators.history import dated_balances, highest_balances
-from tarjetero.operators.hot_keys import thin_copies
 from tarjetero.schemas import CUSTOMER_ID
-from tarjetero.sinks.store import TableStore
-from tarjetero.sources.csv_files import csv_records, inspect_csv
+from tarjetero.sinks.store import TableStore, touched_parts
+from tarjetero.sources.csv_files import inspect_csv, inspected_records
 from tarjetero.sources.files import record_columns
-from tarjetero.streaming.runner import start, start_updates, state_on_disk
+from tarjetero.streaming.runner import start_updates
 
 TRANSACTIONS = "transactions"
 RECORDS = "records"
@@ -29,23 +28,38 @@ FILES = "files"
 BALANCES = "balances"
 QUARANTINE = "quarantine"
 
+_DIGEST = "row_digest"
+
 
 def load_transactions(
-    stream: DataFrame, folder: str, *, every: str | None = None
+    stream: DataFrame, store: TableStore, *, every: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct transaction row once to the Parquet table ``<folder>/transactions``.
+    """Append each distinct transaction row once, for ``stored_transactions`` to read.
 
-    Rows are compared as they arrive; afterwards the date is parsed and pipes become spaces. A
-    row may come again at any time, so Spark's state remembers them all. It is spread over the
-    executors' disks, and a batch costs one look-up for each of its own rows.
+    Rows are compared as they arrive; afterwards the date is parsed and pipes become spaces. A row
+    may come again at any time, so each is stored by month with a 128-bit digest of its raw cells.
+    A batch reads only the digests of its own months.
     """
-    rows, _ = convert(
-        thin_copies(stream).dropDuplicates(),
-        {**{f.name: f.dataType for f in stream.schema}, "fecha_transaccion": DateType()},
-    )
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/{TRANSACTIONS}")
-    with state_on_disk(stream.sparkSession):
-        return start(writer, folder, every)
+    cells = [part for name in stream.columns for part in (F.isnull(name), F.col(name))]
+    halves = (F.xxhash64(F.lit(half), *cells).alias(half) for half in ("high", "low"))
+    marked = stream.withColumn(_DIGEST, F.struct(*halves))
+    types = {field.name: field.dataType for field in marked.schema}
+    rows, _ = convert(marked, {**types, "fecha_transaccion": DateType()})
+    month = F.expr("coalesce(year(fecha_transaccion) * 100 + month(fecha_transaccion), 0)")
+
+    def apply(batch: DataFrame) -> None:
+        fresh = batch.distinct()
+        if TRANSACTIONS in store:
+            loaded = store.read(TRANSACTIONS, touched_parts(batch, month))
+            fresh = fresh.join(loaded, _DIGEST, "left_anti").select(batch.columns)
+        store.append(TRANSACTIONS, fresh, month)
+
+    return start_updates(rows, store, apply, every)
+
+
+def stored_transactions(store: TableStore) -> DataFrame:
+    """Read the rows that ``load_transactions`` has stored."""
+    return store.read(TRANSACTIONS).drop(_DIGEST)
 
 
 def load_csv_files(
@@ -59,26 +73,26 @@ def load_csv_files(
     """Append the records of arriving CSV files, as text, to the table ``records``.
 
     The table ``files`` reports each file's status: a reason for rejection, ``resent`` if the same
-    bytes were already loaded, or ``ok``. Files are compared by their digests.
+    bytes were already loaded, or ``ok``. Each file is inspected once. Files are compared by their
+    digests, and a batch reads only the buckets that its own digests fall into.
     """
+    bucket, reported = store.bucket("digest"), ("file_id", "file_name", "status", "digest")
 
     def apply(batch: DataFrame) -> None:
-        arrived = inspect_csv(batch, sep).select(
-            "file_id", "file_name", "status", digest(F.col("content")).alias("digest")
-        )
+        inspected = inspect_csv(batch, sep).withColumn("digest", digest(F.col("content")))
         with scratch_folder(store.spark) as scratch:
-            arrived = stage(arrived, scratch)
+            arrived = stage(inspected.select(*reported, "headers", "text"), scratch)
             sound = arrived.where("status = 'ok'")
             firsts = sound.groupBy("digest").agg(F.expr("min(file_id) AS first_id"))
             if FILES in store:
-                loaded = store.read(FILES).where("status = 'ok'")
+                loaded = store.read(FILES, touched_parts(sound, bucket)).where("status = 'ok'")
                 firsts = firsts.join(loaded, "digest", "left_anti")
             status = F.expr("if(status = 'ok' AND NOT file_id <=> first_id, 'resent', status)")
             marked = splittable_join(arrived, firsts, "digest", "left").withColumn("status", status)
-            report = store.append(FILES, marked.drop("first_id"))
-        fresh = batch.join(report.where("status = 'ok'"), "file_id", "left_semi")
-        rows, _ = convert(record_columns(csv_records(fresh, sep), columns), {})
-        store.append(RECORDS, rows)
+            report = store.append(FILES, marked.select(*reported), bucket)
+            fresh = lookup_join(sound, report.where("status = 'ok'"), "file_id", "left_semi")
+            rows, _ = convert(record_columns(inspected_records(fresh, sep), columns), {})
+            store.append(RECORDS, rows)
 
     return start_updates(files, store, apply, every)
 

@@ -5,19 +5,18 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarjetero.folders import scratch_folder, stage
 from tarjetero.functions.bands import BALANCE_BANDS, Bands
-from tarjetero.functions.dates import parse_date
+from tarjetero.functions.dates import date_literal, parse_date
 from tarjetero.operators import categories as ranking
 from tarjetero.operators.calendar import Calendar
-from tarjetero.operators.combine import splittable_join
 from tarjetero.operators.history import balance_calendar, balance_history, dated_balances
+from tarjetero.operators.incremental import advance_streaks, streak_states
 from tarjetero.operators.ranking import top_n
-from tarjetero.operators.streaks import longest_streaks
 from tarjetero.schemas import CUSTOMER_ID
 from tarjetero.sinks.store import TableStore, touched_parts
 from tarjetero.streaming.runner import start_updates, state_on_disk
@@ -26,8 +25,9 @@ AUDIT = "audit"
 RANKING = "ranking"
 STREAKS = "streaks"
 
-_BALANCES = "balances"
+_TIMELINES = "timelines"
 _CALENDAR = "calendar"
+_RANKS = "ranks"
 
 
 def track_transaction_audit(
@@ -56,48 +56,32 @@ def track_top_categories(
     n: int = 2,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the first ``n`` ranks of ``rank_categories`` in the table ``ranking``.
+    """Keep the first ``n`` ranks of ``rank_categories`` current, for ``stored_ranking`` to read.
 
     Spark's state holds the totals of each id and category and passes on those that a batch
     changed. Counts and dates only ever rise, so a customer's new best rows are among their old
-    best and their changed ones. Neither earlier transactions nor lower ranks are read again.
-    The extra column ``active`` is false for a customer who has no transaction yet.
+    best and their changed ones. A batch therefore only appends the best of its changed rows.
+    Neither earlier transactions nor lower ranks are read again.
     """
-    bucket = store.bucket(CUSTOMER_ID)
 
-    def best(rows: DataFrame) -> DataFrame:
-        return top_n(rows, ranking.CUSTOMER_KEY, ranking.ranking_order(), n)
-
-    def rerank(changed: DataFrame) -> None:
-        if RANKING not in store:
-            everyone = ranking.customer_counts(customers, changed, "left")
-            store.replace_parts(RANKING, best(everyone), bucket)
-            return
-        ids, touched = changed.select(CUSTOMER_ID).distinct(), touched_parts(changed, bucket)
-        buyers = splittable_join(customers, ids, CUSTOMER_ID, "left_semi")
-        marked = ids.withColumn("changed", F.lit(True))
-        latest = (
-            splittable_join(store.read(RANKING, touched), marked, CUSTOMER_ID, "left")
-            .where("active OR changed IS NULL")
-            .drop("changed", "ranking")
-            .unionByName(ranking.customer_counts(buyers, changed, "inner"))
-            .groupBy(*ranking.COUNT_KEY, "active")
-            .agg(
-                F.expr("max(cantidad_compras) AS cantidad_compras"),
-                F.expr("max(maxima_fecha_transaccion) AS maxima_fecha_transaccion"),
-            )
-        )
-        store.replace_parts(RANKING, best(latest), bucket, touched)
-
-    def apply(batch: DataFrame) -> None:
+    def apply(changed: DataFrame) -> None:
+        store.notes[_RANKS] = n
         with scratch_folder(store.spark) as scratch:
-            rerank(stage(batch, scratch))
+            how = "inner" if RANKING in store else "left"
+            rows = ranking.customer_counts(customers, stage(changed, scratch), how)
+            best = top_n(rows, ranking.CUSTOMER_KEY, ranking.ranking_order(), n)
+            store.accumulate(RANKING, best, partial(_best_of_batches, n=n))
 
     totals = ranking.category_counts(stream, categories)
     with state_on_disk(stream.sparkSession):
         return start_updates(totals, store, apply, every, "update")
 
 
+def stored_ranking(store: TableStore) -> DataFrame:
+    """Read the ranking that ``track_top_categories`` keeps."""
+    return ranking.in_report_order(_best_of_batches(store.read(RANKING), store.notes[_RANKS]))
+
+
 def track_longest_streaks(
     stream: DataFrame,
     store: TableStore,
@@ -107,29 +91,70 @@ def track_longest_streaks(
     bands: Bands = BALANCE_BANDS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``longest_streaks`` of the balances so far in the table ``streaks``.
+    """Keep ``longest_streaks`` of the balances so far current, for ``stored_streaks`` to read.
 
-    A late balance can split or join any earlier run, so the dated balances are stored too. A
-    batch recomputes only its own customers from them. The exception is a new cut-off date, which
-    enters everybody's history.
+    A new last cut-off advances each customer's stored state, and reads no earlier balance. A late
+    balance can split or join any earlier run, so each customer's bands are also kept as a compact
+    timeline. Only the customers with late balances are recomputed from those, or everybody if a
+    date turns up in the middle of the calendar.
     """
     spark, bucket = store.spark, store.bucket(CUSTOMER_ID)
 
-    def streaks(balances: DataFrame, calendar: Calendar) -> DataFrame:
+    def recomputed(timelines: DataFrame, calendar: Calendar) -> DataFrame:
+        # The lower edge of a band stands for any balance in it.
+        edge = F.get(F.lit(list(bands.edges)), F.col("level") - 1)
+        balances = _entries(timelines).withColumn("saldo", edge)
         options = {"keep_active": keep_active, "bands": bands, "calendar": calendar}
-        return longest_streaks(balance_history(balances, exits, **options))
+        return streak_states(balance_history(balances, exits, **options))
 
     def apply(batch: DataFrame) -> None:
-        arrived = store.append(_BALANCES, dated_balances(batch))
+        levels = dated_balances(batch).withColumn("level", bands.level("saldo"))
+        arrived = store.accumulate(
+            _TIMELINES, _timelines(levels), lambda rows: _timelines(_entries(rows)), bucket
+        )
         known = [date.fromisoformat(day) for day in store.notes.get(_CALENDAR, [])]
         calendar = Calendar(spark, [*known, *balance_calendar(batch).dates])
-        if STREAKS not in store or len(calendar) > len(known):
-            store.notes[_CALENDAR] = [day.isoformat() for day in calendar.dates]
-            store.replace_parts(STREAKS, streaks(store.read(_BALANCES), calendar), bucket)
+        store.notes[_CALENDAR] = [day.isoformat() for day in calendar.dates]
+        if not known or list(calendar.dates[: len(known)]) != known:
+            store.replace_parts(STREAKS, recomputed(store.read(_TIMELINES), calendar), bucket)
             return
-        ids, touched = arrived.select(CUSTOMER_ID).distinct(), touched_parts(arrived, bucket)
-        theirs = splittable_join(store.read(_BALANCES), ids, CUSTOMER_ID, "left_semi")
-        others = splittable_join(store.read(STREAKS, touched), ids, CUSTOMER_ID, "left_anti")
-        store.replace_parts(STREAKS, others.union(streaks(theirs, calendar)), bucket, touched)
+
+        late = arrived.where(F.expr("array_min(entries).corte_mes") <= date_literal(known[-1]))
+        touched, new_dates = touched_parts(late, bucket), calendar.dates[len(known) :]
+        rewritten = None if new_dates else touched
+        states = store.read(STREAKS, rewritten)
+        if new_dates:
+            due = _entries(arrived)
+            states = advance_streaks(states, due, exits, new_dates, bands, keep_active)
+        if touched:
+            theirs = store.read(_TIMELINES, touched).join(late, CUSTOMER_ID, "left_semi")
+            states = states.join(late, CUSTOMER_ID, "left_anti").union(recomputed(theirs, calendar))
+        store.replace_parts(STREAKS, states, bucket, rewritten)
 
     return start_updates(stream, store, apply, every)
+
+
+def stored_streaks(store: TableStore) -> DataFrame:
+    """Read the streaks that ``track_longest_streaks`` keeps."""
+    return store.read(STREAKS).drop("last_band", "last_length", "last_start")
+
+
+def _best_of_batches(rows: DataFrame, n: int) -> DataFrame:
+    """Rank the rows of all batches. A row that is not ``active`` stands in until there is one."""
+    latest = rows.groupBy(*ranking.COUNT_KEY, "active").agg(
+        F.expr("max(cantidad_compras) AS cantidad_compras"),
+        F.expr("max(maxima_fecha_transaccion) AS maxima_fecha_transaccion"),
+    )
+    best = top_n(latest, ranking.CUSTOMER_KEY, [F.desc("active"), *ranking.ranking_order()], n)
+    has_bought = F.bool_or("active").over(Window.partitionBy(*ranking.CUSTOMER_KEY))
+    return best.withColumn("bought", has_bought).where("active = bought").select(rows.columns)
+
+
+def _timelines(levels: DataFrame) -> DataFrame:
+    """Gather each customer's cut-offs and bands, of which there are at most their product."""
+    entries = F.expr("sort_array(collect_set(struct(corte_mes, level))) AS entries")
+    return levels.groupBy(CUSTOMER_ID).agg(entries)
+
+
+def _entries(timelines: DataFrame) -> DataFrame:
+    return timelines.select(CUSTOMER_ID, F.inline("entries"))

@@ -76,11 +76,11 @@ def test_a_delivery_counts_once_however_often_it_is_tried(spark, tmp_path, commi
         incremental.merge_delivery(TableStore(spark, str(tmp_path)), "late", late)
 
     store = TableStore(spark, str(tmp_path))
-    assert store.read(incremental.CODE_COUNTS).count() == (3 if committed else 2)
+    assert incremental.code_counts(store).count() == (3 if committed else 2)
     incremental.merge_delivery(store, "late", late)
     incremental.merge_delivery(store, "first", first)
     expected = [(1, 10, 2, date(2023, 3, 1)), (2, None, 1, None), (3, 10, 1, date(2023, 1, 2))]
-    assert_rows(store.read(incremental.CODE_COUNTS), expected)
+    assert_rows(incremental.code_counts(store), expected)
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
@@ -109,6 +109,33 @@ def test_a_close_adds_advances_and_keeps_customers_once(spark, tmp_path, committ
     )
 
 
+def test_small_deliveries_write_little_and_are_compacted_in_the_end(spark, tmp_path):
+    def deliver(number, customers):
+        rows = [(key, 1, "2023-01-01", 10) for key in range(customers)]
+        incremental.merge_delivery(store, str(number), table_of(spark, "transacciones", rows))
+        return set(store.read(incremental.CODE_COUNTS).inputFiles())
+
+    store = TableStore(spark, str(tmp_path))
+    base = deliver(0, 300)
+    files = deliver(1, 2)
+    assert base < files and spark.read.parquet(*files - base).count() == 2
+    for number in range(2, 6):
+        files = deliver(number, 2)
+    assert len(files) == 2 and not base & files
+    counts = incremental.code_counts(store).groupBy("cantidad_compras").count()
+    assert_rows(counts, [(1, 298), (6, 2)])
+
+
+def test_a_cutoff_that_was_passed_over_is_refused(spark, tmp_path):
+    balances = table_of(spark, "rachas", [(1, f"2023-0{month}-28", 400_000) for month in (1, 2, 3)])
+    store, exits = TableStore(spark, str(tmp_path)), table_of(spark, "retiros", [])
+    january = balance_history(balances, exits, keep_active=True, as_of="2023-01-31")
+    incremental.start_streaks(store, january)
+    incremental.close_month(store, "2023-03-28", balances, exits)
+    with pytest.raises(ValueError, match="2023-02-28 was never closed"):
+        incremental.close_month(store, "2023-02-28", balances, exits)
+
+
 def test_closing_every_month_from_nothing_equals_the_full_computation(spark, awkward):
     closed = backfills.monthly_close_streaks(spark, awkward, closes=100)
     assert_matches_sql(closed, backfills_sql.LONGEST_AND_LAST_STREAKS, awkward)
