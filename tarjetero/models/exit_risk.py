@@ -41,6 +41,9 @@ def score_exit_risk(
     """Give the ``risk`` of leaving within the horizon to each customer present at ``cutoff``.
 
     ``exited`` says whether they in fact did, so that a past cut-off can be used as a back-test.
+
+    ``training_snapshots`` bounds the labelled rows. The model learns from the customers present on
+    that many earlier dates, one horizon apart, and so from at most that many rows of each.
     """
     snapshots = [
         _add_months(as_date(cutoff), -back * horizon_months)

@@ -6,6 +6,7 @@ This module travels with the tasks, so it imports nothing from the package.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,33 +15,66 @@ import pyarrow.compute as pc
 _MATRIX_CELLS = 2**21
 
 
+@dataclass(frozen=True)
+class Counts:
+    """A sparse matrix of purchase counts, with an entry for each customer and category bought.
+
+    A customer's entries start at their place in ``first``, the most bought category leading.
+    """
+
+    first: np.ndarray
+    customer: np.ndarray
+    category: np.ndarray
+    count: np.ndarray
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Add up a value, or a row of values, over each customer's entries."""
+        return np.add.reduceat(values, self.first)
+
+    @property
+    def shares(self) -> np.ndarray:
+        """Each entry's share of its customer's purchases."""
+        return self.count / self.totals(self.count)[self.customer]
+
+
 def count_matrices(
-    batches: Iterator[pa.RecordBatch], categories: list[str]
-) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Turn batches of id, names and counts into ids and dense matrices of bounded size."""
-    known = pa.array(categories, pa.string())
-    step = _MATRIX_CELLS // max(len(categories), 1)
-    for batch in batches:
-        for offset in range(0, batch.num_rows, step):
-            ids, names, counts = batch.slice(offset, step).columns
-            matrix = np.zeros((len(ids), len(categories)))
-            owners = np.repeat(np.arange(len(ids)), names.value_lengths().to_numpy())
-            places = pc.index_in(names.flatten(), known).to_numpy()
-            matrix[owners, places] = counts.flatten().to_numpy()
-            yield ids, matrix
-
-
-def shares(counts: np.ndarray) -> np.ndarray:
-    """Scale each row to sum to 1."""
-    return counts / counts.sum(axis=1, keepdims=True)
-
-
-def nearest(counts: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    batches: Iterator[pa.RecordBatch], categories: pa.Array
+) -> Iterator[tuple[pa.Array, Counts]]:
+    """Turn batches of id, names and counts into ids and sparse matrices."""
+    for ids, names, counts in (batch.columns for batch in batches):
+        lengths = names.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(ids)), lengths)
+        places = pc.index_in(names.flatten(), categories).to_numpy()
+        yield ids, Counts(lengths.cumsum() - lengths, owners, places, counts.flatten().to_numpy())
+
+
+def distances(counts: Counts, centers: np.ndarray) -> np.ndarray:
+    """Return the squared distance from each customer's profile to each centre."""
+    shares = counts.shares[:, None]
+    overlap = counts.totals(shares * (shares - 2 * centers.T[counts.category]))
+    return np.maximum((centers**2).sum(axis=1) + overlap, 0)
+
+
+def nearest(counts: Counts, centers: np.ndarray) -> np.ndarray:
     """Return the number of the centre that is closest to each customer's profile."""
-    return ((centers**2).sum(axis=1) - 2 * shares(counts) @ centers.T).argmin(axis=1)
+    return distances(counts, centers).round(12).argmin(axis=1)
 
 
-def taste_weights(counts: np.ndarray, tastes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def taste_weights(counts: Counts, tastes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Return how likely each taste is to have produced each customer's purchases."""
-    evidence = counts @ np.log(tastes).T + np.log(sizes)
-    return shares(np.exp(evidence - evidence.max(axis=1, keepdims=True)))
+    evidence = counts.totals(counts.count[:, None] * np.log(tastes.T[counts.category]))
+    evidence += np.log(sizes)
+    odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def best_untried(counts: Counts, weights: np.ndarray, tastes: np.ndarray, n: int) -> np.ndarray:
+    """Return each customer's ``n`` most appealing categories not bought, -1 where too few are."""
+    step, best = max(1, _MATRIX_CELLS // tastes.shape[1]), []
+    for start in range(0, len(weights), step):
+        appeal = (weights[start : start + step] @ tastes).round(12)
+        bought = slice(*np.searchsorted(counts.customer, [start, start + step]))
+        appeal[counts.customer[bought] - start, counts.category[bought]] = -1
+        order = np.argsort(-appeal, axis=1, kind="stable")[:, :n]
+        best.append(np.where(np.take_along_axis(appeal, order, axis=1) < 0, -1, order))
+    return np.vstack(best)

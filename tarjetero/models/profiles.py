@@ -24,10 +24,7 @@ from tarjetero.schemas import CUSTOMER_ID
 
 cloudpickle.register_pickle_by_value(kernels)
 
-# A model has a number for each group and category, and is sent along with every task.
-MAX_CATEGORIES = 100_000
-
-Membership = Callable[[np.ndarray], np.ndarray]
+Membership = Callable[[kernels.Counts], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -39,7 +36,7 @@ class Profiles:
     """
 
     rows: DataFrame
-    categories: list[str]
+    categories: pa.Array
     favored: np.ndarray
 
     @classmethod
@@ -57,19 +54,17 @@ class Profiles:
             rows.selectExpr("posexplode(names) AS (place, name)")
             .groupBy("name")
             .agg(F.expr("count_if(place = 0) AS favored"))
-            .take(MAX_CATEGORIES + 1)
+            .toArrow()
+            .sort_by("name")
         )
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"There are more than {MAX_CATEGORIES} categories")
-        found.sort()
-        return cls(rows, [row.name for row in found], np.array([row.favored for row in found]))
+        return cls(rows, found["name"].combine_chunks(), found["favored"].to_numpy())
 
     def by_favorite(self, groups: int) -> Membership:
         """Group customers by most bought category: the largest such groups, and all the rest."""
         largest = np.argsort(-self.favored, kind="stable")[: groups - 1]
         group_of = np.full(len(self.categories), groups - 1)
         group_of[largest] = np.arange(len(largest))
-        return lambda counts: np.eye(groups)[group_of[counts.argmax(axis=1)]]
+        return lambda counts: np.eye(groups)[group_of[counts.category[counts.first]]]
 
     def sum_groups(self, membership: Membership, groups: int) -> tuple[np.ndarray, np.ndarray]:
         """Make one pass, and return each group's number of customers and sum of profiles.
@@ -81,7 +76,8 @@ class Profiles:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((groups, len(categories)))
             for _, counts in kernels.count_matrices(batches, categories):
-                sums += membership(counts).T @ kernels.shares(counts)
+                weighed = membership(counts)[counts.customer] * counts.shares[:, None]
+                np.add.at(sums.T, counts.category, weighed)
             cells = np.flatnonzero(sums)
             yield pa.record_batch({"cell": cells, "total": sums.flat[cells]})
 
@@ -92,7 +88,7 @@ class Profiles:
         return sums.sum(axis=1), sums
 
     def score(
-        self, scorer: Callable[[np.ndarray], dict[str, np.ndarray | pa.Array]], schema: str
+        self, scorer: Callable[[kernels.Counts], dict[str, np.ndarray | pa.Array]], schema: str
     ) -> DataFrame:
         """Give each customer the columns that ``scorer`` makes from a matrix of counts."""
         categories = self.categories

@@ -17,7 +17,7 @@ from tarjetero.schemas import CUSTOMER_ID
 
 
 def segment_customers(
-    bought: DataFrame, segments: int = 6, *, tolerance: float = 0.02, max_passes: int = 50
+    bought: DataFrame, segments: int = 6, *, tolerance: float = 0.02
 ) -> DataFrame:
     """Give each buyer their ``purchases``, ``segment`` and squared ``distance`` to its mean.
 
@@ -26,7 +26,7 @@ def segment_customers(
     profiles = Profiles.of(bought)
     membership = profiles.by_favorite(segments)
     sizes, means = _group_means(profiles, membership, segments)
-    for _ in range(max_passes if sizes.any() else 0):
+    while sizes.any():
         nearest = _closest_to(_restart_empty(profiles, sizes, means))
         with_movers = _with_movers(nearest, membership)
         new_sizes, new_means = _group_means(profiles, with_movers, segments + 1)
@@ -44,7 +44,7 @@ def _closest_to(centers: np.ndarray) -> Membership:
 def _with_movers(new: Membership, old: Membership) -> Membership:
     """Add a last group of the customers who change segment, so the same pass counts them."""
 
-    def weights(counts: np.ndarray) -> np.ndarray:
+    def weights(counts: kernels.Counts) -> np.ndarray:
         groups = new(counts)
         return np.column_stack([groups, (groups != old(counts)).any(axis=1)])
 
@@ -69,17 +69,17 @@ def _restart_empty(profiles: Profiles, sizes: np.ndarray, means: np.ndarray) ->
             break
         row = profiles.rows.where(F.col(CUSTOMER_ID) == farthest[CUSTOMER_ID]).first()
         shares = {name: count / farthest.purchases for name, count in zip(row.names, row.counts)}
-        centers[segment] = [shares.get(name, 0) for name in profiles.categories]
+        centers[segment] = [shares.get(name, 0) for name in profiles.categories.to_pylist()]
     return centers
 
 
 def _assign(profiles: Profiles, membership: Membership, means: np.ndarray) -> DataFrame:
-    def place(counts: np.ndarray) -> dict[str, np.ndarray]:
+    def place(counts: kernels.Counts) -> dict[str, np.ndarray]:
         segment = membership(counts).argmax(axis=1)
         return {
-            "purchases": counts.sum(axis=1).astype(np.int64),
+            "purchases": counts.totals(counts.count),
             "segment": segment,
-            "distance": ((kernels.shares(counts) - means[segment]) ** 2).sum(axis=1),
+            "distance": kernels.distances(counts, means)[np.arange(len(segment)), segment],
         }
 
     return profiles.score(place, "purchases BIGINT, segment BIGINT, distance DOUBLE")

@@ -1,6 +1,6 @@
 """Categories to suggest to each customer, learned from what similar customers buy.
 
-The model is a mixture of *tastes*, each a distribution over the categories, fitted by a few
+The model is a mixture of *tastes*, each a distribution over the categories, fitted by
 passes of expectation maximisation. A customer's purchases tell how likely each taste is theirs,
 and the blend of those tastes ranks what they have not tried. Customers are never compared with
 each other, so the work grows in step with their number.
@@ -21,23 +21,26 @@ from tarjetero.schemas import CUSTOMER_ID
 
 
 def suggest_categories(
-    bought: DataFrame, n: int = 3, *, tastes: int = 12, passes: int = 3
+    bought: DataFrame, n: int = 3, *, tastes: int = 12, tolerance: float = 0.02
 ) -> DataFrame:
-    """Rank, for each buyer, the ``n`` most promising categories that only others have bought."""
+    """Rank, for each buyer, the ``n`` most promising categories that only others have bought.
+
+    The passes end when one moves at most the share ``tolerance`` of all purchases between tastes.
+    """
     profiles = Profiles.of(bought)
-    membership = profiles.by_favorite(tastes)
-    for _ in range(max(passes, 1)):
+    membership, before, settled = profiles.by_favorite(tastes), np.inf, False
+    while not settled:
         sizes, sums = profiles.sum_groups(membership, tastes)
+        before, settled = sums, np.abs(sums - before).sum() <= 2 * tolerance * sizes.sum()
         # Every taste also counts one average customer, so that none rules a category out.
         average = sums.sum(axis=0) / max(sizes.sum(), 1)
         preferences = (sums + average) / (sizes + 1)[:, None]
         membership = partial(kernels.taste_weights, tastes=preferences, sizes=sizes + 1)
-    names = pa.array(profiles.categories, pa.string())
+    names = profiles.categories
 
-    def choose(counts: np.ndarray) -> dict[str, pa.Array]:
-        appeal = np.where(counts > 0, -1, membership(counts) @ preferences)
-        best = np.argsort(-appeal.round(12), axis=1, kind="stable")[:, :n]
-        untried = np.take_along_axis(counts, best, axis=1) == 0
+    def choose(counts: kernels.Counts) -> dict[str, pa.Array]:
+        best = kernels.best_untried(counts, membership(counts), preferences, n)
+        untried = best >= 0
         offsets = np.concatenate([[0], untried.sum(axis=1).cumsum()])
         return {"names": pa.ListArray.from_arrays(offsets, names.take(best[untried]))}
 
