@@ -40,18 +40,17 @@ class Calendar:
     def locate(self, frame: DataFrame, day: str, name: str) -> DataFrame:
         """Add the number of the latest cut-off on or before each row's date, 0 if there is none.
 
-        Rows without a date get null.
+        Rows without a date get null. Each row is a binary search in the cut-offs, so the days
+        between them cost nothing.
         """
-        following = self.date_at(F.expr(f"least(position + 1, {len(self)})"))
-        covered = F.sequence("_day", F.greatest("_day", F.date_sub(following, 1)))
-        days = self._positions().select(F.explode(covered).alias("_day"), F.expr("position AS _at"))
-        last_day = self.dates[-1] if self.dates else date.min
-        position = F.expr(
-            f"CASE WHEN {day} > DATE '{last_day}' THEN {len(self)} "
-            f"WHEN {day} IS NOT NULL THEN coalesce(_at, 0) END"
-        )
-        located = frame.join(F.broadcast(days), F.expr(f"{day} = _day"), "left")
-        return located.withColumn(name, position).drop("_day", "_at")
+
+        def leap(found: Column, step: Column) -> Column:
+            passed = F.get(self._array, found + step - 1) <= column(day)
+            return F.when(passed, found + step).otherwise(found)
+
+        steps = [2**power for power in reversed(range(max(len(self), 1).bit_length()))]
+        position = F.aggregate(F.lit(steps), F.lit(0), leap)
+        return frame.withColumn(name, F.when(column(day).isNotNull(), position))
 
     def _positions(self) -> DataFrame:
         numbers = self._spark.range(1, len(self) + 1, numPartitions=1)

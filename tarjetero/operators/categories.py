@@ -120,17 +120,21 @@ def in_report_order(ranked: DataFrame) -> DataFrame:
 def ties_at_rank(
     customers: DataFrame, transactions: DataFrame, categories: DataFrame, n: int = 2
 ) -> DataFrame:
-    """List the customers whose rank ``n`` beats the next only by name, with both categories."""
+    """List the customers whose rank ``n`` beats another category only by name, with both.
+
+    A customer with several names has a row for each, so the best dropped row of another category
+    need not be the next one.
+    """
     rows = customer_counts(customers, category_counts(transactions, categories), "inner")
+    score = F.struct(*CUSTOMER_KEY, "cantidad_compras", "maxima_fecha_transaccion").alias("score")
+    last = top_n(rows, CUSTOMER_KEY, ranking_order(), n).where(f"ranking = {n}")
+    kept = last.select(score, F.expr("nombre_categoria AS kept_category"))
     return (
-        top_n(rows, CUSTOMER_KEY, ranking_order(), n + 1)
-        .where(f"ranking >= {n}")
-        .groupBy(*CUSTOMER_KEY, "cantidad_compras", "maxima_fecha_transaccion")
-        .agg(
-            F.expr("min_by(nombre_categoria, ranking) AS kept_category"),
-            F.expr("max_by(nombre_categoria, ranking) AS dropped_category"),
-        )
-        .where("NOT kept_category <=> dropped_category")
+        splittable_join(rows.select(score, "nombre_categoria").distinct(), kept, "score")
+        .where("coalesce(nombre_categoria > kept_category, kept_category IS NOT NULL)")
+        .groupBy("score", "kept_category")
+        .agg(F.expr("min(nombre_categoria) AS dropped_category"))
+        .select("score.*", "kept_category", "dropped_category")
     )
 
 

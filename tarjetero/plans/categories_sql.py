@@ -64,12 +64,13 @@ WHERE counted > purchases
 RANKING_TIES = f"""
 WITH ranked AS (
     SELECT *, (identificacion, tipo_documento, cantidad_compras, maxima_fecha_transaccion) AS score
-    FROM ({_ranks("ranking <= 3")})
+    FROM ({_ranks("true")})
 )
 SELECT a.identificacion, a.tipo_documento, a.cantidad_compras, a.maxima_fecha_transaccion,
        a.nombre_categoria AS kept_category, b.nombre_categoria AS dropped_category
 FROM ranked a JOIN ranked b ON a.score IS NOT DISTINCT FROM b.score
-WHERE a.ranking = 2 AND b.ranking = 3 AND kept_category IS DISTINCT FROM dropped_category
+WHERE a.ranking = 2 AND b.ranking > 2 AND kept_category IS DISTINCT FROM dropped_category
+QUALIFY row_number() OVER (PARTITION BY a.score ORDER BY b.ranking) = 1
 """
 
 TOP_CATEGORIES_COUNTED_ONCE = f"""

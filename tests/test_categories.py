@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tarjetero import category_report
-from tarjetero.operators.categories import join_inflation, rank_categories
+from tarjetero.operators.categories import join_inflation, rank_categories, ties_at_rank
 from tarjetero.plans import categories, categories_sql
 from tarjetero.session import settings
 from tarjetero.sources.tables import read_tables
@@ -117,3 +117,11 @@ def test_a_crowded_customer_key_gets_the_same_ranks_from_many_tasks(spark, awkwa
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = rank_categories(*stored, comparison=">=", names_per_task=1)
     assert_matches_sql(ranked, categories_sql.CATEGORIES_FROM_RANK, awkward)
+
+
+def test_a_tie_is_seen_behind_further_spellings_of_the_kept_category(spark):
+    customers = table_of(spark, "clientes", [(name, 1, "CC") for name in ("Ana", "ANA", "Anna")])
+    bought = table_of(spark, "transacciones", [(1, 1, "2023-01-05", 10), (1, 2, "2023-01-05", 20)])
+    codes = table_of(spark, "categorias_consumo", [(10, "Cine"), (20, "Ropa")])
+    tie = (1, "cc", 1, date(2023, 1, 5), "Cine", "Ropa")
+    assert_rows(ties_at_rank(customers, bought, codes), [tie])

@@ -1,12 +1,14 @@
 """The properties of the physical plans that let the jobs scale."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarjetero.cli import ready_made_jobs
-from tarjetero.operators import combine, hot_keys, ranking
+from tarjetero.operators import cleaning, combine, hot_keys, ranking
+from tarjetero.operators.calendar import Calendar
 from tarjetero.plans import (
     balances,
     categories,
@@ -126,11 +128,23 @@ def test_salting_changes_no_result(spark, folder, job, statement):
         assert_matches_sql(job(spark, folder), statement, folder)
 
 
-def test_copies_of_one_row_are_thinned_before_any_shuffle(hot):
-    rows = hot.selectExpr("key", "string(NULL) AS missing")
-    thinned = hot_keys.thin_copies(rows)
-    assert thinned.where("key = 0").count() <= 20
-    assert_rows(thinned.distinct(), rows.distinct())
+def test_a_hot_transaction_id_is_screened_by_many_tasks_without_adaptive_execution(spark, hot):
+    rows = hot.selectExpr(
+        "key AS id_transaccion", "id AS identificacion", "'2023-01-01' AS fecha_transaccion"
+    )
+    with settings(spark, {**SMALL_PARTITIONS, "spark.sql.adaptive.enabled": "false"}):
+        screened = cleaning.screen_transactions(rows)
+        assert largest_task_share(screened) < 0.12
+    assert_rows(screened.groupBy("outcome").count(), [("clean", 80_000), ("conflict", 40_000)])
+
+
+def test_a_far_cutoff_is_located_without_listing_the_days_before_it(spark, plan):
+    calendar = Calendar(spark, [date(2023, 1, 31), date(2023, 2, 28), date.max])
+    texts = spark.sql("VALUES '2023-01-30', '2023-01-31', '9000-01-01', NULL")
+    days = texts.selectExpr("date(col1) AS day")
+    located = calendar.locate(days, "day", "position").select("position")
+    assert not re.search("Join|Generate", plan(located, "extended"))
+    assert_rows(located, [(0,), (1,), (2,), (None,)])
 
 
 def test_a_huge_group_is_ranked_by_many_tasks(spark, hot):
