@@ -144,9 +144,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 20 or more words that occurs earlier, and digest the words left."""
     kept = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), min_words=20)
     words = F.trim(F.regexp_replace("kept_text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return kept.select(
-        "doc_id", "n_words", "n_removed", _digest(words).alias("kept_sha256"), "removed_spans"
-    )
+    return kept.select("doc_id", "n_words", "n_removed", _digest(words).alias("kept_sha256"))
 
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,4 +102,4 @@ def test_empty_tables_and_clashing_columns(spark):
 def test_the_job_matches_brute_force(spark, corpus):
     expected = list(brute_force([row[:2] for row in stored_rows(corpus, "documents")]))
     assert any(removed for _, _, removed, _ in expected)
-    assert_rows(plans.substring_dedup(spark, corpus).drop("removed_spans"), expected)
+    assert_rows(plans.substring_dedup(spark, corpus), expected)
