@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 Abuse is a few words of a text, and a cosine over all words would find texts on the same topic. So
-the vocabulary is learned from the labels: the words and word stems that mark toxic examples. The
-nearest examples in that space vote, the nearer the more, and a logistic curve that is fitted to
+the vocabulary is learned from the labels: the words and word stems that mark toxic examples. One
+more term, the empty stem, counts every word, so that a vector also shows how dense the others are.
+The nearest examples in that space vote by inverse distance, and a logistic curve that is fitted to
 leave-one-out votes turns the vote into a probability.
 """
 
@@ -32,20 +33,26 @@ from tarjetero.llm.block_max import BlockMaxIndex, Sparse
 from tarjetero.llm.frames import bounded_sample, per_text, with_fields
 from tarjetero.operators.combine import lookup_join, splittable_join, union_all
 
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = (0, 4, 5)
+_ANY_WORD, _ANY_WORD_IDF = "*", 0.5
 # Standard errors by which a term's share of toxic examples is discounted.
 _CAUTION = 4.0
-# More than this share of the examples with a term must be toxic.
-_PURITY = 0.7
-# The vocabulary reaches down to the strongest term of this share of the toxic examples.
-_EXPLAINED = 0.9
+# A term must be so many times as common in toxic examples as in clean ones.
+_LIFT = 4
+# A term's odds may be so many times weaker than those that mark this share of the toxic examples.
+_WEAKER, _EXPLAINED = 8, 0.9
+# Added to each distance, so that an equal example does not vote alone.
+_SOFTENING = 0.02
 # The weight of an imagined clean neighbour, so that only distant examples make a weak vote.
 _PRIOR_WEIGHT = 0.5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples and the calibration. ``fit_toxicity`` bounds its size."""
+    """The indexed examples and the calibration. ``fit_toxicity`` bounds its size.
+
+    The vocabulary starts with the empty stem.
+    """
 
     vocabulary: pa.Array
     idf: np.ndarray
@@ -58,19 +65,20 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> pa.StructArray:
         """Score texts, with the evidence for each score."""
         vectors = tf_idf(count_terms(texts, self.vocabulary)[0], self.idf)
-        nearest = self.index.nearest(vectors, self.neighbors)
+        telling = vectors.take(vectors.column > 0)
+        nearest = self.index.nearest(_rows_of(vectors, telling.row), self.neighbors)
         score = _logistic(_votes(nearest, self.example_labels, len(texts)), self.curve)
         evidence = struct_array(
             doc_id=self.example_ids.take(nearest.column),
             toxic=self.example_labels[nearest.column],
             cosine=nearest.value,
         )
-        terms = self.vocabulary.take(vectors.column)
+        terms = self.vocabulary.take(telling.column)
         return struct_array(
             score=score,
             predicted=(score >= 0.5).astype(np.int32),
             evidence=list_array(np.bincount(nearest.row, minlength=len(texts)), evidence),
-            terms=list_array(np.bincount(vectors.row, minlength=len(texts)), terms),
+            terms=list_array(np.bincount(telling.row, minlength=len(texts)), terms),
         )
 
 
@@ -112,18 +120,22 @@ def fit_toxicity(
         examples = sample.select("id", "toxic").toArrow().sort_by("id")
         ids, toxic = examples["id"].to_numpy(), examples["toxic"].to_numpy()
         counts = stage(_term_rows(sample), scratch)
-        terms = _telling_terms(counts, toxic.mean() if len(toxic) else 0.0, max_terms, scratch)
+        terms = _telling_terms(counts, int(toxic.sum()) / max(len(toxic), 1), max_terms, scratch)
         held = lookup_join(counts, terms, "term").select("id", "term", "count").toArrow()
 
-    vocabulary = pc.unique(held["term"]).sort()
+    vocabulary = pc.unique(pa.chunked_array([[_ANY_WORD], *held["term"].chunks])).sort()
     held = held.sort_by([("id", "ascending"), ("term", "ascending")])
     example = np.searchsorted(ids, held["id"].to_numpy())
     term = pc.index_in(held["term"], vocabulary).to_numpy()
     idf = 1 + np.log((1 + len(ids)) / (1 + np.bincount(term, minlength=len(vocabulary))))
+    idf[0] = _ANY_WORD_IDF
     vectors = tf_idf(Sparse(example, term, held["count"].to_numpy()), idf)
-    index = BlockMaxIndex(vectors, len(vocabulary))
+    # Examples with nothing but the empty stem are all one vector, and ties go to the first.
+    telling = example[term > 0]
+    plain = np.setdiff1d(example, telling)[:neighbors]
+    index = BlockMaxIndex(_rows_of(vectors, np.append(telling, plain)), len(vocabulary))
 
-    found = index.nearest(vectors, neighbors + 1)
+    found = index.nearest(_rows_of(vectors, telling), neighbors + 1)
     votes = _votes(found.take(found.row != found.column).best(neighbors), toxic, len(ids))
     curve = _calibrate(votes, toxic, np.array([totals[0], totals[1]]))
     return ToxicityModel(vocabulary, idf, index, pa.array(ids), toxic, neighbors, curve)
@@ -136,8 +148,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     first on ties) and the text's ``terms`` in the vocabulary. All replace columns of those names.
 
     Each row is scored on its whole text alone, so repeated rows stay and an empty table gives an
-    empty one. A null or empty text, like any without a known term, has no evidence and gets the
-    score of the examples that have none.
+    empty one. A null or empty text, like any without a telling term, has no evidence and gets the
+    calibrated score of all the examples that have none.
     """
     fields = (
         "score DOUBLE, predicted INT, "
@@ -159,8 +171,9 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Sp
     letters = pc.utf8_length(whole).to_numpy()
     terms, sources = [whole.filter(letters > 0)], [source[letters > 0]]
     for width in _STEM_LETTERS:
-        terms.append(pc.utf8_replace_slice(whole.filter(letters >= width), width, 2**31, "*"))
-        sources.append(source[letters >= width])
+        long_enough = letters >= max(width, 1)
+        terms.append(pc.utf8_replace_slice(whole.filter(long_enough), width, 2**31, "*"))
+        sources.append(source[long_enough])
     terms, source = pa.concat_arrays(terms), np.concatenate(sources)
 
     vocabulary = pc.unique(terms) if vocabulary is None else vocabulary
@@ -174,12 +187,16 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Sp
 
 
 def tf_idf(counts: Sparse, idf: np.ndarray) -> Sparse:
-    """Weigh counts as ``(1 + ln count) * idf`` and scale each row to length 1."""
-    weights = (1 + np.log(counts.value)) * idf[counts.column]
+    """Weigh counts as ``sqrt(count) * idf`` and scale each row to length 1."""
+    weights = np.sqrt(counts.value) * idf[counts.column]
     lengths = np.sqrt(np.bincount(counts.row, weights**2))
     return Sparse(counts.row, counts.column, weights / lengths[counts.row])
 
 
+def _rows_of(matrix: Sparse, rows: np.ndarray) -> Sparse:
+    return matrix.take(np.isin(matrix.row, rows))
+
+
 def _distinct_examples(labelled: DataFrame) -> DataFrame:
     """Leave one example for each id and each text, so that copies do not pass for evidence."""
     by_id = labelled.dropna().groupBy("id", "toxic").agg(F.expr("max(text) AS text"))
@@ -202,37 +219,30 @@ def _term_rows(examples: DataFrame) -> DataFrame:
 def _telling_terms(counts: DataFrame, base_rate: float, max_terms: int, scratch: str) -> DataFrame:
     """Choose the vocabulary.
 
-    A term's strength is the Wilson lower bound of the toxic share of its examples. The strongest
-    term of each toxic example is taken, and so are all terms that are as strong as most of those.
-    Words that only happen to stand in many near copies of a toxic text are neither.
+    A term's strength is the Wilson lower bound of the toxic share of its examples, and must exceed
+    the base rate. Where most toxic examples have very strong terms, far weaker ones are left out.
+    Those tend to be words that only happen to stand in many near copies of a toxic text.
     """
     z, toxic, seen = _CAUTION, F.sum("toxic"), F.count("*")
     margin = z * F.sqrt(toxic * (seen - toxic) / seen + z**2 / 4)
+    strength = (toxic + z**2 / 2 - margin) / (seen + z**2)
+    is_lifted = toxic * (1 - base_rate) > (seen - toxic) * _LIFT * base_rate
     strengths = (
         counts.groupBy("term")
-        .agg(((toxic + z**2 / 2 - margin) / (seen + z**2)).alias("strength"), F.avg("toxic"))
-        .toDF("term", "strength", "purity")
-        .where((F.col("strength") > float(base_rate)) & (F.col("purity") > _PURITY))
-    )
-    strengths = stage(strengths.orderBy(F.desc("strength"), "term").limit(max_terms), scratch)
-    strongest = (
-        counts.where("toxic = 1")
-        .join(F.broadcast(strengths), "term")
-        .groupBy("id")
-        .agg(F.max(F.struct("strength", "term")).alias("best"))
-        .select("best.*")
-        .toArrow()
+        .agg(strength.alias("strength"), (is_lifted & (strength > base_rate)).alias("tells"))
+        .where(F.col("tells") & (F.col("term") != _ANY_WORD))
     )
-    if not len(strongest):
-        return strengths
-    enough = float(np.quantile(strongest["strength"].to_numpy(), 1 - _EXPLAINED, method="lower"))
-    is_strongest = F.col("term").isin(pc.unique(strongest["term"]).to_pylist())
-    return strengths.where(is_strongest | (F.col("strength") >= enough))
+    strengths = stage(strengths.orderBy(F.desc("strength"), "term").limit(max_terms - 1), scratch)
+    marks = counts.where("toxic = 1").join(F.broadcast(strengths), "term")
+    strongest = marks.groupBy("id").agg(F.max("strength").alias("strength"))
+    usual = strongest.agg(F.percentile("strength", 1 - _EXPLAINED)).first()[0] or 0
+    kept = strengths.where(F.col("strength") >= usual / (usual + _WEAKER * (1 - usual)))
+    return kept.select("term").union(counts.sparkSession.range(1).select(F.lit(_ANY_WORD)))
 
 
 def _votes(nearest: Sparse, labels: np.ndarray, texts: int) -> np.ndarray:
-    """Return the toxic share of each text's neighbours, which weigh ``(1 - distance) ** 2``."""
-    weights = nearest.value**2
+    """Return the toxic share of each text's neighbours, weighed by cosine over distance."""
+    weights = nearest.value / (1 - nearest.value + _SOFTENING)
     toxic = np.bincount(nearest.row, weights * labels[nearest.column], texts)
     return toxic / (np.bincount(nearest.row, weights, texts) + _PRIOR_WEIGHT)
 
