@@ -20,6 +20,14 @@ def column(value: Column | str) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def spare_name(frame: DataFrame, name: str) -> str:
+    """Return a name like ``name`` that none of a frame's columns has."""
+    taken = {used.lower() for used in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def plainly_named(table: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """Rename a table's columns so that SQL text can name them, and map old names to new."""
     names = {name: f"column_{place}" for place, name in enumerate(table.columns)}

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarjetero.functions.columns import spare_name
+
 # How much stored data counts as little for one task to hold.
 SMALL_BYTES = 16 * 2**20
 
@@ -37,9 +39,7 @@ def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inn
     """
     if how in ("inner", "left_semi"):
         rows = rows.where(f"{key} IS NOT NULL")
-    twin, taken = "_key", {name.lower() for name in rows.columns}
-    while twin in taken:
-        twin += "_"
+    twin = spare_name(rows, "_key")
     other = other.withColumnRenamed(key, twin).where(f"{twin} IS NOT NULL")
     same_key = F.expr(f"greatest({key}, {key}) = greatest({twin}, {twin})")
     return rows.join(other, same_key, how).drop(twin)
@@ -58,10 +58,14 @@ def union_labelled(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 def spread(frame: DataFrame, tasks: int | None = None) -> DataFrame:
     """Deal a frame's rows over ``tasks`` partitions, by default one for each core.
 
-    A frame that already has that many is not shuffled, whatever its size, and neither is a stream.
+    A stream is left as it is, and so is a large frame that already has that many partitions. A
+    small one is always dealt, because the splits of a small file may all be empty but one.
     """
     tasks = tasks or frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or frame._jdf.queryExecution().toRdd().getNumPartitions() >= tasks:
+    if frame.isStreaming or (
+        estimated_bytes(frame) >= tasks * SMALL_BYTES
+        and frame._jdf.queryExecution().toRdd().getNumPartitions() >= tasks
+    ):
         return frame
     return frame.repartition(tasks)
 

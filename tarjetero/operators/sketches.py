@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarjetero.folders import stage
+from tarjetero.operators.combine import lookup_join
 from tarjetero.operators.history import dated_balances, highest_balances
 from tarjetero.operators.periods import drop_undated
 from tarjetero.operators.spending import CATEGORY
@@ -33,9 +35,9 @@ def balance_quantiles(
         )
         .selectExpr("corte_mes", "customers", "inline(arrays_zip(pct, estimate))")
     )
-    # There are a few estimates for each date of the calendar, however many customers there are.
+    key = F.struct("corte_mes", "estimate").alias("key")
     return (
-        amounts.join(F.broadcast(estimates), ["corte_mes", "estimate"])
+        lookup_join(amounts.select(key, "saldo"), stage(estimates.select(key, "*")), "key")
         .groupBy("corte_mes", "pct", "customers")
         .agg(F.expr("min(saldo) AS saldo"))
     )

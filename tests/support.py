@@ -42,7 +42,10 @@ def data_dir(scale: str) -> str:
     """Return the folder of the sample tables at a scale such as ``sf0.01``."""
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if scale == "odd" and not os.path.isdir(folder):
+        pytest.skip("The optional copy of the tables with odd rows is not there")
+    return folder
 
 
 def table_of(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
