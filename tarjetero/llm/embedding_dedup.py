@@ -29,6 +29,7 @@ from tarjetero.llm.vectors import Vectors, chunks, fit_centers, has_direction
 from tarjetero.operators.combine import lookup_join, splittable_join
 
 _OVERLAP = 2
+_ROWS_PER_CENTER = 64
 # A neighbour in a random direction lies within so many deviations of a node, across any plane.
 _DEVIATIONS = 3
 _SHARD = ("family", "cell", "part")
@@ -47,7 +48,7 @@ class GraphSearch:
     degree: int = 24
     beam: int = 16
     shard_rows: int = 2048
-    sample_rows: int = 8192
+    sample_rows: int = 2**17
     audit_rows: int = 1024
     recall: float = 0.99
     seed: int = 0
@@ -112,9 +113,11 @@ def _find_links(
     """Build the graph and search it ever wider, until the audit passes or no wider is possible."""
     families = stage(nodes.groupBy("family").agg(F.count("*").alias("size")), scratch)
     total, largest = (size or 0 for size in families.agg(F.sum("size"), F.max("size")).first())
-    sample = bounded_sample(nodes, F.col("key.b"), search.sample_rows, total)
+    wanted = ceil(_OVERLAP * largest / search.shard_rows)
+    sampled = min(search.sample_rows, max(search.audit_rows, _ROWS_PER_CENTER * wanted))
+    sample = bounded_sample(nodes, F.col("key.b"), sampled, total)
     sample = sample.select("node", "family", "vector").toArrow()
-    centers = _fit_centers(sample, ceil(_OVERLAP * largest / search.shard_rows))
+    centers = _fit_centers(sample, wanted)
     exact = stage(_exact_counts(nodes, sample[: search.audit_rows], threshold), scratch)
 
     cells = F.ceil(_OVERLAP * F.col("size") / search.shard_rows)
@@ -214,6 +217,7 @@ def _search(visits: DataFrame, threshold: float, beam: int, tasks: int) -> DataF
 
     def tiles(rows: DataFrame, name: str):
         rows = rows.withColumn(name, F.expr(f"explode(sequence(0L, {name}s - 1))"))
+        # Both sides come from one frame, and Spark must not take their columns for the same.
         rows = rows.select(*(F.col(kept).alias(kept) for kept in rows.columns))
         return rows.repartition(tasks, *_SHARD, "block").groupBy(*_SHARD, "block")
 

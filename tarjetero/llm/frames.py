@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tarjetero.folders import stage
-from tarjetero.functions.columns import column
+from tarjetero.functions.columns import column, spare_name
 from tarjetero.llm.arrays import spanning_links, text_slices
 from tarjetero.operators.combine import lookup_join
 from tarjetero.operators.components import connected_components
@@ -26,14 +26,6 @@ def task_count(frame: DataFrame, work: float = 0, per_task: float = 1) -> int:
     return max(int(frame.sparkSession.conf.get(SHUFFLE_PARTITIONS)), ceil(work / per_task))
 
 
-def spare_name(frame: DataFrame, name: str) -> str:
-    """Return a name like ``name`` that none of a frame's columns has."""
-    taken = {used.lower() for used in frame.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def document_key(id_column: str, text_column: str) -> Column:
     """Identify a row by its id and text, so that null and repeated ids join to the right rows."""
     version = F.xxhash64(column(text_column))

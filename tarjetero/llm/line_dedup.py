@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarjetero.folders import scratch_folder, stage
-from tarjetero.functions.columns import column
+from tarjetero.functions.columns import column, spare_name
 from tarjetero.llm.arrays import hash_texts, owners, ranges, runs, text_slices
-from tarjetero.llm.frames import attach, document_key, spare_name, task_count, with_outputs
+from tarjetero.llm.frames import attach, document_key, task_count, with_outputs
 from tarjetero.operators.combine import splittable_join
 
 # At this load about one unique line in a thousand is suspected.

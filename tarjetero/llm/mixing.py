@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarjetero.folders import scratch_folder, stage
-from tarjetero.functions.columns import column
-from tarjetero.llm.frames import attach, spare_name, with_outputs
+from tarjetero.functions.columns import column, spare_name
+from tarjetero.llm.frames import attach, with_outputs
 from tarjetero.operators.combine import lookup_join
 
 

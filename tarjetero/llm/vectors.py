@@ -67,8 +67,7 @@ class Vectors:
 
 def fit_centers(units: np.ndarray, count: int, tolerance: float = 0.02) -> np.ndarray:
     """Cluster directions in random order by k-means, until at most ``tolerance`` of them move."""
-    centers, cluster = units[:count].copy(), np.full(len(units), -1)
-    best_fit = -inf
+    centers, cluster, best_fit = units[:count].copy(), np.full(len(units), -1), -inf
     while True:
         parts = [(units[rows] @ centers.T).argmax(axis=1) for rows in chunks(len(units), count)]
         moved, cluster = np.mean(np.concatenate(parts) != cluster), np.concatenate(parts)
