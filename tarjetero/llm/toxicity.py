@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarjetero.folders import scratch_folder, stage
@@ -219,18 +219,23 @@ def _term_rows(examples: DataFrame) -> DataFrame:
 def _telling_terms(counts: DataFrame, base_rate: float, max_terms: int, scratch: str) -> DataFrame:
     """Choose the vocabulary.
 
-    A term's strength is the Wilson lower bound of the toxic share of its examples, and must exceed
-    the base rate. Where most toxic examples have very strong terms, far weaker ones are left out.
-    Those tend to be words that only happen to stand in many near copies of a toxic text.
+    A term's strength is the Wilson lower bound of the toxic share of the examples that have it, or
+    of those that have it twice, and must exceed the base rate. Where most toxic examples have very
+    strong terms, far weaker ones are left out. Those tend to be words that only happen to stand in
+    many near copies of a toxic text.
     """
-    z, toxic, seen = _CAUTION, F.sum("toxic"), F.count("*")
-    margin = z * F.sqrt(toxic * (seen - toxic) / seen + z**2 / 4)
-    strength = (toxic + z**2 / 2 - margin) / (seen + z**2)
-    is_lifted = toxic * (1 - base_rate) > (seen - toxic) * _LIFT * base_rate
+
+    def strength(times: int) -> Column:
+        z, seen = _CAUTION, F.expr(f"count_if(count >= {times})")
+        toxic = F.expr(f"count_if(count >= {times} AND toxic = 1)")
+        margin = z * F.sqrt(F.try_divide(toxic * (seen - toxic), seen) + z**2 / 4)
+        is_lifted = toxic * (1 - base_rate) > (seen - toxic) * _LIFT * base_rate
+        return F.when(is_lifted, (toxic + z**2 / 2 - margin) / (seen + z**2))
+
     strengths = (
         counts.groupBy("term")
-        .agg(strength.alias("strength"), (is_lifted & (strength > base_rate)).alias("tells"))
-        .where(F.col("tells") & (F.col("term") != _ANY_WORD))
+        .agg(F.greatest(strength(1), strength(2)).alias("strength"))
+        .where((F.col("strength") > base_rate) & (F.col("term") != _ANY_WORD))
     )
     strengths = stage(strengths.orderBy(F.desc("strength"), "term").limit(max_terms - 1), scratch)
     marks = counts.where("toxic = 1").join(F.broadcast(strengths), "term")

@@ -1,5 +1,7 @@
 """The pipeline's stages, one by one and together."""
 
+from statistics import mean
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample):
     harmless, trimmed, distinct, mixed = kept
 
     labels, staying = stored_rows(sample, "labels"), dict(harmless)
-    assert sum((number in staying) == toxic for number, _, toxic in labels) < 0.02 * len(labels)
+    assert mean(number in staying for number, _, toxic in labels if not toxic) > 0.995
+    # An eighth of these toxic labels are on scrambled text with no known abusive word left.
+    assert mean(number in staying for number, _, toxic in labels if toxic) < 0.2
     assert_rows(trimmed, [(row[0], row[-1]) for row in test_line_dedup.brute_force(harmless)])
     firsts = {component for *_, component in test_simhash.brute_force(trimmed)}
     assert_rows(distinct, [row for row in trimmed if row[0] in firsts])
