@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tarjetero.llm.arrays import Words, hash_texts, list_array, owners, ranges, runs, text_slices
+from tarjetero.llm.arrays import Words, hash_texts, list_array, ranges, runs, text_slices
 
 # The signature of a window is 32 bits of its own hash and then 32 bits of the window before.
 _WINDOW = np.dtype([("signature", "<u8"), ("id", "<i8"), ("version", "<i8"), ("start", "<i4")])
@@ -59,6 +59,14 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 32)
 
 
+def _place_hashes(windows: np.ndarray) -> np.ndarray:
+    """Hash where each window is, and not what it says."""
+    mixed = np.ones(len(windows), np.uint64)
+    for name in ("id", "version", "start"):
+        mixed = _mix(mixed + windows[name].astype(np.uint64))
+    return mixed
+
+
 def _windows(texts: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Describe every window of some texts, and return their hashes too."""
     words = Words.of(texts["text"])
@@ -73,19 +81,18 @@ def _windows(texts: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, np.ndar
     for name in ("id", "version"):
         windows[name] = np.repeat(texts[name].to_numpy(), counts)
     hashes = hashes[ranges(words.first[:-1], counts)]
-    before, opening = np.roll(hashes, 1), np.flatnonzero(windows["start"] == 0)
-    before[opening] = _mix((windows["id"][opening] ^ windows["version"][opening]).astype(np.uint64))
+    before, stands_alone = np.roll(hashes, 1), windows["start"] == 0
 
-    # Two copies of a crowded window stay, and differ in what they follow, so that it is an anchor
-    # everywhere. The others make an anchor among themselves, in a bucket that the slice chooses.
+    # A crowded window is made an anchor, and so is the next, by hiding what they follow. Two copies
+    # tell the window's own bucket so. The others meet in a bucket that the slice chooses.
     order = np.argsort(hashes)
     starts, copies = runs(hashes[order])
-    starts, copies = starts[copies > _CROWD], copies[copies > _CROWD]
-    crowded, turn = order[ranges(starts, copies)], ranges(0, copies)
-    crowded = crowded[np.lexsort((crowded, hashes[crowded]))]
-    salted = crowded[turn >= 2]
-    hashes[salted] = _mix(hashes[salted] ^ before[:1])
-    before[crowded] = turn
+    crowded = np.sort(order[ranges(starts[copies > _CROWD], copies[copies > _CROWD])])
+    stands_alone[crowded] = stands_alone[np.minimum(crowded + 1, len(hashes) - 1)] = True
+    crowded = crowded[np.argsort(hashes[crowded], kind="stable")]
+    salted = crowded[ranges(0, copies[copies > _CROWD]) >= 2]
+    hashes[salted] = _mix(hashes[salted] ^ _place_hashes(windows[:1]))
+    before[stands_alone] = _place_hashes(windows[stands_alone])
 
     windows["signature"] = hashes << 32 | before & 0xFFFFFFFF
     return windows, hashes

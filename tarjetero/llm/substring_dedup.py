@@ -1,7 +1,7 @@
 """Removal of repeated passages by prefix-partitioned suffix trees.
 
-``repeat_screen`` finds the suffixes at which a long maximal repeat can start, ``suffix_trees`` reads
-the repeats off the deep nodes of their tree, and the later copies are cut from the texts.
+``repeat_screen`` finds the suffixes at which a long maximal repeat can start, ``suffix_trees``
+reads the repeats off the deep nodes of their tree, and the later copies are cut from the texts.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from tarjetero.llm.arrays import (
     Words,
     byte_strings,
     list_array,
+    offsets_of,
     owners,
+    runs,
     slices,
     struct_array,
     text_slices,
@@ -34,6 +36,7 @@ from tarjetero.session import settings
 
 # The text whose window hashes one task compares, which has about 1.3 million words.
 _BUCKET_TEXT_BYTES = 8 * 2**20
+_REMEMBERED_BYTES = 16 * 2**20
 # Each step ends in staged files, so its shuffles need not stay on the executors' disks.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -76,7 +79,8 @@ def remove_repeated_passages(
         anchors = stage(anchored_suffixes(texts, min_words, buckets), scratch)
         suffixes = stage(_read_suffixes(texts.join(anchors, ["id", "version"]), min_words), scratch)
         repeats = stage(
-            later_copies(suffixes, min_words, group_bytes, scratch)
+            later_copies(suffixes.where("suffix IS NOT NULL"), min_words, group_bytes)
+            .union(suffixes.where("suffix IS NULL").drop("suffix"))
             .groupBy(F.struct("id", "version").alias("key"))
             .agg(F.collect_list(F.struct("start", "length")).alias("spans"))
         )
@@ -90,29 +94,45 @@ def remove_repeated_passages(
 
 
 def _read_suffixes(anchored: DataFrame, min_words: int) -> DataFrame:
-    """Spell out the suffixes of each text from their ``starts`` and numbers of ``windows``."""
+    """Spell out the suffixes of each text from their ``starts`` and numbers of ``windows``.
+
+    Equal suffixes end in the same leaf, so a task sends on only the first that it meets. The
+    others are repeats already, and come back as runs with no ``suffix``.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent, sent_bytes = set(), 0
         for batch in text_slices(batches):
             words, starts = Words.of(batch["text"]), batch["starts"].flatten().to_numpy()
             text = owners(batch["starts"].value_lengths().to_numpy())
-            lengths = batch["windows"].flatten().to_numpy() + (min_words - 1)
-            first, data = words.first[text] + starts, words.data.tobytes()
-            low, high = words.edges[first], words.edges[first + lengths]
+            windows, data = batch["windows"].flatten().to_numpy(), words.data.tobytes()
+            stops = starts + windows + (min_words - 1)
+            low, high = words.edges[words.first[text] + np.stack([starts, stops])]
             for part in slices(high - low, SLICE_BYTES):
-                spelled = [data[a:b] for a, b in zip(low[part].tolist(), high[part].tolist())]
+                if sent_bytes > _REMEMBERED_BYTES:
+                    sent, sent_bytes = set(), 0
+                spelled = []
+                for start, stop in zip(low[part].tolist(), high[part].tolist()):
+                    spelled.append(None if (suffix := data[start:stop]) in sent else suffix)
+                    sent.add(suffix)
+                spelled = pa.array(spelled, pa.binary()).view(pa.string())
+                sent_bytes += spelled.nbytes
+
+                is_new = spelled.is_valid().to_numpy(zero_copy_only=False)
+                stretch = starts[part] - offsets_of(windows[part])[:-1]
+                first, count = runs(text[part], stretch, is_new, is_new.cumsum())
                 yield pa.record_batch(
                     {
-                        "id": batch["id"].take(text[part]),
-                        "version": batch["version"].take(text[part]),
-                        "start": starts[part],
-                        "length": lengths[part],
-                        "suffix": pa.array(spelled, pa.binary()).view(pa.string()),
+                        "id": batch["id"].take(text[part][first]),
+                        "version": batch["version"].take(text[part][first]),
+                        "start": starts[part][first],
+                        "length": stops[part][first + count - 1] - starts[part][first],
+                        "suffix": spelled.take(first),
                     }
                 )
 
     columns = "id BIGINT, version BIGINT, start INT, length INT, suffix STRING"
-    return anchored.mapInArrow(read, columns)
+    return anchored.sortWithinPartitions("id", "version").mapInArrow(read, columns)
 
 
 def _cut_repeats(texts: pa.Array, repeats: pa.ListArray) -> pa.StructArray:

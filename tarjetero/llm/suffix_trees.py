@@ -1,9 +1,9 @@
 """A suffix tree over words, partitioned by prefixes of varying length.
 
-Spark grows the top of the tree. A prefix whose suffixes are too many for a task becomes a node,
-and its suffixes go on to prefixes that are one branch longer (Mansour et al., "ERA: Efficient
-Serial and Parallel Suffix Tree Construction for Very Long Strings", 2011). The light prefixes are
-dealt into groups that fit in memory, and a task builds the subtrees below them.
+A prefix whose suffixes are too many for a task is lengthened word by word until they are few enough
+(Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree Construction for Very Long
+Strings", 2011). The light prefixes are dealt into groups that fit in memory, and a task builds the
+subtrees below them. No prefix is longer than the shortest repeat, so no deep node is ever split.
 
 An internal node at a depth of ``d`` words is a repeat of that length. All leaves below it but the
 earliest are later copies, so the deepest node at which a leaf is not the earliest gives the longest
@@ -20,61 +20,60 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarjetero.folders import stage
 from tarjetero.llm.arrays import byte_strings
-from tarjetero.llm.frames import task_count
-from tarjetero.operators.combine import lookup_join, union_all
+from tarjetero.llm.frames import per_text, task_count
 
 _PLACE = ("id", "version", "start")
 # A group holds at least so many prefixes, so that dealing them by hash fills the groups evenly.
-_PREFIXES_PER_GROUP = 8
+_PREFIXES_PER_GROUP = 4
+# A prefix is heavy if so many sampled suffixes have it.
+_HEAVY_SAMPLES = 16
+# About so many suffixes are sampled at most, which bounds the heavy prefixes of each length.
+_MOST_SAMPLES = 2**22
 
 
-def later_copies(suffixes: DataFrame, min_words: int, group_bytes: int, scratch: str) -> DataFrame:
+def later_copies(suffixes: DataFrame, min_words: int, group_bytes: int) -> DataFrame:
     """Find the repeats of at least ``min_words`` that also start at an earlier place.
 
     A suffix has a place (``id``, ``version`` and ``start``), a ``length`` in words, and a text
     ``suffix`` in which a space follows each word. A repeat has a place and a ``length``.
     """
-    total_bytes = suffixes.agg(F.sum(F.octet_length("suffix"))).first()[0] or 0
-    pending, light, repeats = suffixes.withColumn("depth", F.lit(0)), [], []
-    while True:
-        pending = pending.withColumn("prefix", F.expr("substring_index(suffix, ' ', depth + 1)"))
-        pending = pending.drop("depth")
-        sizes = pending.groupBy("prefix").agg(F.sum(F.octet_length("suffix")).alias("bytes"))
-        heavy = stage(sizes.where(F.col("bytes") > group_bytes / _PREFIXES_PER_GROUP), scratch)
-        if heavy.isEmpty():
-            break
-        nodes = stage(_top_nodes(lookup_join(pending, heavy, "prefix", "left_semi")), scratch)
-        light.append(lookup_join(pending, heavy, "prefix", "left_anti"))
-        below = stage(lookup_join(pending, nodes, "prefix").drop("prefix"), scratch)
-        is_copy = (F.col("depth") >= min_words) & (F.struct(*_PLACE) > F.col("earliest"))
-        repeats.append(below.where(is_copy).select(*_PLACE, F.col("depth").alias("length")))
-        pending = below.where("length > depth").drop("earliest")
+    total_bytes = suffixes.agg(F.sum(F.octet_length("suffix"))).first()[0] or 1
+    groups = task_count(suffixes, total_bytes, group_bytes)
+    samples = min(groups * _PREFIXES_PER_GROUP * _HEAVY_SAMPLES, _MOST_SAMPLES)
+    heavy = _heavy_prefixes(suffixes, min_words - 1, samples / total_bytes)
+
+    def light_prefix(suffix: bytes) -> bytes:
+        end = suffix.index(b" ")
+        while suffix[:end] in heavy:
+            end = suffix.index(b" ", end + 1)
+        return suffix[:end]
+
+    def route(texts: pa.Array) -> pa.Array:
+        return pa.array(map(light_prefix, byte_strings(texts)), pa.binary())
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if group := list(batches):
             yield from _copies_in_subtrees(pa.Table.from_batches(group), min_words).to_batches()
 
-    groups = union_all([*light, pending])
-    groups = groups.repartition(task_count(groups, total_bytes, group_bytes), "prefix")
-    found = groups.drop("prefix").mapInArrow(build, suffixes.select(*_PLACE, "length").schema)
-    return union_all([*repeats, found])
-
-
-def _top_nodes(suffixes: DataFrame) -> DataFrame:
-    """Follow each prefix down to where its suffixes first part, and find its earliest leaf."""
-    ends = suffixes.groupBy("prefix").agg(
-        F.min(F.struct(*_PLACE)).alias("earliest"),
-        F.min("suffix").alias("least"),
-        F.max("suffix").alias("greatest"),
+    return (
+        suffixes.withColumn("prefix", per_text(route, "BINARY", F.col("suffix")))
+        .repartition(groups, "prefix")
+        .mapInArrow(build, suffixes.select(*_PLACE, "length").schema)
     )
 
-    def depth(least: pa.Array, greatest: pa.Array) -> pa.Array:
-        return pa.array(map(shared_words, byte_strings(least), byte_strings(greatest)), pa.int32())
 
-    parting = F.arrow_udf(depth, "INT")("least", "greatest")
-    return ends.select("prefix", "earliest", parting.alias("depth"))
+def _heavy_prefixes(suffixes: DataFrame, longest: int, chance_per_byte: float) -> set[bytes]:
+    """Find the prefixes to lengthen. The sample decides only which task builds which subtree."""
+    draw = F.pmod(F.xxhash64(*_PLACE), F.lit(2**52)) / 2**52
+    heavy = (
+        suffixes.where(draw < F.octet_length("suffix") * chance_per_byte)
+        .selectExpr("suffix", f"explode(slice(sequence(0, {longest}), 2, {longest})) AS words")
+        .groupBy(F.expr("binary(substring_index(suffix, ' ', words)) AS prefix"))
+        .count()
+        .where(F.col("count") >= _HEAVY_SAMPLES)
+    )
+    return set(heavy.toArrow()["prefix"].to_pylist())
 
 
 def _copies_in_subtrees(group: pa.Table, min_words: int) -> pa.Table:
@@ -84,7 +83,8 @@ def _copies_in_subtrees(group: pa.Table, min_words: int) -> pa.Table:
     leaves = pc.sort_indices(encoded.dictionary).to_numpy()
     earliest = np.unique(encoded.indices.to_numpy(), return_index=True)[1][leaves]
     lengths = group["length"].to_numpy().copy()
-    lengths[earliest] = repeat_depths(byte_strings(encoded.dictionary.take(leaves)), earliest.tolist())
+    spelled = byte_strings(encoded.dictionary.take(leaves))
+    lengths[earliest] = repeat_depths(spelled, earliest.tolist())
     repeats = group.select(_PLACE).append_column("length", pa.array(lengths))
     return repeats.filter(lengths >= min_words)
 
