@@ -28,8 +28,8 @@ _PLACE = ("id", "version", "start")
 _PREFIXES_PER_GROUP = 4
 # A prefix is heavy if so many sampled suffixes have it.
 _HEAVY_SAMPLES = 16
-# About so many suffixes are sampled at most, which bounds the heavy prefixes of each length.
-_MOST_SAMPLES = 2**22
+# The sample's size lies between these, which bounds the heavy prefixes of each length.
+_FEWEST_SAMPLES, _MOST_SAMPLES = 2**12, 2**22
 
 
 def later_copies(suffixes: DataFrame, min_words: int, group_bytes: int) -> DataFrame:
@@ -39,8 +39,8 @@ def later_copies(suffixes: DataFrame, min_words: int, group_bytes: int) -> DataF
     ``suffix`` in which a space follows each word. A repeat has a place and a ``length``.
     """
     total_bytes = suffixes.agg(F.sum(F.octet_length("suffix"))).first()[0] or 1
-    groups = task_count(suffixes, total_bytes, group_bytes)
-    samples = min(groups * _PREFIXES_PER_GROUP * _HEAVY_SAMPLES, _MOST_SAMPLES)
+    samples = total_bytes / group_bytes * _PREFIXES_PER_GROUP * _HEAVY_SAMPLES
+    samples = min(max(samples, _FEWEST_SAMPLES), _MOST_SAMPLES)
     heavy = _heavy_prefixes(suffixes, min_words - 1, samples / total_bytes)
 
     def light_prefix(suffix: bytes) -> bytes:
@@ -58,7 +58,7 @@ def later_copies(suffixes: DataFrame, min_words: int, group_bytes: int) -> DataF
 
     return (
         suffixes.withColumn("prefix", per_text(route, "BINARY", F.col("suffix")))
-        .repartition(groups, "prefix")
+        .repartition(task_count(suffixes, total_bytes, group_bytes), "prefix")
         .mapInArrow(build, suffixes.select(*_PLACE, "length").schema)
     )
 
