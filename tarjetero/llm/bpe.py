@@ -34,6 +34,22 @@ from tarjetero.llm.transducer import Transducer, Utf8Stream
 # The pieces that are encoded separately: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added to Unicode after version 16, which tiktoken still reads as signs.
+_NEWER_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd"
+    "\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_PINNED_PATTERN = "(?V1)" + regex.sub(r"\\p\{.\}", rf"[\g<0>--{_NEWER_CHARACTERS}]", SPLIT_PATTERN)
+
 _DECODED_AT_ONCE = 4096
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -83,9 +99,7 @@ class Tokenizer:
         cuts = np.flatnonzero(starts)
         stretches = cut_bytes(data, cuts).dictionary_encode()
 
-        split = regex.compile(SPLIT_PATTERN).findall
-        pieces = list(map(split, stretches.dictionary.to_numpy(zero_copy_only=False)))
-        pieces = pa.array(pieces, pa.list_(pa.large_string()))
+        pieces = _split(stretches.dictionary)
         by_stretch = _join_lists(self._encode_pieces(pieces.flatten()), pieces.offsets.to_numpy())
         return _join_lists(by_stretch.take(stretches.indices), np.searchsorted(cuts, offsets))
 
@@ -126,6 +140,14 @@ class Tokenizer:
         return data.tobytes(), offsets
 
 
+def _split(texts: pa.Array) -> pa.ListArray:
+    """Split texts into pieces. Without newer characters, the faster plain pattern does the same."""
+    has_newer = pc.any(pc.match_substring_regex(texts, _NEWER_CHARACTERS)).as_py()
+    split = regex.compile(_PINNED_PATTERN if has_newer else SPLIT_PATTERN).findall
+    pieces = list(map(split, texts.to_numpy(zero_copy_only=False)))
+    return pa.array(pieces, pa.list_(pa.large_string()))
+
+
 def _join_lists(lists: pa.ListArray, starts: np.ndarray) -> pa.ListArray:
     """Join the lists from each of ``starts`` up to the next into one."""
     return list_array(np.diff(lists.offsets.to_numpy()[starts]), lists.flatten())

@@ -1,7 +1,6 @@
 """The BPE transducer against tiktoken, and the UTF-8 machine against Python's codec."""
 
 import random
-import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -44,16 +43,15 @@ def expected(tokenizer):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.text(" \n\t'stlea1.é 　\x1c\x85\x00中😀"), max_size=4))
+@given(st.lists(st.text(" \n\t'stlea1.é 　\x1c\x85\x00中😀\u088f\U00011de0"), max_size=4))
 def test_any_batch_is_encoded_like_tiktoken(tokenizer, expected, texts):
     assert tokenizer.encode(pa.array(texts, pa.string())).to_pylist() == list(map(expected, texts))
 
 
-def test_every_assigned_character_is_split_off_like_tiktoken_does(tokenizer, expected):
-    # Which of the newest code points are letters depends on each library's version of Unicode.
-    characters, unassigned = map(chr, range(0x110000)), ("Cn", "Co", "Cs")
-    texts = [f"{one}'s" for one in characters if unicodedata.category(one) not in unassigned]
-    assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+def test_every_code_point_is_split_off_like_tiktoken_does(tokenizer, expected):
+    texts = [f"{chr(point)}'s" for point in (*range(0xD800), *range(0xE000, 0x110000))]
+    found = tokenizer.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != expected(text)] == []
 
 
 @settings(max_examples=200, deadline=None)
