@@ -1,6 +1,9 @@
 """Reading workbooks. The workbooks and the damage done to them are made up for the tests."""
 
+import io
+import zipfile
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
@@ -8,15 +11,16 @@ from tarjetero.plans import balances_sql, categories_sql, deliveries, loads
 from tarjetero.schemas import SCHEMAS, SHEET_TABLES, column_names
 from tarjetero.sources.files import files_in, record_columns, rejected_files
 from tarjetero.sources.workbooks import unpack_workbooks, workbook_cells, workbook_records
+from tarjetero.sources.xlsx import Workbook
 from tests import brute_force
 from tests.awkward_data import write_tables
 from tests.support import assert_matches_sql, assert_rows, stored_rows, table_of
 from tests.workbook_builder import Raw, sheet_xml, workbook
 
 
-def unpacked(spark, *contents, sheets=None):
+def unpacked(spark, *contents, **options):
     rows = [(number, "book.XLSX", content) for number, content in enumerate(contents)]
-    return unpack_workbooks(files_in(table_of(spark, "libros_xlsx", rows), "libro_id"), sheets)
+    return unpack_workbooks(files_in(table_of(spark, "libros_xlsx", rows), "libro_id"), **options)
 
 
 def cells_of(spark, content):
@@ -62,7 +66,8 @@ def test_the_1904_date_system_is_honoured(spark):
     assert cells_of(spark, content) == {(1, 1): "1904-01-02 00:00:00"}
 
 
-def test_a_damaged_workbook_gives_nothing_and_harms_no_other(spark):
+@pytest.mark.parametrize("held_bytes", [0, 2**20], ids=["streamed", "held"])
+def test_a_damaged_workbook_gives_nothing_and_harms_no_other(spark, held_bytes):
     sheets = {"Uno": [["a"], [1]], "Dos": [["a"], [2]]}
     sound = workbook(sheets)
     damaged = [
@@ -71,7 +76,7 @@ def test_a_damaged_workbook_gives_nothing_and_harms_no_other(spark):
         workbook(sheets, sheet1="<worksheet><sheetData>"),
         workbook(sheets, strings="<sst/>"),
     ]
-    blocks = unpacked(spark, sound, *damaged)
+    blocks = unpacked(spark, sound, *damaged, held_bytes=held_bytes)
     assert {cell.file_id for cell in workbook_cells(blocks).collect()} == {0}
     statuses = rejected_files(blocks).select("file_id", "status")
     assert_rows(statuses, [(number, "unreadable") for number in (1, 2, 3, 4)])
@@ -112,6 +117,23 @@ def test_a_long_sheet_keeps_its_header_in_every_block(spark):
     assert records.where("cells IS NULL").count() == 1
 
 
+def test_a_workbook_too_large_to_hold_gives_the_same_blocks(spark):
+    content = workbook({"Datos": [[number] for number in range(5000)], "Otra": [["a"]]})
+    sheets = ["Datos", "Otra", "Ausente"]
+    streamed = unpacked(spark, content, sheets=sheets, held_bytes=50_000)
+    assert streamed.collect() == unpacked(spark, content, sheets=sheets).collect()
+
+
+def test_each_part_of_a_workbook_is_inflated_once():
+    content, archive = workbook({"Uno": [["a"], [1]], "Dos": [["a"], [2]]}), zipfile.ZipFile
+    with mock.patch.object(archive, "open", autospec=True, side_effect=archive.open) as opened:
+        book = Workbook(content)
+        assert list(book.rows(dict(book.sheets)["Uno"])) == [(1, ["a"]), (2, ["1"])]
+        book.verify()
+    parts = [call.args[1] for call in opened.call_args_list]
+    assert sorted(parts) == sorted(archive(io.BytesIO(content)).namelist())
+
+
 def test_cell_report(spark, folder):
     books = books_in(folder)
     expected = [
