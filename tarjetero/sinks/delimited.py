@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tarjetero.sinks.batches import FrameSize
+
 # A fixed line separator keeps the reader from rewriting line breaks inside values. Without the
 # last option it would drop a NUL that stands beside a quote.
 _FORMAT = {
@@ -16,9 +20,16 @@ _FORMAT = {
 }
 
 
-def write_delimited(frame: DataFrame, folder: str, sep: str = ",") -> None:
-    """Write a new folder of UTF-8 files with a header, values quoted and inner quotes doubled."""
-    frame.write.options(**_FORMAT).csv(
+def write_delimited(
+    frame: DataFrame, folder: str, sep: str = ",", file_mib: float | None = 128
+) -> None:
+    """Write a new folder of UTF-8 files with a header, values quoted and inner quotes doubled.
+
+    Values may hold line breaks, so Spark reads each such file in one task. The rows are therefore
+    measured first, and cut into files with about ``file_mib`` of values. None sets no bound.
+    """
+    file_rows = FrameSize.of(frame).row_limit(file_mib, sys.maxsize) if file_mib else 0
+    frame.write.options(**_FORMAT, maxRecordsPerFile=file_rows).csv(
         folder,
         sep=sep,
         quoteAll=True,

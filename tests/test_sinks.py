@@ -205,6 +205,14 @@ def test_every_short_awkward_text_survives_an_export(spark, tmp_path, columns):
     assert_rows(read_delimited(spark, str(tmp_path / "out"), schema, ";"), rows)
 
 
+def test_one_large_partition_is_exported_as_files_that_many_tasks_read(spark, tmp_path):
+    rows = spark.range(0, 4096, 1, 1).withColumn("note", F.lit("a\n" * 508))
+    write_delimited(rows, str(tmp_path / "out"), file_mib=1)
+    back = read_delimited(spark, str(tmp_path / "out"), rows.schema)
+    assert_rows(back.groupBy("_metadata.file_name").count().select("count"), [(1024,)] * 4)
+    assert_rows(back, rows)
+
+
 @pytest.fixture
 def url(name):
     """An in-memory database inside the test's own JVM: no server and no port."""
