@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarjetero.cli import ready_made_jobs
-from tarjetero.operators import cleaning, combine, hot_keys, ranking
+from tarjetero.operators import cleaning, combine, hot_keys, identity, ranking
 from tarjetero.operators.calendar import Calendar
 from tarjetero.plans import (
     balances,
@@ -138,6 +138,14 @@ def test_a_hot_transaction_id_is_screened_by_many_tasks_without_adaptive_executi
     assert_rows(screened.groupBy("outcome").count(), [("clean", 80_000), ("conflict", 40_000)])
 
 
+def test_a_hot_name_is_linked_by_many_tasks_without_adaptive_execution(spark, hot):
+    names = hot.selectExpr("id AS node", "concat('name ', key) AS shared")
+    with settings(spark, {**SMALL_PARTITIONS, "spark.sql.adaptive.enabled": "false"}):
+        links = identity._link_sharers(names)
+        assert largest_task_share(links) < 0.2
+    assert_rows(links, [(node, 0) for node in range(0, 120_000, 3)])
+
+
 def test_a_far_cutoff_is_located_without_listing_the_days_before_it(spark, plan):
     calendar = Calendar(spark, [date(2023, 1, 31), date(2023, 2, 28), date.max])
     texts = spark.sql("VALUES '2023-01-30', '2023-01-31', '9000-01-01', NULL")

@@ -128,6 +128,16 @@ EXPECTED = {
         (APR, "N0", "N0", 1, 0.5),
         (APR, "N0", "N2", 1, 0.5),
     ],
+    # Half of N0 moves to N2 and all of N2 moves back, so N0 swings in towards two thirds.
+    "band_mix_projection": [
+        (step, band, share)
+        for step in range(13)
+        for band, share in {
+            "N0": 2 / 3 - (-0.5) ** step / 6,
+            "N2": 1 / 3 + (-0.5) ** step / 6,
+            **dict.fromkeys(["N1", "N3", "N4"], 0.0),
+        }.items()
+    ],
     "exit_rate_by_streak": [
         ("N0", 1, 2, 0, 0.0),
         ("N1", 1, 2, 0, 0.0),
