@@ -20,6 +20,11 @@ def sample() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return data_dir("odd")
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
@@ -30,9 +35,9 @@ def empty(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=["sample", "odd", "awkward", "empty"])
 def folder(request) -> str:
-    """Each of the three data folders in turn."""
+    """Each of the four data folders in turn."""
     return request.getfixturevalue(request.param)
 
 
