@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 works on all that the stage before it kept. All but the last return the columns that they were
 given, whatever their names. An empty table passes through every stage, and texts are read whole.
+
+Python workers outlive a stage and keep the memory that their largest batch took. So a stage that
+uses them lowers the session's Arrow batches to 1 MiB, unless the session sets a size of its own.
+The setting stays, because a stage's result is computed later. It changes no result.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from tarjetero.llm.toxicity import fit_toxicity, score_toxicity
 MIXED_SHARE = 0.8
 
 _DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,6 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The examples are the labelled documents of the corpus, so any batch is judged alike. Null and
     empty texts stay.
     """
+    _limit_batches(spark)
     corpus = read_corpus_table(spark, sf_dir, "documents")
     scored = score_toxicity(_shielded(docs), fit_toxicity(corpus, training_labels(spark, sf_dir)))
     return _restored(scored.where("predicted = 0"), docs)
@@ -42,6 +48,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Every row stays, even if no line of it does, and ``n_chars`` follows the new text. Null texts
     stay null, and rows with the same id count as one document.
     """
+    _limit_batches(spark)
     kept = drop_repeated_lines(_shielded(docs), keep="last")
     rewritten = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("bigint")}
     return _restored(kept.withColumns(rewritten), docs)
@@ -49,6 +56,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of near copies. Blank texts are one group."""
+    _limit_batches(spark)
     grouped = simhash_duplicates(_shielded(docs), shingle_words=4, max_distance=4)
     return _restored(keep_representatives(grouped), docs)
 
@@ -64,6 +72,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, and tell whether decoding gives its text back. Null counts as empty."""
+    _limit_batches(spark)
     encoded = encode_texts(docs, Tokenizer.from_file(VOCABULARY), round_trip=True)
     lossless = F.expr("decoded_text = coalesce(text, '') AS lossless")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", lossless)
@@ -89,6 +98,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "1m")
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """Rename any extra columns, so that no operator's output replaces one."""
     return docs.toDF(*(n if n in _DOCUMENT_COLUMNS else f"extra {n}" for n in docs.columns))

@@ -2,18 +2,41 @@
 
 from statistics import mean
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tarjetero.folders import stage
 from tarjetero.llm.plans import read_corpus_table
-from tarjetero.session import small_frame
+from tarjetero.session import settings, small_frame
 from tests.llm import test_line_dedup, test_simhash
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns, words_of
 from tests.support import assert_rows, rows_of, stored_rows
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(autouse=True)
+def default_batches_afterwards(spark):
+    yield
+    spark.conf.unset(BATCH_BYTES)
+
+
+def test_a_stage_bounds_the_batches_unless_the_session_does(spark, sample):
+    docs = small_frame(spark, [(1, "word " * 400, "en", "src1", 2000)] * 2000, SCHEMA).coalesce(1)
+
+    def largest_batch():
+        corpus_pipeline.tokenize(spark, docs, sample)
+        sizes = docs.mapInArrow(
+            lambda batches: (pa.record_batch({"n": [one.nbytes]}) for one in batches), "n BIGINT"
+        )
+        return sizes.agg(F.max("n")).first()[0]
+
+    with settings(spark, {BATCH_BYTES: "2m"}):
+        assert largest_batch() == pytest.approx(2 * 2**20, rel=0.05)
+    assert largest_batch() == pytest.approx(2**20, rel=0.05)
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, sample):
