@@ -36,6 +36,20 @@ def medoids(units: np.ndarray) -> np.ndarray:
     return np.unique((units @ fit_centers(units, _MEDOIDS, tolerance=0.1).T).argmax(axis=0))
 
 
+def entry_points(units: np.ndarray, edges: np.ndarray, beam: int) -> np.ndarray:
+    """Return the medoids, and nodes that do not find themselves when searching from those.
+
+    A crowd of near copies spends nearly all its edges on itself, and so hides the nodes around it.
+    The worst hidden are added, as many as a beam has edges, which at most doubles a search's work.
+    """
+    entries, nearest = medoids(units), np.empty(len(units))
+    for batch in chunks(len(units), max(len(units), edges.shape[1] * units.shape[1])):
+        seeds = np.tile(entries, (len(units[batch]), 1))
+        nearest[batch] = greedy_search(units, edges, units[batch], seeds, beam)[1][:, 0]
+    worst = np.argsort(nearest, kind="stable")[: beam * edges.shape[1]]
+    return np.append(entries, worst[nearest[worst] < 1 - 1e-5])
+
+
 def build_graph(units: np.ndarray, degree: int, beam: int, seed: int) -> np.ndarray:
     """Return up to ``degree`` neighbours for each node.
 
@@ -117,17 +131,19 @@ def range_search(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, in bounded portions, the queries and members found to have a cosine of ``least``.
 
-    A greedy search starts from the medoids and each query's ``hints``. Its beam then widens along
-    the edges, in both directions, for as long as it meets nodes near the range. Each of those is
-    verified in double precision.
+    A greedy search starts from the entry points and each query's ``hints``. Its beam then widens
+    along the edges, in both directions, for as long as it meets nodes near the range. Each of those
+    is verified in double precision.
     """
-    count, entries, near = len(members), medoids(members.units), 1 - _DETOUR**2 * (1 - least) - 1e-5
+    count, near = len(members), 1 - _DETOUR**2 * (1 - least) - 1e-5
+    entries = entry_points(members.units, edges, beam)
     source, target = np.nonzero(edges != NONE)[0], edges[edges != NONE]
     both_ways = np.unique(np.concatenate([source * count + target, target * count + source]))
     degrees = np.bincount(both_ways // count, minlength=count)
     first, adjacent = offsets_of(degrees), both_ways % count
 
-    for batch in chunks(len(queries), max(2 * count, edges.shape[1] * members.units.shape[1])):
+    offered = max(edges.shape[1], len(entries))
+    for batch in chunks(len(queries), max(2 * count, offered * members.units.shape[1])):
         seeds = np.hstack([np.tile(entries, (len(hints[batch]), 1)), hints[batch]])
         best, nearness = greedy_search(members.units, edges, queries.units[batch], seeds, beam)
         reached, seen = np.zeros((2, len(best), count), bool)

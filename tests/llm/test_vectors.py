@@ -7,9 +7,10 @@ import pytest
 
 from tarjetero.llm import plans
 from tarjetero.llm.embedding_dedup import GraphSearch, embedding_duplicates
-from tarjetero.llm.flat_graph import NONE, robust_prune
+from tarjetero.llm.flat_graph import NONE, build_graph, range_search, robust_prune
 from tarjetero.llm.forest import Forest
 from tarjetero.llm.neighbors import ForestSearch, nearest_neighbors
+from tarjetero.llm.vectors import Vectors
 from tarjetero.session import small_frame
 from tests.llm.corpus import assert_extras_survive, least_reachable, with_clashing_columns
 from tests.support import assert_rows, data_dir, stored_rows
@@ -107,6 +108,20 @@ def test_pruning_drops_the_candidates_behind_a_neighbor():
     assert kept.tolist() == [[1, 4, NONE]]
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_lone_vectors_beside_a_crowd_are_found(seed):
+    rng = np.random.default_rng(seed)
+    crowd = clustered(rng, [600], 0.06)
+    lone = crowd[0] + 2 * units(rng.normal(size=(12, 64)))
+    members, queries = (
+        Vectors(units(matrix), np.ones(len(matrix)))
+        for matrix in (np.vstack([crowd, lone]), lone + 0.2 * units(rng.normal(size=lone.shape)))
+    )
+    edges, no_hints = build_graph(members.units, 24, 16, 0), np.full((12, 1), NONE)
+    hits = range_search(members, edges, queries, no_hints, 16, 0.98)
+    assert sorted(pair for hit in hits for pair in zip(*hit)) == [(n, 600 + n) for n in range(12)]
+
+
 @pytest.mark.parametrize("shard_rows", [2048, 150])
 def test_duplicates_match_all_cosines(spark, shard_rows):
     rng = np.random.default_rng(13)
