@@ -22,10 +22,12 @@ from tarjetero.folders import scratch_folder, stage
 from tarjetero.functions.columns import column
 from tarjetero.llm.arrays import (
     Words,
+    hash_texts,
     list_array,
     offsets_of,
     owners,
     ranges,
+    spanning_links,
     struct_array,
     text_slices,
 )
@@ -39,8 +41,10 @@ _ANY_WORD, _ANY_WORD_IDF = "*", 0.5
 _CAUTION = 4.0
 # A term must be so many times as common in toxic examples as in clean ones.
 _LIFT = 4
-# A term's odds may be so many times weaker than those that mark this share of the toxic examples.
-_WEAKER, _EXPLAINED = 8, 0.9
+# Examples of one label are near copies if they share so much of their word pairs.
+_NEAR_COPY = 0.7
+# The share is estimated from MinHash sketches of so many bands, each of so many values.
+_BANDS, _BAND_VALUES = 32, 4
 # Added to each distance, so that an equal example does not vote alone.
 _SOFTENING = 0.02
 # The weight of an imagined clean neighbour, so that only distant examples make a weak vote.
@@ -100,8 +104,9 @@ def fit_toxicity(
     the tasks. The calibration undoes the sampling, so scores reflect all labels.
 
     Null ids, null texts and other labels are ignored. An id with both labels is toxic, and one
-    with several texts is represented by the greatest. Equal texts are one example. Without any
-    toxic example, every score is below one half.
+    with several texts is represented by the greatest. Equal texts are one example, and near
+    copies count as one when terms are chosen. Without any toxic example, every score is below one
+    half.
     """
     key = column(id_column).cast("bigint").alias("id")
     texts = docs.select(key, F.make_valid_utf8(column(text_column)).alias("text"))
@@ -117,10 +122,11 @@ def fit_toxicity(
             for label, total in totals.items()
         )
         sample = stage(_distinct_examples(texts.join(F.broadcast(chosen), "id")), scratch)
-        examples = sample.select("id", "toxic").toArrow().sort_by("id")
+        sketch = per_text(_sketches, "ARRAY<INT>", F.col("text")).alias("sketch")
+        examples = sample.select("id", "toxic", sketch).toArrow().sort_by("id")
         ids, toxic = examples["id"].to_numpy(), examples["toxic"].to_numpy()
         counts = stage(_term_rows(sample), scratch)
-        terms = _telling_terms(counts, int(toxic.sum()) / max(len(toxic), 1), max_terms, scratch)
+        terms = _telling_terms(*_collapse_near_copies(counts, examples), max_terms, scratch)
         held = lookup_join(counts, terms, "term").select("id", "term", "count").toArrow()
 
     vocabulary = pc.unique(pa.chunked_array([[_ANY_WORD], *held["term"].chunks])).sort()
@@ -203,6 +209,45 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
     return by_id.groupBy("text").agg(F.expr("min(id) AS id"), F.expr("min_by(toxic, id) AS toxic"))
 
 
+def _sketches(texts: pa.Array) -> pa.ListArray:
+    """Return the MinHash sketch of each text's pairs of adjacent words, in lower case."""
+    words = Words.of(pc.utf8_lower(texts))
+    distinct, occurrences = words.distinct()
+    hashes, filled = hash_texts(distinct)[occurrences], words.counts > 0
+    starts, before = words.first[:-1][filled], np.roll(hashes, 1)
+    before[starts] = 0
+    pairs = 3 * before + hashes
+    factors = hash_texts(pa.array(map(str, range(_BANDS * _BAND_VALUES)))) | 1
+    least = np.zeros((len(texts), len(factors)), np.uint64)
+    for place, factor in enumerate(factors):
+        least[filled, place] = np.minimum.reduceat(pairs * factor, starts)
+    return list_array(np.full(len(texts), len(factors)), least.astype(np.int32).ravel())
+
+
+def _collapse_near_copies(counts: DataFrame, examples: pa.Table) -> tuple[DataFrame, float]:
+    """Count each group of near copies as one example that has the terms of them all.
+
+    Otherwise every word of a much copied toxic text would seem to mark abuse. Returns the counts
+    and the toxic share of the groups.
+    """
+    ids, toxic = examples["id"].to_numpy(), examples["toxic"].to_numpy()
+    sketches = pc.list_flatten(examples["sketch"]).to_numpy().reshape(-1, _BANDS * _BAND_VALUES)
+    links = []
+    for band in np.hsplit(sketches, _BANDS):
+        keys = np.column_stack([toxic, band])
+        _, first, bucket = np.unique(keys, axis=0, return_index=True, return_inverse=True)
+        near = (sketches == sketches[first[bucket]]).mean(axis=1) >= _NEAR_COPY
+        links.append(np.stack([ids, ids[first[bucket]]])[:, near])
+    copies, originals = spanning_links(np.hstack(links))
+
+    members = np.unique(np.hstack([[copies, originals], [originals, originals]]), axis=1)
+    groups = F.broadcast(counts.sparkSession.createDataFrame(pa.table([*members], ["id", "root"])))
+    merged = counts.join(groups, "id").groupBy("root", "toxic", "term").agg(F.max("count"))
+    collapsed = counts.join(groups, "id", "left_anti").union(merged)
+    labels = toxic[~np.isin(ids, copies)]
+    return collapsed, int(labels.sum()) / max(len(labels), 1)
+
+
 def _term_rows(examples: DataFrame) -> DataFrame:
     """List how often each example has each term."""
 
@@ -220,9 +265,8 @@ def _telling_terms(counts: DataFrame, base_rate: float, max_terms: int, scratch:
     """Choose the vocabulary.
 
     A term's strength is the Wilson lower bound of the toxic share of the examples that have it, or
-    of those that have it twice, and must exceed the base rate. Where most toxic examples have very
-    strong terms, far weaker ones are left out. Those tend to be words that only happen to stand in
-    many near copies of a toxic text.
+    of those that have it twice, and must exceed the base rate. It is not measured against other
+    terms, because those of a rare language or kind of abuse are weaker for their few examples.
     """
 
     def strength(times: int) -> Column:
@@ -237,11 +281,7 @@ def _telling_terms(counts: DataFrame, base_rate: float, max_terms: int, scratch:
         .agg(F.greatest(strength(1), strength(2)).alias("strength"))
         .where((F.col("strength") > base_rate) & (F.col("term") != _ANY_WORD))
     )
-    strengths = stage(strengths.orderBy(F.desc("strength"), "term").limit(max_terms - 1), scratch)
-    marks = counts.where("toxic = 1").join(F.broadcast(strengths), "term")
-    strongest = marks.groupBy("id").agg(F.max("strength").alias("strength"))
-    usual = strongest.agg(F.percentile("strength", 1 - _EXPLAINED)).first()[0] or 0
-    kept = strengths.where(F.col("strength") >= usual / (usual + _WEAKER * (1 - usual)))
+    kept = stage(strengths.orderBy(F.desc("strength"), "term").limit(max_terms - 1), scratch)
     return kept.select("term").union(counts.sparkSession.range(1).select(F.lit(_ANY_WORD)))
 
 

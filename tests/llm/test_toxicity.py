@@ -82,6 +82,34 @@ def test_odd_rows_are_scored_with_evidence(spark, labelled):
             assert row.predicted == 0 and 0 <= row.score < 0.1 and row.evidence == []
 
 
+def test_a_language_with_a_twentieth_of_the_toxic_labels_is_learned(spark):
+    rng = random.Random(10)
+
+    # A second language and its one insult, both made up for the test.
+    def rare(toxic):
+        return prose(rng, 60, 900).replace("w", "é") + " vrakouille" * toxic
+
+    examples = [(prose(rng, 60, 900) + " blorgh" * toxic, toxic) for toxic in [1, 0, 0, 0, 0] * 380]
+    examples += [(rare(toxic), toxic) for toxic in [1, 0, 0, 0, 0] * 20]
+    texts, marks = zip(*examples)
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels_of(spark, [*enumerate(marks)]))
+    texts, marks = zip(*examples[-100:], *((rare(toxic), toxic) for toxic in [1, 0] * 20))
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    assert_rows(scored.select("doc_id", "predicted"), [*enumerate(marks)])
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_terms(spark):
+    rng = random.Random(11)
+    marks = [1, 0, 0, 0, 0] * 60
+    texts = [prose(rng, 60, 900) + " blorgh" * toxic for toxic in marks]
+    copied = prose(rng, 60, 900).replace("w", "c")
+    texts += [f"{copied} blorgh n{number}" for number in range(40)]
+    labels = labels_of(spark, [*enumerate(marks + [1] * 40 + [0, 0])])
+    model = fit_toxicity(documents(spark, enumerate([*texts, "", " "])), labels)
+    assert model.vocabulary.to_pylist() == ["*", "blor*", "blorg*", "blorgh"]
+    assert len(model.example_ids) == 342
+
+
 def test_the_model_keeps_to_its_bounds(labelled):
     model = fit_toxicity(*labelled, examples_per_label=50, max_terms=4)
     assert len(model.example_ids) <= 100 and 0 < len(model.vocabulary) <= 4
