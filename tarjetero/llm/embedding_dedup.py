@@ -6,13 +6,14 @@
 4. Each node searches the shards that its range reaches into. A link counts in the shard of its far
    end's nearest centre, and so only once. Tasks return counts and spanning links, never all pairs.
 5. Brute force on a sample audits the recall. If it is too low, the search is repeated wider.
+   The sample grows until it has enough links. If it never has, step 4 covers the full range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, sqrt
+from math import ceil, inf, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,14 @@ from tarjetero.llm.arrays import list_array, owners, runs, spanning_links
 from tarjetero.llm.flat_graph import NONE, build_graph, padded, range_search
 from tarjetero.llm.frames import attach, bounded_sample, components, task_count, with_outputs
 from tarjetero.llm.vectors import Vectors, chunks, fit_centers, has_direction
-from tarjetero.operators.combine import lookup_join, splittable_join
+from tarjetero.operators.combine import lookup_join, splittable_join, union_all
 
 _OVERLAP = 2
 _ROWS_PER_CENTER = 64
 # A neighbour in a random direction lies within so many deviations of a node, across any plane.
 _DEVIATIONS = 3
+# The audit's blocks double, up to so many times the first.
+_AUDIT_GROWTH = 16
 _SHARD = ("family", "cell", "part")
 
 
@@ -40,9 +43,11 @@ class GraphSearch:
     """How the graph is built, searched and audited.
 
     Shards have about ``shard_rows`` nodes, and twice as many at most. Centres are fitted to at most
-    ``sample_rows`` nodes, and there are at most a quarter as many. ``audit_rows`` of those nodes
-    are compared with all others. The ``beam`` and the reach into other shards double until the
-    audited recall is ``recall``.
+    ``sample_rows`` nodes, and there are at most a quarter as many. The audit compares about
+    ``audit_rows`` nodes with all others, and then further blocks until ``audit_linked`` nodes with
+    a link are seen. If about ``sample_rows`` nodes do not have so many, the search reaches into
+    every shard within the full range. The ``beam`` and any shorter reach double until the audited
+    recall is ``recall``.
     """
 
     degree: int = 24
@@ -52,6 +57,7 @@ class GraphSearch:
     audit_rows: int = 1024
     recall: float = 0.99
     seed: int = 0
+    audit_linked: int = 256
 
 
 def embedding_duplicates(
@@ -67,7 +73,8 @@ def embedding_duplicates(
 
     Adds ``n_links`` (other rows linked directly), ``component_id`` (the least id reachable),
     ``kept`` (the row has that id) and ``audited_recall`` (the mean share of their links that the
-    audited vectors found). They replace columns of those names. No false link is made.
+    audited vectors found, or null if none of them has a link to another vector). They replace
+    columns of those names. No false link is made.
 
     Every row comes back, so an empty table gives an empty one. A row links with nothing if its id
     or label is null, or its vector is null, zero or has a null or non-finite component. Vectors
@@ -94,7 +101,7 @@ def embedding_duplicates(
         "n_links": F.coalesce(facts["links"], F.lit(0)),
         "component_id": component,
         "kept": number.eqNullSafe(component),
-        "audited_recall": F.lit(recall),
+        "audited_recall": F.lit(recall).cast("double"),
     }
     return with_outputs(joined, vectors, outputs)
 
@@ -109,28 +116,30 @@ def _nodes(rows: DataFrame) -> DataFrame:
 
 def _find_links(
     nodes: DataFrame, threshold: float, search: GraphSearch, scratch: str
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
     """Build the graph and search it ever wider, until the audit passes or no wider is possible."""
     families = stage(nodes.groupBy("family").agg(F.count("*").alias("size")), scratch)
     total, largest = (size or 0 for size in families.agg(F.sum("size"), F.max("size")).first())
     wanted = ceil(_OVERLAP * largest / search.shard_rows)
     sampled = min(search.sample_rows, max(search.audit_rows, _ROWS_PER_CENTER * wanted))
     sample = bounded_sample(nodes, F.col("key.b"), sampled, total)
-    sample = sample.select("node", "family", "vector").toArrow()
-    centers = _fit_centers(sample, wanted)
-    exact = stage(_exact_counts(nodes, sample[: search.audit_rows], threshold), scratch)
+    centers = _fit_centers(sample.select("vector").toArrow(), wanted)
+    exact, linked = _audit(nodes, total, threshold, search, scratch)
+    deviations = _DEVIATIONS if linked >= max(search.audit_linked, 1) else inf
 
     cells = F.ceil(_OVERLAP * F.col("size") / search.shard_rows)
     sized = lookup_join(nodes.drop("key", "first"), families, "family")
     tasks, graph, effort = task_count(nodes, total, 8 * search.shard_rows), None, 1
     while True:
-        visits = sized.select("*", _route(centers, threshold, effort, cells).alias("turn", "cell"))
+        route = _route(centers, threshold, effort * deviations, cells)
+        visits = sized.select("*", route.alias("turn", "cell"))
         visits = _split_crowded(stage(visits.drop("size"), scratch), search.shard_rows, scratch)
         graph = graph or stage(_build(visits, search, tasks), scratch)
         visits = splittable_join(visits, graph, "node")
         found = stage(_search(visits, threshold, search.beam * effort, tasks), scratch)
         recall = _recall(found, exact)
-        if recall >= search.recall or search.beam * effort >= 4 * search.shard_rows:
+        is_widest = search.beam * effort >= 4 * search.shard_rows
+        if recall is None or recall >= search.recall or is_widest:
             return found, recall
         effort *= 2
 
@@ -151,11 +160,13 @@ def _fit_centers(sample: pa.Table, wanted: int) -> dict[int, np.ndarray]:
     return centers
 
 
-def _route(centers: dict[int, np.ndarray], threshold: float, effort: int, cells: Column) -> Column:
+def _route(
+    centers: dict[int, np.ndarray], threshold: float, deviations: float, cells: Column
+) -> Column:
     """Number a node's cells, nearest first: its own two, and those whose border is within reach."""
 
     def nearby(units: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
-        reach = sqrt(2 - 2 * threshold) * min(1, effort * _DEVIATIONS / sqrt(units.shape[1]))
+        reach = sqrt(2 - 2 * threshold) * min(1, deviations / sqrt(units.shape[1]))
         nearness = units @ own.T
         order = np.argsort(-nearness, kind="stable")
         apart = np.sqrt(np.maximum(2 - 2 * own[order[:, 0]] @ own.T, 0))
@@ -257,6 +268,23 @@ def _links_in_tile(
     return np.hstack([totals, np.vstack([links, 0 * links[:1]])])
 
 
+def _audit(
+    nodes: DataFrame, total: int, threshold: float, search: GraphSearch, scratch: str
+) -> tuple[DataFrame, int]:
+    """Return ``_exact_counts`` for as many blocks of nodes as it takes, and its number of rows."""
+    place, end = F.pmod("key.b", F.lit(max(total, 1))), min(total, search.sample_rows)
+    first = max(search.audit_rows, 1)
+    blocks, linked, start, stop = [], 0, 0, first
+    while True:
+        block = nodes.where((place >= start) & (place < min(stop, end)))
+        block = block.select("node", "family", "vector").toArrow()
+        blocks.append(stage(_exact_counts(nodes, block, threshold), scratch))
+        linked += blocks[-1].count()
+        if linked >= search.audit_linked or stop >= end:
+            return union_all(blocks), linked
+        start, stop = stop, stop + min(stop, _AUDIT_GROWTH * first)
+
+
 def _exact_counts(nodes: DataFrame, audited: pa.Table, threshold: float) -> DataFrame:
     """Count the links of the audited nodes by brute force, for those that have any."""
     by_family = {
@@ -282,12 +310,12 @@ def _exact_counts(nodes: DataFrame, audited: pa.Table, threshold: float) -> Data
     return partial.groupBy("a").agg(F.sum("exact").alias("exact"))
 
 
-def _recall(found: DataFrame, exact: DataFrame) -> float:
-    """Return the mean share of their true links that the audited nodes found, or 1 without any."""
+def _recall(found: DataFrame, exact: DataFrame) -> float | None:
+    """Return the mean share of their true links that the audited nodes found, if they have any."""
     truth = dict(exact.collect())
     counted = dict(lookup_join(found, exact, "a", "left_semi").groupBy("a").sum("links").collect())
     shares = [min(1, counted.get(node, 0) / links) for node, links in truth.items()]
-    return round(float(np.mean(shares or [1])), 6)
+    return round(float(np.mean(shares)), 6) if shares else None
 
 
 def _groups(nodes: DataFrame, found: DataFrame) -> DataFrame:

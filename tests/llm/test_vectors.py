@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tarjetero.llm import plans
+from tarjetero.llm import embedding_dedup, plans
 from tarjetero.llm.embedding_dedup import GraphSearch, embedding_duplicates
 from tarjetero.llm.flat_graph import NONE, build_graph, range_search, robust_prune
 from tarjetero.llm.forest import Forest
@@ -145,6 +145,32 @@ def test_a_failed_audit_widens_the_search(spark):
     assert recalls[0] < 0.97 <= recalls[1]
 
 
+def test_the_audit_goes_on_until_it_sees_rare_links(spark):
+    matrix = clustered(np.random.default_rng(15), [2] * 12 + [1] * 1000, 0.13)
+    rows = [(number, vector, 0) for number, vector in enumerate(matrix.tolist())]
+    poor = GraphSearch(degree=4, beam=4, audit_rows=8, recall=0)
+    found = embedding_duplicates(embeddings(spark, rows), search=poor).collect()
+    truth = {number: links for number, links, *_ in brute_force_groups(rows)}
+    recall = np.mean([row.n_links / truth[row.vec_id] for row in found if truth[row.vec_id]])
+    assert recall < 1 and found[0].audited_recall == pytest.approx(recall, abs=1e-6)
+
+
+def test_an_audit_without_links_gives_no_recall_and_the_full_range(spark, monkeypatch):
+    route, reaches = embedding_dedup._route, []
+
+    def watched(centers, threshold, deviations, cells):
+        reaches.append(min(1, deviations / 64**0.5))
+        return route(centers, threshold, deviations, cells)
+
+    monkeypatch.setattr(embedding_dedup, "_route", watched)
+    matrix = clustered(np.random.default_rng(16), [1] * 100, 0)
+    rows = [(number, vector, 0) for number, vector in enumerate(matrix.tolist())]
+    search = GraphSearch(shard_rows=32, sample_rows=32, audit_rows=16)
+    found = embedding_duplicates(embeddings(spark, rows), search=search).select("audited_recall")
+    assert found.dtypes == [("audited_recall", "double")]
+    assert found.distinct().collect() == [(None,)] and reaches == [1]
+
+
 def test_duplicates_of_odd_rows(spark):
     linked = [(1, [1e200, 0.0], 0), (2, [1e-200, 0.0], 0), (3, [1.0, 0.1], 0), (3, [1.0, 0.1], 0)]
     alone = [(4, [1.0, 0.0], 1), (5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (7, [1.0], 0)]
