@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,6 +135,19 @@ def hidden_files(spark: SparkSession, pattern: str, skip: Callable[[str], object
     return sorted(files_under(entries))
 
 
+def view_of(spark: SparkSession, files: Mapping[str, str]) -> tuple[str, dict[str, str]]:
+    """Return a glob pattern and the scan options that show each file under the name it is keyed by.
+
+    The options are a Hadoop mount table, so nothing is copied and any file system will do.
+    """
+    view = f"view-{uuid.uuid4().hex}"
+    links = {
+        f"fs.viewfs.mounttable.{view}.link./{name}": _resolve(spark, file)[1].toUri().toString()
+        for name, file in files.items()
+    }
+    return f"viewfs://{view}/*", links
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file to a new one, possibly on another file system."""
     ends = *_resolve(spark, source), *_resolve(spark, target)

@@ -9,7 +9,7 @@ carries its status. Only a file whose status is ``ok`` has further rows, one for
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -18,18 +18,22 @@ from pyspark.sql import functions as F
 from tarjetero.functions.columns import literal
 
 
-def scan_of(spark: SparkSession, names: str = "*") -> DataFrameReader:
+def scan_of(
+    spark: SparkSession, names: str = "*", options: Mapping[str, str] | None = None
+) -> DataFrameReader:
     """Start reading the files, also in subfolders, whose names match a glob."""
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=names, **(options or {}))
 
 
-def files_at(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+def files_at(
+    spark: SparkSession, path: str, names: str = "*", options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Take a file, a folder or a glob pattern as files, with their ``length`` in bytes.
 
     A file's id is its path, and the glob ``names`` chooses among the file names. Content is read
     only by a query that needs it. Spark's scan passes over files of zero bytes.
     """
-    return from_storage(scan_of(spark, names).load(path, format="binaryFile"))
+    return from_storage(scan_of(spark, names, options).load(path, format="binaryFile"))
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
