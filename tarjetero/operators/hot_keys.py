@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarjetero.functions.columns import literal, quoted
-from tarjetero.operators.combine import is_broadcast_anyway
+from tarjetero.operators.combine import TASK_ROWS, is_broadcast_anyway
 from tarjetero.session import SHUFFLE_PARTITIONS
 
 # Summaries of scan tasks are merged in this many groups first, so no task merges them all.
@@ -22,6 +22,44 @@ def frequent_values(table: DataFrame, names: Sequence[str], share: float = 0.004
     Each task keeps a frequent-items sketch, so no list of all values is ever shuffled. The sketch
     is sized for counts to be off by less than a tenth of the threshold.
     """
+    return _leading_values(table, names, share).where(_fills(share)).drop("total")
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", share: float = 0.001
+) -> DataFrame:
+    """Inner- or left-join, dealing each key that fills ``share`` of the rows over all tasks.
+
+    The hot keys, of which there are at most ``2 / share``, come from a pass over the key column.
+    Only their rows of ``other`` are copied to every task. A row's salt depends on its content and
+    its input partition, not on row order, so a repeated task deals its rows as before.
+
+    The same pass counts the rows, and the join takes a task for every ``TASK_ROWS`` of them if
+    the session has fewer shuffle partitions.
+    """
+    if is_broadcast_anyway(other):
+        # Without the hint, adaptive execution may change its mind and shuffle the rows unsalted.
+        return rows.join(F.broadcast(other), key, how)
+    if how == "inner":
+        rows = rows.where(f"{key} IS NOT NULL")
+    fingerprint, keys = f"xxhash64({key})", [key]
+    leaders = _leading_values(rows.selectExpr(f"{fingerprint} AS key"), ["key"], share)
+    found = leaders.withColumn("hot", _fills(share)).collect()
+    needed = ceil(found[0].total / TASK_ROWS) if found else 0
+    tasks = max(needed, int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    if hot := [str(row.key_value) for row in found if row.hot]:
+        is_hot = f"{fingerprint} IN ({', '.join(hot)})"
+        one_salt = f"if({is_hot}, pmod(hash(*, spark_partition_id()), {tasks}), 0) AS _salt"
+        all_salts = f"explode(sequence(0, if({is_hot}, {tasks - 1}, 0))) AS _salt"
+        rows, other = rows.selectExpr("*", one_salt), other.selectExpr("*", all_salts)
+        keys.append("_salt")
+    if needed > 1:
+        rows, other = rows.repartition(tasks, *keys), other.repartition(tasks, *keys)
+    return rows.join(other, keys, how).drop(*keys[1:])
+
+
+def _leading_values(table: DataFrame, names: Sequence[str], share: float) -> DataFrame:
+    """Give each column's most frequent values, or a null if none stands out, with the ``total``."""
     most, tracked = ceil(2 / share), ceil(40 / share)
     sketches = table.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr("count(*) AS total"),
@@ -40,32 +78,9 @@ def frequent_values(table: DataFrame, names: Sequence[str], share: float = 0.004
         sketches.groupBy(F.lit(True))
         .agg(F.expr("sum(total) AS total"), F.expr(f"map({leaders}) AS leaders"))
         .selectExpr("total", "explode(leaders) AS (column_name, counts)")
-        .selectExpr("total", "column_name", "inline(counts) AS (key_value, estimated_rows)")
-        .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= F.col("total") * share))
-        .drop("total")
+        .selectExpr("total", "column_name", "inline_outer(counts) AS (key_value, estimated_rows)")
     )
 
 
-def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", share: float = 0.001
-) -> DataFrame:
-    """Inner- or left-join, dealing each key that fills ``share`` of the rows over all tasks.
-
-    The hot keys, of which there are at most ``2 / share``, come from a pass over the key column.
-    Only their rows of ``other`` are copied to every task. A row's salt depends on its content and
-    its input partition, not on row order, so a repeated task deals its rows as before.
-    """
-    if is_broadcast_anyway(other):
-        return rows.join(other, key, how)
-    if how == "inner":
-        rows = rows.where(f"{key} IS NOT NULL")
-    fingerprint = f"xxhash64({key})"
-    found = frequent_values(rows.selectExpr(f"{fingerprint} AS key"), ["key"], share).collect()
-    if not found:
-        return rows.join(other, key, how)
-    is_hot = f"{fingerprint} IN ({', '.join(str(row.key_value) for row in found)})"
-    salts = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    one_salt = f"if({is_hot}, pmod(hash(*, spark_partition_id()), {salts}), 0) AS _salt"
-    all_salts = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
-    rows, other = rows.selectExpr("*", one_salt), other.selectExpr("*", all_salts)
-    return rows.join(other, [key, "_salt"], how).drop("_salt")
+def _fills(share: float) -> Column:
+    return F.isnotnull("key_value") & (F.col("estimated_rows") >= F.col("total") * share)

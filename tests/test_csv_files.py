@@ -9,7 +9,7 @@ import pytest
 from tarjetero.functions.text import normalize_name
 from tarjetero.plans import backfills, deliveries, loads
 from tarjetero.schemas import STATEMENT_COLUMNS
-from tarjetero.session import settings
+from tarjetero.session import settings, small_frame
 from tarjetero.sources.csv_files import Dialect, csv_records, validate_csv
 from tarjetero.sources.files import files_at, files_in
 from tarjetero.sources.stored_csv import stored_csv_records
@@ -49,6 +49,15 @@ def test_every_short_file_reads_as_it_does_character_by_character(spark, sep, lo
         assert found[key] == (status, sorted(rows, key=repr)), contents[key]
 
 
+@pytest.mark.parametrize("sep", [";", "¦"])
+def test_fields_are_counted_as_they_are_split(spark, sep):
+    texts = ["".join(each) for n in range(1, 7) for each in itertools.product(f'ñ"{sep}', repeat=n)]
+    records, dialect = small_frame(spark, list(zip(texts)), "text STRING"), Dialect(sep)
+    counted = dialect.field_count(records.text, dialect.is_simple(records.text))
+    for text, count, fields in records.select("*", counted, dialect.fields(records.text)).collect():
+        assert count == len(fields), text
+
+
 def test_only_strict_utf8_is_accepted(spark):
     invalid = [b"a\n\xed\xa0\x80", b"a\n\xc0\xaf", b"a\n\xe2\x82"]
     contents = [*invalid, "a\n😀\0".encode(), b"\xef\xbb\xbf"]

@@ -2,12 +2,14 @@
 
 import itertools
 import random
+import re
 from datetime import date
 from decimal import Decimal
 
+from tarjetero.folders import stage
 from tarjetero.operators import profiling
 from tarjetero.plans import quality
-from tarjetero.session import small_frame
+from tarjetero.session import SHUFFLE_PARTITIONS, settings, small_frame
 from tests.awkward_data import write_tables
 from tests.support import assert_rows
 
@@ -56,6 +58,24 @@ def test_a_profile_orders_each_type_in_its_own_way(spark):
     )
 
 
+def test_a_profile_takes_more_tasks_for_more_cells(spark, monkeypatch, capsys):
+    def explained(frame):
+        frame.collect()
+        frame.explain()
+        return stage(frame)
+
+    monkeypatch.setattr(profiling, "stage", explained)
+    monkeypatch.setattr(profiling, "TASK_ROWS", 100, raising=False)
+    table = spark.range(10_000).selectExpr("id", "id % 2 AS odd")
+    with settings(spark, {SHUFFLE_PARTITIONS: "2"}):
+        report = profiling.profile({"t": table})
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "2"
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange hashpartitioning\(number#\d+, slot_0#\d+L, 200\)", plan)
+    assert "coalesced" not in plan
+    assert_rows(report.select("column_name", "distinct_values"), [("id", 10_000), ("odd", 2)])
+
+
 def test_spelling_suggestions_equal_those_from_comparing_all_pairs(spark):
     def similar(a, b):
         while a and b and a[0] == b[0]:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarjetero.cli import ready_made_jobs
+from tarjetero.folders import stage
 from tarjetero.operators import cleaning, combine, hot_keys, identity, ranking
 from tarjetero.operators.calendar import Calendar
 from tarjetero.plans import (
@@ -115,6 +116,22 @@ def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, hot,
     assert_rows(joined, rows.join(other, "key"))
 
 
+def test_a_salted_join_stays_spread_when_the_other_side_outgrows_its_estimate(spark, hot):
+    other = stage(spark.range(50_000).toDF("key")).groupBy("key").count()
+    limit = {"spark.sql.autoBroadcastJoinThreshold": str(combine.estimated_bytes(other))}
+    with settings(spark, {**SMALL_PARTITIONS, **limit}):
+        assert largest_task_share(hot_keys.salted_join(hot, other, "key", "left")) < 0.12
+
+
+@pytest.mark.parametrize("key", ["id", "if(id % 3 = 0, 0, id)"], ids=["even", "hot"])
+def test_a_salted_join_takes_more_tasks_for_more_rows(spark, key):
+    rows = spark.range(6_000_000).selectExpr(f"{key} AS key", "id")
+    with settings(spark, {**NO_AUTOMATIC_BROADCAST, "spark.sql.shuffle.partitions": "2"}):
+        joined = hot_keys.salted_join(rows, spark.range(10).toDF("key"), "key", "left")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6_000_000 and max(sizes) < 2_000_000
+
+
 @pytest.mark.parametrize(
     "job, statement",
     [
