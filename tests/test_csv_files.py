@@ -58,6 +58,14 @@ def test_fields_are_counted_as_they_are_split(spark, sep):
         assert count == len(fields), text
 
 
+def test_the_quoting_of_stored_lines_is_not_tested_again_by_each_pass(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_bytes(b'a,b\r\n"1","2"\r\n"3,4","5""6"\r\n')
+    cells = stored_csv_records(spark, str(tmp_path)).where("is_data").select("cells")
+    cells.explain()
+    assert "RLIKE" not in capsys.readouterr().out
+    assert sorted(row.cells for row in cells.collect()) == [["1", "2"], ["3,4", '5"6']]
+
+
 def test_only_strict_utf8_is_accepted(spark):
     invalid = [b"a\n\xed\xa0\x80", b"a\n\xc0\xaf", b"a\n\xe2\x82"]
     contents = [*invalid, "a\n😀\0".encode(), b"\xef\xbb\xbf"]
