@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarjetero.folders import stage
 from tarjetero.functions.numbers import MONEY_TOTAL
 from tarjetero.operators.categories import most_bought_first
-from tarjetero.operators.combine import union_all
+from tarjetero.operators.combine import TASK_ROWS, union_all
 from tarjetero.operators.history import BalanceHistory, dated_balances, latest_exits
 from tarjetero.operators.hot_keys import salted_join
 from tarjetero.operators.periods import drop_undated
@@ -19,6 +22,7 @@ from tarjetero.operators.spending import (
     purchases,
 )
 from tarjetero.operators.streaks import longest_streaks
+from tarjetero.operators.task_size import shuffle_tasks, small_scans
 from tarjetero.schemas import CUSTOMER_ID
 
 
@@ -49,7 +53,19 @@ def summarize_customers(
 def activity_after_exit(
     exits: DataFrame, transactions: DataFrame, balances: DataFrame
 ) -> DataFrame:
-    """Sum up the purchases and balances that are dated after their customer's latest exit."""
+    """Sum up the purchases and balances that are dated after their customer's latest exit.
+
+    The report is computed at once, by as many tasks as the number of rows calls for.
+    """
+    transactions = transactions.select(
+        CUSTOMER_ID, "id_transaccion", "fecha_transaccion", "valor_compra"
+    )
+    with small_scans(exits, transactions, balances) as (tables, row_counts):
+        with shuffle_tasks(exits.sparkSession, ceil(sum(row_counts) / TASK_ROWS)):
+            return stage(_late_activity(*tables))
+
+
+def _late_activity(exits: DataFrame, transactions: DataFrame, balances: DataFrame) -> DataFrame:
     left = latest_exits(exits).where("fecha_retiro IS NOT NULL")
     activity = union_all(
         [
