@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
@@ -17,8 +17,9 @@ from tarjetero.folders import stage
 from tarjetero.functions.columns import column, literal, plainly_named
 from tarjetero.functions.dates import date_form, guess_date, parse_date
 from tarjetero.functions.text import deletion_hashes
-from tarjetero.operators.combine import SMALL_BYTES, TASK_ROWS, splittable_join, union_all
-from tarjetero.session import SHUFFLE_PARTITIONS, settings, small_frame
+from tarjetero.operators.combine import TASK_ROWS, splittable_join, union_all
+from tarjetero.operators.task_size import shuffle_tasks, small_scans
+from tarjetero.session import small_frame
 
 
 def audit(
@@ -72,46 +73,18 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each column is scanned by its own tasks, and all cells go through one aggregation. A cell sits
     in a slot of its own data type, so numbers are still ordered as numbers.
 
-    A task holds the distinct values that it meets. So the report is computed at once, by as many
-    tasks as the number of cells calls for.
+    A task holds the distinct values that it meets. So the report is computed at once, and both
+    the scans and the aggregation take as many tasks as the number of cells calls for.
     """
-    fields = [(name, field) for name, table in tables.items() for field in table.schema]
-    type_names = dict.fromkeys(field.dataType.simpleString() for _, field in fields)
-    slots = {type_name: f"slot_{number}" for number, type_name in enumerate(type_names)}
-
-    def cells(number: int, name: str, field: StructField) -> DataFrame:
-        (plain, of), own = plainly_named(tables[name]), field.dataType.simpleString()
-        values = (
-            f"CAST({of[field.name] if type_name == own else 'NULL'} AS {type_name}) AS {slot}"
-            for type_name, slot in slots.items()
-        )
-        return plain.selectExpr(f"{number} AS number", *values)
-
-    stacked = union_all(cells(number, *named) for number, named in enumerate(fields))
-    filled = " OR ".join(f"{slot} IS NOT NULL" for slot in slots.values())
-    least, greatest = (
-        F.coalesce(*(F.expr(f"string({end}({slot}))") for slot in slots.values()))
-        for end in ("min", "max")
-    )
-    summary = (
-        stacked.groupBy(*stacked.columns)
-        .agg(F.expr("count(*) AS cells"))
-        .groupBy("number")
-        .agg(
-            F.expr("sum(cells) AS row_count"),
-            F.expr(f"sum(if({filled}, cells, 0)) AS non_null"),
-            F.expr(f"count_if({filled}) AS distinct_values"),
-            least.alias("min_value"),
-            greatest.alias("max_value"),
-        )
-    )
-    spark = stacked.sparkSession
-    cell_count = sum(table.count() * len(table.columns) for table in tables.values())
-    with settings(spark, _small_tasks(spark, cell_count)):
-        summary = stage(summary)
+    with small_scans(*tables.values()) as (scans, row_counts):
+        spark = scans[0].sparkSession
+        cell_count = sum(rows * len(scan.columns) for scan, rows in zip(scans, row_counts))
+        with shuffle_tasks(spark, ceil(cell_count / TASK_ROWS)):
+            summary = stage(_summarize_columns(scans))
+    columns = [(name, field.name) for name, table in tables.items() for field in table.schema]
     names = small_frame(
         spark,
-        [(number, name, field.name) for number, (name, field) in enumerate(fields)],
+        [(number, *named) for number, named in enumerate(columns)],
         "number INT, table_name STRING, column_name STRING",
     )
     return names.join(summary, "number", "left").drop("number").fillna(0)
@@ -235,16 +208,38 @@ def suggest_spellings(cells: DataFrame, ratio: int = 5) -> DataFrame:
     )
 
 
-def _small_tasks(spark: SparkSession, rows: int) -> dict[str, str]:
-    """Give the settings under which no task that scans or groups these rows gets many of them."""
-    tasks = max(ceil(rows / TASK_ROWS), spark.sparkContext.defaultParallelism)
-    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return {
-        "spark.sql.files.maxPartitionBytes": str(min(split, SMALL_BYTES)),
-        SHUFFLE_PARTITIONS: str(tasks),
-        # Merging goes by compressed bytes, which are a small part of what the groups take.
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
+def _summarize_columns(tables: Sequence[DataFrame]) -> DataFrame:
+    """Give the figures of ``profile`` by each column's ``number``, counted through the tables."""
+    fields = [(table, field) for table in tables for field in table.schema]
+    type_names = dict.fromkeys(field.dataType.simpleString() for _, field in fields)
+    slots = {type_name: f"slot_{number}" for number, type_name in enumerate(type_names)}
+
+    def cells(number: int, table: DataFrame, field: StructField) -> DataFrame:
+        (plain, of), own = plainly_named(table), field.dataType.simpleString()
+        values = (
+            f"CAST({of[field.name] if type_name == own else 'NULL'} AS {type_name}) AS {slot}"
+            for type_name, slot in slots.items()
+        )
+        return plain.selectExpr(f"{number} AS number", *values)
+
+    stacked = union_all(cells(number, *owned) for number, owned in enumerate(fields))
+    filled = " OR ".join(f"{slot} IS NOT NULL" for slot in slots.values())
+    least, greatest = (
+        F.coalesce(*(F.expr(f"string({end}({slot}))") for slot in slots.values()))
+        for end in ("min", "max")
+    )
+    return (
+        stacked.groupBy(*stacked.columns)
+        .agg(F.expr("count(*) AS cells"))
+        .groupBy("number")
+        .agg(
+            F.expr("sum(cells) AS row_count"),
+            F.expr(f"sum(if({filled}, cells, 0)) AS non_null"),
+            F.expr(f"count_if({filled}) AS distinct_values"),
+            least.alias("min_value"),
+            greatest.alias("max_value"),
+        )
+    )
 
 
 def _report_lines(table: DataFrame, lines: Sequence[tuple[str, str | None, str, str]]) -> DataFrame:

@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 from pyspark.sql import functions as F
 
 from tarjetero.folders import stage
-from tarjetero.operators import customers
-from tarjetero.operators.combine import TASK_ROWS
+from tarjetero.operators import customers, profiling
+from tarjetero.operators.combine import TASK_ROWS, union_all
 from tarjetero.operators.hot_keys import salted_join
 from tarjetero.operators.task_size import small_scans
 from tarjetero.session import SHUFFLE_PARTITIONS, settings
@@ -62,3 +62,17 @@ def test_activity_in_one_row_group_is_joined_and_summed_by_many_tasks(spark, mon
         report = customers.activity_after_exit(exits, transactions, balances)
     assert seen["rows"] <= TASK_ROWS and seen["tasks"] >= 3
     assert_rows(report, [(0, date(2023, 1, 31), 700_000, 1_400_000, 1, date(2023, 2, 28))])
+
+
+def test_the_cells_of_one_row_group_are_profiled_by_many_tasks(spark, monkeypatch):
+    seen = []
+
+    def watched(frames):
+        cells = union_all(frames)
+        seen.append(largest_task(cells))
+        return cells
+
+    monkeypatch.setattr(profiling, "union_all", watched)
+    report = profiling.profile({"t": one_row_group(spark, "nullif(id % 300000, 0) AS n")})
+    assert max(seen) <= TASK_ROWS
+    assert_rows(report, [("t", "n", ROWS, ROWS - 7, 299_999, "1", "299999")])
