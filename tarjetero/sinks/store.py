stream_load_transactions: shuffle each batch once

Symptom: Loading 0.03 GB of transactions wrote and read 520 MB of shuffle.
Evidence: A batch was shuffled to drop copies, again to meet the stored digests and again to be written by month, 55 to 68 MB each time, with a digest on every row that does not compress.
Fix: Deal a batch once by month and hash, with more tasks for larger months, and hash, deduplicate, join and write in those tasks. A batch flooded with copies of one row is still collapsed first. The stored format is unchanged.
Effect: at 1 GB of input CPU 757 -> 797 s, shuffle 5.60 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.97 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 176 MB; at 6 GB of input CPU 4240 -> 3175 s, shuffle 33.80 -> 11.01 GB, spill 8.48 -> 0.00 GB, read 10.79 -> 11.84 GB, longest task 51 -> 17 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 757 -> 797 s, shuffle 5.55 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.89 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -19,12 +19,14 @@ from pyspark.sql.types import StructType
 
 from tarjetero import folders
 from tarjetero.operators.combine import estimated_bytes
-from tarjetero.session import SHUFFLE_PARTITIONS, small_frame
+from tarjetero.session import SHUFFLE_PARTITIONS, settings, small_frame
 
 # So that frequent appends leave few files, this many become one while they are this small.
 _FOLDED_PARTS, _FOLDED_BYTES = 16, 128 * 2**20
 # Deltas are combined with their base once there are this many, and they are as large as it is.
 _DELTAS = 4
+# With this, a task sorts its rows by part only once it meets a second part.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 class TableStore:
@@ -91,16 +93,19 @@ class TableStore:
         wanted = (key for key in paths if parts is None or key.partition("/")[0] in parts)
         return self._read_paths(table, [paths[key] for key in wanted])
 
-    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
+    def append(
+        self, table: str, rows: DataFrame, part: Column | None = None, *, partitioned: bool = False
+    ) -> DataFrame:
         """Add rows to a table, and return them as stored.
 
         With an integer ``part`` they are added to those parts, which can be read on their own.
+        Rows that are already ``partitioned``, one part to a task, are written as they lie.
         """
         self._parts(table, rows)
         newest = self._appends(table)[-_FOLDED_PARTS:]
         if len(newest) == _FOLDED_PARTS and self._size(table, newest) < _FOLDED_BYTES:
             self._add(table, self._read_folders(table, newest).hint("rebalance"), part, newest)
-        return self._read_folders(table, [self._add(table, rows, part)])
+        return self._read_folders(table, [self._add(table, rows, part, partitioned=partitioned)])
 
     def accumulate(
         self,
@@ -156,14 +161,19 @@ class TableStore:
         ]
 
     def _add(
-        self, table: str, rows: DataFrame, part: Column | None, instead_of: Collection[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        part: Column | None,
+        instead_of: Collection[str] = (),
+        partitioned: bool = False,
     ) -> str:
         """Write rows into a new folder, which takes the place of the listed ones."""
         if part is None:
             name = self._write(table, rows)
             added = {name: name}
         else:
-            name, paths = self._write_parts(table, rows, part)
+            name, paths = self._write_parts(table, rows, part, partitioned)
             added = {f"{value}/{name}": path for value, path in paths.items()}
         entry = self._state["tables"][table]
         paths = entry["parts"].items()
@@ -190,9 +200,16 @@ class TableStore:
         absolute = [f"{self.folder}/{table}/{path}" for path in paths]
         return self.spark.read.schema(schema).parquet(*absolute)
 
-    def _write_parts(self, table: str, rows: DataFrame, part: Column) -> tuple[str, dict[str, str]]:
+    def _write_parts(
+        self, table: str, rows: DataFrame, part: Column, partitioned: bool = False
+    ) -> tuple[str, dict[str, str]]:
         """Write rows into a new folder, and return its name and the path of each part in it."""
-        name = self._write(table, rows.withColumn("part", part).hint("rebalance", "part"), "part")
+        rows = rows.withColumn("part", part)
+        if partitioned:
+            with settings(rows.sparkSession, _UNSORTED_WRITES):
+                name = self._write(table, rows, "part")
+        else:
+            name = self._write(table, rows.hint("rebalance", "part"), "part")
         children = folders.list_names(self.spark, f"{self.folder}/{table}/{name}")
         parts = (child for child in children if child.startswith("part="))
         return name, {child.removeprefix("part="): f"{name}/{child}" for child in parts}
@@ -211,9 +228,9 @@ class TableStore:
         return f"{self.folder}/_commits/{name}"
 
 
-def touched_parts(rows: DataFrame, part: Column) -> list[str]:
-    """List the parts that rows belong to. There are never more than buckets or months."""
-    return [str(row[0]) for row in rows.select(part).distinct().collect()]
+def touched_parts(rows: DataFrame, part: Column) -> dict[str, int]:
+    """Count the rows of each part that has any. There are never more than buckets or months."""
+    return {str(value): count for value, count in rows.groupBy(part).count().collect()}
 
 
 def _folder(path: str) -> str:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
@@ -13,10 +16,12 @@ from tarjetero.folders import scratch_folder, stage
 from tarjetero.functions.bands import BALANCE_BANDS, Bands
 from tarjetero.functions.dates import parse_date
 from tarjetero.functions.text import digest
-from tarjetero.operators.combine import lookup_join, splittable_join
+from tarjetero.operators.combine import TASK_ROWS, lookup_join, splittable_join
 from tarjetero.operators.conversion import convert
 from tarjetero.operators.history import dated_balances, highest_balances
+from tarjetero.operators.periods import date_of
 from tarjetero.schemas import CUSTOMER_ID
+from tarjetero.session import SHUFFLE_PARTITIONS
 from tarjetero.sinks.store import TableStore, touched_parts
 from tarjetero.sources.csv_files import inspect_csv, inspected_records
 from tarjetero.sources.files import record_columns
@@ -29,6 +34,8 @@ BALANCES = "balances"
 QUARANTINE = "quarantine"
 
 _DIGEST = "row_digest"
+# Each task writes a file, so a month of up to this many rows is never divided.
+_FEWEST_TASK_ROWS = TASK_ROWS // 10
 
 
 def load_transactions(
@@ -39,22 +46,38 @@ def load_transactions(
     Rows are compared as they arrive; afterwards the date is parsed and pipes become spaces. A row
     may come again at any time, so each is stored by month with a 128-bit digest of its raw cells.
     A batch reads only the digests of its own months.
+
+    A batch is shuffled once, into tasks that each hold a month or a share of one. They drop the
+    copies, meet the stored digests and write the rest. Digests do not compress, so the rows get
+    theirs after the shuffle.
     """
     cells = [part for name in stream.columns for part in (F.isnull(name), F.col(name))]
-    halves = (F.xxhash64(F.lit(half), *cells).alias(half) for half in ("high", "low"))
-    marked = stream.withColumn(_DIGEST, F.struct(*halves))
-    types = {field.name: field.dataType for field in marked.schema}
-    rows, _ = convert(marked, {**types, "fecha_transaccion": DateType()})
-    month = F.expr("coalesce(year(fecha_transaccion) * 100 + month(fecha_transaccion), 0)")
+    high, low = (F.xxhash64(F.lit(half), *cells) for half in ("high", "low"))
+    keys = ["_high", "_low", "_task"]
 
     def apply(batch: DataFrame) -> None:
-        fresh = batch.distinct()
+        sizes, task_rows, flooded = _measure_months(batch, high)
+        if flooded:
+            batch = batch.distinct()
+        if TRANSACTIONS in store:
+            loaded = store.read(TRANSACTIONS, sizes).selectExpr(
+                "fecha_transaccion", f"{_DIGEST}.high AS _high", f"{_DIGEST}.low AS _low"
+            )
+            sizes.update(touched_parts(loaded, _month_of(loaded)))
+        tasks = {int(month): ceil(n / task_rows) for month, n in sizes.most_common()} or {0: 1}
+
+        dealt = _deal_months(batch, tasks, high)
+        fresh = dealt.withColumns({"_high": high, "_low": low}).dropDuplicates(keys)
         if TRANSACTIONS in store:
-            loaded = store.read(TRANSACTIONS, touched_parts(batch, month))
-            fresh = fresh.join(loaded, _DIGEST, "left_anti").select(batch.columns)
-        store.append(TRANSACTIONS, fresh, month)
+            fresh = fresh.join(_deal_months(loaded, tasks, F.col("_high")), keys, "left_anti")
 
-    return start_updates(rows, store, apply, every)
+        both_halves = F.expr(f"struct(_high AS high, _low AS low) AS {_DIGEST}")
+        marked = fresh.select(*batch.columns, both_halves)
+        types = {field.name: field.dataType for field in marked.schema}
+        rows, _ = convert(marked, {**types, "fecha_transaccion": DateType()})
+        store.append(TRANSACTIONS, rows, _month_of(rows), partitioned=True)
+
+    return start_updates(stream, store, apply, every)
 
 
 def stored_transactions(store: TableStore) -> DataFrame:
@@ -116,3 +139,44 @@ def upsert_balances(
         store.append(QUARANTINE, batch.where(unusable))
 
     return start_updates(stream, store, apply, every)
+
+
+def _month_of(transactions: DataFrame) -> Column:
+    """Number each row's month as ``yyyyMM``, or as 0 if it has no readable date."""
+    day = date_of(transactions, "fecha_transaccion")
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
+def _measure_months(batch: DataFrame, row_hash: Column) -> tuple[Counter[str], int, bool]:
+    """Give the rows of each month, the rows that one task should get, and whether it is flooded.
+
+    Copies of a row have the same hash and so meet in one task. A batch is flooded if they would
+    give that task a second full load.
+    """
+    partitions = int(batch.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    months = (
+        batch.groupBy(_month_of(batch).alias("month"), F.pmod(row_hash, partitions))
+        .count()
+        .groupBy("month")
+        .agg(F.expr("sum(count) AS rows"), F.expr("max(count) AS fullest"))
+        .collect()
+    )
+    sizes = Counter({str(each.month): each.rows for each in months})
+    task_rows = min(max(sizes.total() // partitions, _FEWEST_TASK_ROWS), TASK_ROWS)
+    flooded = any(each.fullest - each.rows / partitions > task_rows for each in months)
+    return sizes, task_rows, flooded
+
+
+def _deal_months(rows: DataFrame, tasks: Mapping[int, int], row_hash: Column) -> DataFrame:
+    """Give each month its number of ``tasks``, and send each row to a ``_task`` by its hash."""
+
+    def by_month(numbers: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(tasks)), F.lit(list(numbers)))[F.col("_month")]
+
+    last = by_month(accumulate(tasks.values())) - 1
+    task = last - F.pmod(row_hash, by_month(tasks.values()))
+    return (
+        rows.withColumn("_month", _month_of(rows))
+        .select(*rows.columns, task.cast("int").alias("_task"))
+        .repartitionById(sum(tasks.values()), "_task")
+    )

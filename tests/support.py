@@ -12,7 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tarjetero import folders
 from tarjetero.schemas import SCHEMAS
@@ -71,6 +71,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """Give a frame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
     """Check for the same rows, repeats included, in any order. Floats may differ by rounding."""
     actual, expected = (
@@ -92,6 +97,19 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     assert_rows(frame, expected)
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of every frame that the block writes as Parquet."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def watched(writer: DataFrameWriter, path: str, **options: object) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", watched):
+        yield plans
+
+
 @contextmanager
 def stop_at_commit(committed: bool) -> Iterator[None]:
     """Expect the block to be stopped just before, or just after, a store's next commit."""
