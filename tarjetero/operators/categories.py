stream_top_categories: rank rows where they already lie

Symptom: Ranking 0.04 GB of input wrote 175 MB of shuffle and read 192 MB.
Evidence: Rows were partitioned by customer again at each step. Every batch grouped all customers, joined them and shuffled the result to rank it, and reading the ranking took three more shuffles, one of them read twice.
Fix: Group the customers once when the query starts, and keep only the names that can reach the wanted ranks, so that a crowded id stays small. Rank each batch in its join tasks, and read the stored ranking through one range shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 686 -> 652 s, shuffle 1.55 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.63 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 2160 -> 2110 s, shuffle 8.31 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 3.43 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 554 -> 587 MB; with hot keys, at 1 GB of input CPU 623 -> 644 s, shuffle 1.31 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.56 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -81,14 +81,26 @@ def category_counts(transactions: DataFrame, categories: DataFrame) -> DataFrame
     )
 
 
-def customer_counts(customers: DataFrame, counts: DataFrame, how: str) -> DataFrame:
+def contenders(customers: DataFrame, n: int) -> DataFrame:
+    """Give the names that can reach a customer's first ``n`` ranks, weighted by their ``copies``.
+
+    A customer's names with as many copies tie whatever is bought, and ties go by name. So only the
+    first ``n`` of them matter, and an id that a crowd shares shrinks to a few rows.
+    """
+    tied = [*CUSTOMER_KEY, "copies"]
+    return top_n(_weighted(customers), tied, [F.asc_nulls_last("nombre")], n).drop("ranking")
+
+
+def customer_counts(
+    customers: DataFrame, counts: DataFrame, how: str, *, weighted: bool = False
+) -> DataFrame:
     """Hand the ``category_counts`` of an id to each of its customers, times their repeated rows.
 
     With ``how="left"``, a customer without transactions gets one row that is not ``active``.
+    Customers that are already ``weighted``, as ``contenders`` are, are not counted again.
     """
-    named = _named_customers(customers)
-    weighted = named.groupBy("nombre", *CUSTOMER_KEY).agg(F.expr("count(*) AS copies"))
-    return splittable_join(weighted, counts, CUSTOMER_ID, how).selectExpr(
+    owners = customers if weighted else _weighted(customers)
+    return splittable_join(owners, counts, CUSTOMER_ID, how).selectExpr(
         *COUNT_KEY,
         "copies * coalesce(purchases, 0) AS cantidad_compras",
         "maxima_fecha_transaccion",
@@ -187,6 +199,11 @@ def _named_customers(customers: DataFrame) -> DataFrame:
     return customers.selectExpr("nombre", CUSTOMER_ID, "lower(tipo_documento) AS tipo_documento")
 
 
+def _weighted(customers: DataFrame) -> DataFrame:
+    named = _named_customers(customers)
+    return named.groupBy("nombre", *CUSTOMER_KEY).agg(F.expr("count(*) AS copies"))
+
+
 def _has_crowded_key(customers: DataFrame, limit: int) -> bool:
     sizes = _named_customers(customers).groupBy(*CUSTOMER_KEY).count()
     return not sizes.where(F.col("count") > limit).isEmpty()

@@ -14,10 +14,12 @@ from tarjetero.functions.bands import BALANCE_BANDS, Bands
 from tarjetero.functions.dates import date_literal, parse_date
 from tarjetero.operators import categories as ranking
 from tarjetero.operators.calendar import Calendar
+from tarjetero.operators.combine import estimated_bytes
 from tarjetero.operators.history import balance_calendar, balance_history, dated_balances
 from tarjetero.operators.incremental import advance_streaks, streak_states
 from tarjetero.operators.ranking import top_n
 from tarjetero.schemas import CUSTOMER_ID
+from tarjetero.session import SHUFFLE_PARTITIONS
 from tarjetero.sinks.store import TableStore, touched_parts
 from tarjetero.streaming.runner import start_updates, state_on_disk
 
@@ -28,6 +30,7 @@ STREAKS = "streaks"
 _TIMELINES = "timelines"
 _CALENDAR = "calendar"
 _RANKS = "ranks"
+_LEAST_TASK_BYTES = 2**20
 
 
 def track_transaction_audit(
@@ -61,16 +64,21 @@ def track_top_categories(
     Spark's state holds the totals of each id and category and passes on those that a batch
     changed. Counts and dates only ever rise, so a customer's new best rows are among their old
     best and their changed ones. A batch therefore only appends the best of its changed rows.
-    Neither earlier transactions nor lower ranks are read again.
+    Neither earlier transactions nor lower ranks are read again, and the customers are read once,
+    when the query starts.
     """
+    names = stage(ranking.contenders(customers, n))
 
     def apply(changed: DataFrame) -> None:
         store.notes[_RANKS] = n
         with scratch_folder(store.spark) as scratch:
             how = "inner" if RANKING in store else "left"
-            rows = ranking.customer_counts(customers, stage(changed, scratch), how)
-            best = top_n(rows, ranking.CUSTOMER_KEY, ranking.ranking_order(), n)
-            store.accumulate(RANKING, best, partial(_best_of_batches, n=n))
+            rows = ranking.customer_counts(names, stage(changed, scratch), how, weighted=True)
+            # An id has few rows on either side, so they are ranked in the task that joins them.
+            # For that the window names the id as ``splittable_join`` does.
+            owned = rows.withColumn("owner", F.greatest(CUSTOMER_ID, CUSTOMER_ID))
+            best = top_n(owned, ["owner", "tipo_documento"], ranking.ranking_order(), n)
+            store.accumulate(RANKING, best.drop("owner"), partial(_best_of_batches, n=n))
 
     totals = ranking.category_counts(stream, categories)
     with state_on_disk(stream.sparkSession):
@@ -140,11 +148,16 @@ def stored_streaks(store: TableStore) -> DataFrame:
 
 
 def _best_of_batches(rows: DataFrame, n: int) -> DataFrame:
-    """Rank the rows of all batches. A row that is not ``active`` stands in until there is one."""
-    latest = rows.groupBy(*ranking.COUNT_KEY, "active").agg(
-        F.expr("max(cantidad_compras) AS cantidad_compras"),
-        F.expr("max(maxima_fecha_transaccion) AS maxima_fecha_transaccion"),
-    )
+    """Rank the rows of all batches. A row that is not ``active`` stands in until there is one.
+
+    One shuffle into ranges of ids serves to find each row's latest totals, which are its highest,
+    to rank the rows and to put them in report order. As a task so sorts three times, it gets half
+    the usual share of the rows, unless that is very little.
+    """
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    tasks = min(2 * partitions, estimated_bytes(rows) // _LEAST_TASK_BYTES + 1)
+    by_id = rows.repartitionByRange(tasks, F.asc_nulls_last(CUSTOMER_ID))
+    latest = top_n(by_id, [*ranking.COUNT_KEY, "active"], ranking.most_bought_first(), 1)
     best = top_n(latest, ranking.CUSTOMER_KEY, [F.desc("active"), *ranking.ranking_order()], n)
     has_bought = F.bool_or("active").over(Window.partitionBy(*ranking.CUSTOMER_KEY))
     return best.withColumn("bought", has_bought).where("active = bought").select(rows.columns)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tarjetero import category_report
-from tarjetero.operators.categories import join_inflation, rank_categories, ties_at_rank
+from tarjetero.operators.categories import contenders, join_inflation, rank_categories, ties_at_rank
 from tarjetero.plans import categories, categories_sql
 from tarjetero.session import settings
 from tarjetero.sources.tables import read_tables
@@ -125,3 +125,9 @@ def test_a_tie_is_seen_behind_further_spellings_of_the_kept_category(spark):
     codes = table_of(spark, "categorias_consumo", [(10, "Cine"), (20, "Ropa")])
     tie = (1, "cc", 1, date(2023, 1, 5), "Cine", "Ropa")
     assert_rows(ties_at_rank(customers, bought, codes), [tie])
+
+
+def test_a_crowd_under_one_id_shrinks_to_the_names_that_can_lead(spark):
+    crowd = [(f"name {number:03}", 1, "CC") for number in (*range(500), 499)]
+    leading = [("name 000", 1, "cc", 1), ("name 001", 1, "cc", 1), ("name 499", 1, "cc", 2)]
+    assert_rows(contenders(table_of(spark, "clientes", crowd), 2), leading)
