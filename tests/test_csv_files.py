@@ -165,6 +165,19 @@ def test_files_on_storage_read_like_files_in_a_frame(spark, tmp_path):
     assert by_file(stored) == by_file(csv_records(files, ";"))
 
 
+@pytest.mark.parametrize("end", [b"\n", b"\r"], ids=["line feed", "bare return"])
+def test_odd_files_keep_their_status_when_whole_blocks_are_empty(spark, tmp_path, end):
+    sound = [b"", b"a", b"a,b\n,\n,\n1,NA", b'"a\nb"\n1']
+    bodies, expected = [*sound, b"\xff\n1", b'a\n"\n\xff', b"a,A", b"a\n1,2"], {}
+    for number, (start, body) in enumerate(itertools.product([b"", b"\n\r\n" * 12], bodies)):
+        (tmp_path / f"{number}.csv").write_bytes(start + body + end)
+        status, _, rows = brute_force.read_csv("file.csv", start + body + end)
+        expected[f"file:{tmp_path}/{number}.csv"] = status, sorted(rows, key=repr)
+    tiny = {"spark.sql.files.maxPartitionBytes": "16", "spark.sql.files.maxPartitionNum": "8"}
+    with settings(spark, tiny):
+        assert by_file(stored_csv_records(spark, str(tmp_path))) == expected
+
+
 def test_random_files_cut_into_tiny_blocks_read_as_they_do_whole(spark, tmp_path):
     draw, expected = random.Random(5), {}
     pieces = ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "ñ", '\n"a\n\nb",']
